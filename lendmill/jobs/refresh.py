@@ -8,7 +8,7 @@ from lendmill.plans.customers import MASTER_COLUMNS, latest_changes
 from lendmill.plans.features import same_load_features
 from lendmill.plans.kpis import loan_kpis
 from lendmill.plans.snapshots import SNAPSHOT_KEY
-from lendmill.session import checkpoint
+from lendmill.session import measured_checkpoint
 from lendmill.sources.feeds import CUSTOMERS, LOANS, SNAPSHOTS
 from lendmill.warehouse import Change, Counts, Run, Warehouse
 from lendmill.warehouse.marks import LoadWindow
@@ -30,12 +30,13 @@ def refresh_master(
         if window.is_empty:
             return None
         loaded = _loaded(warehouse, window, customers)
-        source = loaded.select(*MASTER_COLUMNS).distinct() if strict else latest_changes(loaded)
-        source = checkpoint(source)
-        merge = Merge(master.read(master.partitions_of(source)), source, ["customer_id"])
+        source = master.prepare(
+            loaded.select(*MASTER_COLUMNS).distinct() if strict else latest_changes(loaded)
+        )
+        merge = Merge(master.read(source.partitions), source.rows, ["customer_id"])
         if strict:
             merge.refuse_if_ambiguous()
-        counts = Counts(loaded.count(), merge.rows_written())
+        counts = Counts(loaded.count(), merge.rows_written(source.size))
         return Change(merge.rows(), marks=window.mark_after(), counts=counts)
 
     return warehouse.log.attempt(
@@ -63,13 +64,13 @@ def refresh_features(
         loan_window, snapshot_window = LoadWindow.of(LOANS, marks), LoadWindow.of(SNAPSHOTS, marks)
         if loan_window.is_empty or snapshot_window.is_empty:
             return None
-        source = checkpoint(
+        source = features.prepare(
             same_load_features(
                 _loaded(warehouse, loan_window, loans),
                 _loaded(warehouse, snapshot_window, snapshots),
             )
         )
-        merge = Merge(features.read(features.partitions_of(source)), source, SNAPSHOT_KEY)
+        merge = Merge(features.read(source.partitions), source.rows, SNAPSHOT_KEY)
         # One partition per window, so an attempt that is repeated replaces its own conflicts.
         warehouse.conflicts.overwrite_partitions(
             merge.set_aside().withColumn("merged_from", F.lit(loan_window.first))
@@ -77,7 +78,7 @@ def refresh_features(
         return Change(
             merge.rows(),
             marks=loan_window.mark_after() | snapshot_window.mark_after(),
-            counts=Counts(merge.source_rows, merge.rows_written()),
+            counts=Counts(source.size, merge.rows_written(source.size)),
         )
 
     return warehouse.log.attempt(
@@ -93,10 +94,14 @@ def refresh_kpis(warehouse: Warehouse, run: Run, features: DataFrame | None = No
     """
 
     def work() -> Counts:
-        kpis = checkpoint(loan_kpis(warehouse.features.read() if features is None else features))
+        kpis, counts = measured_checkpoint(
+            loan_kpis(warehouse.features.read() if features is None else features),
+            rows_read="coalesce(sum(loans), 0)",
+            rows_written="count(*)",
+        )
         warehouse.kpis.overwrite(kpis)
         warehouse.kpis.register(warehouse.database)
-        return Counts(*kpis.selectExpr("coalesce(sum(loans), 0)", "count(*)").first())
+        return Counts(**counts)
 
     return warehouse.log.attempt(run, warehouse.kpis, "OVERWRITE", work)
 

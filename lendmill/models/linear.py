@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.session import checkpoint
+from lendmill.session import measured_checkpoint
 
 HASHED_LEVELS = 512
 RIDGE = 1e-3
@@ -69,12 +69,12 @@ def with_probability(
     rows: DataFrame, name: str, numbers: Sequence[Column], training: DataFrame, label: Column
 ) -> DataFrame:
     """Add to ``rows`` a logistic regression's probability that ``label`` is true."""
-    examples = checkpoint(
-        Inputs(numbers).added_to(training).select("features", label.cast("double").alias("label"))
+    examples, labels = measured_checkpoint(
+        Inputs(numbers).added_to(training).select("features", label.cast("double").alias("label")),
+        share="coalesce(avg(label), 0)",
     )
-    share = examples.agg(F.avg("label")).first()[0] or 0.0
-    if share in (0.0, 1.0):
-        return rows.withColumn(name, F.lit(share))
+    if labels["share"] in (0.0, 1.0):
+        return rows.withColumn(name, F.lit(labels["share"]))
     model = LogisticRegression(regParam=RIDGE / 10, maxIter=40, tol=1e-4).fit(examples)
     terms = (x.cast("double") * float(weight) for x, weight in zip(numbers, model.coefficients))
     return rows.withColumn(name, 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))

@@ -12,7 +12,7 @@ from lendmill.session import checkpoint
 
 FINANCES = ("monthly_salary", "health_score", "current_debt")
 CELLS_PER_DEVIATION = 20
-STARTS = 3
+STARTS = 2
 
 
 def customer_segments(delivered: DataFrame, segments: int = 5) -> DataFrame:
@@ -42,7 +42,7 @@ def customer_segments(delivered: DataFrame, segments: int = 5) -> DataFrame:
         .agg(F.array(*map(F.avg, point)).alias("centre"), F.count("*").alias("weight"))
         .select(array_to_vector(F.col("centre")).alias("features"), "weight")
     )
-    kmeans = KMeans(k=segments, weightCol="weight", predictionCol="segment", maxIter=50, tol=0.005)
+    kmeans = KMeans(k=segments, weightCol="weight", predictionCol="segment", maxIter=50, tol=0.01)
     fits = [kmeans.setSeed(seed).fit(cells) for seed in range(STARTS)]
     best = min(fits, key=lambda model: model.summary.trainingCost)
     located = customers.withColumn("features", array_to_vector(F.array(*point)))

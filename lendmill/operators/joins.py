@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.session import checkpoint
+from lendmill.session import measured_checkpoint
 
 HOT_KEYS_TRACKED = 256
+SMALLEST_PIECE_ROWS = 5_000
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 
@@ -38,7 +39,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     sketch = f"approx_top_k(key_hash, {HOT_KEYS_TRACKED}, {16 * HOT_KEYS_TRACKED})"
     hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
     total, frequent = hashes.agg(F.count("*"), F.expr(sketch)).first()
-    piece = max(total / (4 * partitions), 1)
+    piece = max(total / (4 * partitions), SMALLEST_PIECE_ROWS)
     return {key: math.ceil(count / piece) for key, count in frequent or [] if count > piece}
 
 
@@ -70,18 +71,22 @@ class Lookup:
     """A flat table that is usually small, computed once and measured before it is joined.
 
     Up to ``BROADCAST_LIMIT_BYTES`` it is broadcast, so the other side is not shuffled at all.
-    Beyond that it goes through a salted shuffle join.
+    Beyond that it goes through a salted shuffle join. ``measures`` are further SQL aggregates to
+    take on the way; their values are in ``measured``.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], null_safe: bool = False):
-        self.rows = checkpoint(rows)
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], null_safe: bool = False, **measures: str
+    ):
+        texts = [f"coalesce(octet_length(`{n}`), 0)" for n, kind in rows.dtypes if kind == "string"]
+        row_bytes = " + ".join([f"{16 * len(rows.columns)}L", *texts])
+        self.rows, self.measured = measured_checkpoint(
+            rows, bytes=f"coalesce(sum({row_bytes}), 0)", **measures
+        )
         self.keys = keys
         self.null_safe = null_safe
-        texts = [f"coalesce(octet_length(`{n}`), 0)" for n, kind in rows.dtypes if kind == "string"]
-        row_bytes = " + ".join([str(16 * len(rows.columns)), *texts])
-        self.size_bytes = self.rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
     def attach_to(self, left: DataFrame, how: str = "inner") -> DataFrame:
-        if self.size_bytes <= BROADCAST_LIMIT_BYTES:
+        if self.measured["bytes"] <= BROADCAST_LIMIT_BYTES:
             return equi_join(left, F.broadcast(self.rows), self.keys, how, self.null_safe)
         return salted_join(left, self.rows, self.keys, how, self.null_safe)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmill.operators.joins import salted_join
-from lendmill.session import checkpoint
+from lendmill.session import checkpoint, measured_checkpoint
 
 SMALL_CHAIN_RATES = 20_000
 
@@ -29,9 +29,9 @@ def project(
     observed = moves.join(totals, "state").selectExpr(
         "state", "next_state", "moves / total AS rate"
     )
-    rates = checkpoint(observed.unionByName(staying))
+    rates, size = measured_checkpoint(observed.unionByName(staying), rates="count(*)")
     members = start.selectExpr("state", "double(members) AS members")
-    stepper = _step_in_memory if rates.count() <= small_chain_rates else _step_by_joins
+    stepper = _step_in_memory if size["rates"] <= small_chain_rates else _step_by_joins
     return stepper(members, rates, steps)
 
 

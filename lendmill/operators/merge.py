@@ -1,7 +1,6 @@
 """The SQL ``MERGE`` statement (update when matched, insert otherwise) for plain DataFrames."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +40,13 @@ class Merge:
             *[F.expr(f"max(`{name}`) AS `_new_{name}`") for name in self._values],
         )
         held = stored.groupBy(*keys).agg(F.count("*").alias("stored_rows"))
-        self._matched = Lookup(offered.join(held, self._keys), keys)
+        self._matched = Lookup(
+            offered.join(held, self._keys),
+            keys,
+            source_rows="coalesce(sum(source_rows), 0)",
+            overwritten_rows="coalesce(sum(IF(source_rows = 1, stored_rows, 0)), 0)",
+            ambiguous_keys="count_if(source_rows > 1)",
+        )
 
     def rows(self) -> DataFrame:
         """The stored table after the merge."""
@@ -64,18 +69,10 @@ class Merge:
 
     def refuse_if_ambiguous(self) -> None:
         """Raise ``AmbiguousMerge`` if any key is ambiguous, as a strict ``MERGE`` does."""
-        keys = self.ambiguous_keys()
-        if count := keys.count():
-            raise AmbiguousMerge(keys, count)
-
-    @cached_property
-    def source_rows(self) -> int:
-        return self._source.count()
-
-    def rows_written(self) -> int:
-        """The rows inserted plus the stored rows overwritten, changed or not."""
-        matched, overwritten = self._matched.rows.selectExpr(
-            "coalesce(sum(source_rows), 0)",
-            "coalesce(sum(stored_rows) FILTER (WHERE source_rows = 1), 0)",
-        ).first()
-        return self.source_rows - matched + overwritten
+        if count := self._matched.measured["ambiguous_keys"]:
+            raise AmbiguousMerge(self.ambiguous_keys(), count)
+
+    def rows_written(self, source_rows: int) -> int:
+        """The rows inserted plus the stored rows overwritten, given the size of the source."""
+        matched = self._matched.measured
+        return source_rows - matched["source_rows"] + matched["overwritten_rows"]

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendmill.jobs import customers as customer_jobs
 from lendmill.jobs.refresh import refresh_features, refresh_kpis, refresh_master
@@ -109,6 +110,27 @@ FROM ({sql.merged_features("stored_features", "pairs")})
 """
 
 
+def feature_merge_conflicts(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Refresh the features; shows, per day, what was set aside and so calls for a backfill."""
+    conflicts = _features_refreshed(spark, data_dir, run_time).conflicts.read()
+    return conflicts.groupBy("date", "currency_type").agg(
+        F.count("*").alias("loans"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("loan_amount").alias("total_amount"),
+    )
+
+
+MERGE_CONFLICTS_SQL = f"""
+SELECT date, currency_type, count(*) AS loans, count(DISTINCT customer_id) AS customers,
+    sum(loan_amount) AS total_amount
+FROM (SELECT * FROM ({NEW_FEATURES_SQL}) SEMI JOIN stored_features USING (customer_id, date)
+    QUALIFY count(*) OVER (PARTITION BY customer_id, date) > 1)
+GROUP BY ALL
+"""
+
+
 def refresh_loan_kpis(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:

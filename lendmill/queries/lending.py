@@ -1,5 +1,7 @@
 """Finance reports over the extract's feature table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmill.queries import shared_sql as sql
@@ -164,3 +166,30 @@ FROM schedule GROUP BY ALL
 def pooled_loan_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The internal rate of return of each pool of loans, by month, currency and category."""
     return repayments.pool_yields(_features(spark, data_dir))
+
+
+def repayment_burden(
+    spark: SparkSession, data_dir: str, month: date = date(2024, 3, 1)
+) -> DataFrame:
+    """Borrowers per category, by the share of their salary that a month's instalments take."""
+    return repayments.repayment_burden(_features(spark, data_dir), month)
+
+
+REPAYMENT_BURDEN_SQL = f"""
+WITH borrowers AS (
+    SELECT *, count(*) OVER customer AS n, sum(instalment) OVER customer AS due
+    FROM {_ANNUITIES_SQL}
+    WHERE currency_type = 'USD'
+        AND date_diff('month', month, DATE '2024-03-01') BETWEEN 1 AND payment_period
+    WINDOW customer AS (PARTITION BY customer_id)
+    QUALIFY row_number() OVER (
+        customer ORDER BY date DESC, monthly_salary DESC, health_score DESC, category DESC) = 1)
+SELECT category,
+    CASE WHEN monthly_salary <= 0 THEN 'no_income'
+        WHEN round(due * 100) / monthly_salary <= 20 THEN 'light'
+        WHEN round(due * 100) / monthly_salary <= 40 THEN 'moderate'
+        WHEN round(due * 100) / monthly_salary <= 100 THEN 'heavy' ELSE 'over_income' END AS burden,
+    count(*) AS borrowers, count(*) FILTER (health_score < 100) AS risky_borrowers,
+    sum(n)::BIGINT AS loans, sum(due) AS instalments_due
+FROM borrowers GROUP BY ALL
+"""

@@ -163,3 +163,23 @@ SELECT * EXCLUDE (earlier), earlier[4] AS usual_rows,
     END AS direction
 FROM loads WHERE len(earlier) = 7 AND direction IS NOT NULL
 """
+
+
+def unaudited_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The writes in the tables' own history that the audit table lacks or counts differently."""
+    history, audit = (read_extract(spark, data_dir, n) for n in ("table_history", "audit_log"))
+    return operations.unaudited_writes(history, audit)
+
+
+UNAUDITED_WRITES_SQL = f"""
+SELECT c.*, max(a.rows_written) AS logged_rows,
+    CASE WHEN count(a.status) = 0 THEN 'not_logged' ELSE 'count_differs' END AS finding
+FROM {_COMMITS_SQL} c
+SEMI JOIN (SELECT * FROM table_history WHERE map_contains(operation_metrics, 'numOutputRows'))
+    USING (target, version)
+LEFT JOIN audit_log a
+    ON a.status = 'Success' AND a.target = c.target AND a.time_stamp = c.time_stamp
+WHERE c.time_stamp
+    BETWEEN (SELECT min(start_time) FROM audit_log) AND (SELECT max(end_time) FROM audit_log)
+GROUP BY 1, 2, 3, 4, 5 HAVING logged_rows IS DISTINCT FROM c.rows_written
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendmill.functions.dates import utc
 from lendmill.queries import shared_sql as sql
 from lendmill.queries.sandbox import read_dated_loans
-from lendmill.reports import quality
+from lendmill.reports import landing, quality
 from lendmill.sources.extract import read_extract
 from lendmill.sources.feeds import FEEDS, LOANS, SNAPSHOTS, Feed
 from lendmill.warehouse.marks import mark_times
@@ -180,3 +180,72 @@ FROM amounts a JOIN peers p ON a.currency_type IS NOT DISTINCT FROM p.currency_t
     AND a.payment_period IS NOT DISTINCT FROM p.payment_period
 WHERE amount_cents > q3_cents + 3 * (q3_cents - q1_cents)
 """
+
+
+def snapshot_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the snapshots that were sent again, and how many changed risk flag or category."""
+    return quality.snapshot_corrections(read_extract(spark, data_dir, "bronze_drivers"))
+
+
+SNAPSHOT_CORRECTIONS_SQL = f"""
+SELECT date, count(*) AS snapshots,
+    count(*) FILTER ((a.ingested_at, a.input_file, a.line_no)
+        <> (z.ingested_at, z.input_file, z.line_no)) AS redelivered,
+    count(*) FILTER (a.monthly_salary IS DISTINCT FROM z.monthly_salary
+        OR a.health_score IS DISTINCT FROM z.health_score
+        OR a.current_debt IS DISTINCT FROM z.current_debt
+        OR a.category IS DISTINCT FROM z.category) AS corrected,
+    count(*) FILTER (coalesce(a.health_score < 100, false)
+        <> coalesce(z.health_score < 100, false)) AS risk_flips,
+    count(*) FILTER (coalesce(a.category, 'OTHERS')
+        <> coalesce(z.category, 'OTHERS')) AS category_moves
+FROM (SELECT * FROM {sql.KEYED_SNAPSHOTS} QUALIFY row_number() OVER (
+    PARTITION BY customer_id, date ORDER BY ingested_at, input_file, line_no) = 1) a
+JOIN {sql.DAILY_SNAPSHOTS} z USING (customer_id, date)
+GROUP BY date
+"""
+
+
+def landed_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file, whether its header is the expected one, and its blank and header lines."""
+    return landing.file_checks(read_extract(spark, data_dir, "landing_lines"))
+
+
+FILE_CHECKS_SQL = """
+WITH lines AS (
+    SELECT *, line_no > 1 AND trim(line_text, ' ') <> '' AS is_record,
+        split(regexp_replace(lower(line_text), '[^a-z0-9,]', '', 'g'), ',') AS names,
+        split(replace(lower(expected), '_', ''), ',') AS expected_names
+    FROM landing_lines JOIN (VALUES
+        ('customers', 'customerId,firstName,lastName,phone,email,gender,address,is_active'),
+        ('drivers', 'date,customerId,monthly_salary,health_score,current_debt,category'),
+        ('loans', 'date,customerId,paymentPeriod,loanAmount,currencyType,evaluationChannel,'
+            || 'interest_rate')) AS headers(feed, expected) USING (feed))
+SELECT feed, file_name, file_time,
+    any_value(CASE WHEN line_text = expected THEN 'expected'
+        WHEN names = expected_names THEN 'respelled'
+        WHEN list_sort(names) = list_sort(expected_names) THEN 'reordered'
+        ELSE 'different' END) FILTER (line_no = 1) AS header,
+    count(*) FILTER (is_record) AS records,
+    count(*) FILTER (trim(line_text, ' ') = '') AS blank_lines,
+    count(*) FILTER (is_record AND list_sort(names) = list_sort(expected_names))
+        AS repeated_headers
+FROM lines GROUP BY ALL
+"""
+
+
+def copied_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files that are whole or broken-off copies of others, before they are loaded."""
+    return landing.copied_files(read_extract(spark, data_dir, "landing_lines"))
+
+
+COPIED_FILES_SQL = """
+WITH files AS (
+    SELECT feed, file_name, file_time, count(*) AS records,
+        string_agg(line_no || ':' || line_text || chr(10), '' ORDER BY line_no) AS content
+    FROM landing_lines WHERE line_no > 1 AND trim(line_text, ' ') <> '' GROUP BY ALL)
+SELECT feed, c.file_name, c.records, o.file_name AS original_file, o.records AS original_records
+FROM files c JOIN files o USING (feed) WHERE starts_with(o.content, c.content)
+QUALIFY c.file_name <> o.file_name AND row_number() OVER (
+    PARTITION BY c.file_name ORDER BY o.records DESC, o.file_time, o.file_name) = 1
+"""

@@ -7,6 +7,7 @@ from lendmill.functions.dates import millis_between
 from lendmill.functions.numbers import quotient, quotient_up, sum_where
 from lendmill.operators.joins import salted_join
 from lendmill.operators.running import ranked_values, running_total, value_at
+from lendmill.plans.run_records import ROWS_WRITTEN_METRIC, commits
 from lendmill.warehouse.run_log import ERROR_PREFIX
 
 USUAL_LOADS = 7
@@ -127,3 +128,30 @@ def volume_anomalies(
         .select("target", *order, "usual_rows", direction.alias("direction"))
         .where("direction IS NOT NULL")
     )
+
+
+def unaudited_writes(history: DataFrame, audit: DataFrame) -> DataFrame:
+    """The commits that wrote rows but that the audit table does not account for.
+
+    The ``finding`` is ``not_logged`` if no audit row has the commit's target and time, and
+    ``count_differs`` if one has, but with another number of rows. Commits before the first or
+    after the last logged attempt are not judged.
+    """
+    first, last = audit.selectExpr(
+        "unix_micros(min(start_time))", "unix_micros(max(end_time))"
+    ).first()
+    writes = history.where(
+        F.map_contains_key("operation_metrics", ROWS_WRITTEN_METRIC)
+        & F.unix_micros("commit_time").between(F.lit(first), F.lit(last))
+    )
+    logged = (
+        audit.where("status = 'Success'")
+        .groupBy("target", "time_stamp")
+        .agg(F.max("rows_written").alias("logged_rows"), F.count("*").alias("audit_rows"))
+    )
+    finding = F.when(F.isnull("audit_rows"), "not_logged").otherwise("count_differs")
+    return (
+        salted_join(commits(writes), logged, ["target", "time_stamp"], "left")
+        .where("logged_rows IS DISTINCT FROM rows_written")
+        .select(*commits(writes).columns, "logged_rows", finding.alias("finding"))
+    )

@@ -15,8 +15,8 @@ from lendmill.functions.numbers import cents, quotient_up, sum_where
 from lendmill.operators.dedup import DELIVERY_ORDER, earliest_per_key
 from lendmill.operators.joins import Lookup
 from lendmill.operators.running import ranked_values, value_at
-from lendmill.plans.cleaning import filled
-from lendmill.plans.snapshots import SNAPSHOT_KEY
+from lendmill.plans.cleaning import filled, is_risky
+from lendmill.plans.snapshots import SNAPSHOT_KEY, SNAPSHOT_VALUES, has_key
 from lendmill.plans.validation import is_record
 from lendmill.session import checkpoint
 from lendmill.sources.feeds import LOANS, Feed
@@ -190,6 +190,32 @@ def imputation_impact(delivered: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_corrections(delivered: DataFrame) -> DataFrame:
+    """Per day: the snapshots that came more than once, and what the last delivery changed.
+
+    It tells how far a report can be trusted that was made from a day's first deliveries.
+    """
+    delivery = F.struct(*DELIVERY_ORDER, F.struct(*SNAPSHOT_VALUES).alias("reported"), "outcome")
+    outcome = F.struct(is_risky().alias("risky"), filled("category").alias("category"))
+    snapshots = (
+        delivered.where(has_key())
+        .withColumn("outcome", outcome)
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.min(delivery).alias("first"),
+            F.max(delivery).alias("last"),
+        )
+    )
+    return snapshots.groupBy("date").agg(
+        F.expr("count(*) AS snapshots"),
+        F.expr("count_if(deliveries > 1) AS redelivered"),
+        F.expr("count_if(first.reported != last.reported) AS corrected"),
+        F.expr("count_if(first.outcome.risky != last.outcome.risky) AS risk_flips"),
+        F.expr("count_if(first.outcome.category != last.outcome.category) AS category_moves"),
+    )
+
+
 def restated_totals(loans: DataFrame, period_end: date, closed_at: datetime) -> DataFrame:
     """The totals, up to ``period_end``, that loans loaded after ``closed_at`` have changed."""
     in_time = F.col("ingested_at") <= closed_at

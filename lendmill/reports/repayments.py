@@ -1,15 +1,22 @@
 """What the loan book pays back, taking each loan in the feature table as an annuity."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmill.functions.annuity import PERCENT_A_YEAR, present_value
 from lendmill.functions.dates import month_start
+from lendmill.functions.numbers import cents
+from lendmill.plans.cleaning import is_risky
 
 LONGEST_TERM = 600
 HIGHEST_RATE = 100
 BISECTIONS = 56
 
+# The percentage of a salary that instalments may take in each band.
+BURDEN_BANDS = {"light": 20, "moderate": 40, "heavy": 100}
+
 
 def cash_flow(features: DataFrame) -> DataFrame:
     """The instalments, principal and interest due in each month, per currency.
@@ -63,6 +70,38 @@ def pool_yields(features: DataFrame) -> DataFrame:
     return pools.select(*pool, "loans", "principal", annual_yield.alias("annual_yield"))
 
 
+def repayment_burden(features: DataFrame, month: date) -> DataFrame:
+    """Borrowers by category and by the share of their salary that a month's instalments take.
+
+    Salaries are in dollars and nothing is converted, so only dollar loans count. Salary, category
+    and risk are those recorded with the newest of the borrower's running loans.
+    """
+    months_in = F.months_between(F.lit(month.replace(day=1)), "month")
+    running = _repayable(features).where(
+        (F.col("currency_type") == "USD") & months_in.between(1, F.col("term"))
+    )
+    borrowers = (
+        running.groupBy("customer_id")
+        .agg(
+            F.count("*").alias("loans"),
+            F.sum("instalment").alias("due"),
+            F.max(F.struct("date", "monthly_salary", "health_score", "category")).alias("newest"),
+        )
+        .select("loans", "due", "newest.*")
+    )
+    # In cents, so that the order of a sum cannot move a borrower across a limit.
+    due, salary = cents(F.col("due")), F.col("monthly_salary").cast("bigint")
+    band = F.when(salary <= 0, "no_income")
+    for name, percent in BURDEN_BANDS.items():
+        band = band.when(due <= percent * salary, name)
+    return borrowers.groupBy("category", band.otherwise("over_income").alias("burden")).agg(
+        F.count("*").alias("borrowers"),
+        F.count_if(is_risky()).alias("risky_borrowers"),
+        F.sum("loans").alias("loans"),
+        F.sum("due").alias("instalments_due"),
+    )
+
+
 def _middle(bounds: Column) -> Column:
     return (bounds[0] + bounds[1]) / 2
 

@@ -3,8 +3,10 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -58,3 +60,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def measured_checkpoint(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``checkpoint``, and the values of some SQL aggregates that are taken in the same pass."""
+    seen = Observation()
+    observed = rows.observe(seen, *[F.expr(sql).alias(name) for name, sql in measures.items()])
+    return checkpoint(observed), seen.get

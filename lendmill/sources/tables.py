@@ -4,6 +4,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lendmill.functions.predicates import PartitionValue, is_one_of
 from lendmill.operators.joins import equi_join
+from lendmill.session import measured_checkpoint
 from lendmill.sources.storage import Storage
 
 Schema = Mapping[str, str]
@@ -30,6 +32,12 @@ def partition_label(value: PartitionValue | str) -> str:
     return str(value)
 
 
+class Batch(NamedTuple):
+    rows: DataFrame
+    size: int
+    partitions: set[PartitionValue]
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files. It reads as empty until something is written.
@@ -52,6 +60,10 @@ class Table:
     def storage(self) -> Storage:
         return Storage(self.spark, self.path)
 
+    @property
+    def _partition_sql(self) -> str:
+        return self.derived_from or self.partition
+
     def exists(self) -> bool:
         return self.storage.exists(self.path)
 
@@ -84,8 +96,14 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[PartitionValue]:
         """The partitions that ``rows`` belong in: one value per day, load or bucket."""
-        values = rows.selectExpr(self.derived_from or self.partition).distinct()
-        return {value for (value,) in values.collect()}
+        return {value for (value,) in rows.selectExpr(self._partition_sql).distinct().collect()}
+
+    def prepare(self, rows: DataFrame) -> Batch:
+        """Checkpoint rows that are meant for this table, and note their number and partitions."""
+        rows, measured = measured_checkpoint(
+            rows, size="count(*)", partitions=f"collect_set(array({self._partition_sql}))"
+        )
+        return Batch(rows, measured["size"], {value for (value,) in measured["partitions"]})
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)
@@ -97,10 +115,28 @@ class Table:
         are never rewritten, and doing it again appends nothing.
         """
         if self.exists():
-            stored = self.read(self.partitions_of(rows) if self.partition else None)
-            rows = equi_join(rows, stored.select(*keys), keys, "left_anti", null_safe=True)
+            stored = self._near(rows, keys).select(*keys)
+            rows = equi_join(rows, stored, keys, "left_anti", null_safe=True)
         self.append(rows)
 
+    def _near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that might share a key with ``rows``.
+
+        They are in the same partitions and, if the load time is part of the key, in the same
+        stretch of loads. A late row then skips the older files of its day by their statistics.
+        """
+        by_load = "ingested_at" in keys
+        if not (self.partition or by_load):
+            return self.read()
+        loaded = "ingested_at" if by_load else "NULL"
+        partitions, first, last = rows.selectExpr(
+            f"collect_set(array({self._partition_sql or 0}))", f"min({loaded})", f"max({loaded})"
+        ).first()
+        stored = self.read({value for (value,) in partitions} if self.partition else None)
+        if first is None:
+            return stored
+        return stored.where(F.col(loaded).between(first.astimezone(), last.astimezone()))
+
     def append_entry(self, rows: DataFrame) -> None:
         """Append a few control rows at once to an unpartitioned table that has other writers.
 

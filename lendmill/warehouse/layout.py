@@ -1,6 +1,7 @@
 """The tables of a warehouse, each in a folder of its own under one root."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendmill.sources.feeds import CUSTOMERS, LOANS, SNAPSHOTS, Feed
 from lendmill.sources.tables import Schema, Table
@@ -107,6 +108,10 @@ class Warehouse:
         schema = feed.schema | (RISKY if feed is SNAPSHOTS else {}) | DELIVERY
         return self.table(f"silver_{feed.name}", schema, partition="ingested_at")
 
+    def dated_loans(self) -> DataFrame:
+        """The silver loans with their date as a date, which is how the reports take them."""
+        return self.silver(LOANS).read().withColumn("date", F.col("date").cast("date"))
+
     def validated(self, feed: Feed) -> Table:
         """The typed records of those lines of a feed that passed validation."""
         return self.table(f"validated_{feed.name}", feed.schema | LINE)

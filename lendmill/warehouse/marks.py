@@ -32,7 +32,8 @@ def current_marks(entries: DataFrame) -> DataFrame:
     """
     revision = F.zeroifnull("revision") if "revision" in entries.columns else F.lit(0)
     newest = F.max_by("watermark_time", F.struct(revision, "watermark_time"))
-    known = entries.where(F.col("process_name").isin(*PROCESSES))
+    # The table gains a few rows a day, so one task reads it and no shuffle is needed.
+    known = entries.where(F.col("process_name").isin(*PROCESSES)).coalesce(1)
     return known.groupBy("process_name").agg(newest.alias("watermark_time"))
 
 
@@ -84,7 +85,8 @@ class Marks:
             F.struct(F.lit(process).alias("process_name"), F.lit(time).alias("watermark_time"))
             for process, time in times.items()
         ]
-        revision = self.table.read().selectExpr("coalesce(max(revision), 0) + 1 AS revision")
+        stored = self.table.read().coalesce(1)
+        revision = stored.selectExpr("coalesce(max(revision), 0) + 1 AS revision")
         self.table.append_entry(revision.select(F.inline(F.array(*entries)), "revision"))
 
     def seed(self) -> None:
