@@ -25,6 +25,7 @@ def insert_missing_customers(warehouse: Warehouse, records: DataFrame) -> None:
     is added every time. The new rows carry an extra column, which ``master_with_origin`` shows.
     """
     warehouse.staging.finish_interrupted(warehouse.master)
+    warehouse.master.verify()
     master = _with_origin(warehouse.master)
     stored_ids = master.read(master.partitions_of(records)).select("customer_id").distinct()
     missing = current_customers(records).join(stored_ids, "customer_id", "left_anti")

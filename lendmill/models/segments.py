@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendmill.models.linear import clipped, magnitude
 from lendmill.plans.cleaning import TOP_SCORE, fill_defaults
 from lendmill.plans.snapshots import newest_snapshots
-from lendmill.session import checkpoint
+from lendmill.session import checkpoint, measured_checkpoint
 
 FINANCES = ("monthly_salary", "health_score", "current_debt")
 CELLS_PER_DEVIATION = 20
@@ -27,21 +27,22 @@ def customer_segments(delivered: DataFrame, segments: int = 5) -> DataFrame:
         clipped("health_score", 0, TOP_SCORE),
         magnitude("current_debt"),
     ]
-    count, means, deviations = customers.select(
-        F.count("*"), F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))
+    means, deviations = customers.select(
+        F.array(*map(F.avg, axes)), F.array(*[F.zeroifnull(F.stddev_pop(axis)) for axis in axes])
     ).first()
-    if count == 0:
-        return customers.withColumn("segment", F.lit(0))
     point = [
         (axis - mean) / deviation if deviation > 1e-9 else F.lit(0.0)
         for axis, mean, deviation in zip(axes, means, deviations)
     ]
 
-    cells = checkpoint(
+    cells, grid = measured_checkpoint(
         customers.groupBy(F.array(*[F.floor(x * CELLS_PER_DEVIATION) for x in point]))
         .agg(F.array(*map(F.avg, point)).alias("centre"), F.count("*").alias("weight"))
-        .select(array_to_vector(F.col("centre")).alias("features"), "weight")
+        .select(array_to_vector(F.col("centre")).alias("features"), "weight"),
+        cells="count(*)",
     )
+    if grid["cells"] < 2:
+        return customers.withColumn("segment", F.lit(0))
     kmeans = KMeans(k=segments, weightCol="weight", predictionCol="segment", maxIter=50, tol=0.01)
     fits = [kmeans.setSeed(seed).fit(cells) for seed in range(STARTS)]
     best = min(fits, key=lambda model: model.summary.trainingCost)

@@ -1,7 +1,9 @@
 """Helpers for comparing results with DuckDB and with rows written out by hand."""
 
+import io
 import math
 import os
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -65,3 +67,9 @@ def _close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7)
     return got == wanted
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
