@@ -25,6 +25,25 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.shuffle.partitions": "8",
+    # Small shuffles are still worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Listing a local folder is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    # Without Hadoop's native library, each local file that is created or renamed starts a shell
+    # command. These two do without checksum files and link lookups.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,6 +53,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def build_local_session(
+    cores: int | str = "*", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session on this machine alone, for development and for small extracts."""
+    return build_session(f"local[{cores}]", {**LOCAL_SETTINGS, **(settings or {})})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 

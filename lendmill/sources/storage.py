@@ -26,6 +26,11 @@ class Storage:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def first_match(self, pattern: str) -> str | None:
+        """The name of one path that matches a glob pattern, if any does."""
+        matches = self._files.globStatus(self._path(pattern))
+        return matches[0].getPath().getName() if matches else None
+
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 

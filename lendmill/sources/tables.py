@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from lendmill.functions.predicates import PartitionValue, is_one_of
+from lendmill.functions.predicates import PartitionValue
 from lendmill.operators.joins import equi_join
 from lendmill.session import measured_checkpoint
 from lendmill.sources.storage import Storage
@@ -72,26 +72,29 @@ class Table:
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
     def read(self, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
-        """The table's rows, or only those of the given partitions."""
-        if not self.exists():
+        """The table's rows, or those of some partitions; the others are then not even listed."""
+        folders = self.path
+        if partitions is not None:
+            labels = ",".join(sorted(map(partition_label, partitions)))
+            folders = f"{self.path}/{self.partition}={{{labels}}}"
+        if not self.storage.first_match(folders):
             return self.empty()
         schema = {**self.schema, self.partition: "int"} if self.derived_from else self.schema
-        rows = self.spark.read.schema(ddl(schema)).option("timeZone", "UTC").parquet(self.path)
-        if partitions is not None:
-            rows = rows.where(is_one_of(self.partition, partitions))
-        return rows.select(*self.schema)
+        reader = self.spark.read.schema(ddl(schema)).options(basePath=self.path, timeZone="UTC")
+        return reader.parquet(folders).select(*self.schema)
 
     def verify(self) -> None:
-        """Raise if the stored files lack a declared column, which would read as nulls."""
-        if not self.exists():
+        """Raise if a stored file lacks a declared column, which would read as nulls."""
+        sample = self.storage.first_match(f"{self.path}/[^_.]*")
+        if sample is None:
             return
         try:
-            found = self.spark.read.parquet(self.path).columns
+            found = self.spark.read.option("basePath", self.path).parquet(f"{self.path}/{sample}")
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return
             raise
-        if missing := {*self.schema, self.partition} - {*found, None}:
+        if missing := {*self.schema, self.partition} - {*found.columns, None}:
             raise ValueError(f"Table {self.path} lacks the columns {sorted(missing)}")
 
     def partitions_of(self, rows: DataFrame) -> set[PartitionValue]:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendmill.functions.predicates import is_one_of
 from lendmill.operators.dedup import DELIVERY_ORDER
 from lendmill.plans.cleaning import dated_loans
 from lendmill.plans.features import same_day_features
@@ -37,37 +38,52 @@ def live_loan_kpis(warehouse: Warehouse, loans: DataFrame) -> LiveTable:
 
 
 def live_features(warehouse: Warehouse, loans: DataFrame, delivered: DataFrame) -> LiveTable:
-    """Every loan, with the latest snapshot of its customer and day as soon as there is one."""
+    """Every loan, with the latest snapshot of its customer and day as soon as there is one.
+
+    Only a day with a new snapshot is rewritten. On all other days, and among the undated loans,
+    the stored rows are still right and the new loans are appended.
+    """
     table = warehouse.by_day("live_features", DELIVERY | LOAN_WITH_SNAPSHOT | RISKY)
-    return _redone_by_day(
-        warehouse,
-        table,
-        dated_loans(loans),
-        delivered,
-        lambda day_loans, day_snapshots: same_day_features(day_loans, day_snapshots, "left"),
-    )
+
+    def update(batch: DataFrame, arrivals: Table) -> None:
+        redone = arrivals.partitions_of(_rows_of(SNAPSHOTS, batch))
+        if redone:
+            table.overwrite_partitions(same_day_features(*_feeds_of(arrivals.read(redone)), "left"))
+        if extended := arrivals.partitions_of(batch) - redone:
+            new_loans = _rows_of(LOANS, batch).where(is_one_of("date", extended))
+            snapshots = _rows_of(SNAPSHOTS, arrivals.read(extended - {None}))
+            table.append_missing(same_day_features(new_loans, snapshots, "left"), DELIVERY_ORDER)
+
+    return _fed_by_both(warehouse, table, dated_loans(loans), delivered, update)
 
 
 def live_category_kpis(warehouse: Warehouse, loans: DataFrame, delivered: DataFrame) -> LiveTable:
-    """The full KPI report, in which a corrected snapshot moves loans between categories."""
+    """The full KPI report, in which a corrected snapshot moves loans between categories.
+
+    A minimum cannot be undone when a loan leaves its group, so each day that a batch touches is
+    computed afresh.
+    """
     schema = KPI_GROUP | {"total_loan_amount": "double"} | KPI_MEASURES
     table = warehouse.by_day("live_category_kpis", schema)
-    joinable = dated_loans(loans).where(has_key())
-    return _redone_by_day(warehouse, table, joinable, delivered, same_day_kpis)
+
+    def update(batch: DataFrame, arrivals: Table) -> None:
+        days = arrivals.read(arrivals.partitions_of(batch))
+        table.overwrite_partitions(same_day_kpis(*_feeds_of(days)))
+
+    return _fed_by_both(warehouse, table, dated_loans(loans).where(has_key()), delivered, update)
 
 
-def _redone_by_day(
+def _fed_by_both(
     warehouse: Warehouse,
     table: Table,
     loans: DataFrame,
     delivered: DataFrame,
-    plan: Callable[[DataFrame, DataFrame], DataFrame],
+    update: Callable[[DataFrame, Table], None],
 ) -> LiveTable:
-    """Keep ``table`` equal to ``plan`` over everything that the two streams have delivered.
+    """File both streams by day, and ``update`` the table from each batch and all arrivals so far.
 
-    A stream-to-stream join cannot take back a row when a snapshot is corrected. Instead, both
-    streams are filed by day, and each batch computes the days that it touches afresh. They run
-    as one query, so the table has a single writer.
+    A stream-to-stream join could not take back a row when a snapshot is corrected. The streams
+    run as one query, so the table has a single writer.
     """
     arrivals = warehouse.by_day(
         f"{table.name}_arrivals", {"feed": "string"} | DELIVERY | LOAN_WITH_SNAPSHOT
@@ -75,8 +91,7 @@ def _redone_by_day(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrivals.append_missing(batch, ["feed", *DELIVERY_ORDER])
-        days = arrivals.read(arrivals.partitions_of(batch))
-        table.overwrite_partitions(plan(_rows_of(LOANS, days), _rows_of(SNAPSHOTS, days)))
+        update(batch, arrivals)
 
     both = loans.withColumn("feed", F.lit(LOANS.name)).unionByName(
         delivered.where(has_key()).withColumn("feed", F.lit(SNAPSHOTS.name)),
@@ -85,5 +100,9 @@ def _redone_by_day(
     return fed_in_batches(warehouse, table, both, handle)
 
 
+def _feeds_of(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return _rows_of(LOANS, arrivals), _rows_of(SNAPSHOTS, arrivals)
+
+
 def _rows_of(feed: Feed, arrivals: DataFrame) -> DataFrame:
     return arrivals.where(F.col("feed") == feed.name).select(*feed.columns, *DELIVERY_ORDER)

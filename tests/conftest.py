@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lendmill.operators import joins
-from lendmill.session import build_session
+from lendmill.session import build_local_session
 from lendmill.warehouse import Warehouse
 from tests.rough_extract import write_rough_extract
 from tests.samples import Landing
@@ -13,15 +13,7 @@ from tests.support import data_folder
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
-        },
-    )
+    session = build_local_session(settings={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("OFF")
     return session
 
