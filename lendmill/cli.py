@@ -108,7 +108,7 @@ def _run(arguments: argparse.Namespace) -> Run:
 def _parser() -> argparse.ArgumentParser:
     stored, landed, one_feed, run = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--warehouse", required=True, help="the folder that holds the tables")
-    stored.add_argument("--customer-buckets", type=int, default=8)
+    stored.add_argument("--customer-buckets", type=int, help="the buckets of a new customer master")
     stored.add_argument("--database", help="a database to publish the KPI table in")
     landed.add_argument("--landing", required=True, help="the folder with one folder per feed")
     one_feed.add_argument("feed", choices=FEEDS_BY_NAME)

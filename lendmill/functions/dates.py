@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+TICK = timedelta(microseconds=1)  # the least step between two of Spark's instants
 LAST_EPOCH_MILLI = 253_402_300_799_999  # 9999-12-31 23:59:59.999
 
 
@@ -21,7 +22,9 @@ def from_epoch_micros(micros: int) -> datetime:
 
 def day_first_date(text: Column) -> Column:
     """The date of a real day written exactly dd/MM/yyyy, otherwise null."""
-    return F.when(text.rlike(r"\A\d\d/\d\d/(?!0000)\d{4}\z"), F.try_to_date(text, "dd/MM/yyyy"))
+    # A cast is quicker than a date pattern, and strict under every parser policy.
+    iso = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    return F.when(text.rlike(r"\A\d\d/\d\d/(?!0000)\d{4}\z"), iso.try_cast("date"))
 
 
 def iso_date(text: Column) -> Column:

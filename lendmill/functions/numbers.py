@@ -24,7 +24,9 @@ def plain_decimal(text: Column) -> Column:
 
 def cents(amount: Column) -> Column:
     """An amount in whole cents, halves rounded away from zero. Null if it is not finite."""
-    return F.round(amount * 100).try_cast("bigint")
+    # The same as round(), which would take every value through a decimal text.
+    whole = (amount * 100).try_cast("bigint")
+    return whole + (2 * (amount * 100 - whole)).cast("bigint")
 
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lendmill.functions.dates import utc_day
+from lendmill.functions.dates import TICK, utc_day
 from lendmill.operators.joins import Lookup
 from lendmill.plans.cleaning import clean, drop_copies_within_files
 from lendmill.plans.validation import judge_lines
@@ -42,12 +42,11 @@ def _withdraw_files_read_again(silver: Table, raw: DataFrame, mark: datetime) ->
 
     Such loads exist only if a run stopped before moving its mark, or the mark was set back.
     """
-    uncovered = silver.read().where(F.col("ingested_at") > mark)
-    loads = silver.partitions_of(uncovered)
+    loads = silver.loads_from(mark + TICK)
     if not loads:
         return None
     files = Lookup(raw.select("input_file").distinct(), ["input_file"])
-    return Change(files.attach_to(uncovered, "left_anti"), loads)
+    return Change(files.attach_to(silver.read(loads), "left_anti"), loads)
 
 
 def _append(silver: Table, feed: Feed, raw: DataFrame, run_time: datetime) -> Counts:
@@ -87,7 +86,7 @@ def validate_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     line_key = ["file_name", "line_no"]
     rejected = []
     for feed in FEEDS:
-        judged = checkpoint(judge_lines(feed, lines))
+        judged = checkpoint(judge_lines(feed, lines).withColumn("file_day", utc_day("file_time")))
         warehouse.validated(feed).append_missing(judged.where("reason IS NULL"), line_key)
         rejected.append(warehouse.quarantine.conform(judged.where("reason IS NOT NULL")))
     warehouse.quarantine.append_missing(reduce(DataFrame.unionByName, rejected), line_key)

@@ -107,4 +107,7 @@ def refresh_kpis(warehouse: Warehouse, run: Run, features: DataFrame | None = No
 
 
 def _loaded(warehouse: Warehouse, window: LoadWindow, history: DataFrame | None) -> DataFrame:
-    return window.select(warehouse.silver(window.feed).read() if history is None else history)
+    if history is None:
+        silver = warehouse.silver(window.feed)
+        history = silver.read(silver.loads_from(window.first))
+    return window.select(history)

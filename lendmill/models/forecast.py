@@ -21,11 +21,11 @@ def daily_loan_forecast(features: DataFrame, first_day: date, days: int = 14) ->
     A forecast is the channel's mean week, times its weekday's share of a week, times the bank's
     linear growth. The loans really dated on those days are shown beside it.
     """
-    offset = F.datediff("date", F.lit(first_day))
     # Days before the model's memory only show that a channel exists, and share one row.
+    offset = F.greatest(F.datediff("date", F.lit(first_day)), F.lit(-MEMORY_WEEKS * WEEK - 1))
     daily = checkpoint(
         features.where(F.col("date") < first_day + timedelta(days=days))
-        .groupBy("evaluation_chan", F.greatest(offset, F.lit(-MEMORY_WEEKS * WEEK - 1)).alias("day"))
+        .groupBy("evaluation_chan", offset.alias("day"))
         .agg(F.count("*").alias("loans"))
     )
     bank = dict(daily.where("day < 0").groupBy("day").sum("loans").collect())

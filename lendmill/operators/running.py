@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmill.operators.joins import equi_join
-from lendmill.session import checkpoint
+from lendmill.session import measured_checkpoint
 
 Order = Sequence[Column | str]
 
@@ -61,10 +61,11 @@ def _running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     # The range bounds differ from run to run, so the slices are fixed before they are read twice.
-    sliced = checkpoint(
+    sliced, extent = measured_checkpoint(
         rows.repartitionByRange(*keys, *order).withColumns(
             {"_slice": F.spark_partition_id(), "_value": value}
-        )
+        ),
+        slices="coalesce(max(_slice), 0) + 1",
     )
     piece = ["_slice", *keys]
 
@@ -88,7 +89,9 @@ def _running(
     within = Window.partitionBy(*piece).orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return equi_join(sliced, F.broadcast(carries), piece, "left", null_safe=True).select(
+    # One slice per task: hashing them could put several slices of a hot group together again.
+    apart = sliced.repartitionById(extent["slices"], "_slice")
+    return equi_join(apart, F.broadcast(carries), piece, "left", null_safe=True).select(
         *rows.columns,
         combine(aggregate("_value").over(so_far), F.col("_carry")).alias(name),
         F.coalesce("_whole", aggregate("_value").over(whole)).alias(f"{name}_total"),

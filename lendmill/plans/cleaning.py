@@ -48,7 +48,8 @@ def flag_high_risk(rows: DataFrame) -> DataFrame:
 
 def dated_loans(loans: DataFrame) -> DataFrame:
     """Loans with their dd/MM/yyyy text turned into a date, null where it names no real day."""
-    return loans.withColumn("date", day_first_date(F.col("date")))
+    # As a generator, the text is parsed once rather than again in every filter on the date.
+    return loans.withColumn("date", F.explode(F.array(day_first_date(F.col("date")))))
 
 
 def clean(feed: Feed, raw: DataFrame) -> DataFrame:

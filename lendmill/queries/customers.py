@@ -127,7 +127,7 @@ QUALIFY row_number() OVER (PARTITION BY email ORDER BY health_score DESC, custom
 
 def loans_by_customer_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much was lent to customers who were active, inactive or unknown at the time."""
-    loans = read_dated_loans(spark, data_dir)
+    loans = read_extract(spark, data_dir, "bronze_loans")
     return customers.lending_by_status(loans, _records(spark, data_dir))
 
 

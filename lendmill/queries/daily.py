@@ -52,7 +52,9 @@ def daily_run_end_to_end(
     return _after_runs(spark, data_dir, run_times).kpis.read()
 
 
-FINAL_KPIS_SQL = f"{_RUNS_SQL} SELECT {sql.KPI_KEYS}, {sql.KPI_MEASURES} FROM features_3 GROUP BY ALL"
+FINAL_KPIS_SQL = f"""{_RUNS_SQL}
+SELECT {sql.KPI_KEYS}, {sql.KPI_MEASURES} FROM features_3 GROUP BY ALL
+"""
 
 
 def daily_run_audit_trail(

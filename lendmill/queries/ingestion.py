@@ -126,7 +126,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every landed line; shows the lines that were set aside, each with its reason."""
     sandbox = Sandbox(spark, data_dir)
     validate_lines(sandbox, sandbox.extract("landing_lines"))
-    return sandbox.quarantine.read()
+    return sandbox.quarantine.read().drop("file_day")
 
 
 BAD_LINES_SQL = f"""

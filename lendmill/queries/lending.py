@@ -58,7 +58,7 @@ FROM (SELECT *, {sql.folded("evaluation_chan")} AS channel FROM stored_features)
 
 
 def rolling_loan_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily lending per currency and channel, with seven-day, month-to-date and week-ago figures."""
+    """Daily lending per currency and channel, with 7-day, month-to-date and week-ago figures."""
     return lending.rolling_volume(_features(spark, data_dir))
 
 

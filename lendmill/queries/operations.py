@@ -183,3 +183,17 @@ WHERE c.time_stamp
     BETWEEN (SELECT min(start_time) FROM audit_log) AND (SELECT max(end_time) FROM audit_log)
 GROUP BY 1, 2, 3, 4, 5 HAVING logged_rows IS DISTINCT FROM c.rows_written
 """
+
+
+def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest write to every table according to the audit table, and how stale it is."""
+    return operations.table_freshness(read_extract(spark, data_dir, "audit_log"))
+
+
+FRESHNESS_SQL = """
+SELECT target, time_stamp, task_run_id, operation, rows_written,
+    ((SELECT epoch_us(max(end_time)) FROM audit_log) - epoch_us(time_stamp)) / 36e8 AS hours_behind
+FROM audit_log WHERE status = 'Success' AND target IS NOT NULL AND time_stamp IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY target
+    ORDER BY time_stamp DESC, task_run_id DESC, operation DESC, rows_written DESC) = 1
+"""

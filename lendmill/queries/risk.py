@@ -62,7 +62,7 @@ WHERE isodow(a.date) = 1 GROUP BY 1, 2, 3
 def score_drift(
     spark: SparkSession, data_dir: str, baseline_before: date = date(2024, 2, 19)
 ) -> DataFrame:
-    """How far the spread of health scores has drifted from the first week's, per day and category."""
+    """How far health scores have drifted from the first week's, per day and category."""
     return risk.score_drift(_snapshots(spark, data_dir), baseline_before)
 
 

@@ -30,14 +30,18 @@ def _replayed(
 
 
 def stream_ingest_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest loan files as they land, each exactly once. The oldest files land last."""
+    """Ingest loan files as they land, each exactly once.
+
+    The oldest files land last, and a final restart finds nothing new.
+    """
     sandbox = Sandbox(spark, data_dir)
     lines = sandbox.extract("landing_lines").where(f"feed = '{LOANS.name}'")
     for wave in reversed(waves_in_time(lines, "file_time", count=2)):
         restore_landing(lines.where(wave), sandbox.landing)
-        live = ingest.live_silver(sandbox, LOANS, sandbox.landing)
-        live.catch_up()
-    return live.table.read()
+        ingest.live_silver(sandbox, LOANS, sandbox.landing).catch_up()
+    restarted = ingest.live_silver(sandbox, LOANS, sandbox.landing)
+    restarted.catch_up()
+    return restarted.table.read()
 
 
 ALL_LANDED_LOANS_SQL = f"SELECT * EXCLUDE (file_time) FROM {sql.LANDED_LOANS}"
@@ -56,7 +60,7 @@ JOIN (SELECT customer_id, min(ingested_at) AS first_seen, count(*) AS records
 
 
 def stream_snapshot_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean a stream of snapshots and drop exact redeliveries, while letting corrections through."""
+    """Clean a stream of snapshots and drop exact redeliveries, but let corrections through."""
     return _replayed(spark, data_dir, ingest.live_distinct_snapshots, "bronze_drivers")
 
 
@@ -67,7 +71,7 @@ FROM {sql.filled("bronze_drivers")}
 
 
 def stream_loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the loan and snapshot streams, so that a loan gets its features whichever comes first."""
+    """Join the loan and snapshot streams; a loan gets its features whichever comes first."""
     return _replayed(spark, data_dir, loans.live_features, "bronze_loans", "bronze_drivers")
 
 

@@ -22,7 +22,7 @@ COUNT_ERROR = 0.001
 
 
 def distinct_borrowers(loans: DataFrame) -> DataFrame:
-    """Per channel and loan date: the borrowers of that day, of seven days and of all days so far."""
+    """Per channel and date: the borrowers of that day, of seven days and of all days so far."""
     daily = (
         loans.where(has_key())
         .groupBy("evaluation_chan", "date")

@@ -74,7 +74,8 @@ def copied_files(lines: DataFrame) -> DataFrame:
         .attach_to(beginnings.select(*content, "file_name"))
         .join(files.selectExpr("file_name", "file_time", "-records AS shorter"), "file_name")
     )
-    originals = earliest_per_key(holders, content, ["shorter", "file_time", "file_name"]).selectExpr(
+    longest = earliest_per_key(holders, content, ["shorter", "file_time", "file_name"])
+    originals = longest.selectExpr(
         *content, "file_name AS original_file", "-shorter AS original_records"
     )
     return (

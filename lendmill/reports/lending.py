@@ -1,7 +1,5 @@
 """Lending volumes, pricing and concentration, from the loan feature table."""
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,40 +18,45 @@ CUBE_DIMENSIONS = ("month", "payment_period", "evaluation_chan", "category")
 def kpi_cube(features: DataFrame) -> DataFrame:
     """KPIs per currency for every subset of month, term, channel and category.
 
-    ``rolled_up`` adds 8, 4, 2 and 1 for those of the four that a row sums over. The loans are
-    summed per customer first, so that it is these sums, not the loans, that go sixteen ways.
+    ``rolled_up`` adds 8, 4, 2 and 1 for those of the four that a row sums over. With grouping
+    sets, the exact borrower count would shuffle every customer once per subtotal. Here a
+    customer's sums are brought together first, and counted into all their subtotals in place.
     """
     averaged = {
         "avg_loan_amount": "loan_amount",
         "avg_interest_rate": "interest_rate",
         "avg_score": "health_score",
     }
-    per_customer = (
+    sums = {
+        "loans": F.count("*"),
+        **{name: F.sum(name) for name in averaged.values()},
+        **{f"{name}_count": F.count(name) for name in averaged.values()},
+    }
+    summed_again = [F.sum(name).alias(name) for name in sums]
+    kept = {
+        name: F.when(F.col("rolled_up").bitwiseAND(1 << bit) == 0, F.col(name))
+        for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
+    }
+    cell = ["currency_type", "rolled_up", *CUBE_DIMENSIONS]
+    return (
         features.withColumn("month", month_start("date"))
         .groupBy("currency_type", *CUBE_DIMENSIONS, "customer_id")
-        .agg(
-            F.count("*").alias("loans"),
-            *[F.sum(name).alias(name) for name in averaged.values()],
-            *[F.count(name).alias(f"{name}_count") for name in averaged.values()],
+        .agg(*[total.alias(name) for name, total in sums.items()])
+        .repartition("customer_id")
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(kept) - 1))))
+        .withColumns(kept)
+        .groupBy(*cell, "customer_id")
+        .agg(*summed_again)
+        .groupBy(*cell)
+        .agg(F.count("customer_id").alias("borrowers"), *summed_again)
+        .select(
+            *cell,
+            "loans",
+            "borrowers",
+            F.col("loan_amount").alias("total_loan_amount"),
+            *[F.try_divide(name, f"{name}_count").alias(mean) for mean, name in averaged.items()],
         )
     )
-    subsets = [
-        ["currency_type", *subset]
-        for size in range(len(CUBE_DIMENSIONS) + 1)
-        for subset in combinations(CUBE_DIMENSIONS, size)
-    ]
-    cube = per_customer.groupingSets(subsets, "currency_type", *CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("loans").alias("loans"),
-        F.count_distinct("customer_id").alias("borrowers"),
-        F.sum("loan_amount").alias("total_loan_amount"),
-        *[
-            F.try_divide(F.sum(name), F.sum(f"{name}_count")).alias(mean)
-            for mean, name in averaged.items()
-        ],
-    )
-    totals = ["loans", "borrowers", "total_loan_amount"]
-    return cube.select("currency_type", "rolled_up", *CUBE_DIMENSIONS, *totals, *averaged)
 
 
 def channel_mix(features: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def channel_mix(features: DataFrame) -> DataFrame:
 
 
 def rolling_volume(features: DataFrame) -> DataFrame:
-    """Daily lending per currency and channel, with seven-day, month-to-date and week-ago figures."""
+    """Daily lending per currency and channel, with 7-day, month-to-date and week-ago figures."""
     series = ["currency_type", "evaluation_chan"]
     daily = (
         _dated(features)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lendmill.functions.dates import millis_between
 from lendmill.functions.numbers import quotient, quotient_up, sum_where
+from lendmill.operators.dedup import latest_per_key
 from lendmill.operators.joins import salted_join
 from lendmill.operators.running import ranked_values, running_total, value_at
 from lendmill.plans.run_records import ROWS_WRITTEN_METRIC, commits
@@ -15,7 +16,7 @@ LOADS_PER_BLOCK = 10_000
 
 
 def job_health(audit: DataFrame) -> DataFrame:
-    """Per job: its failures, the runs it never finished, exact duration quantiles and its output."""
+    """Per job: its failures, runs that never finished, exact duration quantiles and output."""
     attempts = audit.distinct()
     succeeded = F.col("status") == "Success"
     runs = attempts.groupBy("job_id", "job_run_id").agg(
@@ -155,3 +156,16 @@ def unaudited_writes(history: DataFrame, audit: DataFrame) -> DataFrame:
         .where("logged_rows IS DISTINCT FROM rows_written")
         .select(*commits(writes).columns, "logged_rows", finding.alias("finding"))
     )
+
+
+def table_freshness(audit: DataFrame) -> DataFrame:
+    """Each table's latest logged write, and the hours it lies before the newest logged attempt."""
+    newest = audit.selectExpr("unix_micros(max(end_time))").first()[0]
+    writes = audit.where("status = 'Success' AND target IS NOT NULL AND time_stamp IS NOT NULL")
+    latest = latest_per_key(
+        writes.select("target", "time_stamp", "task_run_id", "operation", "rows_written"),
+        ["target"],
+        ["time_stamp", "task_run_id"],
+    )
+    micros_behind = F.lit(newest).cast("bigint") - F.unix_micros("time_stamp")
+    return latest.withColumn("hours_behind", micros_behind / 3_600_000_000)

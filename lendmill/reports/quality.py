@@ -28,35 +28,37 @@ def column_profile(histories: Mapping[Feed, DataFrame]) -> DataFrame:
 
     The feeds are taken as delivered. Each is scanned once, however many columns it has.
     """
-    cells = reduce(DataFrame.union, [_cells(feed, rows) for feed, rows in histories.items()])
-    column = ["feed", "load_day", "column_name"]
-    is_null = F.col("value").isNull()
+    return reduce(DataFrame.union, [_feed_profile(feed, rows) for feed, rows in histories.items()])
+
+
+def _feed_profile(feed: Feed, rows: DataFrame) -> DataFrame:
+    # A value goes in a text slot or a number slot, which is cheaper than printing the numbers.
+    slots = {"string": "{}, NULL", "date": "NULL, double(unix_date({}))"}
+    types = dict(rows.dtypes)
+    cells = ", ".join(
+        f"{place}, {slots.get(types[name], 'NULL, double({})').format(name)}"
+        for place, name in enumerate(feed.columns)
+    )
+    is_null = F.isnull("text") & F.isnull("number")
     return (
-        cells.groupBy(*column, "value")
+        rows.withColumn("load_day", utc_day("ingested_at"))
+        .selectExpr("load_day", f"stack({len(feed.columns)}, {cells}) AS (place, text, number)")
+        .groupBy("load_day", "place", "text", "number")
         .count()
-        .groupBy(*column)
+        .groupBy(
+            F.lit(feed.name).alias("feed"),
+            "load_day",
+            F.lit(feed.columns)[F.col("place")].alias("column_name"),
+        )
         .agg(
             F.sum("count").alias("records"),
             sum_where(is_null, "count").alias("null_values"),
-            F.count("value").alias("distinct_values"),
+            F.count_if(~is_null).alias("distinct_values"),
             F.max(F.when(is_null, 0).otherwise(F.col("count"))).alias("top_value_records"),
         )
     )
 
 
-def _cells(feed: Feed, rows: DataFrame) -> DataFrame:
-    types = dict(rows.dtypes)
-    # Adding zero turns -0.0 into 0.0, which is the same value but another text.
-    texts = [
-        f"string({name} + 0D) AS {name}" if types[name] == "double" else f"string({name}) AS {name}"
-        for name in feed.columns
-    ]
-    labelled = rows.withColumns({"feed": F.lit(feed.name), "load_day": utc_day("ingested_at")})
-    return labelled.selectExpr("feed", "load_day", *texts).unpivot(
-        ["feed", "load_day"], feed.columns, "column_name", "value"
-    )
-
-
 def backlog(
     marks: Mapping[str, datetime], lines: DataFrame, histories: Mapping[Feed, DataFrame]
 ) -> DataFrame:

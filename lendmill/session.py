@@ -30,6 +30,7 @@ LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     # Small shuffles are still worth spreading over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # Listing a local folder is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     # Without Hadoop's native library, each local file that is created or renamed starts a shell

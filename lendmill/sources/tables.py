@@ -17,13 +17,16 @@ from lendmill.sources.storage import Storage
 
 Schema = Mapping[str, str]
 
+# A partition is named by its value, or by the label that this has in a folder name.
+Partition = PartitionValue | str
+
 
 def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
 
 
-def partition_label(value: PartitionValue | str) -> str:
-    """A partition value as Spark spells it in a folder name. A label is its own label."""
+def partition_label(value: Partition) -> str:
+    """A partition value as Spark spells it in a folder name. Times sort as their labels do."""
     if value is None:
         return "__HIVE_DEFAULT_PARTITION__"
     if isinstance(value, datetime):
@@ -71,7 +74,7 @@ class Table:
         nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
-    def read(self, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions; the others are then not even listed."""
         folders = self.path
         if partitions is not None:
@@ -83,6 +86,11 @@ class Table:
         reader = self.spark.read.schema(ddl(schema)).options(basePath=self.path, timeZone="UTC")
         return reader.parquet(folders).select(*self.schema)
 
+    def loads_from(self, first: datetime) -> list[str]:
+        """For a table split by load time: the labels of its loads at ``first`` or later."""
+        labels = (name.partition("=")[2] for name in self.storage.children(self.path))
+        return [label for label in labels if label >= partition_label(first)]
+
     def verify(self) -> None:
         """Raise if a stored file lacks a declared column, which would read as nulls."""
         sample = self.storage.first_match(f"{self.path}/[^_.]*")
@@ -147,7 +155,7 @@ class Table:
         written on the side, as a single file, and then moved in.
         """
         with self.storage.work_folder(self.path) as folder:
-            self.conform(rows).coalesce(1).write.mode("append").parquet(folder)
+            self._writer(rows.coalesce(1)).mode("append").parquet(folder)
             for name in self.storage.children(folder):
                 self.storage.move(f"{folder}/{name}", f"{self.path}/{name}")
 
@@ -157,9 +165,7 @@ class Table:
             self.path
         )
 
-    def overwrite_partitions(
-        self, rows: DataFrame, partitions: Collection[PartitionValue | str] = ()
-    ) -> None:
+    def overwrite_partitions(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` belong in, and leave all others untouched.
 
         Any of ``partitions`` that gets no rows ends up empty; finding those reads ``rows`` again.

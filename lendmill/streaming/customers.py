@@ -1,6 +1,9 @@
 """Streams that follow each customer over time."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmill.functions.numbers import sum_where
@@ -8,6 +11,7 @@ from lendmill.operators.dedup import DELIVERY_ORDER, earliest_per_key
 from lendmill.plans.cleaning import RISKY_BELOW, dated_loans, fill_defaults, is_risky
 from lendmill.plans.customers import DETAILS, identified
 from lendmill.plans.snapshots import SNAPSHOT_KEY, has_key
+from lendmill.session import checkpoint
 from lendmill.sources.feeds import CUSTOMERS
 from lendmill.streaming.live import LiveTable, fed_by_aggregate, fed_in_batches, parked
 from lendmill.warehouse import Change, Warehouse
@@ -95,30 +99,47 @@ def _accepted_scores(known: DataFrame, batch: DataFrame) -> DataFrame:
 def live_borrowing_bursts(warehouse: Warehouse, loans: DataFrame) -> LiveTable:
     """Each streak of consecutive days in which a customer took three or more loans.
 
-    Shorter streaks are kept in a second table, since a late loan can extend or unite them.
+    Shorter streaks are kept in a second table, since a late loan can extend or unite them. Both
+    tables are split by the week in which a streak ends, so settled weeks are not rewritten.
     """
-    bursts = warehouse.by_customer("live_borrowing_bursts", STREAK)
-    streaks = warehouse.by_customer("live_borrowing_streaks", STREAK | {"batch_id": "bigint"})
+    by_week = {"partition": "end_week", "derived_from": "int(floor(unix_date(end_date) / 7))"}
+    bursts = warehouse.table("live_borrowing_bursts", STREAK, **by_week)
+    streaks = warehouse.table("live_borrowing_streaks", STREAK | {"batch_id": "bigint"}, **by_week)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        buckets = streaks.partitions_of(batch)
-
         def plan() -> Change | None:
-            stored = streaks.read(buckets)
-            # Sums must not take in a batch twice. A staged change is all or nothing, so one row
-            # with this batch's id shows that the whole batch is in.
+            new = _one_day_streaks(batch)
+            days = [day for (day,) in batch.select("date").distinct().collect()]
+            reached = streaks.read().where(_touches_any(days)).select(*STREAK)
+            weeks = streaks.partitions_of(reached.unionByName(new))
+            stored = streaks.read(weeks)
+            # Sums must not take in a batch twice. The streaks are changed last, and all or
+            # nothing, so one row with this batch's id shows that the whole batch is done.
             if not stored.where(F.col("batch_id") == batch_id).isEmpty():
                 return None
-            united = _unite(stored.select(*STREAK).unionByName(_one_day_streaks(batch)))
-            return Change(united.withColumn("batch_id", F.lit(batch_id)))
+            united = checkpoint(_unite(stored.select(*STREAK).unionByName(new)))
+            bursts.overwrite_partitions(united.where(F.col("loans") >= BURST_LOANS), weeks)
+            return Change(united.withColumn("batch_id", F.lit(batch_id)), weeks)
 
         warehouse.staging.apply(streaks, plan)
-        bursts.overwrite_partitions(streaks.read(buckets).where(F.col("loans") >= BURST_LOANS))
 
     counted = dated_loans(loans.select(*SNAPSHOT_KEY, "currency_type", "loan_amount"))
     return fed_in_batches(warehouse, bursts, counted.where(has_key()), handle)
 
 
+def _touches_any(days: list[date]) -> Column:
+    """Whether a streak holds or borders on one of ``days``; a filter that Parquet can skip by."""
+    stretches = [
+        [day for _, day in stretch]
+        for _, stretch in groupby(enumerate(sorted(days)), lambda at: at[1].toordinal() - at[0])
+    ]
+    touches = [
+        f"start_date <= DATE '{stretch[-1]}' + 1 AND end_date >= DATE '{stretch[0]}' - 1"
+        for stretch in stretches
+    ]
+    return F.expr(" OR ".join(touches) or "false")
+
+
 def _one_day_streaks(loans: DataFrame) -> DataFrame:
     currency = F.col("currency_type")
     days = loans.groupBy("customer_id", F.col("date").alias("start_date")).agg(

@@ -38,7 +38,7 @@ def fed_in_batches(
     handle: BatchHandler,
     output_mode: str = "append",
 ) -> LiveTable:
-    """Feed ``table`` through ``handle``. After a stop, that may see its last batch a second time."""
+    """Feed ``table`` through ``handle``, which after a stop may get its last batch again."""
 
     def handle_parked(batch: DataFrame, batch_id: int) -> None:
         with parked(warehouse, batch) as rows:

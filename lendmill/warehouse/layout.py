@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill.sources.feeds import CUSTOMERS, LOANS, SNAPSHOTS, Feed
+from lendmill.sources.storage import Storage
 from lendmill.sources.tables import Schema, Table
 from lendmill.warehouse.marks import MARK_SCHEMA, Marks
 from lendmill.warehouse.run_log import AUDIT_SCHEMA, ERROR_SCHEMA, RunLog
@@ -41,15 +42,15 @@ VALIDITY = {
     "is_current": "boolean",
 }
 
-LINE = {"file_name": "string", "line_no": "bigint"}
+LINE = {"file_name": "string", "line_no": "bigint", "file_day": "date"}
 BAD_LINE = LINE | {"feed": "string", "reason": "string", "line_text": "string"}
 
 
 class Warehouse:
     """Everything stored under ``root``. The object itself holds no state.
 
-    Tables keyed by customer are split into ``customer_buckets`` folders, and a change rewrites
-    only the buckets that it touches. The number is fixed once such a table is written.
+    Tables keyed by customer are split into buckets, and a change rewrites only those that it
+    touches. A new table gets ``customer_buckets`` of them, by default one per core of the cluster.
     If ``database`` is given, the KPI table is also published there as a view.
     """
 
@@ -57,12 +58,12 @@ class Warehouse:
         self,
         spark: SparkSession,
         root: str,
-        customer_buckets: int = 8,
+        customer_buckets: int | None = None,
         database: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.customer_buckets = customer_buckets
+        self.customer_buckets = customer_buckets or spark.sparkContext.defaultParallelism
         self.database = database
 
         self.marks = Marks(self.table("watermarks", MARK_SCHEMA))
@@ -96,7 +97,7 @@ class Warehouse:
 
         self.customer_history = self.table("customer_history", CUSTOMERS.schema | VALIDITY)
         self.rejected_snapshots = self.table("rejected_snapshots", SNAPSHOTS.schema | DELIVERY)
-        self.quarantine = self.table("quarantine", BAD_LINE)
+        self.quarantine = self.table("quarantine", BAD_LINE, partition="file_day")
 
     def bronze(self, feed: Feed) -> Table:
         """The raw copy of a feed, every field as text."""
@@ -114,7 +115,7 @@ class Warehouse:
 
     def validated(self, feed: Feed) -> Table:
         """The typed records of those lines of a feed that passed validation."""
-        return self.table(f"validated_{feed.name}", feed.schema | LINE)
+        return self.table(f"validated_{feed.name}", feed.schema | LINE, partition="file_day")
 
     def table(
         self,
@@ -129,9 +130,12 @@ class Warehouse:
         return self.table(name, schema, partition="date")
 
     def by_customer(self, name: str, schema: Schema) -> Table:
-        # The count is in the column's name, so opening the table with another count is an error.
-        bucket = f"pmod(hash(customer_id, 'bucket'), {self.customer_buckets})"
-        return self.table(name, schema, f"bucket_of_{self.customer_buckets}", bucket)
+        """A table in buckets. Their number is in the folder names, so a stored table keeps it."""
+        stored = Storage(self.spark, self.root).first_match(f"{self.root}/{name}/bucket_of_*")
+        column = stored.partition("=")[0] if stored else f"bucket_of_{self.customer_buckets}"
+        count = int(column.removeprefix("bucket_of_"))
+        # The constant keeps the buckets independent of Spark's own partitioning by customer.
+        return self.table(name, schema, column, f"pmod(hash(customer_id, 'bucket'), {count})")
 
     def stream_checkpoint(self, table: Table) -> str:
         """Where the stream that feeds ``table`` keeps its progress."""

@@ -7,12 +7,12 @@ transform mark to the ingest mark, both included, and moves the transform mark j
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.functions.dates import from_epoch_micros, utc
+from lendmill.functions.dates import TICK, from_epoch_micros, utc
 from lendmill.sources.feeds import FEEDS, Feed
 from lendmill.sources.tables import Table
 
@@ -65,7 +65,7 @@ class LoadWindow:
 
     def mark_after(self) -> dict[str, datetime]:
         """The mark to store once these loads are merged."""
-        return {self.feed.transform_process: self.last + timedelta(microseconds=1)}
+        return {self.feed.transform_process: self.last + TICK}
 
 
 class Marks:

@@ -14,8 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from lendmill.functions.dates import utc
-from lendmill.functions.predicates import PartitionValue
-from lendmill.sources.tables import Table, ddl, partition_label
+from lendmill.sources.tables import Partition, Table, ddl, partition_label
 from lendmill.warehouse.marks import Marks
 from lendmill.warehouse.run_log import Counts
 
@@ -32,7 +31,7 @@ class Change:
     """
 
     rows: DataFrame
-    partitions: Collection[PartitionValue] = ()
+    partitions: Collection[Partition] = ()
     marks: Mapping[str, datetime] = field(default_factory=dict)
     counts: Counts = Counts()
 

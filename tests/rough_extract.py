@@ -47,8 +47,8 @@ TABLES = {
             ('C9', NULL, NULL, NULL, NULL, NULL, NULL, NULL, {LATE}, 'odd.csv', 2),
             (NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, {LATE}, 'odd.csv', 3),
             (NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, {LATE}, 'odd.csv', 4),
-            (' C8 ', 'A', 'B', '1', 'a",\\b' || chr(10) || '@x', 'F', 'x', '1', {LATE}, 'odd.csv', 5)
-        """,
+            (' C8 ', 'A', 'B', '1', 'a",\\b' || chr(10) || '@x', 'F', 'x', '1',
+                {LATE}, 'odd.csv', 5)""",
     "bronze_drivers": f"""
         SELECT * REPLACE (IF(line_no % 3 = 0, {HOT}, customer_id) AS customer_id)
         FROM bronze_drivers

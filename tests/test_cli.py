@@ -15,7 +15,8 @@ def test_operator_runs_a_day_and_backfills_it(warehouse, landing, capsys):
     assert warehouse.features.read().count() == 8
 
     main(["rebuild-days", *stored, "2024-01-11", "2024-01-12"])
-    assert_same_rows(warehouse.features.read().groupBy("date").count(), [(day(11), 3), (day(12), 1)])
+    per_day = warehouse.features.read().groupBy("date").count()
+    assert_same_rows(per_day, [(day(11), 3), (day(12), 1)])
 
     main(["set-mark", *stored, "Ingest customers", "2024-01-11"])
     capsys.readouterr()

@@ -16,7 +16,8 @@ from tests.support import assert_same_rows, data_folder, rows_of
 @pytest.fixture(scope="module", params=["rough", "many borrowers"])
 def loans(request, spark, rough_extract):
     if request.param == "rough":
-        return read_dated_loans(spark, rough_extract).select("evaluation_chan", "date", "customer_id")
+        dated = read_dated_loans(spark, rough_extract)
+        return dated.select("evaluation_chan", "date", "customer_id")
     return spark.range(150_000).selectExpr(
         "array('WEB', 'APP', NULL)[id % 3] AS evaluation_chan",
         "date_add(DATE '2024-01-01', int(id % 4) * 3) AS date",
@@ -42,8 +43,9 @@ def test_distinct_borrowers(loans, loan_rows):
     result = rows_of(estimates.distinct_borrowers(loans))
     assert {row[:3] for row in result} == {(*key, len(ids)) for key, ids in by_day.items()}
     for channel, date, _, *counts in result:
+        by_age = {(date - d).days: ids for (c, d), ids in by_day.items() if c == channel}
         for estimate, days in zip(counts, (1, 7, 10**7)):
-            reached = [v for (c, d), v in by_day.items() if c == channel and 0 <= (date - d).days < days]
+            reached = [ids for age, ids in by_age.items() if 0 <= age < days]
             exact = len(set().union(*reached))
             assert near(estimate, exact, of=exact)
 

@@ -74,10 +74,10 @@ class TestLanding:
             validate_lines(warehouse, frame(spark, LINES, rows))
         assert_same_rows(
             warehouse.validated(LOANS).read(),
-            [("2024-01-01", "C1", 12, 5.5, "USD", "WEB", None, "a.csv", 2)],
+            [("2024-01-01", "C1", 12, 5.5, "USD", "WEB", None, "a.csv", 2, day(1))],
         )
         assert_same_rows(
-            warehouse.quarantine.read(), [("a.csv", 3, "loans", "bad_number", texts[2])]
+            warehouse.quarantine.read(), [("a.csv", 3, day(1), "loans", "bad_number", texts[2])]
         )
 
 
@@ -109,12 +109,18 @@ class TestMaster:
         assert files_of(warehouse.master) == {file}
         assert warehouse.marks.read()[CUSTOMERS.transform_process] == START
 
-    def test_other_bucket_count_is_refused(self, spark, warehouse, records):
+    def test_stored_master_keeps_its_number_of_buckets(self, spark, warehouse, records):
         reopened = Warehouse(spark, warehouse.root, customer_buckets=3)
-        with pytest.raises(ValueError, match="bucket_of_3"):
-            refresh_master(reopened, Run(at(2)), records)
-        with pytest.raises(ValueError, match="bucket_of_3"):
-            insert_missing_customers(reopened, records)
+        refresh_master(reopened, Run(at(2)), records)
+        assert_same_rows(warehouse.master.read().select("first_name"), [("b",), ("c",)])
+
+    def test_master_in_another_layout_is_refused(self, spark, tmp_path, records):
+        foreign = Warehouse(spark, str(tmp_path / "foreign"))
+        records.drop("email").write.parquet(foreign.master.path)
+        with pytest.raises(ValueError, match="bucket_of.*email"):
+            refresh_master(foreign, Run(at(2)), records)
+        with pytest.raises(ValueError, match="bucket_of.*email"):
+            insert_missing_customers(foreign, records)
 
     def test_insert_only_load_keeps_the_stored_files(self, warehouse, records):
         files = files_of(warehouse.master)

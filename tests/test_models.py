@@ -64,7 +64,8 @@ class TestHeldOutAccuracy:
         assert rows.estimated_salary.between(0, 1e10).all()
         held_out, median = rows[rows.held_out], rows[~rows.held_out].reported_salary.median()
         baseline = (held_out.reported_salary - median).abs().mean()
-        assert (held_out.reported_salary - held_out.estimated_salary).abs().mean() <= 0.85 * baseline
+        error = (held_out.reported_salary - held_out.estimated_salary).abs().mean()
+        assert error <= 0.85 * baseline
 
     def test_forecast(self, run, earlier):
         rows = run(predictions.forecast_daily_loans).fillna({"evaluation_chan": "none"})
@@ -104,13 +105,13 @@ class TestOutcomesDoNotLeak:
 
     @staticmethod
     def assert_same_estimates(full, blinded, column):
-        values = [sorted(v for (v,) in rows_of(result.select(column))) for result in (full, blinded)]
+        values = [[v for (v,) in rows_of(result.select(column))] for result in (full, blinded)]
         assert np.isfinite(values).all() and values[0] == pytest.approx(values[1], rel=1e-5)
 
     def test_interest_rate(self, features):
         earlier = F.col("date") < FIRST_UNSEEN_DAY
         blinded = features.withColumn("interest_rate", F.when(earlier, F.col("interest_rate")))
-        results = [pricing.with_expected_rate(rows, FIRST_UNSEEN_DAY) for rows in (features, blinded)]
+        results = [pricing.with_expected_rate(x, FIRST_UNSEEN_DAY) for x in (features, blinded)]
         self.assert_same_estimates(*results, "predicted_rate")
 
     def test_forecast(self, features):
@@ -132,8 +133,8 @@ class TestOutcomesDoNotLeak:
         )
 
     def test_salary(self, delivered):
-        trained_on = ~F.col("customer_id").rlike("[01]$")
-        blinded = delivered.withColumn("monthly_salary", F.when(trained_on, F.col("monthly_salary")))
+        unless_held_out = F.when(~F.col("customer_id").rlike("[01]$"), F.col("monthly_salary"))
+        blinded = delivered.withColumn("monthly_salary", unless_held_out)
         results = [salary.salary_estimates(rows) for rows in (delivered, blinded)]
         self.assert_same_estimates(*results, "estimated_salary")
 
@@ -145,6 +146,8 @@ def test_models_with_nothing_to_learn_from_still_score_everyone(spark):
     assert_same_rows(
         early_warning.risk_outlook(delivered, day(1)), [(c, False, None, 0.0) for c in both]
     )
-    assert_same_rows(uptake.uptake_outlook(loans, delivered, day(1)), [(c, False, 0.0) for c in both])
+    assert_same_rows(
+        uptake.uptake_outlook(loans, delivered, day(1)), [(c, False, 0.0) for c in both]
+    )
     assert_same_rows(salary.salary_estimates(delivered), [(c, None, False, 0.0) for c in both])
     assert_same_rows(segments.customer_segments(delivered), [(c, 1500, 100, 0.0, 0) for c in both])

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
+from lendmill.functions.dates import TICK
 from lendmill.plans.kpis import loan_kpis
 from lendmill.queries import by_day, customers, estimates, lending, quality, risk
 from lendmill.sources.extract import read_extract
-from lendmill.sources.feeds import LOANS
+from lendmill.sources.feeds import FEEDS, LOANS
 from lendmill.warehouse.marks import LoadWindow
 from tests.samples import at, day, history
 from tests.support import data_folder, physical_plan
@@ -26,8 +27,9 @@ def count_of(operator: str, plan: str) -> int:
         (customers.customer_overview, 3),
         (customers.customer_version_diff, 1),
         (estimates.approx_heavy_borrowers, 1),
+        (lending.kpi_cube, 3),
         (lending.pooled_loan_yield, 2),
-        (quality.feed_column_profile, 2),
+        (quality.feed_column_profile, 2 * len(FEEDS)),
         (risk.risk_spells, 2),
     ],
 )
@@ -56,10 +58,12 @@ def test_top_borrowers_are_cut_before_the_shuffle(spark):
 
 
 def test_load_windows_and_days_skip_partitions(spark, warehouse):
-    loans = history(spark, LOANS, {1: [("2024-01-01",)]})
+    loans = history(spark, LOANS, {1: [("2024-01-01",)], 2: [("2024-01-02",)], 3: [(None,)]})
     silver = warehouse.silver(LOANS)
     silver.append(loans)
     warehouse.daily_loans.append(loans)
     window = LoadWindow(LOANS, at(1), at(2))
     assert re.search("PartitionFilters: .*ingested_at", physical_plan(window.select(silver.read())))
-    assert re.search("PartitionFilters: .*date", physical_plan(warehouse.daily_loans.read([day(1)])))
+    assert len(silver.read(silver.loads_from(at(2))).inputFiles()) == 2
+    assert len(silver.read(silver.loads_from(at(2) + TICK)).inputFiles()) == 1
+    assert len(warehouse.daily_loans.read([day(1), day(9), None]).inputFiles()) == 2

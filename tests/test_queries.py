@@ -66,6 +66,7 @@ DEFINITIONS = {
     operations.failure_causes: operations.FAILURE_CAUSES_SQL,
     operations.load_volume_anomalies: operations.VOLUME_ANOMALIES_SQL,
     operations.unaudited_writes: operations.UNAUDITED_WRITES_SQL,
+    operations.table_freshness: operations.FRESHNESS_SQL,
     risk.daily_risk_summary: risk.DAILY_RISK_SQL,
     risk.risk_spells: risk.RISK_SPELLS_SQL,
     risk.category_migration: risk.CATEGORY_MIGRATION_SQL,

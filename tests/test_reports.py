@@ -105,7 +105,7 @@ def test_pool_yield_discounts_every_instalment_to_the_principal(spark, rough_ext
     assert {row[:4] for row in result} == {(*pool, len(loans)) for pool, loans in pools.items()}
     for row in result:
         loans = pools[row[:3]]
-        value = sum(p / worth(term, rate) * worth(term, row.annual_yield) for p, term, rate in loans)
+        value = sum(p / worth(n, rate) * worth(n, row.annual_yield) for p, n, rate in loans)
         principal, rates = sum(loan[0] for loan in loans), [loan[2] for loan in loans]
         assert [value, row.principal] == pytest.approx([principal] * 2, rel=1e-11)
         assert min(rates) <= row.annual_yield <= max(rates)

@@ -53,7 +53,8 @@ class TestRestoringALandingFolder:
         restore_landing(frame(spark, LINES, lines), str(tmp_path), lines_per_part=10)
         assert len(list(tmp_path.rglob("long.csv"))) == 13
         records = read_feed(spark, LOANS, str(tmp_path)).select("line_no", "input_file", "date")
-        assert [row[1:] for row in rows_of(records)] == [("long.csv", str(n)) for n in range(2, 126)]
+        in_order = [row[1:] for row in rows_of(records)]
+        assert in_order == [("long.csv", str(n)) for n in range(2, 126)]
 
     def test_name_cannot_lead_out_of_the_folder(self, spark, tmp_path):
         with pytest.raises(ValueError, match="cannot be the name"):

@@ -71,7 +71,8 @@ def test_running_stream_picks_up_files_as_they_land(warehouse, landing):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_rows(live.table.read().select("monthly_salary", "risky_customer_flag"), [(1500, True)])
+    cleaned = live.table.read().select("monthly_salary", "risky_customer_flag")
+    assert_same_rows(cleaned, [(1500, True)])
 
 
 @pytest.mark.usefixtures("second_batch_twice")
@@ -96,9 +97,7 @@ class TestLateRowsAndARepeatedBatch:
             spark, LOANS, {1: [("01/01/2042",), ("01/01/2024",)], 2: [("01/01/2024",), ("bad",)]}
         )
         kpis = replay(warehouse, loans.live_loan_kpis, [taken], loads(1, 2))
-        assert_same_rows(
-            kpis.selectExpr("year(date)", "loans"), [(2042, 1), (2024, 2), (None, 1)]
-        )
+        assert_same_rows(kpis.selectExpr("year(date)", "loans"), [(2042, 1), (2024, 2), (None, 1)])
 
     @pytest.fixture
     def both_feeds(self, spark):
@@ -146,11 +145,12 @@ class TestLateRowsAndARepeatedBatch:
         def loan(number, currency="USD"):
             return (f"{number:02}/01/2024", "C1", 12, 1.0, currency)
 
-        first = [*[loan(1)] * 3, *[loan(3)] * 3, loan(5), loan(6)]
-        taken = history(spark, LOANS, {8: first, 9: [loan(2, "EUR")]})
+        # The second burst lasts for weeks, so it is stored far from the day that reaches it.
+        first = [*[loan(1)] * 3, *map(loan, range(3, 21)), loan(22), loan(23)]
+        taken = history(spark, LOANS, {24: first, 25: [loan(2, "EUR")]})
         assert_same_rows(
-            replay(warehouse, customers.live_borrowing_bursts, [taken], loads(8, 9)),
-            [("C1", day(1), day(3), 7, 6.0, 1.0)],
+            replay(warehouse, customers.live_borrowing_bursts, [taken], loads(24, 25)),
+            [("C1", day(1), day(20), 22, 21.0, 1.0)],
         )
 
     def test_windows_reach_across_midnight(self, spark, warehouse):
