@@ -19,7 +19,9 @@ def is_record() -> Column:
 def split_fields(feed: Feed, lines: DataFrame) -> DataFrame:
     """Add the feed's columns as text, and ``misfit``: the line itself if its field count is off."""
     schema = ddl(feed.raw_schema | {"misfit": "string"})
-    fields = F.from_csv("line_text", schema, {"columnNameOfCorruptRecord": "misfit"})
+    # from_csv takes the non-character U+FFFF for a line end, and would garble the next row too.
+    text = F.replace("line_text", F.lit("\uffff"), F.lit("\N{REPLACEMENT CHARACTER}"))
+    fields = F.from_csv(text, schema, {"columnNameOfCorruptRecord": "misfit"})
     # As a generator, the line is parsed once rather than again in every filter on a field.
     return lines.select("*", F.inline(F.array(fields)))
 

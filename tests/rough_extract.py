@@ -30,6 +30,7 @@ ODD_LINES = {
     ],
     ("loans", "odd loans.csv"): [
         "date,customerId,paymentPeriod,loanAmount,currencyType,evaluationChannel,interest_rate",
+        "29/02/2024,C\uffff,12,100,USD,WEB,5",
         "29/02/2024,C1,12,100,USD,WEB,5",
         "29/02/2023,C1,١٢,Infinity,USD,WEB,0x10",
         " 12/03/2024,C2,12,-0.0,USD,WEB,+.5",
