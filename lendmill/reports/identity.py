@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lendmill.functions.text import digits_of, folded
 from lendmill.operators.components import connected_components
 from lendmill.operators.joins import Lookup
-from lendmill.plans.customers import current_customers
+from lendmill.plans.customers import current_customers, identified
 from lendmill.session import checkpoint
 
 # A phone, email or address with more holders than this is a placeholder, not a contact.
@@ -54,29 +54,32 @@ def identity_clusters(records: DataFrame) -> DataFrame:
 def double_entries(records: DataFrame) -> DataFrame:
     """The customer ids that are probably one person with another id.
 
-    Two customers match if they have near-equal names and share a phone, email or address, or if
-    they have equal names and one of those is near-equal. A shared contact alone, as in a
-    household, is no match; nor is a shared name alone. Texts are near-equal if, apart from case,
-    accents and punctuation, leaving at most one character out of each makes them equal. That
-    covers a missing, extra, wrong or transposed character.
+    Two ids match if they have near-equal names and share a phone, email or address, or differ
+    only in case and spaces. They also match if they have equal names and a near-equal phone, email
+    or address. A shared contact alone, as in a household, is no match; nor is a shared name.
+    Every record ever delivered counts, since a double entry is rarely kept up to date.
 
-    One row per matched id. ``person_id`` is the least id of the person and ``entries`` the
-    number of their ids. ``matched_on`` names the contacts that gave a match, and
+    Texts are near-equal if leaving at most one character out of each makes them equal, which
+    covers a missing, extra, wrong or transposed character. Case never matters, and in names and
+    addresses neither do accents and punctuation.
+
+    One row per matched id, with its current name. ``person_id`` is the least id of the person and
+    ``entries`` the number of their ids. ``matched_on`` says what gave a match, and
     ``name_similarity``, from 0 to 1, compares the name with the one under ``person_id``.
     """
+    name = _bare(F.concat_ws(" ", "first_name", "last_name")).alias("name")
     details = ["first_name", "last_name", "phone_number", "email", "customer_address"]
-    customers = checkpoint(
-        current_customers(records, *details).select(
-            "customer_id",
-            "first_name",
-            "last_name",
-            _bare(F.concat_ws(" ", "first_name", "last_name")).alias("name"),
-            digits_of("phone_number").alias("phone"),
-            folded("email").alias("email"),
-            _bare(F.col("customer_address")).alias("address"),
-        )
+    versions = identified(records).select("customer_id", *details).distinct()
+    normalised = versions.select(
+        "customer_id",
+        name,
+        folded("customer_id").alias("id"),
+        digits_of("phone_number").alias("phone"),
+        folded("email").alias("email"),
+        _bare(F.col("customer_address")).alias("address"),
     )
-    keys = checkpoint(_match_keys(customers.where("name != ''").drop("first_name", "last_name")))
+    contacts = _contacts(normalised.where("name != ''"), ["customer_id", "name"])
+    keys = checkpoint(_match_keys(checkpoint(contacts.distinct())))
     shared = (
         keys.groupBy("key")
         .agg(F.min("customer_id").alias("first_id"), F.max("customer_id").alias("last_id"))
@@ -88,11 +91,12 @@ def double_entries(records: DataFrame) -> DataFrame:
     evidence = ties.groupBy("customer_id").agg(
         F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("matched_on")
     )
+    customers = current_customers(records, "first_name", "last_name").select("*", name)
     members = checkpoint(
         _members(ties.drop("kind")).join(evidence, "customer_id").join(customers, "customer_id")
     )
     persons = members.where("customer_id = group_id").selectExpr("group_id", "name AS first_entry")
-    longer = F.greatest(F.length("name"), F.length("first_entry"))
+    longer = F.greatest(F.length("name"), F.length("first_entry"), F.lit(1))
     return (
         Lookup(persons, ["group_id"])
         .attach_to(members)
@@ -113,40 +117,43 @@ def _contacts(customers: DataFrame, kept: list[str]) -> DataFrame:
     return customers.unpivot(kept, None, "kind", "contact").where("contact != ''")
 
 
-def _match_keys(customers: DataFrame) -> DataFrame:
-    """Keys that two customers share exactly if they match.
+def _match_keys(contacts: DataFrame) -> DataFrame:
+    """Keys that two ids share exactly if they match.
 
-    A name is only varied where somebody shares the contact, and a contact only where somebody
-    shares the name. Most customers therefore produce no key at all.
+    A name is only varied where another id has the contact, and a contact only where another id
+    has the name. Most customers therefore produce no key at all.
     """
-    contacts = _contacts(customers, ["customer_id", "name"])
+    is_shared = F.min("customer_id") != F.max("customer_id")
     # One person entered many times is no placeholder, so it is names that are counted.
     shared_contacts = (
         contacts.groupBy("kind", "contact")
-        .agg(F.count("*").alias("holders"), F.count_distinct("name").alias("names"))
-        .where("holders > 1")
+        .agg(is_shared.alias("shared_contact"), F.count_distinct("name").alias("names"))
+        .where("shared_contact")
     )
-    namesakes = customers.groupBy("name").agg(F.count("*").alias("namesakes"))
-    counted = Lookup(shared_contacts, ["kind", "contact"]).attach_to(contacts, "left")
-    counted = Lookup(namesakes.where("namesakes > 1"), ["name"]).attach_to(counted, "left")
-    personal = counted.where(F.zeroifnull("names") <= PLACEHOLDER_HOLDERS)
-
-    varied = _varied(personal.where("holders > 1"), "name").unionByName(
-        _varied(personal.where("namesakes > 1"), "contact")
+    shared_names = contacts.groupBy("name").agg(is_shared.alias("shared_name")).where("shared_name")
+    marked = Lookup(shared_contacts, ["kind", "contact"]).attach_to(contacts, "left")
+    marked = Lookup(shared_names, ["name"]).attach_to(marked, "left")
+    personal = marked.where(F.zeroifnull("names") <= PLACEHOLDER_HOLDERS)
+
+    names = _varied(personal.where("shared_contact"), "name")
+    # Ids are handed out in sequence, and namesakes tell their emails apart by a number.
+    others = _varied(personal.where("shared_name AND kind != 'id'"), "contact").where(
+        "NOT (kind = 'email' AND left_out BETWEEN '0' AND '9')"
     )
     key = F.md5(F.concat_ws("|", "varied", "kind", "name", "contact"))
-    return varied.select("customer_id", "kind", key.alias("key"))
+    return names.unionByName(others).select("customer_id", "kind", key.alias("key"))
 
 
 def _varied(rows: DataFrame, text: str) -> DataFrame:
-    """Each row as it is, and once more without each character of ``text`` in turn."""
-    length = F.length(text)
+    """Each row as it is, and once more with each character of ``text`` in turn ``left_out``."""
+    length, place = F.length(text), F.col("place")
     last = F.when(length >= SHORTEST_FUZZY_TEXT, length).otherwise(0)
-    shortened = F.overlay(text, F.lit(""), "left_out", F.lit(1))
-    return rows.withColumn("left_out", F.explode(F.sequence(F.lit(0), last))).withColumns(
+    shortened = F.overlay(text, F.lit(""), place, F.lit(1))
+    return rows.withColumn("place", F.explode(F.sequence(F.lit(0), last))).withColumns(
         {
-            text: F.when(F.col("left_out") > 0, shortened).otherwise(F.col(text)),
             "varied": F.lit(text),
+            "left_out": F.when(place > 0, F.substring(text, place, 1)).otherwise(""),
+            text: F.when(place > 0, shortened).otherwise(F.col(text)),
         }
     )
 

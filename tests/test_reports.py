@@ -32,6 +32,11 @@ class TestDoubleEntries:
             person("moved 1", "Ivo", "Brandt", address=long_address + "end"),
             person("moved 2", "Ivo", "Brandt", address=long_address + "ent"),
             person("elsewhere", "Ivo", "Brandt", address=long_address + "flat two"),
+            person("numbered 1", "Noor", "Haddad", email="noor.haddad1@example.com"),
+            person("numbered 2", "Noor", "Haddad", email="noor.haddad2@example.com"),
+            person("numbered 3", "Noor", "Haddad", email="noor.hadad2@example.com"),
+            person("X1", "Tomas", "Veldt"),
+            person("x1 ", "Thomas", "Veldt"),
             person("short 1", "Al", "Li", phone="555-0199"),
             person("short 2", "Al", "Lu", phone="555-0199"),
             person("nameless 1", None, None, phone="555-0150"),
@@ -39,7 +44,8 @@ class TestDoubleEntries:
             person(None, "Marta", "Olsen", phone="555-0101"),
             *[person(f"crowd {n}", "Guest", f"No{n // 2}", phone="000-0000") for n in range(50)],
         ]
-        found = identity.double_entries(history(spark, CUSTOMERS, {1: people}))
+        later = [person("moved 1", "Ivo", "Brandt", address="1 New Street")]
+        found = identity.double_entries(history(spark, CUSTOMERS, {1: people, 2: later}))
         assert_same_rows(
             found.drop("first_name", "last_name"),
             [
@@ -48,6 +54,10 @@ class TestDoubleEntries:
                 ("typo 3", "typo 1", 3, "email", 0.8),
                 ("moved 1", "moved 1", 2, "address", 1.0),
                 ("moved 2", "moved 1", 2, "address", 1.0),
+                ("numbered 2", "numbered 2", 2, "email", 1.0),
+                ("numbered 3", "numbered 2", 2, "email", 1.0),
+                ("X1", "X1", 2, "id", 1.0),
+                ("x1 ", "X1", 2, "id", 10 / 11),
             ],
         )
 
