@@ -13,11 +13,13 @@ from lendmill import queries
 from lendmill.functions.dates import utc
 from lendmill.jobs.by_day import rebuild_feature_days
 from lendmill.jobs.daily import run_daily
-from lendmill.jobs.ingest import ingest, land_raw
+from lendmill.jobs.ingest import ingest, land_raw, validate_lines
 from lendmill.jobs.refresh import refresh_features, refresh_kpis, refresh_master
+from lendmill.jobs.reporting import REPORTS, run_report
 from lendmill.jobs.setup import set_mark, set_up
 from lendmill.session import build_session
 from lendmill.sources.feeds import FEEDS, SNAPSHOTS
+from lendmill.sources.landing import read_lines
 from lendmill.streaming.ingest import live_silver
 from lendmill.warehouse import Run, Warehouse
 from lendmill.warehouse.marks import PROCESSES
@@ -28,9 +30,10 @@ FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failed job raises, so the process ends with a non-zero status."""
     arguments = _parser().parse_args(argv)
-    if arguments.command == "queries":
-        for name, query in sorted(available_queries().items()):
-            print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
+    if arguments.command in ("queries", "reports"):
+        listed = available_queries() if arguments.command == "queries" else REPORTS
+        for name, function in sorted(listed.items()):
+            print(f"{name:28} {inspect.getdoc(function).splitlines()[0]}")
         return
     spark = SparkSession.getActiveSession() or build_session()
     if arguments.command == "query":
@@ -60,9 +63,12 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     query = available_queries().get(arguments.name)
     if query is None:
         raise SystemExit(f"Unknown query {arguments.name!r}; the command 'queries' lists them.")
-    result = query(spark, arguments.data)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+    _deliver(query(spark, arguments.data), arguments.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
@@ -85,6 +91,12 @@ def _run_job(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
             print(refresh_kpis(warehouse, _run(arguments)))
         case "land-raw":
             land_raw(warehouse, feed, arguments.landing)
+        case "validate":
+            validate_lines(warehouse, read_lines(warehouse.spark, arguments.landing))
+        case "report":
+            options = dict(option.split("=", 1) for option in arguments.options)
+            result = run_report(warehouse, arguments.name, arguments.landing, **options)
+            _deliver(result, arguments.output)
         case "stream":
             live = live_silver(warehouse, feed, arguments.landing)
             if arguments.every:
@@ -131,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh-features", "merge new loans and snapshots into the features", stored, run)
     command("refresh-kpis", "rebuild the KPI table", stored, run)
     command("land-raw", "keep a raw copy of a feed's files", one_feed, stored, landed)
+    command("validate", "sort landed lines into typed tables and the quarantine", stored, landed)
     stream = command("stream", "ingest a feed as a stream", one_feed, stored, landed)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     rebuild = command("rebuild-days", "backfill days of the features from silver", stored)
@@ -140,9 +153,15 @@ def _parser() -> argparse.ArgumentParser:
     mark = command("set-mark", "set one process's mark", stored)
     mark.add_argument("process", choices=PROCESSES)
     mark.add_argument("time", type=utc)
+    command("reports", "list the reports")
+    report = command("report", "run a report or model over the warehouse", stored)
+    report.add_argument("name", choices=REPORTS, metavar="name")
+    report.add_argument("options", nargs="*", metavar="option=value", help="its dates and limits")
+    report.add_argument("--landing", help="the landing folder, for the reports on landed files")
     command("queries", "list the ready-made queries")
     query = command("query", "run a ready-made query over an extract")
     query.add_argument("name")
     query.add_argument("--data", required=True, help="the folder of the extract")
-    query.add_argument("--output", help="a new folder for the result; by default it is shown")
+    for reader in (report, query):
+        reader.add_argument("--output", help="a new folder for the result; by default it is shown")
     return parser

@@ -16,7 +16,6 @@ from lendmill.plans.cleaning import fill_defaults, flag_high_risk, flag_risky
 from lendmill.plans.features import same_day_features
 from lendmill.plans.kpis import same_day_kpis
 from lendmill.plans.snapshots import SNAPSHOT_KEY, has_key
-from lendmill.session import checkpoint
 from lendmill.warehouse import Change, Warehouse
 
 
@@ -65,10 +64,9 @@ def rebuild_feature_days(
     """
     days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     in_range = F.col("date").between(first, last)
-    warehouse.staging.apply(
-        warehouse.features,
-        lambda: Change(same_day_features(loans.where(in_range), delivered.where(in_range)), days),
-    )
+    warehouse.staging.settle(warehouse.features)
+    features = same_day_features(loans.where(in_range), delivered.where(in_range))
+    warehouse.features.overwrite_partitions(features, days)
 
 
 def build_daily_kpis(warehouse: Warehouse, loans: DataFrame, delivered: DataFrame) -> None:
@@ -91,5 +89,5 @@ def refresh_daily_kpis(
     Whole days are replaced, so a group that a correction has emptied disappears.
     """
     touched = is_one_of("date", days)
-    kpis = checkpoint(same_day_kpis(loans.where(touched), delivered.where(touched)))
+    kpis = same_day_kpis(loans.where(touched), delivered.where(touched))
     warehouse.daily_kpis.overwrite_partitions(kpis.withColumn("refreshed", F.lit(True)), days)

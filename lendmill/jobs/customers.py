@@ -24,8 +24,7 @@ def insert_missing_customers(warehouse: Warehouse, records: DataFrame) -> None:
     A new id is added once, from its latest record. A record without an id matches nothing and
     is added every time. The new rows carry an extra column, which ``master_with_origin`` shows.
     """
-    warehouse.staging.finish_interrupted(warehouse.master)
-    warehouse.master.verify()
+    warehouse.staging.settle(warehouse.master)
     master = _with_origin(warehouse.master)
     stored_ids = master.read(master.partitions_of(records)).select("customer_id").distinct()
     missing = current_customers(records).join(stored_ids, "customer_id", "left_anti")

@@ -83,10 +83,10 @@ def validate_lines(warehouse: Warehouse, lines: DataFrame) -> None:
 
     Lines that were sorted before are not stored again.
     """
-    line_key = ["file_name", "line_no"]
+    line_key = ["file_day", "file_name", "line_no"]
     rejected = []
     for feed in FEEDS:
         judged = checkpoint(judge_lines(feed, lines).withColumn("file_day", utc_day("file_time")))
         warehouse.validated(feed).append_missing(judged.where("reason IS NULL"), line_key)
         rejected.append(warehouse.quarantine.conform(judged.where("reason IS NOT NULL")))
-    warehouse.quarantine.append_missing(reduce(DataFrame.unionByName, rejected), line_key)
+    warehouse.quarantine.append_missing(reduce(DataFrame.union, rejected), ["feed", *line_key])

@@ -12,6 +12,7 @@ from lendmill.session import checkpoint
 
 HORIZON = timedelta(days=7)
 MEMORY_DAYS = 28
+SCORE_STEP = 5
 
 
 def risk_outlook(delivered: DataFrame, today: date) -> DataFrame:
@@ -44,8 +45,8 @@ def risk_outlook(delivered: DataFrame, today: date) -> DataFrame:
     inputs = [
         clipped(now, -20, 20),
         clipped(now, -60, 60),
-        usual - now,
-        best - now,
+        F.rint((usual - now) / SCORE_STEP),
+        F.rint((best - now) / SCORE_STEP),
         F.isnull("margin"),
     ]
     settled = described.where((F.col("date") <= today - HORIZON) & F.isnotnull("risky_next_week"))

@@ -68,13 +68,23 @@ def with_estimate(
 def with_probability(
     rows: DataFrame, name: str, numbers: Sequence[Column], training: DataFrame, label: Column
 ) -> DataFrame:
-    """Add to ``rows`` a logistic regression's probability that ``label`` is true."""
+    """Add to ``rows`` a logistic regression's probability that ``label`` is true.
+
+    Equal examples are counted once and weighted. With coarse ``numbers``, the optimiser's passes
+    then cost the same however many examples there are.
+    """
+    named = {f"x{place}": value for place, value in enumerate(numbers)}
+    counted = (
+        training.withColumns(named | {"label": label.cast("double")})
+        .groupBy(*named, "label")
+        .agg(F.count("*").alias("weight"))
+    )
     examples, labels = measured_checkpoint(
-        Inputs(numbers).added_to(training).select("features", label.cast("double").alias("label")),
-        share="coalesce(avg(label), 0)",
+        Inputs([F.col(x) for x in named]).added_to(counted), share="coalesce(avg(label), 0)"
     )
     if labels["share"] in (0.0, 1.0):
         return rows.withColumn(name, F.lit(labels["share"]))
-    model = LogisticRegression(regParam=RIDGE / 10, maxIter=40, tol=1e-4).fit(examples)
+    learner = LogisticRegression(weightCol="weight", regParam=RIDGE / 10, maxIter=40, tol=1e-4)
+    model = learner.fit(examples)
     terms = (x.cast("double") * float(weight) for x, weight in zip(numbers, model.coefficients))
     return rows.withColumn(name, 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))

@@ -14,7 +14,7 @@ TREND_DAYS_BACK = 365
 TREND_DAYS_AHEAD = 30
 
 
-def with_expected_rate(features: DataFrame, priced_from: date) -> DataFrame:
+def expected_rates(features: DataFrame, priced_from: date) -> DataFrame:
     """The loans from ``priced_from`` on, with a ``predicted_rate`` learned from earlier ones."""
     score = clipped("health_score", 0, TOP_SCORE)
     age = F.datediff("date", F.lit(priced_from))

@@ -84,7 +84,7 @@ def audit_rows(task_runs: DataFrame, history: DataFrame) -> DataFrame:
     timeline = running_max(
         finished.unionByName(committed, allowMissingColumns=True),
         ["target"],
-        ["time", "status", "task_run_id"],
+        ["time", "status", "task_run_id", "commit"],
         F.col("commit"),
         "latest",
     )

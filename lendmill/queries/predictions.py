@@ -16,7 +16,7 @@ def predict_interest_rate(
     spark: SparkSession, data_dir: str, priced_from: date = FIRST_UNSEEN_DAY
 ) -> DataFrame:
     """Learn the bank's pricing from earlier loans, and give later ones the rate to expect."""
-    return pricing.with_expected_rate(read_extract(spark, data_dir, "stored_features"), priced_from)
+    return pricing.expected_rates(read_extract(spark, data_dir, "stored_features"), priced_from)
 
 
 def predict_risk_next_week(

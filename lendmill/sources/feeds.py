@@ -27,6 +27,8 @@ CSV_OPTIONS = {"header": "true", "recursiveFileLookup": "true"}
 # A very large file may come in pieces, each with a header: the first in the feed's folder, the
 # others under the same name in the sub-folders part-1, part-2 and so on.
 PART_FOLDER = "part-"
+LARGEST_PIECE_BYTES = 1 << 44
+FIRST_RECORD_LINE = 2
 
 
 class Field(NamedTuple):
@@ -143,7 +145,7 @@ def read_feed(
         records = records.where(F.col("_metadata.file_path").isin(list(paths)))
     return records.select(
         *feed.columns,
-        _file_name().alias("input_file"),
+        scanned_file_name().alias("input_file"),
         file_time.alias("file_time"),
         _place_in_file().alias("line_no"),
     )
@@ -154,7 +156,7 @@ def landed_files(spark: SparkSession, feed: Feed, landing: str) -> DataFrame:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     return reader.load(f"{landing}/{feed.name}").select(
         F.col("_metadata.file_path").alias("path"),
-        _file_name().alias("input_file"),
+        scanned_file_name().alias("input_file"),
         F.col("modificationTime").alias("file_time"),
     )
 
@@ -164,26 +166,30 @@ def stream_feed(spark: SparkSession, feed: Feed, landing: str) -> DataFrame:
     reader = spark.readStream.schema(ddl(feed.raw_schema)).options(**CSV_OPTIONS)
     # By default a stream silently skips files that are a week older than the newest it has seen.
     records = reader.option("maxFileAge", "365000d").csv(f"{landing}/{feed.name}")
-    return records.select(*feed.columns, _file_name().alias("input_file"))
+    return records.select(*feed.columns, scanned_file_name().alias("input_file"))
 
 
-def _file_name() -> Column:
+def scanned_file_name() -> Column:
     """The scanned file's name. Spark reports it percent-encoded, but with a plus left as it is."""
     name = F.col("_metadata.file_name")
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return F.when(name.contains("%"), decoded).otherwise(name)
 
 
+def scanned_part() -> Column:
+    """Which piece of its file the scanned piece is, counted from 0."""
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    number = F.substring_index(folder, "-", -1).try_cast("bigint")
+    return F.zeroifnull(F.when(folder.startswith(PART_FOLDER), number))
+
+
 def _place_in_file() -> Column:
     """A number that orders a file's records without a shuffle.
 
     A block of a file holds fewer records than bytes, so the block's byte offset plus the task's
     row counter stays below the offset of the next block.
     """
+    # The low 33 bits of this id count the rows of a task.
     row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    part = F.when(
-        folder.startswith(PART_FOLDER), F.substring_index(folder, "-", -1).try_cast("bigint")
-    )
-    part_start = F.shiftleft(F.zeroifnull(part), 44)
-    return part_start + F.col("_metadata.file_block_start") + row_in_task + 2
+    block_start = scanned_part() * LARGEST_PIECE_BYTES + F.col("_metadata.file_block_start")
+    return block_start + row_in_task + FIRST_RECORD_LINE

@@ -1,19 +1,59 @@
-"""Restoring a landing folder from its archive, a table with one row per line of each file."""
+"""A landing folder as a table with one row per line of each file, and back."""
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendmill.functions.numbers import quotient
 from lendmill.functions.text import is_blank
-from lendmill.sources.feeds import FEEDS, PART_FOLDER
+from lendmill.operators.joins import Lookup
+from lendmill.session import checkpoint
+from lendmill.sources.feeds import FEEDS, PART_FOLDER, Feed, scanned_file_name, scanned_part
 from lendmill.sources.storage import Storage
 
 LINES_PER_PART = 1_000_000
 STAND_IN_HEADER = "header"
 
 
+def read_lines(spark: SparkSession, landing: str) -> DataFrame:
+    """Every line of the landed files, numbered from 1 within its file, blank ones included.
+
+    Files are read in blocks, side by side. A line's number is its place in its block plus the
+    lines of the blocks before, so the lines themselves are not shuffled.
+    """
+    scans = [_scan_lines(spark, feed, landing) for feed in FEEDS]
+    lines = checkpoint(reduce(DataFrame.union, scans))
+    block = ["feed", "file_name", "part", "block_start"]
+    # A later piece starts with a header of its own, which is no line of the file.
+    extra_header = ((F.col("part") > 0) & (F.col("block_start") == 0)).cast("int")
+    in_file = Window.partitionBy("feed", "file_name").orderBy("part", "block_start")
+    blocks = (
+        lines.groupBy(*block)
+        .agg(
+            (F.min("row") + extra_header).alias("first_row"),
+            (F.count("*") - extra_header).alias("lines"),
+        )
+        .withColumn("lines_before", F.sum("lines").over(in_file) - F.col("lines"))
+    )
+    numbered = Lookup(blocks, block).attach_to(lines).where("row >= first_row")
+    line_no = F.expr("lines_before + row - first_row + 1 AS line_no")
+    return numbered.select("file_name", line_no, "feed", "file_time", "line_text")
+
+
+def _scan_lines(spark: SparkSession, feed: Feed, landing: str) -> DataFrame:
+    return spark.read.text(f"{landing}/{feed.name}", recursiveFileLookup=True).select(
+        F.lit(feed.name).alias("feed"),
+        scanned_file_name().alias("file_name"),
+        scanned_part().alias("part"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("_metadata.file_modification_time").alias("file_time"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def restore_landing(lines: DataFrame, landing: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Write archived lines back as ``landing/<feed>/<file_name>``, with each file's own time.
 
@@ -48,9 +88,12 @@ def restore_landing(lines: DataFrame, landing: str, lines_per_part: int = LINES_
 
 def _write_pieces(lines: DataFrame, folder: str, lines_per_part: int) -> None:
     # The CSV reader drops the first non-blank line of every piece, so each must have a header.
-    starts_piece = F.col("line_no") == F.col("part") * lines_per_part + 1
-    needs_header = starts_piece & ((F.col("part") > 0) | is_blank("line_text"))
-    text = F.concat_ws("\n", F.when(needs_header, STAND_IN_HEADER), "line_text")
+    continues_file = (F.col("part") > 0) & (F.col("line_no") == F.col("part") * lines_per_part + 1)
+    text = (
+        F.when(continues_file, F.concat(F.lit(f"{STAND_IN_HEADER}\n"), "line_text"))
+        .when((F.col("line_no") == 1) & is_blank("line_text"), STAND_IN_HEADER)
+        .otherwise(F.col("line_text"))
+    )
     (
         lines.select("piece", "line_no", text.alias("text"))
         .repartition("piece")

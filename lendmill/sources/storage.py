@@ -42,7 +42,11 @@ class Storage:
             raise OSError(f"Could not move {source} to {target}")
 
     def set_modified(self, path: str, epoch_millis: int) -> None:
+        """Set a file's time. Object stores ignore that without a word, so it is read back."""
         self._files.setTimes(self._path(path), epoch_millis, -1)
+        stored = self._files.getFileStatus(self._path(path)).getModificationTime()
+        if abs(stored - epoch_millis) >= 1000:
+            raise OSError(f"The file system of {path} cannot set modification times")
 
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))

@@ -20,6 +20,9 @@ Schema = Mapping[str, str]
 # A partition is named by its value, or by the label that this has in a folder name.
 Partition = PartitionValue | str
 
+# The glob pattern of the names that Spark reads; markers and checksums start with _ or a point.
+VISIBLE = "[^_.]*"
+
 
 def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
@@ -93,7 +96,7 @@ class Table:
 
     def verify(self) -> None:
         """Raise if a stored file lacks a declared column, which would read as nulls."""
-        sample = self.storage.first_match(f"{self.path}/[^_.]*")
+        sample = self.storage.first_match(f"{self.path}/{VISIBLE}")
         if sample is None:
             return
         try:
@@ -161,24 +164,19 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole contents. ``rows`` must not be read from this table."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            self.path
-        )
+        self._overwrite(rows, "static")
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` belong in, and leave all others untouched.
 
-        Any of ``partitions`` that gets no rows ends up empty; finding those reads ``rows`` again.
+        Any of ``partitions`` that gets no rows ends up empty.
         """
-        emptied = set(map(partition_label, partitions)) if self.exists() else set()
-        if emptied:
-            emptied -= set(map(partition_label, self.partitions_of(rows)))
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
-            self.path
-        )
-        for label in emptied:
-            folder = f"{self.path}/{self.partition}={label}"
-            if self.storage.exists(folder):
+        folders = [f"{self.path}/{self.partition}={partition_label(value)}" for value in partitions]
+        old_files = {folder: self.storage.first_match(f"{folder}/{VISIBLE}") for folder in folders}
+        self._overwrite(rows, "dynamic")
+        # Spark replaces only the partitions that it writes to; the others still have their files.
+        for folder, old_file in old_files.items():
+            if old_file and self.storage.exists(f"{folder}/{old_file}"):
                 self.empty().drop(self.partition).write.mode("overwrite").parquet(folder)
 
     def register(self, database: str | None = None) -> None:
@@ -197,6 +195,10 @@ class Table:
     def _typed_columns(self) -> list[str]:
         return [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
 
+    def _overwrite(self, rows: DataFrame, extent: str) -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", extent)
+        writer.mode("overwrite").parquet(self.path)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = self.conform(rows)
         if self.partition is None:

@@ -13,7 +13,7 @@ from lendmill.plans.customers import DETAILS, identified
 from lendmill.plans.snapshots import SNAPSHOT_KEY, has_key
 from lendmill.session import checkpoint
 from lendmill.sources.feeds import CUSTOMERS
-from lendmill.streaming.live import LiveTable, fed_by_aggregate, fed_in_batches, parked
+from lendmill.streaming.live import LiveTable, fed_by_aggregate, fed_in_batches
 from lendmill.warehouse import Change, Warehouse
 from lendmill.warehouse.layout import LINEAGE
 
@@ -65,14 +65,16 @@ def live_risk_alerts(warehouse: Warehouse, delivered: DataFrame) -> LiveTable:
     last_scores = warehouse.by_customer("live_last_scores", LAST_SCORE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        warehouse.staging.finish_interrupted(last_scores)
-        known = last_scores.read(last_scores.partitions_of(batch))
-        with parked(warehouse, _accepted_scores(known, batch)) as accepted:
+        def plan() -> Change:
+            known = last_scores.read(last_scores.partitions_of(batch))
+            flipped = is_risky() != (F.col("previous_score") < RISKY_BELOW)
+            notable = checkpoint(_accepted_scores(known, batch).where(flipped | F.col("is_last")))
             # Alerts go first: once the scores are stored, a repeated batch has nothing newer.
-            flipped = accepted.where(is_risky() != (F.col("previous_score") < RISKY_BELOW))
             alert = F.when(is_risky(), "became_risky").otherwise("cleared")
-            alerts.append_missing(flipped.withColumn("alert", alert), SNAPSHOT_KEY)
-            warehouse.staging.apply(last_scores, lambda: Change(accepted.where("is_last")))
+            alerts.append_missing(notable.where(flipped).withColumn("alert", alert), SNAPSHOT_KEY)
+            return Change(notable.where("is_last"))
+
+        warehouse.staging.apply(last_scores, plan)
 
     scores = fill_defaults(delivered.where(has_key()).select(*LAST_SCORE, *DELIVERY_ORDER))
     return fed_in_batches(warehouse, alerts, scores, handle)

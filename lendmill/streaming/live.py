@@ -1,14 +1,12 @@
 """What all streams share: how they start, and how a batch reaches a table."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lendmill.operators.joins import equi_join
-from lendmill.sources.storage import Storage
 from lendmill.sources.tables import Table
 from lendmill.warehouse import Change, Warehouse
 
@@ -38,13 +36,19 @@ def fed_in_batches(
     handle: BatchHandler,
     output_mode: str = "append",
 ) -> LiveTable:
-    """Feed ``table`` through ``handle``, which after a stop may get its last batch again."""
+    """Feed ``table`` through ``handle``, which after a stop may get its last batch again.
 
-    def handle_parked(batch: DataFrame, batch_id: int) -> None:
-        with parked(warehouse, batch) as rows:
-            handle(rows, batch_id)
+    A handler reads its batch several times, so it is given a Parquet copy. The stream's own
+    operators then run once, and the handler's run with adaptive execution, which a stateful
+    stream turns off.
+    """
+
+    def handle_copy(batch: DataFrame, batch_id: int) -> None:
+        with table.storage.work_folder(warehouse.staging.folder) as folder:
+            batch.write.parquet(f"{folder}/rows")
+            handle(warehouse.spark.read.schema(batch.schema).parquet(f"{folder}/rows"), batch_id)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_parked)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_copy)
     return LiveTable(table, writer.option("checkpointLocation", warehouse.stream_checkpoint(table)))
 
 
@@ -65,15 +69,3 @@ def fed_by_aggregate(
             table.append(changed)
 
     return fed_in_batches(warehouse, table, aggregate, handle, "update")
-
-
-@contextmanager
-def parked(warehouse: Warehouse, rows: DataFrame) -> Iterator[DataFrame]:
-    """A Parquet copy of ``rows`` that lasts for the block.
-
-    A batch that is read several times then runs its stateful operators once, and is read by the
-    warehouse's session rather than the stream's, in which adaptive execution is off.
-    """
-    with Storage(warehouse.spark, warehouse.root).work_folder(warehouse.staging.folder) as folder:
-        rows.write.parquet(f"{folder}/rows")
-        yield warehouse.spark.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -47,8 +47,7 @@ class Staging:
         ``plan`` is called once the table and the marks are whole again, and may read both.
         Returns the counts of everything that this call has published.
         """
-        counts = self.finish_interrupted(table)
-        table.verify()
+        counts = self.settle(table)
         change = plan()
         if change is None:
             return counts
@@ -62,13 +61,14 @@ class Staging:
             table.storage.write_text(f"{folder}/{READY}", json.dumps(receipt))
             return counts.plus(self._publish(table, folder))
 
-    def finish_interrupted(self, table: Table) -> Counts:
-        """Publish what an earlier writer of ``table`` had staged in full but did not finish."""
+    def settle(self, table: Table) -> Counts:
+        """Make ``table`` fit to write to: finish an interrupted change, and check its columns."""
         parent = f"{self.folder}/{table.name}"
         counts = Counts()
         for name in table.storage.children(parent):
             if table.storage.exists(f"{parent}/{name}/{READY}"):
                 counts = counts.plus(self._publish(table, f"{parent}/{name}"))
+        table.verify()
         return counts
 
     def _publish(self, table: Table, folder: str) -> Counts:

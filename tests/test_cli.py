@@ -18,6 +18,11 @@ def test_operator_runs_a_day_and_backfills_it(warehouse, landing, capsys):
     per_day = warehouse.features.read().groupBy("date").count()
     assert_same_rows(per_day, [(day(11), 3), (day(12), 1)])
 
+    top = f"{warehouse.root}/top"
+    main(["report", "top_borrowers", "count=1", *stored, "--output", top])
+    leaders = warehouse.spark.read.parquet(top).select("customer_id", "total_cents")
+    assert_same_rows(leaders, [("C1", 450_000), ("C2", 200_000)])
+
     main(["set-mark", *stored, "Ingest customers", "2024-01-11"])
     capsys.readouterr()
     main(["marks", *stored])
@@ -26,6 +31,18 @@ def test_operator_runs_a_day_and_backfills_it(warehouse, landing, capsys):
     assert marks["Ingest transactions"] == "2024-01-12T12:00:00+00:00"
 
 
+def test_landing_folder_is_validated(warehouse, landing):
+    landing.deliver_second_day()
+    main(["validate", "--warehouse", warehouse.root, "--landing", landing.path])
+    bad_lines = warehouse.quarantine.read().select("feed", "line_no", "reason")
+    assert_same_rows(bad_lines, [("loans", 4, "bad_date")])
+
+
+def test_report_names_the_options_that_it_needs(warehouse):
+    with pytest.raises(ValueError, match="needs the options .*baseline_before"):
+        main(["report", "score_drift", "--warehouse", warehouse.root])
+
+
 def test_query_is_written_to_a_folder(spark, tmp_path):
     output = str(tmp_path / "result")
     main(["query", "latest_table_write", "--data", data_folder("sf0.001"), "--output", output])

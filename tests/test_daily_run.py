@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from lendmill.jobs.daily import run_daily
+from lendmill.jobs.reporting import REPORTS, required_options, run_report
 from lendmill.sources.feeds import CUSTOMERS, FEEDS, SNAPSHOTS
 from lendmill.warehouse import Counts, Run, Warehouse
 from tests.samples import Landing, at, day
@@ -50,6 +51,13 @@ def test_every_job_accounts_for_its_rows(two_days):
     )
 
 
+@pytest.mark.parametrize("name", REPORTS)
+def test_every_report_runs_on_the_tables_that_the_jobs_write(two_days, name):
+    warehouse, landing, _ = two_days
+    dates = dict.fromkeys(required_options(name), "2024-01-12")
+    run_report(warehouse, name, landing.path, **dates).collect()
+
+
 @pytest.mark.parametrize("number", [12, 13], ids=["the same run again", "a day without files"])
 def test_run_with_nothing_to_do_changes_no_data(two_days, number):
     warehouse, landing, _ = two_days

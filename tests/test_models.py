@@ -111,7 +111,7 @@ class TestOutcomesDoNotLeak:
     def test_interest_rate(self, features):
         earlier = F.col("date") < FIRST_UNSEEN_DAY
         blinded = features.withColumn("interest_rate", F.when(earlier, F.col("interest_rate")))
-        results = [pricing.with_expected_rate(x, FIRST_UNSEEN_DAY) for x in (features, blinded)]
+        results = [pricing.expected_rates(x, FIRST_UNSEEN_DAY) for x in (features, blinded)]
         self.assert_same_estimates(*results, "predicted_rate")
 
     def test_forecast(self, features):

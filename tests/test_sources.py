@@ -3,10 +3,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendmill.session import shared_folder
+from lendmill.sources.extract import read_extract
 from lendmill.sources.feeds import LOANS, SNAPSHOTS, read_feed
-from lendmill.sources.landing import restore_landing
+from lendmill.sources.landing import read_lines, restore_landing
 from tests.samples import LINES, at, day, files_of, frame
 from tests.support import assert_same_rows, rows_of
 
@@ -56,6 +58,15 @@ class TestRestoringALandingFolder:
         in_order = [row[1:] for row in rows_of(records)]
         assert in_order == [("long.csv", str(n)) for n in range(2, 126)]
 
+    def test_lines_survive_the_trip_through_files(self, spark, rough_extract, tmp_path, setting):
+        lines = read_extract(spark, rough_extract, "landing_lines").where("feed != 'cards'")
+        restore_landing(lines, str(tmp_path), lines_per_part=50)
+        setting("spark.sql.files.maxPartitionBytes", "1000")
+        # A blank first line is the one thing that comes back changed: as a stand-in header.
+        header = "IF(line_no = 1 AND line_text = '', 'header', line_text)"
+        expected = rows_of(lines.withColumn("line_text", F.expr(header)))
+        assert_same_rows(read_lines(spark, str(tmp_path)), expected)
+
     def test_name_cannot_lead_out_of_the_folder(self, spark, tmp_path):
         with pytest.raises(ValueError, match="cannot be the name"):
             restore_landing(frame(spark, LINES, [("../x", 1, "loans", at(3), "h")]), str(tmp_path))
