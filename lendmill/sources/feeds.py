@@ -68,6 +68,14 @@ class Feed:
     def raw_schema(self) -> dict[str, str]:
         return dict.fromkeys(self.columns, "string")
 
+    @property
+    def file_schema(self) -> str:
+        """The fields under their header names, so that Spark warns of a header that differs."""
+        return ddl({field.header: "string" for field in self.fields})
+
+    def renamed_fields(self) -> list[Column]:
+        return [F.col(field.header).alias(field.column) for field in self.fields]
+
     def typed(self, raw: DataFrame) -> DataFrame:
         """Parse the feed's text columns; what cannot be parsed becomes null."""
         return raw.withColumns({f.column: f.parse(F.col(f.column)) for f in self.fields})
@@ -134,7 +142,7 @@ def read_feed(
     ``paths`` taken from ``landed_files``, are never opened. Each record has its ``input_file``,
     that file's ``file_time``, and a ``line_no`` that rises through the file but may skip numbers.
     """
-    reader = spark.read.schema(ddl(feed.raw_schema)).options(**CSV_OPTIONS)
+    reader = spark.read.schema(feed.file_schema).options(**CSV_OPTIONS)
     records = reader.csv(f"{landing}/{feed.name}")
     file_time = F.col("_metadata.file_modification_time")
     if after is not None:
@@ -144,7 +152,7 @@ def read_feed(
     if paths is not None:
         records = records.where(F.col("_metadata.file_path").isin(list(paths)))
     return records.select(
-        *feed.columns,
+        *feed.renamed_fields(),
         scanned_file_name().alias("input_file"),
         file_time.alias("file_time"),
         _place_in_file().alias("line_no"),
@@ -163,10 +171,10 @@ def landed_files(spark: SparkSession, feed: Feed, landing: str) -> DataFrame:
 
 def stream_feed(spark: SparkSession, feed: Feed, landing: str) -> DataFrame:
     """The records, as text, of every file that reaches ``landing/<feed>``, as a stream."""
-    reader = spark.readStream.schema(ddl(feed.raw_schema)).options(**CSV_OPTIONS)
+    reader = spark.readStream.schema(feed.file_schema).options(**CSV_OPTIONS)
     # By default a stream silently skips files that are a week older than the newest it has seen.
     records = reader.option("maxFileAge", "365000d").csv(f"{landing}/{feed.name}")
-    return records.select(*feed.columns, scanned_file_name().alias("input_file"))
+    return records.select(*feed.renamed_fields(), scanned_file_name().alias("input_file"))
 
 
 def scanned_file_name() -> Column:

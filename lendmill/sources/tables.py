@@ -79,15 +79,13 @@ class Table:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions; the others are then not even listed."""
-        folders = self.path
-        if partitions is not None:
-            labels = ",".join(sorted(map(partition_label, partitions)))
-            folders = f"{self.path}/{self.partition}={{{labels}}}"
-        if not self.storage.first_match(folders):
+        wanted = [self.path] if partitions is None else sorted(map(self._folder, partitions))
+        folders = [folder for folder in wanted if self.storage.exists(folder)]
+        if not folders:
             return self.empty()
         schema = {**self.schema, self.partition: "int"} if self.derived_from else self.schema
         reader = self.spark.read.schema(ddl(schema)).options(basePath=self.path, timeZone="UTC")
-        return reader.parquet(folders).select(*self.schema)
+        return reader.parquet(*folders).select(*self.schema)
 
     def loads_from(self, first: datetime) -> list[str]:
         """For a table split by load time: the labels of its loads at ``first`` or later."""
@@ -171,7 +169,7 @@ class Table:
 
         Any of ``partitions`` that gets no rows ends up empty.
         """
-        folders = [f"{self.path}/{self.partition}={partition_label(value)}" for value in partitions]
+        folders = map(self._folder, partitions)
         old_files = {folder: self.storage.first_match(f"{folder}/{VISIBLE}") for folder in folders}
         self._overwrite(rows, "dynamic")
         # Spark replaces only the partitions that it writes to; the others still have their files.
@@ -192,6 +190,9 @@ class Table:
         """The declared columns of ``rows``, in their declared order and types."""
         return rows.selectExpr(*self._typed_columns())
 
+    def _folder(self, partition: Partition) -> str:
+        return f"{self.path}/{self.partition}={partition_label(partition)}"
+
     def _typed_columns(self) -> list[str]:
         return [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
 
