@@ -1,4 +1,4 @@
-"""Equi-joins in which a few keys may hold much of the left side.
+"""Equi-joins in which a few keys may hold much of the rows.
 
 Adaptive execution splits a skewed partition only when both sides come straight from a shuffle,
 which is not so when one of them was just aggregated on the join key. These joins therefore
@@ -50,21 +50,38 @@ def salted_join(
     how: str = "inner",
     null_safe: bool = False,
 ) -> DataFrame:
-    """An inner, left, semi or anti join that deals the left side's hot keys over many tasks.
+    """An inner, left, semi or anti join that deals the left side's hot keys over many tasks."""
+    left, right, salt = _deal(left, right, keys, hot_keys(left, keys), "_salt")
+    return equi_join(left, right, [*keys, *salt], how, null_safe).drop(*salt)
 
-    Only the right rows of hot keys are copied, once per piece. The salt is a hash of the row,
+
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that deals out the hot keys of both sides, which must have equal key types."""
+    hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys)
+    left, right, left_salt = _deal(left, right, keys, hot_left, "_left_salt")
+    right, left, right_salt = _deal(right, left, keys, hot_right, "_right_salt")
+    return left.join(right, [*keys, *left_salt, *right_salt]).drop(*left_salt, *right_salt)
+
+
+def _deal(
+    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], hot: dict[int, int], salt: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Split one side's hot keys into pieces, and copy the other side's rows of them to each piece.
+
+    Returns both sides and the columns to join on besides the keys. The salt is a hash of the row,
     so a task that is run again after an executor loss deals its rows the same way.
     """
-    hot = hot_keys(left, keys)
     if not hot:
-        return equi_join(left, right, keys, how, null_safe)
+        return dealt, copied, []
     entries = ", ".join(f"CAST('{key}' AS BIGINT), {pieces}" for key, pieces in hot.items())
-    types = dict(left.dtypes)
+    types = dict(dealt.dtypes)
     key_hash = F.xxhash64(*[F.col(key).cast(types[key]) for key in keys])
     pieces = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key_hash), F.lit(1))
-    dealt = left.withColumn("_salt", F.pmod(F.hash(*left.columns), pieces))
-    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return equi_join(dealt, copied, [*keys, "_salt"], how, null_safe).drop("_salt")
+    return (
+        dealt.withColumn(salt, F.pmod(F.hash(*dealt.columns), pieces)),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
+        [salt],
+    )
 
 
 class Lookup:

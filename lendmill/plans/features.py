@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmill.functions.dates import utc_day
-from lendmill.operators.joins import salted_join
+from lendmill.operators.joins import many_to_many_join, salted_join
 from lendmill.plans.cleaning import fill_defaults, flag_high_risk, flag_risky
 from lendmill.plans.customers import identified
 from lendmill.plans.snapshots import SNAPSHOT_KEY, SNAPSHOT_VALUES, daily_snapshots, has_key
@@ -24,10 +24,10 @@ def same_load_features(loans: DataFrame, delivered: DataFrame) -> DataFrame:
     plays no part, and a loan whose customer has no snapshot in that day's loads drops out.
     """
     load_day = utc_day("ingested_at").alias("load_day")
-    # line_no is kept so that the salt also tells equal loans apart.
+    # line_no is kept so that the salt also tells equal records apart.
     left = identified(loans).select("customer_id", load_day, "line_no", *LOAN_VALUES)
-    right = fill_defaults(delivered.select("customer_id", load_day, "date", *SNAPSHOT_VALUES))
-    joined = salted_join(left, right, ["customer_id", "load_day"])
+    right = identified(delivered).select(*SNAPSHOT_KEY, load_day, "line_no", *SNAPSHOT_VALUES)
+    joined = many_to_many_join(left, fill_defaults(right), ["customer_id", "load_day"])
     return flag_risky(joined.select(*FEATURE_COLUMNS))
 
 

@@ -44,13 +44,14 @@ def channel_overlap(loans: DataFrame) -> DataFrame:
 
     Only the channels' sketches are paired, each with those that follow it in name order.
     """
-    sketches = checkpoint(
+    sketches = (
         identified(loans)
         .where("evaluation_chan IS NOT NULL")
         .groupBy("evaluation_chan")
         .agg(_borrower_sketch())
     )
-    channels = running_total(sketches, [], ["evaluation_chan"], F.lit(1), "number")
+    one_list = checkpoint(sketches.withColumn("list", F.lit(0)))
+    channels = running_total(one_list, ["list"], ["evaluation_chan"], F.lit(1), "number")
     first = channels.where("number < number_total").selectExpr(
         "evaluation_chan AS channel_a",
         "borrowers AS a",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendmill.operators.components import connected_components
 from lendmill.operators.dedup import earliest_per_key, latest_per_key
-from lendmill.operators.joins import Lookup, equi_join, hot_keys, salted_join
+from lendmill.operators.joins import Lookup, equi_join, hot_keys, many_to_many_join, salted_join
 from lendmill.operators.markov import project
 from lendmill.operators.merge import AmbiguousMerge, Merge
 from lendmill.operators.running import running_max, running_total
@@ -78,6 +78,14 @@ class TestJoins:
             rows_of(equi_join(skewed, right, ["key"], how, null_safe)),
         )
 
+    def test_keys_may_be_hot_on_either_side_or_both(self, spark, as_if_large):
+        left = spark.range(300).selectExpr("array(-1, -2, id)[id % 3] AS key", "id AS a")
+        right = spark.range(300).selectExpr("array(-1, 5, id - 4)[id % 3] AS key", "id AS b")
+        joined = many_to_many_join(left, right, ["key"])
+        assert_same_rows(joined, rows_of(left.join(right, "key")))
+        tasks = joined.select("key", F.spark_partition_id()).collect()
+        assert all(len({task for key, task in tasks if key == hot}) > 2 for hot in (-1, -2, 5))
+
     def test_only_hot_keys_are_split(self, as_if_large, skewed):
         assert sorted(hot_keys(skewed, ["key"]).values()) == [6, 11]
         assert hot_keys(skewed.where("false"), ["key"]) == {}
