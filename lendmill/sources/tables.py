@@ -1,5 +1,6 @@
 """Parquet tables with a declared schema."""
 
+import secrets
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -118,7 +119,10 @@ class Table:
         return Batch(rows, measured["size"], {value for (value,) in measured["partitions"]})
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        # Hadoop commits every finished task that it finds under the job's attempt id, which is
+        # always 0 by default. That would include the tasks of an earlier job that was killed.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(rows).options(**attempt).mode("append").parquet(self.path)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet; null equals null.

@@ -101,6 +101,12 @@ class TestTables:
         assert_same_rows(table.read(), [(day(1), 1), (day(1), 2), (None, None)])
         assert stored < files_of(table)
 
+    def test_append_does_not_publish_what_a_killed_job_left_behind(self, table, rows):
+        finished_task = f"{table.path}/_temporary/0/task_202401010000_0001_m_000000"
+        rows((day(1), 1)).write.partitionBy("date").parquet(finished_task)
+        table.append(rows((day(1), 1)))
+        assert_same_rows(table.read(), [(day(1), 1)])
+
     def test_entries_can_be_appended_side_by_side(self, spark, warehouse):
         log = warehouse.table("log", {"id": "bigint"})
         with ThreadPoolExecutor(6) as threads:
