@@ -63,19 +63,26 @@ def _append(silver: Table, feed: Feed, raw: DataFrame, run_time: datetime) -> Co
 
 
 def land_raw(warehouse: Warehouse, feed: Feed, landing: str) -> None:
-    """Append to bronze, unchanged, every file that it does not hold under that name and time.
+    """Append to bronze, unchanged, every file that has not been landed under that name and time.
 
-    No mark is involved, so this also picks up back-dated files.
+    No mark is involved, so this also picks up back-dated files. A file counts as landed once it
+    is in the feed's list of files, which is written last.
     """
-    bronze = warehouse.bronze(feed)
+    bronze, listed = warehouse.bronze(feed), warehouse.bronze_files(feed)
     file_day = {"file_day": utc_day("file_time")}
-    paths = None
+    files = landed_files(warehouse.spark, feed, landing).withColumns(file_day)
+    new = bronze.prepare(files.join(listed.read(), list(listed.schema), "left_anti"))
+
+    def withdraw_unlisted_rows() -> Change | None:
+        unlisted = Lookup(listed.conform(new.rows).distinct(), list(listed.schema))
+        days = bronze.partitions_of(unlisted.attach_to(bronze.read(new.partitions), "left_semi"))
+        return Change(unlisted.attach_to(bronze.read(days), "left_anti"), days) if days else None
+
     if bronze.exists():
-        files = landed_files(warehouse.spark, feed, landing).withColumns(file_day)
-        held = bronze.read(bronze.partitions_of(files)).select("input_file", "file_time").distinct()
-        new_files = files.join(held, held.columns, "left_anti")
-        paths = [path for (path,) in new_files.select("path").collect()]
+        warehouse.staging.apply(bronze, withdraw_unlisted_rows)
+    paths = [path for (path,) in new.rows.select("path").collect()]
     bronze.append(read_feed(warehouse.spark, feed, landing, paths=paths).withColumns(file_day))
+    listed.append_entry(new.rows)
 
 
 def validate_lines(warehouse: Warehouse, lines: DataFrame) -> None:

@@ -42,6 +42,7 @@ VALIDITY = {
     "is_current": "boolean",
 }
 
+FILE = {"input_file": "string", "file_time": "timestamp"}
 LINE = {"file_name": "string", "line_no": "bigint", "file_day": "date"}
 BAD_LINE = LINE | {"feed": "string", "reason": "string", "line_text": "string"}
 
@@ -101,8 +102,12 @@ class Warehouse:
 
     def bronze(self, feed: Feed) -> Table:
         """The raw copy of a feed, every field as text."""
-        lineage = {"input_file": "string", "file_time": "timestamp", "file_day": "date"}
-        return self.table(f"bronze_{feed.name}", feed.raw_schema | lineage, partition="file_day")
+        schema = feed.raw_schema | FILE | {"file_day": "date"}
+        return self.table(f"bronze_{feed.name}", schema, partition="file_day")
+
+    def bronze_files(self, feed: Feed) -> Table:
+        """The files that are in a feed's raw copy in full."""
+        return self.table(f"bronze_{feed.name}_files", FILE)
 
     def silver(self, feed: Feed) -> Table:
         """The cleaned history of a feed, with one partition per load."""

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from lendmill.jobs.ingest import ingest
+from lendmill.jobs.ingest import ingest, land_raw
 from lendmill.jobs.refresh import refresh_features, refresh_master
 from lendmill.jobs.setup import set_mark
 from lendmill.sources.feeds import CUSTOMERS, LOANS, SNAPSHOTS
@@ -69,6 +69,13 @@ class TestIngest:
         ingest(warehouse, LOANS, landing.path, Run(at(2)))
         assert_same_rows(loaded_files(warehouse), [("1.csv", at(2)), ("2.csv", at(2))])
 
+    def test_raw_copy_is_not_doubled(self, warehouse, landing):
+        with stopping(Table, "append", after=True):
+            land_raw(warehouse, LOANS, landing.path)
+        land_raw(warehouse, LOANS, landing.path)
+        landed = warehouse.bronze(LOANS).read().select("input_file")
+        assert_same_rows(landed, [("1.csv",), ("2.csv",), ("3.csv",)])
+
     def test_same_run_after_a_mark_reset_keeps_the_files_before_the_mark(self, warehouse, landing):
         ingest(warehouse, LOANS, landing.path, Run(at(2)))
         set_mark(warehouse, LOANS.ingest_process, at(1))
