@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lendmill.functions.dates import TICK, utc_day
 from lendmill.operators.joins import Lookup
 from lendmill.plans.cleaning import clean, drop_copies_within_files
-from lendmill.plans.validation import judge_lines
+from lendmill.plans.validation import check_lines
 from lendmill.session import checkpoint
 from lendmill.sources.feeds import CUSTOMERS, FEEDS, Feed, landed_files, read_feed
 from lendmill.sources.tables import Table
@@ -93,7 +93,7 @@ def validate_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     line_key = ["file_day", "file_name", "line_no"]
     rejected = []
     for feed in FEEDS:
-        judged = checkpoint(judge_lines(feed, lines).withColumn("file_day", utc_day("file_time")))
-        warehouse.validated(feed).append_missing(judged.where("reason IS NULL"), line_key)
-        rejected.append(warehouse.quarantine.conform(judged.where("reason IS NOT NULL")))
+        checked = checkpoint(check_lines(feed, lines).withColumn("file_day", utc_day("file_time")))
+        warehouse.validated(feed).append_missing(checked.where("reason IS NULL"), line_key)
+        rejected.append(warehouse.quarantine.conform(checked.where("reason IS NOT NULL")))
     warehouse.quarantine.append_missing(reduce(DataFrame.union, rejected), ["feed", *line_key])

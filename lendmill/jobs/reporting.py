@@ -22,7 +22,7 @@ from lendmill.reports import (
     repayments,
     risk,
 )
-from lendmill.sources.feeds import CUSTOMERS, SNAPSHOTS
+from lendmill.sources.feeds import CUSTOMERS, LOANS, SNAPSHOTS
 from lendmill.sources.landing import read_lines
 from lendmill.warehouse import Warehouse
 
@@ -41,6 +41,9 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         identity.double_entries,
         landing.file_checks,
         landing.copied_files,
+        quality.column_profile,
+        quality.backlog,
+        quality.arrival_lags,
         quality.loan_outcomes,
         quality.resent_deliveries,
         quality.snapshot_corrections,
@@ -80,13 +83,19 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
 }
 
 # All reports call their inputs by these names.
-TABLES: dict[str, Callable[[Warehouse], DataFrame]] = {
+INPUTS: dict[str, Callable[[Warehouse], object]] = {
     "records": lambda warehouse: warehouse.silver(CUSTOMERS).read(),
     "delivered": lambda warehouse: warehouse.silver(SNAPSHOTS).read(),
     "loans": lambda warehouse: warehouse.dated_loans(),
     "features": lambda warehouse: warehouse.features.read(),
     "audit": lambda warehouse: warehouse.log.audit.read(),
     "errors": lambda warehouse: warehouse.log.errors.read(),
+    "marks": lambda warehouse: warehouse.marks.read(),
+    "histories": lambda warehouse: {
+        CUSTOMERS: warehouse.silver(CUSTOMERS).read(),
+        SNAPSHOTS: warehouse.silver(SNAPSHOTS).read(),
+        LOANS: warehouse.dated_loans(),
+    },
 }
 
 OPTION_PARSERS = {date: date.fromisoformat, datetime: utc, int: int, float: float}
@@ -95,7 +104,7 @@ OPTION_PARSERS = {date: date.fromisoformat, datetime: utc, int: int, float: floa
 def required_options(name: str) -> list[str]:
     """The options of a report that have no default."""
     parameters = inspect.signature(REPORTS[name]).parameters.values()
-    return [p.name for p in parameters if p.annotation is not DataFrame and p.default is p.empty]
+    return [p.name for p in parameters if p.annotation in OPTION_PARSERS and p.default is p.empty]
 
 
 def run_report(
@@ -105,11 +114,12 @@ def run_report(
     parameters = inspect.signature(REPORTS[name]).parameters
     if missing := [option for option in required_options(name) if option not in options]:
         raise ValueError(f"The report {name} needs the options {missing}")
-    if unknown := [option for option in options if option not in parameters or option in TABLES]:
+    parsers = {key: OPTION_PARSERS.get(p.annotation) for key, p in parameters.items()}
+    if unknown := [option for option in options if not parsers.get(option)]:
         raise ValueError(f"The report {name} has no options {unknown}")
 
-    arguments = {key: OPTION_PARSERS[parameters[key].annotation](v) for key, v in options.items()}
-    arguments |= {key: read(warehouse) for key, read in TABLES.items() if key in parameters}
+    arguments = {key: parsers[key](text) for key, text in options.items()}
+    arguments |= {key: read(warehouse) for key, read in INPUTS.items() if key in parameters}
     if "lines" in parameters:
         if landing_folder is None:
             raise ValueError(f"The report {name} needs the landing folder")

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendmill.operators.partitioning import for_sketching, shuffle_partitions
 from lendmill.session import measured_checkpoint
 
 HOT_KEYS_TRACKED = 256
@@ -35,11 +36,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     One pass with a fixed-size frequent-items sketch. The pieces add up to at most eight times
     the number of shuffle partitions, whatever the size of the data.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sketch = f"approx_top_k(key_hash, {HOT_KEYS_TRACKED}, {16 * HOT_KEYS_TRACKED})"
-    hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
+    hashes = for_sketching(rows.select(F.xxhash64(*keys).alias("key_hash")))
     total, frequent = hashes.agg(F.count("*"), F.expr(sketch)).first()
-    piece = max(total / (4 * partitions), SMALLEST_PIECE_ROWS)
+    piece = max(total / (4 * shuffle_partitions(rows)), SMALLEST_PIECE_ROWS)
     return {key: math.ceil(count / piece) for key, count in frequent or [] if count > piece}
 
 

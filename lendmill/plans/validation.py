@@ -26,7 +26,7 @@ def split_fields(feed: Feed, lines: DataFrame) -> DataFrame:
     return lines.select("*", F.inline(F.array(fields)))
 
 
-def judge_lines(feed: Feed, lines: DataFrame) -> DataFrame:
+def check_lines(feed: Feed, lines: DataFrame) -> DataFrame:
     """The feed's records, typed, each with the first ``reason`` to reject it or else null."""
     raw = split_fields(feed, lines.where((F.col("feed") == feed.name) & is_record()))
     dates = [field for field in feed.fields if field.kind.endswith("date")]

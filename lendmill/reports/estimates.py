@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendmill.operators.partitioning import for_sketching
 from lendmill.operators.running import running_total
 from lendmill.plans.customers import identified
 from lendmill.plans.snapshots import has_key
@@ -45,7 +46,7 @@ def channel_overlap(loans: DataFrame) -> DataFrame:
     Only the channels' sketches are paired, each with those that follow it in name order.
     """
     sketches = (
-        identified(loans)
+        for_sketching(identified(loans))
         .where("evaluation_chan IS NOT NULL")
         .groupBy("evaluation_chan")
         .agg(_borrower_sketch())
@@ -93,7 +94,7 @@ def heavy_borrowers(loans: DataFrame, share: float = 0.01) -> DataFrame:
     cut = share - COUNT_ERROR
     leaders = F.expr(f"approx_top_k(customer_id, {int(2 / cut)}, {BORROWERS_TRACKED})")
     return (
-        identified(loans)
+        for_sketching(identified(loans))
         .groupBy("evaluation_chan")
         .agg(F.count("*").alias("channel_loans"), leaders.alias("leaders"))
         .select(

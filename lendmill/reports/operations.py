@@ -136,7 +136,7 @@ def unaudited_writes(history: DataFrame, audit: DataFrame) -> DataFrame:
 
     The ``finding`` is ``not_logged`` if no audit row has the commit's target and time, and
     ``count_differs`` if one has, but with another number of rows. Commits before the first or
-    after the last logged attempt are not judged.
+    after the last logged attempt are not checked.
     """
     first, last = audit.selectExpr(
         "unix_micros(min(start_time))", "unix_micros(max(end_time))"

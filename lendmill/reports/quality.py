@@ -32,13 +32,8 @@ def column_profile(histories: Mapping[Feed, DataFrame]) -> DataFrame:
 
 
 def _feed_profile(feed: Feed, rows: DataFrame) -> DataFrame:
-    # A value goes in a text slot or a number slot, which is cheaper than printing the numbers.
-    slots = {"string": "{}, NULL", "date": "NULL, double(unix_date({}))"}
     types = dict(rows.dtypes)
-    cells = ", ".join(
-        f"{place}, {slots.get(types[name], 'NULL, double({})').format(name)}"
-        for place, name in enumerate(feed.columns)
-    )
+    cells = ", ".join(f"{at}, {_slots(name, types[name])}" for at, name in enumerate(feed.columns))
     is_null = F.isnull("text") & F.isnull("number")
     return (
         rows.withColumn("load_day", utc_day("ingested_at"))
@@ -59,6 +54,14 @@ def _feed_profile(feed: Feed, rows: DataFrame) -> DataFrame:
     )
 
 
+def _slots(column: str, data_type: str) -> str:
+    """SQL for a value as a text and a number, one of them null. Printing numbers would be slow."""
+    if data_type == "string":
+        return f"{column}, NULL"
+    number = f"unix_date({column})" if data_type == "date" else column
+    return f"NULL, double({number})"
+
+
 def backlog(
     marks: Mapping[str, datetime], lines: DataFrame, histories: Mapping[Feed, DataFrame]
 ) -> DataFrame:
@@ -128,9 +131,13 @@ def loan_outcomes(loans: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 def arrival_lags(histories: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Per feed, how many rows were loaded how many days after their business date."""
+    """Per dated feed, how many rows were loaded how many days after their business date."""
     lag = F.datediff(utc_day("ingested_at"), "date").alias("lag_days")
-    lags = [rows.select(F.lit(feed.name).alias("feed"), lag) for feed, rows in histories.items()]
+    lags = [
+        rows.select(F.lit(feed.name).alias("feed"), lag)
+        for feed, rows in histories.items()
+        if "date" in feed.columns
+    ]
     counted = reduce(DataFrame.union, lags).groupBy("feed", "lag_days").count()
     has_lag = F.col("lag_days").isNotNull()
     dated = F.sum(F.when(has_lag, F.col("count")))
