@@ -24,6 +24,9 @@ Partition = PartitionValue | str
 # The glob pattern of the names that Spark reads; markers and checksums start with _ or a point.
 VISIBLE = "[^_.]*"
 
+MANY_FILES = 16
+SMALL_FILE_BYTES = 4 * 1024 * 1024
+
 
 def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
@@ -93,6 +96,16 @@ class Table:
         labels = (name.partition("=")[2] for name in self.storage.children(self.path))
         return [label for label in labels if label >= partition_label(first)]
 
+    def fragmented_partitions(self) -> list[str]:
+        """The labels of the partitions that consist of many files, mostly small ones."""
+        if not self.exists():
+            return []
+        files = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
+        folders = files.groupBy(F.regexp_extract("path", "=([^/=]*)/[^/]*$", 1).alias("label"))
+        sizes = folders.agg(F.count("*").alias("files"), F.avg("length").alias("mean_bytes"))
+        fragmented = sizes.where(f"files >= {MANY_FILES} AND mean_bytes < {SMALL_FILE_BYTES}")
+        return [row.label for row in fragmented.collect()]
+
     def verify(self) -> None:
         """Raise if a stored file lacks a declared column, which would read as nulls."""
         sample = self.storage.first_match(f"{self.path}/{VISIBLE}")

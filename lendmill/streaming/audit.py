@@ -50,4 +50,4 @@ def live_failure_windows(warehouse: Warehouse, audit: DataFrame) -> LiveTable:
         windows.overwrite_partitions(by_day.where(is_one_of("date", redone)))
 
     stream = audit.select(*ATTEMPT, utc_day("end_time").alias("date"))
-    return fed_in_batches(warehouse, windows, stream, handle)
+    return fed_in_batches(warehouse, windows, stream, handle, appended=[attempts])

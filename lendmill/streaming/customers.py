@@ -77,7 +77,7 @@ def live_risk_alerts(warehouse: Warehouse, delivered: DataFrame) -> LiveTable:
         warehouse.staging.apply(last_scores, plan)
 
     scores = fill_defaults(delivered.where(has_key()).select(*LAST_SCORE, *DELIVERY_ORDER))
-    return fed_in_batches(warehouse, alerts, scores, handle)
+    return fed_in_batches(warehouse, alerts, scores, handle, appended=[alerts])
 
 
 def _accepted_scores(known: DataFrame, batch: DataFrame) -> DataFrame:

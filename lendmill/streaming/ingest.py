@@ -31,4 +31,4 @@ def live_distinct_snapshots(warehouse: Warehouse, delivered: DataFrame) -> LiveT
         table.append_missing(flag_risky(batch.distinct()), SNAPSHOTS.columns)
 
     snapshots = fill_defaults(delivered.select(*SNAPSHOTS.columns))
-    return fed_in_batches(warehouse, table, snapshots, handle)
+    return fed_in_batches(warehouse, table, snapshots, handle, appended=[table])

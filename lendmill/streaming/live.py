@@ -12,6 +12,8 @@ from lendmill.warehouse import Change, Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+BATCHES_PER_COMPACTION = 50
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -35,15 +37,22 @@ def fed_in_batches(
     stream: DataFrame,
     handle: BatchHandler,
     output_mode: str = "append",
+    appended: Sequence[Table] = (),
 ) -> LiveTable:
     """Feed ``table`` through ``handle``, which after a stop may get its last batch again.
 
     A handler reads its batch several times, so it is given a Parquet copy. The stream's own
     operators then run once, and the handler's run with adaptive execution, which a stateful
     stream turns off.
+
+    The ``appended`` tables gain a file per batch and day, and are compacted now and then. That
+    comes first in its batch, so an interrupted compaction is finished before any further append.
     """
 
     def handle_copy(batch: DataFrame, batch_id: int) -> None:
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            for grown in appended:
+                warehouse.staging.compact(grown)
         with table.storage.work_folder(warehouse.staging.folder) as folder:
             batch.write.parquet(f"{folder}/rows")
             handle(warehouse.spark.read.schema(batch.schema).parquet(f"{folder}/rows"), batch_id)

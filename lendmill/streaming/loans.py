@@ -97,7 +97,7 @@ def _fed_by_both(
         delivered.where(has_key()).withColumn("feed", F.lit(SNAPSHOTS.name)),
         allowMissingColumns=True,
     )
-    return fed_in_batches(warehouse, table, both, handle)
+    return fed_in_batches(warehouse, table, both, handle, appended=[arrivals, table])
 
 
 def _feeds_of(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:

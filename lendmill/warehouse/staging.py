@@ -61,6 +61,15 @@ class Staging:
             table.storage.write_text(f"{folder}/{READY}", json.dumps(receipt))
             return counts.plus(self._publish(table, folder))
 
+    def compact(self, table: Table) -> None:
+        """Rewrite, with the same rows, the partitions that appends have left in small files."""
+
+        def plan() -> Change | None:
+            fragmented = table.fragmented_partitions()
+            return Change(table.read(fragmented)) if fragmented else None
+
+        self.apply(table, plan)
+
     def settle(self, table: Table) -> Counts:
         """Make ``table`` fit to write to: finish an interrupted change, and check its columns."""
         parent = f"{self.folder}/{table.name}"

@@ -75,6 +75,20 @@ def test_running_stream_picks_up_files_as_they_land(warehouse, landing):
     assert_same_rows(cleaned, [(1500, True)])
 
 
+def test_small_files_are_compacted_without_changing_a_row(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("lendmill.streaming.live.BATCHES_PER_COMPACTION", 3)
+    monkeypatch.setattr("lendmill.sources.tables.MANY_FILES", 2)
+    keys = {
+        1: [(day(1), "C1"), (None, "C1")],
+        2: [(day(1), "C2"), (None, "C2")],
+        3: [(day(1), "C1"), (day(2), "C3")],
+    }
+    delivered = history(spark, SNAPSHOTS, keys)
+    table = replay(warehouse, ingest.live_distinct_snapshots, [delivered], loads(1, 2, 3))
+    assert_same_rows(table.select("date", "customer_id"), [*keys[1], *keys[2], (day(2), "C3")])
+    assert len(table.inputFiles()) == 3
+
+
 @pytest.mark.usefixtures("second_batch_twice")
 class TestLateRowsAndARepeatedBatch:
     def test_older_record_never_overwrites_a_newer_one(self, spark, warehouse):
