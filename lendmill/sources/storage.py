@@ -19,6 +19,10 @@ class Storage:
         """Whether the path is there. A storage error is raised, never taken for absence."""
         return self._files.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and host, as libraries other than Hadoop need it."""
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def children(self, folder: str) -> list[str]:
         """The names in a folder, without the marker and checksum files that Spark skips."""
         if not self.exists(folder):
@@ -56,11 +60,14 @@ class Storage:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         stream = self._files.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
