@@ -57,6 +57,12 @@ class InvertedIndex:
         offsets = np.searchsorted(term, np.arange(len(statistics.idf) + 1, dtype=term.dtype))
         return cls(len(lengths), offsets, entry, weight)
 
+    @classmethod
+    def of_collection(cls, terms: np.ndarray, lengths: np.ndarray, vocabulary: int) -> Self:
+        """Index sequences that are a whole collection, with their own statistics."""
+        with_term = np.bincount(term_counts(terms, lengths, vocabulary)[0], minlength=vocabulary)
+        return cls.build(terms, lengths, Statistics.of(with_term, len(lengths), len(terms)))
+
     def scores(self, query: np.ndarray) -> np.ndarray:
         """Every entry's score for some distinct terms."""
         postings = ranges(self.offsets[query], self.offsets[query + 1] - self.offsets[query])

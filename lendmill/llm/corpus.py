@@ -26,6 +26,11 @@ def text_bytes(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("binary"), F.lit(b"")).alias(name)
 
 
+def boxed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, and all columns in the struct ``row``, where no name can clash."""
+    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
 def with_finding(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Give ``docs`` the array column ``name`` of ``findings``, which has a row per document at most.
 

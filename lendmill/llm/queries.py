@@ -5,16 +5,24 @@ Each query takes a session and a folder with the tables ``documents``, ``labels`
 query reports sizes and checksums in its place.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendmill.llm.decontamination import find_leaks, split_items
+from lendmill.llm.embedding_dedup import near_duplicate_vectors
 from lendmill.llm.language_model import score_documents
 from lendmill.llm.packing import pack_documents
+from lendmill.llm.quality import fit_quality_model, score_quality
 from lendmill.llm.sentence_dedup import find_repeated_sentences
 from lendmill.llm.simhash import near_duplicate_groups
 from lendmill.llm.spans import kept_bytes, removed_bytes
 from lendmill.llm.suffix_dedup import find_repeated_bytes
 from lendmill.llm.tokenizing import Encoding, tokenizer_path
+from lendmill.llm.toxicity import fit_toxicity_model, score_toxicity
+from lendmill.llm.web_archive import list_packages, read_pages, write_packages
+from lendmill.session import scratch_folder
 from lendmill.sources.extract import read_extract
 
 
@@ -44,6 +52,66 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(read_extract(spark, data_dir, "documents"), ~in_fold(2, of=7))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages to web archives in the shared folder, and describe what is read back."""
+    folder = scratch_folder(spark, "web-archives")
+    write_packages(read_extract(spark, data_dir, "pages"), folder, datetime.now(UTC))
+    return read_pages(list_packages(spark, folder)).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS html FROM pages),
+firsts AS (
+    SELECT *, CASE WHEN strlen(html) >= 100
+                   THEN nullif(min(page_id) OVER (PARTITION BY html), page_id) END AS refers_to
+    FROM payloads
+)
+SELECT page_id, strlen(html) AS payload_bytes, sha256(html) AS payload_digest,
+       CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
+FROM firsts
+"""
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good prose, learned without a fifth of the labels."""
+    docs, labels = (read_extract(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold(0, of=5)
+    scored = score_quality(docs, fit_quality_model(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned without a quarter of the labels."""
+    docs, labels = (read_extract(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold(2, of=4)
+    scored = score_toxicity(docs, fit_toxicity_model(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's near-duplicates within its label, at a cosine of 0.93, and their group."""
+    return near_duplicate_vectors(read_extract(spark, data_dir, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document gives away benchmark items, which, and how much of them."""
+    items = split_items(read_extract(spark, data_dir, "benchmark"))
+    return find_leaks(read_extract(spark, data_dir, "documents"), items).selectExpr(
+        "doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "CAST(size(leaks) AS BIGINT) AS n_items",
+        "array_join(leaks.item_id, ',') AS items",
+        "nvl(array_max(leaks.question_overlap), 0) AS question_overlap",
+        "nvl(array_max(leaks.answer_overlap), 0) AS answer_overlap",
+    )
+
+
 def training_sequences(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Pack with the production tokenizer, and add the CRC-32 of each piece's ids."""
     encoding = Encoding(tokenizer_path("word_bpe_49k.json", tokenizer_folder), 1, wordwise=True)
