@@ -22,7 +22,7 @@ SPAN_SCHEMA = f"{IDENTITY_SCHEMA}, start int, end int"
 
 def compared_schema(content_type: str) -> str:
     """The schema of what ``compare_in_batch`` returns."""
-    return f"{SPAN_SCHEMA}, content {content_type}, recurs boolean"
+    return f"{SPAN_SCHEMA}, content {content_type}"
 
 
 def spans_in(batch: pa.RecordBatch, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> Columns:
@@ -33,10 +33,7 @@ def spans_in(batch: pa.RecordBatch, texts: Texts, starts: np.ndarray, ends: np.n
 
 
 def compare_in_batch(spans: Columns, content: pa.Array) -> Columns:
-    """Leave each content on its first span in the batch; the others are known to repeat it.
-
-    Those get a null ``content``. ``recurs`` marks all spans of a content that has several.
-    """
+    """Give each content to its first span in the batch, and null to those that repeat it."""
     encoded = content.dictionary_encode()
     group = encoded.indices.to_numpy()
     order = np.lexsort([spans[key] for key in reversed(PLACE)])
@@ -45,39 +42,31 @@ def compare_in_batch(spans: Columns, content: pa.Array) -> Columns:
     first = order[earliest][group]
 
     later = np.logical_or.reduce([spans[key] != spans[key][first] for key in PLACE])
-    recurs = np.bincount(group, later)[group] > 0
     # A span that is neither later nor the first comes from a repeated row.
     kept = later | (first == np.arange(len(first)))
     return {
         **{name: values[kept] for name, values in spans.items()},
         "content": pc.if_else(later, None, content).filter(kept),
-        "recurs": recurs[kept],
     }
 
 
-def _same_content() -> WindowSpec:
-    apart = F.when(F.col("content").isNull(), F.xxhash64(*PLACE))
-    return Window.partitionBy("content", apart)
-
-
-def recurring(compared: DataFrame) -> DataFrame:
-    """The spans whose content occurs more than once, first occurrences included."""
-    counted = compared.withColumn("copies", F.count("*").over(_same_content()))
-    return counted.where("recurs OR copies > 1").select(*SPAN)
-
-
 def mark_later(compared: DataFrame) -> DataFrame:
-    """All spans, with ``later`` false for the first of each content, which alone keeps it."""
-    in_order = _same_content().orderBy(*PLACE)
-    ranked = compared.withColumns(
-        {"rank": F.rank().over(in_order), "number": F.row_number().over(in_order)}
-    )
-    later = F.col("content").isNull() | (F.col("rank") > 1)
-    return (
-        ranked.where("rank = number")
-        .withColumns({"later": later, "content": F.when(~later, F.col("content"))})
-        .drop("recurs", "rank", "number")
+    """Add ``later`` to what ``compare_in_batch`` returned: false for the first of each content."""
+    apart = F.when(F.col("content").isNull(), F.xxhash64(*IDENTITY))
+    return mark_later_within(compared, Window.partitionBy("content", apart))
+
+
+def mark_later_within(compared: DataFrame, group: WindowSpec) -> DataFrame:
+    """``mark_later``, comparing only the spans of one ``group``."""
+    in_order = group.orderBy("content", *PLACE)
+    follows_equal = F.lag("content").over(in_order).eqNullSafe(F.col("content"))
+    marked = compared.withColumns(
+        {
+            "later": F.col("content").isNull() | follows_equal,
+            "repeated_row": F.rank().over(in_order) != F.row_number().over(in_order),
+        }
     )
+    return marked.where("NOT repeated_row").drop("repeated_row")
 
 
 def with_removed_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:

@@ -5,12 +5,13 @@ Makes Language Models Better", 2022). The array is built from a prefix-free pars
 shards: suffixes that agree for a whole match have the same first trigger, so a shard takes the
 suffixes of some triggers.
 
-1. A trigger that occurs once in the corpus is in no match. Its suffixes are dropped, which leaves
-   only the repetitive part of the text.
-2. Each other phrase is cut out as an *excerpt*, together with the text that completes the matches
-   which start in it. An excerpt that equals an earlier one is removed whole.
-3. The distinct excerpts of a shard are parsed, and the suffix arrays of dictionary and parse give
-   the order of their suffixes. Of neighbours that match, all but the earliest are removed.
+1. The texts are parsed. A phrase, with the text that completes the matches which start in it, is an
+   *excerpt*. As when any such dictionary is built, equal excerpts are merged by hash: the suffixes
+   of the later ones repeat those of the first.
+2. A trigger with only one distinct excerpt needs no sorting, since its suffixes all differ. The
+   other excerpts are cut out and sent to the shard of their trigger.
+3. There the suffix arrays of dictionary and parse give the order of their suffixes. Of neighbours
+   that match, all but the earliest are removed.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -44,7 +45,7 @@ from lendmill.llm.spans import (
     compare_in_batch,
     compared_schema,
     mark_later,
-    recurring,
+    mark_later_within,
     spans_in,
     with_removed_spans,
 )
@@ -69,59 +70,81 @@ def find_repeated_bytes(
     triggers = Triggers(match_bytes)
     texts = docs.select(*identity(), text_bytes())
     with work_folder(docs.sparkSession, "suffix-dedup") as folder:
-        phrases = store(_phrases_of_recurring_triggers(texts, triggers), f"{folder}/phrases")
-        excerpts = _excerpts(texts.join(phrases, list(IDENTITY)), triggers)
-        excerpts = store(excerpts, f"{folder}/excerpts")
+        parsed = store(_parse_corpus(texts, triggers), f"{folder}/parse")
+        excerpts = store(_cut_out(texts, parsed.where("NOT later"), triggers), f"{folder}/excerpts")
         excerpts = _split_crowded(excerpts, match_bytes, shard_excerpts, f"{folder}/split")
 
         distinct = excerpts.where("NOT later")
         shard = F.pmod("key", F.lit(pieces_for(distinct.count(), shard_excerpts)))
         sharded = distinct.select(shard.alias("shard"), *PLACE, "content")
-        matches = map_groups(sharded, ["shard"], partial(_later_matches, triggers), SPAN_SCHEMA)
-        return with_removed_spans(docs, matches.union(excerpts.where("later").select(*SPAN)))
-
-
-def _phrases_of_recurring_triggers(texts: DataFrame, triggers: Triggers) -> DataFrame:
-    """Per document, the longest proper suffix of each phrase whose closing trigger recurs.
-
-    Triggers are compared by hash. A collision only adds a phrase that will match nothing.
+        spans = map_groups(sharded, ["shard"], partial(_later_matches, triggers), SPAN_SCHEMA)
+        for merged in (parsed, excerpts):
+            spans = spans.union(merged.where("later").select(*SPAN))
+        return with_removed_spans(docs, spans)
+
+
+def _parse_corpus(texts: DataFrame, triggers: Triggers) -> DataFrame:
+    """The spans of the excerpts that are ``later`` than an equal one, or that need sorting."""
+    schema = f"{compared_schema('long')}, route long, varied boolean"
+    excerpts = map_texts(texts, partial(_parse_batch, triggers), schema)
+    group = Window.partitionBy("route")
+    whole = group.orderBy("content", *PLACE).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    differ = F.min("content").over(whole) != F.max("content").over(whole)
+    excerpts = excerpts.withColumn("varied", F.bool_or("varied").over(whole) | differ)
+    return mark_later_within(excerpts, group).where("later OR varied").select(*SPAN, "later")
+
+
+def _parse_batch(triggers: Triggers, batch: pa.RecordBatch) -> Columns:
+    """A batch's excerpts by their hash, each with the ``route`` on which it meets its likes.
+
+    One excerpt of each trigger goes by the trigger, and tells whether the batch has others. Those
+    go by their own hash, so that not even a trigger in every document crowds a task.
     """
-
-    def hashed_triggers(batch: pa.RecordBatch) -> Columns:
-        texts = Texts.of(batch["text"])
-        at = triggers.find(texts)
-        row = texts.owner_of(at)
-        starts = np.maximum(np.concatenate(([0], at + 1))[:-1], texts.offsets[row])
-        fits = starts + triggers.match_bytes <= texts.offsets[row + 1]
-        starts, at = starts[fits], at[fits]
-
-        data, width = texts.data.tobytes(), triggers.width
-        hashes = [xxh3_64_intdigest(data[start : start + width]) for start in at.tolist()]
-        content = pa.array(np.array(hashes, np.uint64).view(np.int64))
-        return compare_in_batch(spans_in(batch, texts, starts, at + width), content)
-
-    spans = recurring(map_texts(texts, hashed_triggers, compared_schema("long")))
-    return spans.groupBy(*IDENTITY).agg(F.collect_set(F.struct("start", "end")).alias("phrases"))
-
-
-def _excerpts(texts: DataFrame, triggers: Triggers) -> DataFrame:
-    """The excerpts of each text's ``phrases``, with their trigger's hash as ``key``."""
+    texts = Texts.of(batch["text"])
+    at = triggers.find(texts)
+    row = texts.owner_of(at)
+    starts = np.maximum(np.concatenate(([0], at + 1))[:-1], texts.offsets[row])
+    ends = np.minimum(at + triggers.match_bytes, texts.offsets[row + 1])
+    at, starts, ends = np.stack((at, starts, ends))[:, ends - starts >= triggers.match_bytes]
+
+    route = _hashes(texts, at, at + triggers.width)
+    spans = {**spans_in(batch, texts, starts, ends), "route": route}
+    spans = compare_in_batch(spans, pa.array(_hashes(texts, starts, ends)))
+
+    distinct = pc.indices_nonzero(spans["content"].is_valid()).to_numpy()
+    trigger, leader, excerpts = np.unique(
+        spans["route"][distinct], return_index=True, return_counts=True
+    )
+    route, varied = spans["doc_key"] ^ spans["text_key"], np.ones(len(spans["route"]), bool)
+    route[distinct] = spans["content"].drop_null().to_numpy()
+    route[distinct[leader]], varied[distinct[leader]] = trigger, excerpts > 1
+    return {**spans, "route": route, "varied": varied}
+
+
+def _cut_out(texts: DataFrame, spans: DataFrame, triggers: Triggers) -> DataFrame:
+    """The excerpts at these spans with their ``content``, and their trigger's hash as ``key``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            texts, phrases = Texts.of(batch["text"]), batch["phrases"].flatten()
-            row = pc.list_parent_indices(batch["phrases"]).to_numpy()
-            starts = texts.offsets[row] + phrases.field("start").to_numpy()
-            at = texts.offsets[row] + phrases.field("end").to_numpy() - triggers.width
-            ends = np.minimum(at + triggers.match_bytes, texts.offsets[row + 1])
-            for part in bounded_slices(ends - starts, 4 * BATCH_BYTES):
-                spans = spans_in(batch, texts, starts[part], ends[part])
-                content = texts.substrings(starts[part], ends[part]).to_arrow()
-                yield compare_in_batch({**spans, "trigger_at": at[part] - starts[part]}, content)
-
-    compared = map_partitions(texts, cut, f"{compared_schema('binary')}, trigger_at int")
-    trigger = F.substring("content", F.col("trigger_at") + 1, triggers.width)
-    return mark_later(compared).withColumn("key", F.xxhash64(trigger)).drop("trigger_at")
+            texts, wanted = Texts.of(batch["text"]), batch["spans"].flatten()
+            origins = texts.offsets[pc.list_parent_indices(batch["spans"]).to_numpy()]
+            starts, ends = (origins + wanted.field(name).to_numpy() for name in ("start", "end"))
+            for part in bounded_slices(ends - starts, BATCH_BYTES):
+                excerpts = texts.substrings(starts[part], ends[part])
+                found = triggers.find(excerpts)
+                first = found[found.searchsorted(excerpts.offsets[:-1])]
+                yield {
+                    **spans_in(batch, texts, starts[part], ends[part]),
+                    "content": excerpts.to_arrow(),
+                    "key": _hashes(excerpts, first, first + triggers.width),
+                }
+
+    wanted = spans.groupBy(*IDENTITY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    schema = f"{compared_schema('binary')}, key long"
+    excerpts = map_partitions(texts.join(wanted, list(IDENTITY)), cut, schema)
+    return excerpts.withColumn("later", F.lit(False))
 
 
 def _split_crowded(excerpts: DataFrame, match_bytes: int, limit: int, path: str) -> DataFrame:
@@ -129,8 +152,8 @@ def _split_crowded(excerpts: DataFrame, match_bytes: int, limit: int, path: str)
 
     Each of their possible matches becomes an excerpt of its own, keyed by its whole content.
     """
-    sizes = excerpts.where("NOT later").groupBy("key", "later").count()
-    crowded = Lookup(sizes.where(F.col("count") > limit), ["key", "later"], triggers="count(*)")
+    sizes = excerpts.groupBy("key").count()
+    crowded = Lookup(sizes.where(F.col("count") > limit), ["key"], triggers="count(*)")
     if not crowded.measured["triggers"]:
         return excerpts
 
@@ -165,6 +188,12 @@ def _later_matches(triggers: Triggers, shard: pa.Table) -> Columns:
     return _in_documents(shard, texts, starts, stops - 1 + length)
 
 
+def _hashes(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    data, bounds = texts.data.tobytes(), zip(starts.tolist(), ends.tolist())
+    hashes = [xxh3_64_intdigest(data[start:end]) for start, end in bounds]
+    return np.array(hashes, np.uint64).view(np.int64)
+
+
 def _match_starts(excerpts: Texts, match_bytes: int) -> np.ndarray:
     return ranges(excerpts.offsets[:-1], excerpts.lengths - match_bytes + 1)
 
