@@ -58,7 +58,7 @@ def mark_later(compared: DataFrame) -> DataFrame:
 
 def mark_later_within(compared: DataFrame, group: WindowSpec) -> DataFrame:
     """``mark_later``, comparing only the spans of one ``group``."""
-    in_order = group.orderBy("content", *PLACE)
+    in_order = group.orderBy("content", *SPAN)
     follows_equal = F.lag("content").over(in_order).eqNullSafe(F.col("content"))
     marked = compared.withColumns(
         {

@@ -88,7 +88,7 @@ def _parse_corpus(texts: DataFrame, triggers: Triggers) -> DataFrame:
     schema = f"{compared_schema('long')}, route long, varied boolean"
     excerpts = map_texts(texts, partial(_parse_batch, triggers), schema)
     group = Window.partitionBy("route")
-    whole = group.orderBy("content", *PLACE).rowsBetween(
+    whole = group.orderBy("content", *SPAN).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
     differ = F.min("content").over(whole) != F.max("content").over(whole)
@@ -171,8 +171,9 @@ def _split_crowded(excerpts: DataFrame, match_bytes: int, limit: int, path: str)
 
 def _later_matches(triggers: Triggers, shard: pa.Table) -> Columns:
     """The spans of a shard's excerpts in which matches start that also start earlier."""
+    distinct = shard.group_by(shard.column_names, use_threads=False).aggregate([])
     # In this order, a smaller position in the shard is an earlier one in the corpus.
-    shard = shard.sort_by([(key, "ascending") for key in PLACE])
+    shard = distinct.sort_by([(key, "ascending") for key in PLACE])
     texts, length = Texts.of(shard["content"]), triggers.match_bytes
     suffixes, heads = PrefixFreeParse(texts, triggers).sort_suffixes(_match_starts(texts, length))
 
