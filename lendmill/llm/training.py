@@ -5,12 +5,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmill.llm.corpus import text_bytes
 from lendmill.llm.runtime import text_function
 from lendmill.llm.text import Texts
+from lendmill.operators.dedup import earliest_per_key
+from lendmill.session import checkpoint
 
 
 @dataclass(frozen=True)
@@ -28,23 +30,20 @@ def labelled_sample(
 
     The sample does not depend on how the tables are partitioned. Labels other than 0 and 1, null
     included, are not used, and neither is a text that would take over a quarter of the bytes.
-    Copies of a text count once.
+    Copies of a text count once, and so does a repeated id.
     """
     usable = labels.select("doc_id", F.col(label).cast("double").alias("label"))
     usable = usable.where("label IN (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = usable.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "label")
-    sample = docs.select("doc_id", text_bytes()).join(F.broadcast(drawn.limit(bound.rows)), "doc_id")
-
-    order = ["draw", "label", "text"]
-    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = (
-        sample.where(F.length("text") <= bound.total_bytes // 4)
-        .withColumn("rows", F.row_number().over(so_far))
-        .withColumn("bytes", F.sum(F.length("text")).over(so_far))
-        .where((F.col("rows") <= bound.rows) & (F.col("bytes") <= bound.total_bytes))
-        .orderBy("rows")
-        .toArrow()
-    )
+    drawn = F.broadcast(drawn.limit(bound.rows))
+    texts = docs.select("doc_id", text_bytes()).where(F.length("text") <= bound.total_bytes // 4)
+    sample = checkpoint(earliest_per_key(texts.join(drawn, "doc_id"), ["draw"], ["label"]))
+
+    sizes = sample.select("draw", F.length("text").alias("size")).toArrow().sort_by("draw")
+    beyond = sizes["draw"].filter(np.cumsum(sizes["size"].to_numpy()) > bound.total_bytes)
+    if len(beyond):
+        sample = sample.where(F.col("draw") < beyond[0].as_py())
+    rows = sample.toArrow().sort_by("draw")
     copies = rows["text"].combine_chunks().dictionary_encode().indices.to_numpy()
     rows = rows.take(np.unique(copies, return_index=True)[1])
     return Texts.of(rows["text"]), rows["label"].to_numpy()
