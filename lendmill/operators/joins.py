@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lendmill.operators.partitioning import for_sketching, shuffle_partitions
 from lendmill.session import measured_checkpoint
 
-HOT_KEYS_TRACKED = 256
+LARGEST_SKETCH = 1_000_000
 SMALLEST_PIECE_ROWS = 5_000
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
@@ -33,13 +33,15 @@ def equi_join(
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For each key that would crowd a shuffle partition: its hash, and the pieces it needs.
 
-    One pass with a fixed-size frequent-items sketch. The pieces add up to at most eight times
-    the number of shuffle partitions, whatever the size of the data.
+    One pass with a frequent-items sketch that grows with the shuffle partitions, not with the
+    data. A piece is a quarter of a partition's fair share, which bounds the number of hot keys.
     """
-    sketch = f"approx_top_k(key_hash, {HOT_KEYS_TRACKED}, {16 * HOT_KEYS_TRACKED})"
+    most_keys = 4 * shuffle_partitions(rows)
+    tracked = min(64 * most_keys, LARGEST_SKETCH)
+    sketch = f"approx_top_k(key_hash, {min(most_keys, tracked)}, {tracked})"
     hashes = for_sketching(rows.select(F.xxhash64(*keys).alias("key_hash")))
     total, frequent = hashes.agg(F.count("*"), F.expr(sketch)).first()
-    piece = max(total / (4 * shuffle_partitions(rows)), SMALLEST_PIECE_ROWS)
+    piece = max(total / most_keys, SMALLEST_PIECE_ROWS)
     return {key: math.ceil(count / piece) for key, count in frequent or [] if count > piece}
 
 
@@ -68,8 +70,9 @@ def _deal(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Split one side's hot keys into pieces, and copy the other side's rows of them to each piece.
 
-    Returns both sides and the columns to join on besides the keys. The salt is a hash of the row,
-    so a task that is run again after an executor loss deals its rows the same way.
+    Returns both sides and the columns to join on besides the keys. The salt is a hash of the row
+    and its task, so equal rows are spread too, and a task that is run again after an executor loss
+    deals its rows the same way.
     """
     if not hot:
         return dealt, copied, []
@@ -78,7 +81,7 @@ def _deal(
     key_hash = F.xxhash64(*[F.col(key).cast(types[key]) for key in keys])
     pieces = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key_hash), F.lit(1))
     return (
-        dealt.withColumn(salt, F.pmod(F.hash(*dealt.columns), pieces)),
+        dealt.withColumn(salt, F.pmod(F.hash(*dealt.columns, F.spark_partition_id()), pieces)),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
         [salt],
     )
@@ -103,7 +106,11 @@ class Lookup:
         self.keys = keys
         self.null_safe = null_safe
 
+    @property
+    def is_small(self) -> bool:
+        return self.measured["bytes"] <= BROADCAST_LIMIT_BYTES
+
     def attach_to(self, left: DataFrame, how: str = "inner") -> DataFrame:
-        if self.measured["bytes"] <= BROADCAST_LIMIT_BYTES:
+        if self.is_small:
             return equi_join(left, F.broadcast(self.rows), self.keys, how, self.null_safe)
         return salted_join(left, self.rows, self.keys, how, self.null_safe)
