@@ -1,67 +1,44 @@
 """Projecting a population through a Markov chain that was counted from data."""
 
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.operators.joins import salted_join
-from lendmill.session import checkpoint, measured_checkpoint
-
-SMALL_CHAIN_RATES = 20_000
+from lendmill.session import checkpoint
 
 
-def project(
-    start: DataFrame, moves: DataFrame, steps: int, small_chain_rates: int = SMALL_CHAIN_RATES
-) -> DataFrame:
+def project(start: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
     """The expected ``members`` of each ``state`` after each ``step`` from 0 to ``steps``.
 
     ``start`` has every state with its members. ``moves`` counts the observed moves from ``state``
-    to ``next_state``; a state that starts none keeps its members. A chain of up to
-    ``small_chain_rates`` rates is stepped in memory, a larger one with a join per step.
+    to ``next_state``; a state that starts none keeps its members.
+
+    Each pass takes the rates for a leap of n steps. With them it carries the n known steps
+    forward and doubles the leap, so 90 steps take seven joins.
     """
     staying = start.join(moves, "state", "left_anti").selectExpr(
-        "state", "state AS next_state", "1D AS rate"
+        "state AS origin", "state", "1D AS weight"
     )
     totals = moves.groupBy("state").agg(F.sum("moves").alias("total"))
     observed = moves.join(totals, "state").selectExpr(
-        "state", "next_state", "moves / total AS rate"
+        "state AS origin", "next_state AS state", "moves / total AS weight"
     )
-    rates, size = measured_checkpoint(observed.unionByName(staying), rates="count(*)")
-    members = start.selectExpr("state", "double(members) AS members")
-    stepper = _step_in_memory if size["rates"] <= small_chain_rates else _step_by_joins
-    return stepper(members, rates, steps)
-
+    members = start.selectExpr("0 AS step", "state", "double(members) AS weight")
+    # A row with an origin is a rate, and a row with a step is a number of members.
+    known = checkpoint(observed.union(staying).unionByName(members, allowMissingColumns=True))
+    for doubling in range(steps.bit_length()):
+        known = checkpoint(_leap(known, 2**doubling).unionByName(known.where("origin IS NULL")))
 
-def _step_in_memory(start: DataFrame, rates: DataFrame, steps: int) -> DataFrame:
-    counts = dict(start.collect())
-    index = {state: position for position, state in enumerate(counts)}
-    edges = rates.collect()
-    sources = np.array([index[edge.state] for edge in edges], dtype=int)
-    targets = np.array([index[edge.next_state] for edge in edges], dtype=int)
-    shares = np.array([edge.rate for edge in edges])
+    nobody = start.selectExpr(f"explode(sequence(0, {steps})) AS step", "state", "0D AS weight")
+    wanted = known.where(F.col("step") <= steps).select(*nobody.columns).union(nobody)
+    return wanted.groupBy("step", "state").agg(F.sum("weight").alias("members"))
 
-    history = [np.array(list(counts.values()), dtype=float)]
-    for _ in range(steps):
-        history.append(np.bincount(targets, history[-1][sources] * shares, len(index)))
-    columns = {
-        "step": pa.array(np.repeat(np.arange(steps + 1), len(index)), pa.int32()),
-        "state": pa.array(list(index) * (steps + 1), pa.string()),
-        "members": pa.array(np.concatenate(history), pa.float64()),
-    }
-    return start.sparkSession.createDataFrame(pa.table(columns))
 
-
-def _step_by_joins(start: DataFrame, rates: DataFrame, steps: int) -> DataFrame:
-    nobody = start.withColumn("members", F.lit(0.0))
-    history = [start]
-    for _ in range(steps):
-        flows = salted_join(rates, history[-1], ["state"]).selectExpr(
-            "next_state AS state", "members * rate AS members"
-        )
-        arrived = flows.unionByName(nobody).groupBy("state").agg(F.sum("members").alias("members"))
-        history.append(checkpoint(arrived))
-    stepped = [rows.select(F.lit(step).alias("step"), "*") for step, rows in enumerate(history)]
-    return reduce(DataFrame.unionByName, stepped)
+def _leap(known: DataFrame, length: int) -> DataFrame:
+    """Move both the members and the rates on by the rates, which span ``length`` steps."""
+    rates = known.where("origin IS NOT NULL").selectExpr(
+        "origin AS state", "state AS next_state", "weight AS rate"
+    )
+    moved = known.join(rates, "state").selectExpr(
+        "origin", f"step + {length} AS step", "next_state AS state", "weight * rate AS weight"
+    )
+    return moved.groupBy("origin", "step", "state").agg(F.sum("weight").alias("weight"))

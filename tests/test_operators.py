@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from itertools import accumulate, pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,8 +142,7 @@ def test_components_follow_long_chains(spark):
     )
 
 
-@pytest.mark.parametrize("small_chain_rates", [100, 0], ids=["in memory", "by joins"])
-def test_markov_projection(spark, small_chain_rates):
+def test_markov_projection(spark):
     start = frame(spark, "state string, members bigint", [("a", 8), ("b", 0), ("gone", 4)])
     moves = frame(
         spark,
@@ -150,10 +150,29 @@ def test_markov_projection(spark, small_chain_rates):
         [("a", "a", 3), ("a", "b", 1), ("gone", "a", 5)],
     )
     assert_same_rows(
-        project(start, moves, 2, small_chain_rates),
+        project(start, moves, 2),
         [
             *[(0, "a", 8.0), (0, "b", 0.0), (0, "gone", 4.0)],
             *[(1, "a", 10.0), (1, "b", 2.0), (1, "gone", 0.0)],
             *[(2, "a", 7.5), (2, "b", 4.5), (2, "gone", 0.0)],
         ],
     )
+
+
+def test_ninety_markov_steps_equal_stepping_one_by_one(spark):
+    counts = np.random.default_rng(0).poisson(0.4, (12, 12)) + 200 * np.eye(12, dtype=int)
+    start = frame(spark, "state string, members bigint", [(str(n), n) for n in range(12)])
+    moves = [(str(a), str(b), counts[a, b]) for a, b in zip(*np.nonzero(counts))]
+    moves = frame(spark, "state string, next_state string, moves bigint", moves)
+    members, expected = np.arange(12.0), []
+    for step in range(91):
+        expected += [(step, str(state), float(size)) for state, size in enumerate(members)]
+        members = members @ (counts / counts.sum(axis=1, keepdims=True))
+    assert_same_rows(project(start, moves, 90), expected)
+
+
+def test_equal_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_large):
+    left = spark.range(4000, numPartitions=40).selectExpr("id * 0 AS key")
+    joined = salted_join(left, spark.range(1).toDF("key"), ["key"])
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 2000
