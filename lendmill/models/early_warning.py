@@ -5,13 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmill.models.linear import clipped, with_probability
+from lendmill.models.linear import clipped, recency, with_probability
 from lendmill.plans.cleaning import RISKY_BELOW, TOP_SCORE, is_risky
 from lendmill.plans.snapshots import daily_snapshots
 from lendmill.session import checkpoint
 
 HORIZON = timedelta(days=7)
-MEMORY_DAYS = 28
+HALF_LIFE_DAYS = 28
 SCORE_STEP = 5
 
 
@@ -22,9 +22,9 @@ def risk_outlook(delivered: DataFrame, today: date) -> DataFrame:
     outcome, ``risky_next_week``, is shown where it has been delivered, but is never learned from.
     """
     days = Window.partitionBy("customer_id").orderBy(F.unix_date("date"))
-    recent = days.rangeBetween(-MEMORY_DAYS, 0)
     score = F.col("health_score")
     margin = F.when(score.between(0, TOP_SCORE), score - RISKY_BELOW)
+    weight = F.when(margin.isNotNull(), recency(F.datediff(F.lit(today), "date"), HALF_LIFE_DAYS))
     next_week = F.max(score).over(days.rangeBetween(HORIZON.days, HORIZON.days))
     snapshots = daily_snapshots(delivered.where(F.col("date") <= today + HORIZON), ["health_score"])
     described = checkpoint(
@@ -33,9 +33,9 @@ def risk_outlook(delivered: DataFrame, today: date) -> DataFrame:
             "date",
             is_risky().alias("risky_now"),
             (next_week < RISKY_BELOW).alias("risky_next_week"),
-            F.last(margin, ignorenulls=True).over(recent).alias("margin"),
-            F.avg(margin).over(recent).alias("usual_margin"),
-            F.max(margin).over(recent).alias("best_margin"),
+            F.last(margin, ignorenulls=True).over(days).alias("margin"),
+            (F.sum(margin * weight).over(days) / F.sum(weight).over(days)).alias("usual_margin"),
+            F.max(margin).over(days).alias("best_margin"),
         )
     )
 

@@ -1,76 +1,76 @@
 """The number of loans to expect per sales channel and day."""
 
 from datetime import date, timedelta
-from statistics import linear_regression
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendmill.models.linear import LEAST_WEIGHT, recency
 from lendmill.session import checkpoint
 
 WEEK = 7
-MEMORY_WEEKS = 8
+HALF_LIFE_DAYS = 56
 
 # A channel's own weekday pattern counts as much as the bank's once it has this many loans.
 POOLED_LOANS = 2_000
 
+# The slope is halved if the days are spread as little as two whole weeks are.
+SLOPE_PRIOR = (2 * WEEK) ** 3 / 12
+
 
 def daily_loan_forecast(features: DataFrame, first_day: date, days: int = 14) -> DataFrame:
     """Forecast ``days`` days from ``first_day`` for each channel that has a loan before it.
 
-    A forecast is the channel's mean week, times its weekday's share of a week, times the bank's
-    linear growth. The loans really dated on those days are shown beside it.
+    The bank's loans follow a weekday pattern and a linear trend, and each channel has a share of
+    each weekday. All earlier days count, with weights that halve every ``HALF_LIFE_DAYS``. The
+    loans really dated on the forecast days are shown beside it.
     """
-    # Days before the model's memory only show that a channel exists, and share one row.
-    offset = F.greatest(F.datediff("date", F.lit(first_day)), F.lit(-MEMORY_WEEKS * WEEK - 1))
     daily = checkpoint(
         features.where(F.col("date") < first_day + timedelta(days=days))
-        .groupBy("evaluation_chan", offset.alias("day"))
+        .groupBy("evaluation_chan", F.datediff("date", F.lit(first_day)).alias("day"))
         .agg(F.count("*").alias("loans"))
     )
-    bank = dict(daily.where("day < 0").groupBy("day").sum("loans").collect())
-    weeks, weekday_shares, growth = _bank_pattern(bank, days)
+    bank = dict(daily.where("day < 0").groupBy("day").sum("loans").collect()) or {-1: 1}
+    weekday_shares, coming = _bank_pattern(bank, days)
 
-    # The loans by day are bounded by the memory and the horizon.
-    channels = (
-        daily.groupBy("evaluation_chan")
-        .agg(
-            F.min("day").alias("since"),
-            F.map_from_entries(F.collect_list(F.struct("day", "loans"))).alias("by_day"),
-        )
-        .where("since < 0")
-        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    day = F.col("day")
+    weighted = F.when(day < 0, F.col("loans") * recency(max(bank) - day, HALF_LIFE_DAYS))
+    by_weekday = [F.sum(F.when(F.pmod(day, WEEK) == n, weighted)) for n in range(WEEK)]
+    channels = daily.groupBy("evaluation_chan").agg(
+        F.sum(weighted).alias("total"),
+        F.array(*map(F.zeroifnull, by_weekday)).alias("by_weekday"),
+        F.collect_list(F.when(day >= 0, F.struct(day, "loans"))).alias("actual"),
     )
-    weekday = F.col("day") % WEEK
-    total = _loans_on(F.sequence(F.lit(-weeks * WEEK), F.lit(-1)))
-    on_weekday = _loans_on(F.sequence(weekday - weeks * WEEK, F.lit(-1), F.lit(WEEK)))
-    share = (on_weekday + POOLED_LOANS * F.lit(weekday_shares)[weekday]) / (total + POOLED_LOANS)
-    return channels.select(
-        "evaluation_chan",
-        F.date_add(F.lit(first_day), "day").alias("date"),
-        _loans_on(F.array("day")).alias("actual_loans"),
-        (total / weeks * share * F.lit(growth)[F.col("day")]).alias("forecast_loans"),
+    total, weekday = F.col("total"), day % WEEK
+    pooled = F.col("by_weekday")[weekday] + POOLED_LOANS * F.lit(weekday_shares)[weekday]
+    return (
+        channels.where(total.isNotNull())
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .select(
+            "evaluation_chan",
+            F.date_add(F.lit(first_day), day).alias("date"),
+            F.zeroifnull(F.try_element_at(F.map_from_entries("actual"), day)).alias("actual_loans"),
+            (total * pooled / (total + POOLED_LOANS) * F.lit(coming)[day]).alias("forecast_loans"),
+        )
     )
 
 
-def _loans_on(days: Column) -> Column:
-    return F.aggregate(
-        days,
-        F.lit(0).cast("bigint"),
-        lambda loans, day: loans + F.coalesce(F.try_element_at("by_day", day), F.lit(0)),
-    )
+def _bank_pattern(bank: dict[int, int], days: int) -> tuple[list[float], list[float]]:
+    """Each weekday's share of the weighted loans, and per coming day the loans to expect for each.
 
+    Only days with loans count as observed, so a stray date does not stretch the history.
+    """
+    day, loans = np.array(sorted(bank.items())).T
+    weight = np.maximum(0.5 ** ((day[-1] - day) / HALF_LIFE_DAYS), LEAST_WEIGHT)
+    weighted, observed = (np.bincount(day % WEEK, x, WEEK) for x in (weight * loans, weight))
+    # A weekday whose loans are all long past has had none since.
+    observed = np.maximum(observed, observed.max() / 2)
 
-def _bank_pattern(bank: dict[int, int], days: int) -> tuple[int, list[float], list[float]]:
-    """The whole weeks of history, each weekday's share, and each coming day's growth factor."""
-    weeks = min(max(-min(bank, default=0) // WEEK, 1), MEMORY_WEEKS)
-    history = [bank.get(day, 0) for day in range(-weeks * WEEK, 0)]
-    loans = sum(history) or 1
-    weekday_shares = [sum(history[weekday::WEEK]) / loans for weekday in range(WEEK)]
-    # A slope through fewer than three weeks is mostly noise.
-    if weeks < 3:
-        return weeks, weekday_shares, [1.0] * days
-    levels = [sum(history[week * WEEK :][:WEEK]) * weeks / loans for week in range(weeks)]
-    slope, intercept = linear_regression(range(weeks), levels)
-    growth = [max(intercept + slope * (weeks + day // WEEK), 0.0) for day in range(days)]
-    return weeks, weekday_shares, growth
+    usual = (weighted / observed)[day % WEEK]
+    centre = np.average(day, weights=weight)
+    spread = (weight * usual * (day - centre) ** 2).sum() + SLOPE_PRIOR * usual.max()
+    slope = (weight * (day - centre) * (loans - usual)).sum() / spread
+    ahead = np.arange(days)
+    growth = np.maximum(1 + slope * (ahead - centre), 0)
+    return (weighted / weighted.sum()).tolist(), (growth / observed[ahead % WEEK]).tolist()

@@ -17,6 +17,7 @@ from lendmill.session import measured_checkpoint
 
 HASHED_LEVELS = 512
 RIDGE = 1e-3
+LEAST_WEIGHT = 1e-200
 
 
 def clipped(value: Column | str, low: float, high: float) -> Column:
@@ -29,6 +30,11 @@ def magnitude(amount: Column | str) -> Column:
     return F.log1p(clipped(amount, 0.0, 1e300))
 
 
+def recency(age: Column, half_life: float) -> Column:
+    """A weight that is 1 at age 0 and halves every ``half_life``, but never reaches zero."""
+    return F.greatest(F.pow(0.5, age / half_life), F.lit(LEAST_WEIGHT))
+
+
 @dataclass(frozen=True)
 class Inputs:
     """What a model looks at: finite, non-null ``numbers``, and ``levels`` of categorical values.
@@ -66,18 +72,23 @@ def with_estimate(
 
 
 def with_probability(
-    rows: DataFrame, name: str, numbers: Sequence[Column], training: DataFrame, label: Column
+    rows: DataFrame,
+    name: str,
+    numbers: Sequence[Column],
+    training: DataFrame,
+    label: Column,
+    weight: Column | float = 1.0,
 ) -> DataFrame:
     """Add to ``rows`` a logistic regression's probability that ``label`` is true.
 
-    Equal examples are counted once and weighted. With coarse ``numbers``, the optimiser's passes
-    then cost the same however many examples there are.
+    Equal examples are merged, and their ``weight`` added up. With coarse ``numbers``, the
+    optimiser's passes then cost the same however many examples there are.
     """
     named = {f"x{place}": value for place, value in enumerate(numbers)}
     counted = (
         training.withColumns(named | {"label": label.cast("double")})
         .groupBy(*named, "label")
-        .agg(F.count("*").alias("weight"))
+        .agg(F.sum(F.lit(weight)).alias("weight"))
     )
     examples, labels = measured_checkpoint(
         Inputs([F.col(x) for x in named]).added_to(counted), share="coalesce(avg(label), 0)"

@@ -12,6 +12,9 @@ from lendmill.session import checkpoint
 HELD_OUT_ENDINGS = ("0", "1")
 LARGEST_LOG_SALARY = 21.0
 
+# Lower salaries, zero among them, are learned as this one, or their logarithms would rule the fit.
+SALARY_FLOOR = 300
+
 
 def salary_estimates(delivered: DataFrame) -> DataFrame:
     """Estimate each customer's salary from the category, score and debt of their newest snapshot.
@@ -35,7 +38,8 @@ def salary_estimates(delivered: DataFrame) -> DataFrame:
         ],
         levels=[F.coalesce(folded("category"), F.lit(""))],
     )
-    earners = customers.where("NOT held_out AND reported_salary > 0")
-    fitted = with_estimate(customers, "log_salary", inputs, earners, F.log1p("reported_salary"))
+    reporting = customers.where("NOT held_out AND reported_salary IS NOT NULL")
+    label = F.log1p(F.greatest("reported_salary", F.lit(SALARY_FLOOR)))
+    fitted = with_estimate(customers, "log_salary", inputs, reporting, label)
     estimate = F.expm1(clipped("log_salary", 0.0, LARGEST_LOG_SALARY)).alias("estimated_salary")
     return fitted.select("customer_id", "reported_salary", "held_out", estimate)

@@ -2,55 +2,54 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmill.models.linear import with_probability
+from lendmill.models.linear import recency, with_probability
 from lendmill.plans.snapshots import has_key
 from lendmill.session import checkpoint
 
 WEEK = 7
-MEMORY_WEEKS = 4
+HALF_LIFE_WEEKS = 8
 
 
 def uptake_outlook(loans: DataFrame, delivered: DataFrame, today: date) -> DataFrame:
     """Score each customer with a snapshot up to ``today``, from the dated loans up to that day.
 
-    The model learns from the view of a week ago and what happened since. The real outcome,
-    ``borrowed``, is shown beside the score but is never learned from.
+    Every earlier week of every customer is an example: how often they had borrowed until then, and
+    whether they did in the week after. Both the history and the examples have weights that halve
+    every ``HALF_LIFE_WEEKS``. The real outcome, ``borrowed``, is shown but never learned from.
     """
-    customers = checkpoint(
-        delivered.where(has_key() & (F.col("date") <= today))
-        .groupBy("customer_id")
-        .agg(F.max(F.datediff(F.lit(today), "date") + 1).alias("days_known"))
-        .join(_borrowing_days(loans, today), "customer_id", "left")
-    )
-    pace = F.col("days") / F.col("weeks")
-    inputs = [F.log(pace + 0.1), F.least(pace, F.lit(4.0)), F.col("days") > 0]
-    a_week_ago = _seen_from(customers, weeks_back=1).where(F.col("days_known") > WEEK)
-    scored = with_probability(
-        _seen_from(customers, 0), "uptake_probability", inputs, a_week_ago, F.col("borrowed")
+    weight = recency(F.col("week"), HALF_LIFE_WEEKS)
+    # Weeks count backwards from today, and a customer has one row for each at most.
+    so_far = Window.partitionBy("customer_id").orderBy(F.desc("week"))
+    week_after = F.lead("week").over(so_far) == F.col("week") - 1
+    described = _customer_weeks(loans, delivered, today).select(
+        "customer_id",
+        "week",
+        F.bool_or("has_snapshot").over(so_far).alias("is_known"),
+        (F.sum(F.col("days") * weight).over(so_far) / F.sum(weight).over(so_far)).alias("pace"),
+        F.coalesce(week_after & (F.lead("days").over(so_far) > 0), F.lit(False)).alias("borrowed"),
     )
+    weeks = checkpoint(described.where("is_known AND week >= 0"))
+    pace = F.round("pace", 2)
+    inputs = [F.log(pace + 0.1), F.least(pace, F.lit(4.0)), pace > 0]
+    now, past = weeks.where("week = 0"), weeks.where("week > 0")
+    scored = with_probability(now, "uptake_probability", inputs, past, F.col("borrowed"), weight)
     return scored.select("customer_id", "borrowed", "uptake_probability")
 
 
-def _borrowing_days(loans: DataFrame, today: date) -> DataFrame:
-    """Per customer, the days with a loan in each week: the coming one first, then backwards."""
-    weeks = range(MEMORY_WEEKS + 2)
-    week = F.floor(F.datediff(F.lit(today), "date") / WEEK) + 1
-    days = loans.select("customer_id", "date").where(week.between(0, weeks[-1])).distinct()
-    return days.groupBy("customer_id").agg(
-        F.array(*[F.count_if(week == number) for number in weeks]).alias("by_week")
-    )
-
+def _customer_weeks(loans: DataFrame, delivered: DataFrame, today: date) -> DataFrame:
+    """The ``days`` with a loan in each week in which a customer shows up, and in the current one.
 
-def _seen_from(customers: DataFrame, weeks_back: int) -> DataFrame:
-    """How often each customer had borrowed some weeks back, and whether they did the next week."""
-    coming, *past = (
-        F.zeroifnull(F.col("by_week")[weeks_back + week]) for week in range(MEMORY_WEEKS + 1)
+    Week 0 ends today, and week -1 is the coming one.
+    """
+    week = F.floor(F.datediff(F.lit(today), "date") / WEEK).alias("week")
+    borrowing = loans.where(has_key() & (week >= -1)).select("customer_id", week, "date")
+    present = delivered.where(has_key() & (week >= 0)).select(
+        "customer_id", F.explode(F.array(week, F.lit(0))).alias("week")
     )
-    known = F.ceil(F.col("days_known") / WEEK) - weeks_back
-    counted = [F.when(known > week, days).otherwise(0) for week, days in enumerate(past)]
-    return customers.withColumns(
-        {"borrowed": coming > 0, "days": sum(counted), "weeks": F.least(known, F.lit(MEMORY_WEEKS))}
+    signs = borrowing.unionByName(present, allowMissingColumns=True).distinct()
+    return signs.groupBy("customer_id", "week").agg(
+        F.count("date").alias("days"), F.bool_or(F.isnull("date")).alias("has_snapshot")
     )

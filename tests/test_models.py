@@ -1,6 +1,6 @@
 """Accuracy on held-out rows, independence from those rows' outcomes, and behaviour on odd input."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -14,7 +14,7 @@ from lendmill.queries.predictions import FIRST_UNSEEN_DAY, SCORING_DAY
 from lendmill.queries.sandbox import read_dated_loans
 from lendmill.sources.extract import read_extract
 from lendmill.sources.feeds import LOANS, SNAPSHOTS
-from tests.samples import day, history
+from tests.samples import day, frame, history
 from tests.support import assert_same_rows, data_folder, rows_of
 
 
@@ -139,6 +139,20 @@ class TestOutcomesDoNotLeak:
         self.assert_same_estimates(*results, "estimated_salary")
 
 
+def test_old_history_still_counts(spark):
+    days = [day(1) - timedelta(days=back) for back in range(1, 141)]
+    loans = [(d, "C1", "WEB") for d in days] + [(d, "C2", "BRANCH") for d in days[100:]]
+    loans = frame(spark, "date date, customer_id string, evaluation_chan string", loans)
+    delivered = history(spark, SNAPSHOTS, {1: [(d, c) for d in days for c in ("C1", "C2", "C3")]})
+
+    totals = forecast.daily_loan_forecast(loans, day(1)).groupBy("evaluation_chan")
+    (_, branch), (_, web) = rows_of(totals.sum("forecast_loans"))
+    assert 0 < branch < web / 3 and branch + web == pytest.approx(14, rel=0.35)
+    scores = uptake.uptake_outlook(loans, delivered, day(1))
+    steady, former, never = (row[2] for row in rows_of(scores))
+    assert steady > former > never
+
+
 def test_models_with_nothing_to_learn_from_still_score_everyone(spark):
     delivered = history(spark, SNAPSHOTS, {2: [(day(1), "C2"), (day(1), "C3")]})
     loans = dated_loans(history(spark, LOANS, {}))
