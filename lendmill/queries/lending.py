@@ -1,5 +1,6 @@
 """Finance reports over the extract's feature table."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -169,27 +170,31 @@ def pooled_loan_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repayment_burden(
-    spark: SparkSession, data_dir: str, month: date = date(2024, 3, 1)
+    spark: SparkSession,
+    data_dir: str,
+    month: date = date(2024, 3, 1),
+    usd_rates: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Borrowers per category, by the share of their salary that a month's instalments take."""
-    return repayments.repayment_burden(_features(spark, data_dir), month)
+    return repayments.repayment_burden(_features(spark, data_dir), month, usd_rates)
 
 
 REPAYMENT_BURDEN_SQL = f"""
 WITH borrowers AS (
-    SELECT *, count(*) OVER customer AS n, sum(instalment) OVER customer AS due
-    FROM {_ANNUITIES_SQL}
-    WHERE currency_type = 'USD'
-        AND date_diff('month', month, DATE '2024-03-01') BETWEEN 1 AND payment_period
+    SELECT *, count(*) OVER customer AS n, count(*) FILTER (in_usd) OVER customer AS converted,
+        coalesce(sum(instalment) FILTER (in_usd) OVER customer, 0) AS due
+    FROM (SELECT *, upper(trim(currency_type, ' ')) = 'USD' AS in_usd FROM {_ANNUITIES_SQL})
+    WHERE date_diff('month', month, DATE '2024-03-01') BETWEEN 1 AND payment_period
     WINDOW customer AS (PARTITION BY customer_id)
     QUALIFY row_number() OVER (
         customer ORDER BY date DESC, monthly_salary DESC, health_score DESC, category DESC) = 1)
 SELECT category,
-    CASE WHEN monthly_salary <= 0 THEN 'no_income'
+    CASE WHEN converted < n THEN 'unconverted' WHEN monthly_salary <= 0 THEN 'no_income'
         WHEN round(due * 100) / monthly_salary <= 20 THEN 'light'
         WHEN round(due * 100) / monthly_salary <= 40 THEN 'moderate'
         WHEN round(due * 100) / monthly_salary <= 100 THEN 'heavy' ELSE 'over_income' END AS burden,
     count(*) AS borrowers, count(*) FILTER (health_score < 100) AS risky_borrowers,
-    sum(n)::BIGINT AS loans, sum(due) AS instalments_due
+    sum(n)::BIGINT AS loans, sum(n - converted)::BIGINT AS unconverted_loans,
+    sum(due) AS instalments_due
 FROM borrowers GROUP BY ALL
 """

@@ -1,9 +1,12 @@
 """The extract's run records: logging new ones, and reporting on the logs."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmill.jobs.run_records import log_task_errors, log_task_runs
 from lendmill.plans.run_records import latest_commits
+from lendmill.queries.ingestion import RUN_TIME
 from lendmill.queries.sandbox import Sandbox
 from lendmill.reports import operations
 from lendmill.sources.extract import read_extract
@@ -173,26 +176,26 @@ def unaudited_writes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNAUDITED_WRITES_SQL = f"""
 SELECT c.*, max(a.rows_written) AS logged_rows,
-    CASE WHEN count(a.status) = 0 THEN 'not_logged' ELSE 'count_differs' END AS finding
+    CASE WHEN count(a.status) > 0 THEN 'count_differs'
+        WHEN c.time_stamp > (SELECT max(end_time) FROM audit_log) THEN 'not_logged_yet'
+        ELSE 'not_logged' END AS finding
 FROM {_COMMITS_SQL} c
 SEMI JOIN (SELECT * FROM table_history WHERE map_contains(operation_metrics, 'numOutputRows'))
     USING (target, version)
 LEFT JOIN audit_log a
     ON a.status = 'Success' AND a.target = c.target AND a.time_stamp = c.time_stamp
-WHERE c.time_stamp
-    BETWEEN (SELECT min(start_time) FROM audit_log) AND (SELECT max(end_time) FROM audit_log)
 GROUP BY 1, 2, 3, 4, 5 HAVING logged_rows IS DISTINCT FROM c.rows_written
 """
 
 
-def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_freshness(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """The latest write to every table according to the audit table, and how stale it is."""
-    return operations.table_freshness(read_extract(spark, data_dir, "audit_log"))
+    return operations.table_freshness(read_extract(spark, data_dir, "audit_log"), as_of)
 
 
 FRESHNESS_SQL = """
 SELECT target, time_stamp, task_run_id, operation, rows_written,
-    ((SELECT epoch_us(max(end_time)) FROM audit_log) - epoch_us(time_stamp)) / 36e8 AS hours_behind
+    (epoch_us(TIMESTAMPTZ '2024-03-14 12:00:00+00') - epoch_us(time_stamp)) / 36e8 AS hours_behind
 FROM audit_log WHERE status = 'Success' AND target IS NOT NULL AND time_stamp IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY target
     ORDER BY time_stamp DESC, task_run_id DESC, operation DESC, rows_written DESC) = 1

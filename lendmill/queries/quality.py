@@ -215,7 +215,8 @@ FILE_CHECKS_SQL = """
 WITH lines AS (
     SELECT *, line_no > 1 AND trim(line_text, ' ') <> '' AS is_record,
         split(regexp_replace(lower(line_text), '[^a-z0-9,]', '', 'g'), ',') AS names,
-        split(replace(lower(expected), '_', ''), ',') AS expected_names
+        split(replace(lower(expected), '_', ''), ',') AS expected_names,
+        line_text = arg_min(line_text, line_no) OVER (PARTITION BY file_name) AS like_first
     FROM landing_lines JOIN (VALUES
         ('customers', 'customerId,firstName,lastName,phone,email,gender,address,is_active'),
         ('drivers', 'date,customerId,monthly_salary,health_score,current_debt,category'),
@@ -228,7 +229,7 @@ SELECT feed, file_name, file_time,
         ELSE 'different' END) FILTER (line_no = 1) AS header,
     count(*) FILTER (is_record) AS records,
     count(*) FILTER (trim(line_text, ' ') = '') AS blank_lines,
-    count(*) FILTER (is_record AND list_sort(names) = list_sort(expected_names))
+    count(*) FILTER (is_record AND (like_first OR list_sort(names) = list_sort(expected_names)))
         AS repeated_headers
 FROM lines GROUP BY ALL
 """
@@ -242,10 +243,11 @@ def copied_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 COPIED_FILES_SQL = """
 WITH files AS (
     SELECT feed, file_name, file_time, count(*) AS records,
-        string_agg(line_no || ':' || line_text || chr(10), '' ORDER BY line_no) AS content
+        string_agg(line_text, chr(10) ORDER BY line_no) AS content
     FROM landing_lines WHERE line_no > 1 AND trim(line_text, ' ') <> '' GROUP BY ALL)
 SELECT feed, c.file_name, c.records, o.file_name AS original_file, o.records AS original_records
 FROM files c JOIN files o USING (feed) WHERE starts_with(o.content, c.content)
 QUALIFY c.file_name <> o.file_name AND row_number() OVER (
-    PARTITION BY c.file_name ORDER BY o.records DESC, o.file_time, o.file_name) = 1
+    PARTITION BY c.file_name
+    ORDER BY length(o.content) - o.records DESC, o.file_time, o.file_name) = 1
 """

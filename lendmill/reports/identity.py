@@ -1,10 +1,7 @@
-"""Customer ids that belong together: households, and one person entered twice.
-
-No two customers are ever compared. Customers who share a key are each tied to the least id that
-has the key, and the connected components of those ties are the groups.
-"""
+"""Customer ids that belong together: households, and one person entered twice."""
 
 import unicodedata
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +9,39 @@ from pyspark.sql import functions as F
 from lendmill.functions.text import digits_of, folded
 from lendmill.operators.components import connected_components
 from lendmill.operators.joins import Lookup
+from lendmill.operators.running import running_total
 from lendmill.plans.customers import current_customers, identified
 from lendmill.session import checkpoint
 
-# A phone, email or address with more holders than this is a placeholder, not a contact.
+# In a cluster, a phone or email with more holders than this is a placeholder, not a contact.
 PLACEHOLDER_HOLDERS = 20
 
-# Shorter names and contacts must be equal to match: one slip turns them into somebody else's.
-SHORTEST_FUZZY_TEXT = 7
+
+class Evidence(NamedTuple):
+    """How many bits a field on which two records agree counts for their being one person.
+
+    A value is worth so much ``per_character``, up to the ``most``. It loses some ``per_slip``, and
+    some ``per_doubling`` of its holders beyond two: the ids of a name, or the names of a contact.
+    """
+
+    per_character: float
+    most: float
+    per_slip: float
+    per_doubling: float
+
+
+EVIDENCE = {
+    "name": Evidence(1, 10, 2, 0.25),
+    "phone": Evidence(2, 18, 5, 4),
+    "email": Evidence(1, 20, 5, 4),
+    "address": Evidence(1, 18, 5, 4),
+}
+CONTACTS = ("phone", "email", "address")
+DISAGREEMENT_BITS = -4
+MATCH_BITS = 17
+
+# Each record is compared with this many that follow it in each sort order.
+NEIGHBOURS = 3
 
 # Latin letters with accents, and the plain letters beneath them.
 _PLAIN_LETTERS = {
@@ -30,13 +52,17 @@ _PLAIN_LETTERS = {
 
 
 def identity_clusters(records: DataFrame) -> DataFrame:
-    """Each customer's cluster: all who are linked to them by chains of equal phones or emails."""
+    """Each customer's cluster: all who are linked to them by chains of equal phones or emails.
+
+    No two customers are compared. Those who share a contact are each tied to its least id, and the
+    connected components of those ties are the clusters.
+    """
     customers = checkpoint(
         current_customers(records, "phone_number", "email").select(
             "customer_id", digits_of("phone_number").alias("phone"), folded("email").alias("email")
         )
     )
-    contacts = _contacts(customers, ["customer_id"])
+    contacts = customers.unpivot("customer_id", None, "kind", "contact").where("contact != ''")
     shared = (
         contacts.groupBy("kind", "contact")
         .agg(F.count("*").alias("holders"), F.min("customer_id").alias("first_id"))
@@ -54,41 +80,45 @@ def identity_clusters(records: DataFrame) -> DataFrame:
 def double_entries(records: DataFrame) -> DataFrame:
     """The customer ids that are probably one person with another id.
 
-    Two ids match if they have near-equal names and share a phone, email or address, or differ
-    only in case and spaces. They also match if they have equal names and a near-equal phone, email
-    or address. A shared contact alone, as in a household, is no match; nor is a shared name.
-    Every record ever delivered counts, since a double entry is rarely kept up to date.
+    Two records are weighed if their names are equal or a slip apart. Name, phone, email and
+    address each count for a match by their length and rarity, and against it if they disagree. So a
+    household's shared contact is no match, nor is a shared name, nor a placeholder. Ids that differ
+    only in case and spaces always match. Every record ever delivered counts, since a double entry
+    is rarely kept up to date. See Fellegi and Sunter, "A Theory for Record Linkage" (1969).
 
-    Texts are near-equal if leaving at most one character out of each makes them equal, which
-    covers a missing, extra, wrong or transposed character. Case never matters, and in names and
-    addresses neither do accents and punctuation.
+    A slip is one missing, extra, wrong or transposed character, though not another number in an
+    email or address. Case never matters, and in names and addresses neither do accents and
+    punctuation.
 
     One row per matched id, with its current name. ``person_id`` is the least id of the person and
-    ``entries`` the number of their ids. ``matched_on`` says what gave a match, and
+    ``entries`` the number of their ids. ``matched_on`` says what agreed in a match, and
     ``name_similarity``, from 0 to 1, compares the name with the one under ``person_id``.
     """
     name = _bare(F.concat_ws(" ", "first_name", "last_name")).alias("name")
-    details = ["first_name", "last_name", "phone_number", "email", "customer_address"]
-    versions = identified(records).select("customer_id", *details).distinct()
-    normalised = versions.select(
-        "customer_id",
-        name,
-        folded("customer_id").alias("id"),
-        digits_of("phone_number").alias("phone"),
-        folded("email").alias("email"),
-        _bare(F.col("customer_address")).alias("address"),
+    versions = _with_holders(
+        identified(records).select(
+            "customer_id",
+            name,
+            digits_of("phone_number").alias("phone"),
+            folded("email").alias("email"),
+            _bare(F.col("customer_address")).alias("address"),
+        )
     )
-    contacts = _contacts(normalised.where("name != ''"), ["customer_id", "name"])
-    keys = checkpoint(_match_keys(checkpoint(contacts.distinct())))
-    shared = (
-        keys.groupBy("key")
-        .agg(F.min("customer_id").alias("first_id"), F.max("customer_id").alias("last_id"))
-        .where("first_id != last_id")
+    same_id = folded("a.customer_id") == folded("b.customer_id")
+    alike = _agrees("name") & (sum(map(_bits, EVIDENCE)) >= MATCH_BITS)
+    kinds = [F.when(same_id, "id"), *(F.when(_agrees(kind), kind) for kind in CONTACTS)]
+    ties = checkpoint(
+        _neighbours(versions)
+        .where((F.col("a.customer_id") != F.col("b.customer_id")) & (same_id | alike))
+        .select(
+            F.col("a.customer_id").alias("one"),
+            F.col("b.customer_id").alias("other"),
+            F.explode(F.array_compact(F.array(*kinds))).alias("kind"),
+        )
     )
-    matched = Lookup(shared.drop("last_id"), ["key"]).attach_to(keys)
-    ties = checkpoint(matched.select("customer_id", "first_id", "kind").distinct())
 
-    evidence = ties.groupBy("customer_id").agg(
+    ends = ties.select(F.explode(F.array("one", "other")).alias("customer_id"), "kind")
+    evidence = ends.groupBy("customer_id").agg(
         F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("matched_on")
     )
     customers = current_customers(records, "first_name", "last_name").select("*", name)
@@ -112,50 +142,62 @@ def double_entries(records: DataFrame) -> DataFrame:
     )
 
 
-def _contacts(customers: DataFrame, kept: list[str]) -> DataFrame:
-    """One row per customer and non-empty contact; each column not in ``kept`` is a ``kind``."""
-    return customers.unpivot(kept, None, "kind", "contact").where("contact != ''")
+def _with_holders(versions: DataFrame) -> DataFrame:
+    """The distinct versions, with ``<field>_holders`` where a value has more than two."""
+    marked = versions = checkpoint(versions.distinct())
+    for field in EVIDENCE:
+        holders = F.count_distinct("customer_id" if field == "name" else "name")
+        counted = versions.groupBy(field).agg(holders.alias(f"{field}_holders"))
+        marked = Lookup(counted.where(f"{field}_holders > 2"), [field]).attach_to(marked, "left")
+    return marked
 
 
-def _match_keys(contacts: DataFrame) -> DataFrame:
-    """Keys that two ids share exactly if they match.
+def _neighbours(versions: DataFrame) -> DataFrame:
+    """The versions ``a`` and ``b`` that lie close together in any of several sort orders.
 
-    A name is only varied where another id has the contact, and a contact only where another id
-    has the name. Most customers therefore produce no key at all.
+    An order goes by one end of the name and then by a contact, read from either end. Wherever the
+    slips are, some order sorts by intact halves first. The pairs grow only as the versions do. See
+    Hernández and Stolfo, "The Merge/Purge Problem for Large Databases" (1995).
     """
-    is_shared = F.min("customer_id") != F.max("customer_id")
-    # One person entered many times is no placeholder, so it is names that are counted.
-    shared_contacts = (
-        contacts.groupBy("kind", "contact")
-        .agg(is_shared.alias("shared_contact"), F.count_distinct("name").alias("names"))
-        .where("shared_contact")
-    )
-    shared_names = contacts.groupBy("name").agg(is_shared.alias("shared_name")).where("shared_name")
-    marked = Lookup(shared_contacts, ["kind", "contact"]).attach_to(contacts, "left")
-    marked = Lookup(shared_names, ["name"]).attach_to(marked, "left")
-    personal = marked.where(F.zeroifnull("names") <= PLACEHOLDER_HOLDERS)
-
-    names = _varied(personal.where("shared_contact"), "name")
-    # Ids are handed out in sequence, and namesakes tell their emails apart by a number.
-    others = _varied(personal.where("shared_name AND kind != 'id'"), "contact").where(
-        "NOT (kind = 'email' AND left_out BETWEEN '0' AND '9')"
+    orders = [folded("customer_id")]
+    for name in (F.col("name"), F.reverse("name")):
+        for kind in CONTACTS:
+            for contact in (F.col(kind), F.reverse(kind)):
+                key = F.concat_ws(" ", F.left(name, F.lit(3)), contact, name)
+                orders.append(F.when((name != "") & (contact != ""), key))
+    listed = versions.select(
+        F.posexplode(F.array(*orders)).alias("order", "key"), F.struct("*").alias("a")
+    ).where("key IS NOT NULL")
+    ranked = checkpoint(running_total(listed, ["order"], ["key", "a"], F.lit(1), "rank"))
+    following = ranked.selectExpr(
+        "order", f"explode(sequence(rank - {NEIGHBOURS}, rank - 1)) AS rank", "a AS b"
     )
-    key = F.md5(F.concat_ws("|", "varied", "kind", "name", "contact"))
-    return names.unionByName(others).select("customer_id", "kind", key.alias("key"))
-
-
-def _varied(rows: DataFrame, text: str) -> DataFrame:
-    """Each row as it is, and once more with each character of ``text`` in turn ``left_out``."""
-    length, place = F.length(text), F.col("place")
-    last = F.when(length >= SHORTEST_FUZZY_TEXT, length).otherwise(0)
-    shortened = F.overlay(text, F.lit(""), place, F.lit(1))
-    return rows.withColumn("place", F.explode(F.sequence(F.lit(0), last))).withColumns(
-        {
-            "varied": F.lit(text),
-            "left_out": F.when(place > 0, F.substring(text, place, 1)).otherwise(""),
-            text: F.when(place > 0, shortened).otherwise(F.col(text)),
-        }
+    return ranked.join(following, ["order", "rank"]).select("a", "b")
+
+
+def _agrees(field: str) -> Column:
+    """Whether both versions have a value, and the two are a slip apart at most."""
+    a, b = F.col(f"a.{field}"), F.col(f"b.{field}")
+    # With a limit, the edit distance takes linear time.
+    edits = F.levenshtein(a, b, 2)
+    transposed = (edits == 2) & (F.sort_array(F.split(a, "")) == F.sort_array(F.split(b, "")))
+    slip = (edits == 1) | transposed
+    if field in ("email", "address"):
+        slip &= digits_of(a) == digits_of(b)
+    return F.coalesce((a != "") & (b != "") & ((a == b) | slip), F.lit(False))
+
+
+def _bits(field: str) -> Column:
+    """What a field says for or against two versions being one person; nothing if one lacks it."""
+    a, b, weights = F.col(f"a.{field}"), F.col(f"b.{field}"), EVIDENCE[field]
+    holders = F.greatest(f"a.{field}_holders", f"b.{field}_holders", F.lit(2))
+    bits = (
+        F.least(F.greatest(F.length(a), F.length(b)) * weights.per_character, F.lit(weights.most))
+        - (a != b).cast("int") * weights.per_slip
+        - F.log2(holders / 2) * weights.per_doubling
     )
+    agreed = F.when(_agrees(field), F.greatest(bits, F.lit(0)))
+    return agreed.when((a != "") & (b != ""), DISAGREEMENT_BITS).otherwise(0)
 
 
 def _bare(text: Column) -> Column:

@@ -11,12 +11,15 @@ from lendmill.plans.validation import is_record
 from lendmill.session import checkpoint
 from lendmill.sources.feeds import FEEDS
 
+FILE = ("feed", "file_name")
+
 
 def file_checks(lines: DataFrame) -> DataFrame:
     """Per landed file: its records, blank lines and repeated headers, and the state of its header.
 
     ``header`` is ``expected``, ``respelled`` (only case or punctuation differ), ``reordered`` or
     ``different``. Fields bind by position, so the last two may put values in the wrong columns.
+    A line repeats the header if it equals the file's own first line, or has the expected names.
     """
     headers = {feed.name: ",".join(field.header for field in feed.fields) for feed in FEEDS}
     expected = F.create_map(*[F.lit(x) for entry in headers.items() for x in entry])[F.col("feed")]
@@ -29,15 +32,17 @@ def file_checks(lines: DataFrame) -> DataFrame:
         .otherwise("different")
     )
     # Every header names the customer id. Looking for that first spares the records the rest.
-    repeats_header = is_record() & F.lower(line).contains("customer") & same_names
+    is_header = (line == F.col("first_line")) | F.lower(line).contains("customer") & same_names
+    first_lines = lines.where("line_no = 1").selectExpr(*FILE, "line_text AS first_line")
     return (
-        lines.where(F.col("feed").isin(*headers))
+        Lookup(first_lines, FILE)
+        .attach_to(lines.where(F.col("feed").isin(*headers)), "left")
         .groupBy("feed", "file_name", "file_time")
         .agg(
             F.max(F.when(F.col("line_no") == 1, verdict)).alias("header"),
             F.count_if(is_record()).alias("records"),
             F.count_if(is_blank(line)).alias("blank_lines"),
-            F.count_if(repeats_header).alias("repeated_headers"),
+            F.count_if(is_record() & is_header).alias("repeated_headers"),
         )
     )
 
@@ -50,37 +55,47 @@ def copied_files(lines: DataFrame) -> DataFrame:
     """The files whose records are, in order, the first records of another file of their feed.
 
     Such a file is a copy or a broken-off transfer, and loading it counts its records twice. Its
-    original is the longest file that starts with those records, and among equals the earliest.
+    last record may be cut short, and blank lines play no part. Its original is the longest file
+    that starts with those records, and among equals the earliest.
 
-    Files are never compared in pairs. A running sum of line hashes gives every beginning of every
-    file a fingerprint, and those are matched by equality with the fingerprints of whole files.
+    Files are never compared in pairs. A running sum of hashes gives each record a fingerprint of
+    those before it, by which it is matched with the last records of files.
     """
-    line_hash = F.conv(F.md5(F.concat_ws(":", "line_no", "line_text")).substr(1, 16), 16, 10)
-    records = lines.where(is_record()).select(
-        "feed", "file_name", "file_time", "line_no", line_hash.cast("decimal(20, 0)").alias("hash")
-    )
-    content = ["feed", "line_no", "fingerprint"]
-    files = checkpoint(
-        records.groupBy("feed", "file_name", "file_time").agg(
-            F.max("line_no").alias("line_no"),
-            F.sum("hash").cast("decimal(38, 0)").alias("fingerprint"),
-            F.count("*").alias("records"),
-        )
-    )
-    beginnings = running_total(records, ["file_name"], ["line_no"], F.col("hash"), "fingerprint")
-    beginnings = beginnings.withColumn("fingerprint", F.col("fingerprint").cast("decimal(38, 0)"))
+    records = checkpoint(_fingerprinted(lines))
+    place = ["feed", "number", "fingerprint"]
+    ending = [*place, "line_text"]
+    files = records.where("number = records")
+    cuts = files.select(*place, F.length("line_text").alias("cut")).distinct()
     holders = (
-        Lookup(files.select(*content).distinct(), content)
-        .attach_to(beginnings.select(*content, "file_name"))
-        .join(files.selectExpr("file_name", "file_time", "-records AS shorter"), "file_name")
+        Lookup(cuts, place)
+        .attach_to(records)
+        .withColumn("line_text", F.left("line_text", "cut"))
+        .selectExpr(*ending, "-characters AS shorter", "file_time", "file_name", "records")
     )
-    longest = earliest_per_key(holders, content, ["shorter", "file_time", "file_name"])
+    longest = earliest_per_key(holders, ending, ["shorter", "file_time", "file_name"])
     originals = longest.selectExpr(
-        *content, "file_name AS original_file", "-shorter AS original_records"
+        *ending, "file_name AS original_file", "records AS original_records"
     )
     return (
-        Lookup(originals, content)
+        Lookup(originals, ending)
         .attach_to(files)
         .where("file_name != original_file")
-        .select("feed", "file_name", "records", "original_file", "original_records")
+        .select(*FILE, "records", "original_file", "original_records")
+    )
+
+
+def _fingerprinted(lines: DataFrame) -> DataFrame:
+    """Each record with its ``number`` and ``fingerprint``, and with the size of its file."""
+    numbered = running_total(lines.where(is_record()), FILE, ["line_no"], F.lit(1), "number")
+    own = F.xxhash64("number", "line_text").cast("decimal(20, 0)")
+    summed = running_total(numbered, FILE, ["number"], own, "hashes")
+    sizes = numbered.groupBy(*FILE).agg(F.sum(F.length("line_text")).alias("characters"))
+    return Lookup(sizes, FILE).attach_to(summed).select(
+        *FILE,
+        "file_time",
+        "line_text",
+        "number",
+        (F.col("hashes") - own).alias("fingerprint"),
+        F.col("number_total").alias("records"),
+        "characters",
     )

@@ -1,5 +1,7 @@
 """How the jobs themselves are doing, from the audit and error tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -134,23 +136,22 @@ def volume_anomalies(
 def unaudited_writes(history: DataFrame, audit: DataFrame) -> DataFrame:
     """The commits that wrote rows but that the audit table does not account for.
 
-    The ``finding`` is ``not_logged`` if no audit row has the commit's target and time, and
-    ``count_differs`` if one has, but with another number of rows. Commits before the first or
-    after the last logged attempt are not checked.
+    The ``finding`` is ``count_differs`` if an audit row has the commit's target and time, but
+    another number of rows. Without such a row it is ``not_logged``, or ``not_logged_yet`` if the
+    commit is newer than every logged attempt.
     """
-    first, last = audit.selectExpr(
-        "unix_micros(min(start_time))", "unix_micros(max(end_time))"
-    ).first()
-    writes = history.where(
-        F.map_contains_key("operation_metrics", ROWS_WRITTEN_METRIC)
-        & F.unix_micros("commit_time").between(F.lit(first), F.lit(last))
-    )
+    newest = audit.selectExpr("unix_micros(max(end_time))").first()[0]
+    writes = history.where(F.map_contains_key("operation_metrics", ROWS_WRITTEN_METRIC))
     logged = (
         audit.where("status = 'Success'")
         .groupBy("target", "time_stamp")
         .agg(F.max("rows_written").alias("logged_rows"), F.count("*").alias("audit_rows"))
     )
-    finding = F.when(F.isnull("audit_rows"), "not_logged").otherwise("count_differs")
+    finding = (
+        F.when(F.isnotnull("audit_rows"), "count_differs")
+        .when(F.unix_micros("time_stamp") > F.lit(newest), "not_logged_yet")
+        .otherwise("not_logged")
+    )
     return (
         salted_join(commits(writes), logged, ["target", "time_stamp"], "left")
         .where("logged_rows IS DISTINCT FROM rows_written")
@@ -158,14 +159,13 @@ def unaudited_writes(history: DataFrame, audit: DataFrame) -> DataFrame:
     )
 
 
-def table_freshness(audit: DataFrame) -> DataFrame:
-    """Each table's latest logged write, and the hours it lies before the newest logged attempt."""
-    newest = audit.selectExpr("unix_micros(max(end_time))").first()[0]
+def table_freshness(audit: DataFrame, as_of: datetime) -> DataFrame:
+    """Each table's latest logged write, and the hours that it lies before ``as_of``."""
     writes = audit.where("status = 'Success' AND target IS NOT NULL AND time_stamp IS NOT NULL")
     latest = latest_per_key(
         writes.select("target", "time_stamp", "task_run_id", "operation", "rows_written"),
         ["target"],
         ["time_stamp", "task_run_id"],
     )
-    micros_behind = F.lit(newest).cast("bigint") - F.unix_micros("time_stamp")
+    micros_behind = F.unix_micros(F.lit(as_of)) - F.unix_micros("time_stamp")
     return latest.withColumn("hours_behind", micros_behind / 3_600_000_000)

@@ -269,3 +269,22 @@ def amount_outliers(loans: DataFrame, spreads: int = 3) -> DataFrame:
         .where(F.col("amount_cents") > fence)
         .select(*amounts.columns, "q1_cents", "q3_cents")
     )
+
+
+def merge_conflicts(conflicts: DataFrame) -> DataFrame:
+    """Per day and currency, what the feature merge has set aside and no backfill has settled.
+
+    A loan that met several snapshot rows of a day makes several ``pairs``, but counts once.
+    """
+    loan = ["date", "currency_type", "customer_id", "loan_key", "loan_amount"]
+    return (
+        conflicts.groupBy(*loan)
+        .count()
+        .groupBy("date", "currency_type")
+        .agg(
+            F.sum("count").alias("pairs"),
+            F.count("*").alias("loans"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.sum("loan_amount").alias("total_amount"),
+        )
+    )

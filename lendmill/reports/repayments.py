@@ -1,5 +1,6 @@
 """What the loan book pays back, taking each loan in the feature table as an annuity."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from lendmill.functions.annuity import PERCENT_A_YEAR, present_value
 from lendmill.functions.dates import month_start
 from lendmill.functions.numbers import cents
+from lendmill.functions.text import folded
 from lendmill.plans.cleaning import is_risky
 
 LONGEST_TERM = 600
@@ -70,34 +72,42 @@ def pool_yields(features: DataFrame) -> DataFrame:
     return pools.select(*pool, "loans", "principal", annual_yield.alias("annual_yield"))
 
 
-def repayment_burden(features: DataFrame, month: date) -> DataFrame:
+def repayment_burden(
+    features: DataFrame, month: date, usd_rates: Mapping[str, float] | None = None
+) -> DataFrame:
     """Borrowers by category and by the share of their salary that a month's instalments take.
 
-    Salaries are in dollars and nothing is converted, so only dollar loans count. Salary, category
-    and risk are those recorded with the newest of the borrower's running loans.
+    Salaries are in dollars, and ``usd_rates`` says what one unit of other currencies is worth;
+    their case does not matter. A borrower with a loan that has no rate is in the band
+    ``unconverted``, and ``instalments_due`` lacks such loans. Salary, category and risk are those
+    recorded with the newest of the borrower's running loans.
     """
+    rate = F.when(folded("currency_type") == "usd", 1.0)
+    for currency, worth in (usd_rates or {}).items():
+        rate = rate.when(folded("currency_type") == currency.lower(), worth)
     months_in = F.months_between(F.lit(month.replace(day=1)), "month")
-    running = _repayable(features).where(
-        (F.col("currency_type") == "USD") & months_in.between(1, F.col("term"))
-    )
     borrowers = (
-        running.groupBy("customer_id")
+        _repayable(features)
+        .where(months_in.between(1, F.col("term")))
+        .groupBy("customer_id")
         .agg(
             F.count("*").alias("loans"),
-            F.sum("instalment").alias("due"),
+            F.count_if(rate.isNull()).alias("unconverted"),
+            F.zeroifnull(F.sum(F.col("instalment") * rate)).alias("due"),
             F.max(F.struct("date", "monthly_salary", "health_score", "category")).alias("newest"),
         )
-        .select("loans", "due", "newest.*")
+        .select("loans", "unconverted", "due", "newest.*")
     )
     # In cents, so that the order of a sum cannot move a borrower across a limit.
     due, salary = cents(F.col("due")), F.col("monthly_salary").cast("bigint")
-    band = F.when(salary <= 0, "no_income")
+    band = F.when(F.col("unconverted") > 0, "unconverted").when(salary <= 0, "no_income")
     for name, percent in BURDEN_BANDS.items():
         band = band.when(due <= percent * salary, name)
     return borrowers.groupBy("category", band.otherwise("over_income").alias("burden")).agg(
         F.count("*").alias("borrowers"),
         F.count_if(is_risky()).alias("risky_borrowers"),
         F.sum("loans").alias("loans"),
+        F.sum("unconverted").alias("unconverted_loans"),
         F.sum("due").alias("instalments_due"),
     )
 

@@ -3,15 +3,18 @@
 import random
 from collections import defaultdict
 from datetime import timedelta
-from itertools import combinations
+from string import ascii_lowercase, digits
 
 import pytest
 
 from lendmill.reports import identity, landing, operations, repayments
 from lendmill.sources.extract import read_extract
 from lendmill.sources.feeds import CUSTOMERS
-from tests.samples import LINES, at, frame, history
-from tests.support import assert_same_rows
+from lendmill.sources.tables import ddl
+from lendmill.warehouse.layout import LOAN_WITH_SNAPSHOT
+from lendmill.warehouse.run_log import ATTEMPT_SCHEMA
+from tests.samples import LINES, at, day, frame, history
+from tests.support import assert_same_rows, rows_of
 
 
 def person(customer_id, first, last, phone=None, email=None, address=None):
@@ -41,6 +44,12 @@ class TestDoubleEntries:
             person("short 2", "Al", "Lu", phone="555-0199"),
             person("nameless 1", None, None, phone="555-0150"),
             person("nameless 2", "", None, phone="555-0150"),
+            person("Y1", None, None),
+            person(" y1", None, None),
+            person("smith 1", "John", "Smith", "555-0114", "js@example.com", "14 Main Street"),
+            person("smith 2", "John", "Smith", "555-9274", "john@example.org", "74 Main Street"),
+            person("slips 1", "Greta", "Lindqvist", "5550102233", "gl@example.com", "5 Mill Lane"),
+            person("slips 2", "Gerta", "Lindqvist", "5550102238", "gll@example.com", "5 Mil Lane"),
             person(None, "Marta", "Olsen", phone="555-0101"),
             *[person(f"crowd {n}", "Guest", f"No{n // 2}", phone="000-0000") for n in range(50)],
         ]
@@ -56,39 +65,44 @@ class TestDoubleEntries:
                 ("moved 2", "moved 1", 2, "address", 1.0),
                 ("numbered 2", "numbered 2", 2, "email", 1.0),
                 ("numbered 3", "numbered 2", 2, "email", 1.0),
+                ("slips 1", "slips 1", 2, "address,email,phone", 1.0),
+                ("slips 2", "slips 1", 2, "address,email,phone", 12 / 14),
+                ("Y1", " y1", 2, "id", 1.0),
+                (" y1", " y1", 2, "id", 1.0),
                 ("X1", "X1", 2, "id", 1.0),
                 ("x1 ", "X1", 2, "id", 10 / 11),
             ],
         )
 
-    def test_equals_comparing_every_two_customers(self, spark):
+    def test_planted_doubles_are_found_among_namesakes_and_households(self, spark):
         dice = random.Random(3)
 
-        def text(letters):
-            return "".join(dice.choices(letters, k=dice.randint(6, 8)))
-
-        def near(a, b):
-            a_forms, b_forms = (
-                {t, *(t[:i] + t[i + 1 :] for i in range(len(t)) if len(t) >= 7)} for t in (a, b)
-            )
-            return bool(a_forms & b_forms)
-
-        names, phones = [text("ab") for _ in range(70)], [text("12") for _ in range(70)]
-        people = {f"C{n:03}": (dice.choice(names), dice.choice(phones)) for n in range(160)}
-        groups = {customer: {customer} for customer in people}
-        for (a, (a_name, a_phone)), (b, (b_name, b_phone)) in combinations(people.items(), 2):
-            if (a_phone == b_phone and near(a_name, b_name)) or (
-                a_name == b_name and near(a_phone, b_phone)
-            ):
-                united = groups[a] | groups[b]
-                groups.update(dict.fromkeys(united, united))
-        expected = [(c, min(group), len(group)) for c, group in groups.items() if len(group) > 1]
-
-        records = [person(c, name, None, phone) for c, (name, phone) in people.items()]
-        found = identity.double_entries(history(spark, CUSTOMERS, {1: records}))
+        def text(characters: str, length: int) -> str:
+            return "".join(dice.choices(characters, k=length))
+
+        def contacts() -> list[str]:
+            street = f"{dice.randint(1, 99)} {dice.choice(streets)} Road"
+            return [text(digits, 10), f"{text(ascii_lowercase, 8)}@example.com", street]
+
+        def slipped(value: str) -> str:
+            at = dice.randrange(len(value) - 1)
+            edits = [value[at + 1], value[at] * 2 + value[at + 1], value[at + 1] + value[at]]
+            return value[:at] + dice.choice(edits) + value[at + 2 :]
+
+        firsts, lasts, streets = ([text(ascii_lowercase, 6) for _ in range(25)] for _ in range(3))
+        people = [[dice.choice(firsts), dice.choice(lasts), *contacts()] for _ in range(1500)]
+        people += [[text(ascii_lowercase, 6), *relative[1:]] for relative in people[:300]]
+        records = [person(f"C{n}", *fields) for n, fields in enumerate(people)]
+        for n in range(0, 1500, 10):
+            first, last, *known = people[n]
+            known = [dice.choice([value, slipped(value), slipped(value)]) for value in known]
+            names = dice.choice([(first, last), (slipped(first), last), (first, slipped(last))])
+            records.append(person(f"D{n}", *names, *known))
 
-        assert 20 < len(expected) < 140
-        assert_same_rows(found.select("customer_id", "person_id", "entries"), expected)
+        found = identity.double_entries(history(spark, CUSTOMERS, {1: records}))
+        pairs = {(row[1], row[0]) for row in rows_of(found.where("customer_id != person_id"))}
+        right = pairs & {(f"C{n}", f"D{n}") for n in range(0, 1500, 10)}
+        assert len(right) >= 0.97 * 150 and len(right) >= 0.98 * len(pairs)
 
 
 def test_twenty_holders_link_and_twenty_one_do_not(spark):
@@ -137,10 +151,11 @@ def test_usual_volume_is_carried_across_blocks(spark, loads_per_block):
 
 def test_copies_point_to_the_longest_and_earliest_file(spark):
     files = {
-        ("whole", 2): "abc",
-        ("again", 3): "abc",
-        ("broken off", 1): "ab",
-        ("reordered", 1): "ba",
+        ("whole", 2): ["a", "bcd", "e"],
+        ("again", 3): ["a", " ", "bcd", "e", ""],
+        ("broken off", 1): ["a", "bcd"],
+        ("in mid-line", 1): ["a", "bc"],
+        ("reordered", 1): ["bcd", "a"],
         ("header only", 1): "",
     }
     lines = [
@@ -150,5 +165,52 @@ def test_copies_point_to_the_longest_and_earliest_file(spark):
     ]
     assert_same_rows(
         landing.copied_files(frame(spark, LINES, lines)),
-        [("loans", "again", 3, "whole", 3), ("loans", "broken off", 2, "whole", 3)],
+        [
+            ("loans", "again", 3, "whole", 3),
+            ("loans", "broken off", 2, "whole", 3),
+            ("loans", "in mid-line", 2, "whole", 3),
+        ],
     )
+
+
+def test_file_that_repeats_its_own_strange_header(spark):
+    lines = [("a.csv", n, "loans", at(1), text) for n, text in enumerate(["x,y", "1", "x,y"], 1)]
+    checked = landing.file_checks(frame(spark, LINES, lines))
+    assert_same_rows(checked.select("header", "repeated_headers"), [("different", 1)])
+
+
+class TestAuditGaps:
+    @pytest.fixture
+    def audit(self, spark):
+        logged = ("1", "1", "1", "Success", 5, "WRITE", 5, "t", at(2), at(2), at(2))
+        return frame(spark, ddl(ATTEMPT_SCHEMA), [logged])
+
+    def test_every_write_is_checked(self, spark, audit):
+        commits = frame(
+            spark,
+            "target string, version long, commit_time timestamp, operation string,"
+            " operation_metrics map<string, string>",
+            [("t", n, at(n), "WRITE", {"numOutputRows": "5"}) for n in (1, 2, 3)],
+        )
+        found = operations.unaudited_writes(commits, audit).select("version", "finding")
+        assert_same_rows(found, [(1, "not_logged"), (3, "not_logged_yet")])
+        unlogged = operations.unaudited_writes(commits, audit.limit(0))
+        assert_same_rows(unlogged.select("finding"), [("not_logged",)] * 3)
+
+    def test_an_outage_of_all_jobs_shows(self, audit):
+        assert_same_rows(operations.table_freshness(audit, at(5)).select("hours_behind"), [(72.0,)])
+
+
+def test_every_borrower_has_a_burden_whatever_the_currency(spark):
+    currencies = [("C1", "usd"), ("C2", "USD"), ("C2", "EUR"), ("C3", None)]
+    loans = [(day(1), c, 1, 100.0, name, "WEB", 0.0, 1000, 200, 0.0, "A") for c, name in currencies]
+    features = frame(spark, ddl(LOAN_WITH_SNAPSHOT), loans)
+
+    def burden(**usd_rates):
+        bands = repayments.repayment_burden(features, day(1).replace(month=2), usd_rates)
+        return bands.select("burden", "borrowers", "unconverted_loans", "instalments_due")
+
+    light = ("light", 1, 0, 100.0)
+    assert_same_rows(burden(), [light, ("unconverted", 2, 2, 100.0)])
+    converted = [light, ("moderate", 1, 0, 300.0), ("unconverted", 1, 1, 0.0)]
+    assert_same_rows(burden(EUR=2.0), converted)
