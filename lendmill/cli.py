@@ -5,27 +5,42 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmill import queries
 from lendmill.functions.dates import utc
-from lendmill.jobs.by_day import rebuild_feature_days
+from lendmill.jobs import partitioned, repairs
 from lendmill.jobs.daily import run_daily
 from lendmill.jobs.ingest import ingest, land_raw, validate_lines
 from lendmill.jobs.refresh import refresh_features, refresh_kpis, refresh_master
 from lendmill.jobs.reporting import REPORTS, run_report
-from lendmill.jobs.setup import set_mark, set_up
+from lendmill.jobs.setup import publish_tables, set_mark, set_up
 from lendmill.session import build_session
-from lendmill.sources.feeds import FEEDS, SNAPSHOTS
+from lendmill.sources.feeds import FEEDS
 from lendmill.sources.landing import read_lines
+from lendmill.sources.tables import ddl
+from lendmill.streaming.inbox import LIVE_TABLES, follow_inbox
 from lendmill.streaming.ingest import live_silver
+from lendmill.streaming.live import LiveTable
 from lendmill.warehouse import Run, Warehouse
-from lendmill.warehouse.marks import PROCESSES
+from lendmill.warehouse.layout import LINEAGE
+from lendmill.warehouse.marks import ALL_PROCESSES
 
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 
+# The commands whose job takes only the warehouse and the run.
+PLAIN_JOBS = {
+    "refresh-features": (refresh_features, "merge new loans and snapshots into the features"),
+    "refresh-kpis": (refresh_kpis, "rebuild the KPI table"),
+    "by-day": (partitioned.run_partitioned, "run both loads by day and their KPI refresh"),
+    "load-snapshots": (partitioned.load_snapshots, "load new snapshots into their days"),
+    "load-loans": (partitioned.load_loans, "load new loans into their days"),
+    "refresh-days": (partitioned.refresh_kpis, "redo the KPIs of the days with new rows"),
+    "match-loans": (partitioned.match_loans, "enter the loans whose snapshot has arrived"),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failed job raises, so the process ends with a non-zero status."""
@@ -85,49 +100,67 @@ def _run_job(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
             print(ingest(warehouse, feed, arguments.landing, _run(arguments)))
         case "refresh-master":
             print(refresh_master(warehouse, _run(arguments), strict=arguments.strict))
-        case "refresh-features":
-            print(refresh_features(warehouse, _run(arguments)))
-        case "refresh-kpis":
-            print(refresh_kpis(warehouse, _run(arguments)))
+        case command if command in PLAIN_JOBS:
+            print(PLAIN_JOBS[command][0](warehouse, _run(arguments)))
         case "land-raw":
-            land_raw(warehouse, feed, arguments.landing)
+            print(land_raw(warehouse, feed, arguments.landing, _run(arguments)))
         case "validate":
             validate_lines(warehouse, read_lines(warehouse.spark, arguments.landing))
         case "report":
             options = dict(option.split("=", 1) for option in arguments.options)
             result = run_report(warehouse, arguments.name, arguments.landing, **options)
             _deliver(result, arguments.output)
+        case "sql":
+            publish_tables(warehouse)
+            _deliver(warehouse.spark.sql(arguments.statement), arguments.output)
         case "stream":
-            live = live_silver(warehouse, feed, arguments.landing)
-            if arguments.every:
-                live.start(arguments.every).awaitTermination()
-            else:
-                live.catch_up()
+            _keep_current(live_silver(warehouse, feed, arguments.landing), arguments.every)
+        case "follow":
+            _keep_current(follow_inbox(warehouse, arguments.name, arguments.inbox), arguments.every)
         case "rebuild-days":
-            histories = warehouse.dated_loans(), warehouse.silver(SNAPSHOTS).read()
-            rebuild_feature_days(warehouse, *histories, arguments.first, arguments.last)
+            run = _run(arguments)
+            partitioned.load_days(warehouse, run)
+            print(repairs.rebuild_feature_days(warehouse, run, arguments.first, arguments.last))
+        case "withdraw":
+            named = [(arguments.ingested_at, file) for file in arguments.files]
+            deliveries = warehouse.spark.createDataFrame(named, ddl(LINEAGE))
+            print(repairs.withdraw_deliveries(warehouse, _run(arguments), deliveries))
+        case "compact":
+            tables = {table.name: table for table in warehouse.data_tables()}
+            if arguments.table not in tables:
+                raise SystemExit(f"Unknown table {arguments.table!r}; choose from {sorted(tables)}")
+            print(repairs.compact(warehouse, _run(arguments), tables[arguments.table]))
         case "marks":
-            for process, time in warehouse.marks.read().items():
+            for process, time in warehouse.marks.read(ALL_PROCESSES).items():
                 print(f"{process:28} {time.isoformat()}")
         case "set-mark":
             set_mark(warehouse, arguments.process, arguments.time)
 
 
+def _keep_current(live: LiveTable, every: str | None) -> None:
+    if every:
+        live.start(every).awaitTermination()
+    else:
+        live.catch_up()
+
+
 def _run(arguments: argparse.Namespace) -> Run:
     return Run(arguments.run_time, arguments.job_id, arguments.job_run_id, arguments.task_run_id)
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, landed, one_feed, run = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    stored, landed, one_feed, ids = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--warehouse", required=True, help="the folder that holds the tables")
     stored.add_argument("--customer-buckets", type=int, help="the buckets of a new customer master")
-    stored.add_argument("--database", help="a database to publish the KPI table in")
+    stored.add_argument("--database", help="a database to publish the tables in")
     landed.add_argument("--landing", required=True, help="the folder with one folder per feed")
     one_feed.add_argument("feed", choices=FEEDS_BY_NAME)
+    ids.add_argument("--job-id", type=int, default=0)
+    ids.add_argument("--job-run-id", type=int, default=0)
+    ids.add_argument("--task-run-id", type=int, help="by default a new id per job and attempt")
+    run, logged = (argparse.ArgumentParser(add_help=False, parents=[ids]) for _ in range(2))
     run.add_argument("--run-time", type=utc, required=True, help="the cut-off; ISO, UTC by default")
-    run.add_argument("--job-id", type=int, default=0)
-    run.add_argument("--job-run-id", type=int, default=0)
-    run.add_argument("--task-run-id", type=int, help="by default a new id per job and attempt")
+    logged.set_defaults(run_time=datetime.now(UTC))
 
     parser = argparse.ArgumentParser(prog="lendmill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -140,18 +173,28 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", "load a feed's new files into silver", one_feed, stored, landed, run)
     master = command("refresh-master", "merge new customer records into the master", stored, run)
     master.add_argument("--strict", action="store_true", help="fail on several records for an id")
-    command("refresh-features", "merge new loans and snapshots into the features", stored, run)
-    command("refresh-kpis", "rebuild the KPI table", stored, run)
-    command("land-raw", "keep a raw copy of a feed's files", one_feed, stored, landed)
+    for name, (_, purpose) in PLAIN_JOBS.items():
+        command(name, purpose, stored, run)
+    command("land-raw", "keep a raw copy of a feed's files", one_feed, stored, landed, logged)
     command("validate", "sort landed lines into typed tables and the quarantine", stored, landed)
     stream = command("stream", "ingest a feed as a stream", one_feed, stored, landed)
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    rebuild = command("rebuild-days", "backfill days of the features from silver", stored)
+    follow = command("follow", "keep a live table current from an inbox of Parquet files", stored)
+    follow.add_argument("name", choices=LIVE_TABLES)
+    follow.add_argument("--inbox", required=True, help="has a folder per feed, and one for audit")
+    for live in (stream, follow):
+        live.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    rebuild = command("rebuild-days", "backfill days of the features", stored, logged)
     rebuild.add_argument("first", type=date.fromisoformat)
     rebuild.add_argument("last", type=date.fromisoformat)
+    withdraw = command("withdraw", "take loan deliveries out of the tables by day", stored, logged)
+    withdraw.add_argument("ingested_at", type=utc, help="the time of their load")
+    withdraw.add_argument("files", nargs="+")
+    command("compact", "merge a table's small files", stored, logged).add_argument("table")
+    statement = command("sql", "run SQL over the warehouse's tables", stored)
+    statement.add_argument("statement")
     command("marks", "show how far each process has got", stored)
     mark = command("set-mark", "set one process's mark", stored)
-    mark.add_argument("process", choices=PROCESSES)
+    mark.add_argument("process", choices=ALL_PROCESSES)
     mark.add_argument("time", type=utc)
     command("reports", "list the reports")
     report = command("report", "run a report or model over the warehouse", stored)
@@ -162,6 +205,6 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", "run a ready-made query over an extract")
     query.add_argument("name")
     query.add_argument("--data", required=True, help="the folder of the extract")
-    for reader in (report, query):
+    for reader in (report, query, statement):
         reader.add_argument("--output", help="a new folder for the result; by default it is shown")
     return parser

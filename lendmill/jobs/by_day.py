@@ -2,21 +2,22 @@
 
 Each load reads and writes only the days that it has rows for, and can be repeated freely.
 Loans are expected with their date parsed, as ``plans.cleaning.dated_loans`` gives them.
+``jobs.partitioned`` runs these steps as jobs, with marks and audit rows.
 """
 
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.functions.predicates import is_one_of
 from lendmill.operators.dedup import DELIVERY_ORDER, earliest_per_key, latest_per_key
 from lendmill.plans.cleaning import fill_defaults, flag_high_risk, flag_risky
 from lendmill.plans.features import same_day_features
 from lendmill.plans.kpis import same_day_kpis
 from lendmill.plans.snapshots import SNAPSHOT_KEY, has_key
-from lendmill.warehouse import Change, Warehouse
+from lendmill.sources.tables import Sieve, every_row
+from lendmill.warehouse import Change, Counts, Warehouse
 
 
 def load_snapshots(warehouse: Warehouse, delivered: DataFrame) -> None:
@@ -46,6 +47,7 @@ def load_loans(warehouse: Warehouse, loans: DataFrame) -> None:
 
     Equal records may be different loans, so a loan is known by the line that delivered it.
     """
+    warehouse.staging.settle(warehouse.daily_loans)
     warehouse.daily_loans.append_missing(loans, DELIVERY_ORDER)
 
 
@@ -54,21 +56,6 @@ def build_daily_features(warehouse: Warehouse, loans: DataFrame, delivered: Data
     warehouse.daily_features.overwrite(same_day_features(loans, delivered))
 
 
-def rebuild_feature_days(
-    warehouse: Warehouse, loans: DataFrame, delivered: DataFrame, first: date, last: date
-) -> None:
-    """Replace the days ``first`` to ``last`` of the feature table from the load histories.
-
-    This settles conflicts and takes in loans that missed their snapshot. A day of the range
-    without any such loan ends up empty.
-    """
-    days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-    in_range = F.col("date").between(first, last)
-    warehouse.staging.settle(warehouse.features)
-    features = same_day_features(loans.where(in_range), delivered.where(in_range))
-    warehouse.features.overwrite_partitions(features, days)
-
-
 def build_daily_kpis(warehouse: Warehouse, loans: DataFrame, delivered: DataFrame) -> None:
     """Rebuild the KPIs of all days."""
     kpis = same_day_kpis(loans, delivered)
@@ -81,13 +68,24 @@ def touched_days(new_loans: DataFrame, new_snapshots: DataFrame) -> set[date]:
     return {day for (day,) in days.collect() if day is not None}
 
 
+def stored_days(warehouse: Warehouse, days: Collection[date]) -> tuple[DataFrame, DataFrame]:
+    """The stored loans and snapshots of some days. No other day is listed or opened."""
+    tables = warehouse.daily_loans, warehouse.daily_snapshots
+    for table in tables:
+        warehouse.staging.finish(table)
+    return tables[0].read(days), tables[1].read(days)
+
+
 def refresh_daily_kpis(
-    warehouse: Warehouse, loans: DataFrame, delivered: DataFrame, days: Collection[date]
-) -> None:
-    """Redo the KPIs of ``days`` from the load histories, and mark those rows ``refreshed``.
+    warehouse: Warehouse, days: Collection[date], counted: Sieve = every_row
+) -> Counts:
+    """Redo the KPIs of ``days`` from their stored rows, and mark those KPIs ``refreshed``.
 
-    Whole days are replaced, so a group that a correction has emptied disappears.
+    Whole days are replaced, so a group that a correction has emptied disappears. ``counted`` can
+    leave out some of the loans.
     """
-    touched = is_one_of("date", days)
-    kpis = same_day_kpis(loans.where(touched), delivered.where(touched))
-    warehouse.daily_kpis.overwrite_partitions(kpis.withColumn("refreshed", F.lit(True)), days)
+    loans, snapshots = stored_days(warehouse, days)
+    loans = counted(loans)
+    kpis = same_day_kpis(loans, snapshots).withColumn("refreshed", F.lit(True))
+    warehouse.daily_kpis.overwrite_partitions(kpis, days)
+    return Counts(loans.count(), warehouse.daily_kpis.read(days).count())

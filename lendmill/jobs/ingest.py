@@ -1,88 +1,111 @@
 """From landed CSV files to the bronze and silver tables."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lendmill.functions.dates import TICK, utc_day
+from lendmill.functions.dates import TICK, from_epoch_micros, utc_day
 from lendmill.operators.joins import Lookup
 from lendmill.plans.cleaning import clean, drop_copies_within_files
 from lendmill.plans.validation import check_lines
-from lendmill.session import checkpoint
+from lendmill.session import checkpoint, measured_checkpoint
 from lendmill.sources.feeds import CUSTOMERS, FEEDS, Feed, landed_files, read_feed
 from lendmill.sources.tables import Table
 from lendmill.warehouse import Change, Counts, Run, Warehouse
+from lendmill.warehouse.layout import FILE
+
+_COUNTS = {"rows_read": "coalesce(sum(copies), 0)", "rows_written": "count(*)"}
 
 
 def ingest(warehouse: Warehouse, feed: Feed, landing: str, run: Run) -> Counts:
     """Append the feed's files modified after its mark, and up to the run time, to silver.
 
     The mark moves to the run time, not to the wall clock, so a file that lands during the run
-    is left for the next one. A run that is not later than the mark loads nothing.
+    is left for the next one. A run that is not later than the mark loads nothing. A file is known
+    by its path below the feed's folder.
     """
-    silver = warehouse.silver(feed)
+    silver, moved = warehouse.silver(feed), {feed.ingest_process: run.time}
 
     def work() -> Counts:
+        finished = warehouse.staging.settle(silver)
         mark = warehouse.marks.read()[feed.ingest_process]
         if run.time <= mark:
-            return Counts()
+            return finished
         raw = read_feed(warehouse.spark, feed, landing, after=mark, until=run.time)
-        warehouse.staging.apply(silver, lambda: _withdraw_files_read_again(silver, raw, mark))
-        counts = _append(silver, feed, raw, run.time)
-        warehouse.marks.move({feed.ingest_process: run.time})
-        return counts
+        rows = _cleaned(feed, raw, run.time)
+        # Such loads exist only if a run stopped before moving its mark, or the mark was set back.
+        if uncovered := silver.loads_from(mark + TICK):
+            reload = partial(_reload, silver, uncovered, rows, moved)
+            return finished.plus(warehouse.staging.apply(silver, reload))
+        seen = Observation()
+        silver.append(rows.observe(seen, *[F.expr(sql).alias(n) for n, sql in _COUNTS.items()]))
+        warehouse.marks.move(moved)
+        return finished.plus(Counts(**seen.get))
+
+    return warehouse.attempt(run, silver, "APPEND", work)
 
-    return warehouse.log.attempt(run, silver, "APPEND", work)
 
+def _cleaned(feed: Feed, raw: DataFrame, run_time: datetime) -> DataFrame:
+    """Silver rows, each with the number of ``copies`` among the records that it stands for."""
+    rows = clean(feed, raw).withColumn("copies", F.lit(1))
+    rows = drop_copies_within_files(rows) if feed is CUSTOMERS else rows
+    return rows.withColumns(dict.fromkeys(["ingested_at", "first_ingested_at"], F.lit(run_time)))
 
-def _withdraw_files_read_again(silver: Table, raw: DataFrame, mark: datetime) -> Change | None:
-    """Take the files in ``raw`` out of the loads that the mark does not cover.
 
-    Such loads exist only if a run stopped before moving its mark, or the mark was set back.
+def _reload(silver: Table, loads: list[str], rows: DataFrame, marks: dict[str, datetime]) -> Change:
+    """Put ``rows`` in the place of their files' rows in earlier ``loads``.
+
+    A file that has not been modified since keeps the time at which it was first loaded.
     """
-    loads = silver.loads_from(mark + TICK)
-    if not loads:
-        return None
-    files = Lookup(raw.select("input_file").distinct(), ["input_file"])
-    return Change(files.attach_to(silver.read(loads), "left_anti"), loads)
-
-
-def _append(silver: Table, feed: Feed, raw: DataFrame, run_time: datetime) -> Counts:
-    """Write the cleaned records, counting them on the way so that the files are parsed once."""
-    rows = clean(feed, raw)
-    if feed is CUSTOMERS:
-        rows, records = drop_copies_within_files(rows), F.zeroifnull(F.sum("copies"))
-    else:
-        records = F.count("*")
-    seen = Observation()
-    rows = rows.observe(seen, records.alias("rows_read"), F.count("*").alias("rows_written"))
-    silver.append(rows.withColumn("ingested_at", F.lit(run_time)))
-    return Counts(**seen.get)
-
-
-def land_raw(warehouse: Warehouse, feed: Feed, landing: str) -> None:
-    """Append to bronze, unchanged, every file that has not been landed under that name and time.
-
-    No mark is involved, so this also picks up back-dated files. A file counts as landed once it
-    is in the feed's list of files, which is written last.
+    rows, counts = measured_checkpoint(rows, **_COUNTS)
+    stored = silver.read(loads)
+    firsts = stored.groupBy(*FILE).agg(F.min("first_ingested_at").alias("loaded_before"))
+    rows = Lookup(firsts, list(FILE)).attach_to(rows, "left")
+    rows = rows.withColumn("first_ingested_at", F.least("first_ingested_at", "loaded_before"))
+    files = Lookup(rows.select("input_file").distinct(), ["input_file"])
+    others = files.attach_to(stored, "left_anti")
+    return Change(others.unionByName(silver.conform(rows)), loads, marks, Counts(**counts))
+
+
+def land_raw(warehouse: Warehouse, feed: Feed, landing: str, run: Run) -> Counts:
+    """Append to bronze, unchanged, every file that has not been landed under that path and time.
+
+    No mark is involved, so this also picks up back-dated files. Only files within the time span of
+    the new ones are opened. A file counts as landed once it is in the feed's list of files, which
+    is written last.
     """
     bronze, listed = warehouse.bronze(feed), warehouse.bronze_files(feed)
-    file_day = {"file_day": utc_day("file_time")}
-    files = landed_files(warehouse.spark, feed, landing).withColumns(file_day)
-    new = bronze.prepare(files.join(listed.read(), list(listed.schema), "left_anti"))
-
-    def withdraw_unlisted_rows() -> Change | None:
-        unlisted = Lookup(listed.conform(new.rows).distinct(), list(listed.schema))
-        days = bronze.partitions_of(unlisted.attach_to(bronze.read(new.partitions), "left_semi"))
-        return Change(unlisted.attach_to(bronze.read(days), "left_anti"), days) if days else None
-
-    if bronze.exists():
-        warehouse.staging.apply(bronze, withdraw_unlisted_rows)
-    paths = [path for (path,) in new.rows.select("path").collect()]
-    bronze.append(read_feed(warehouse.spark, feed, landing, paths=paths).withColumns(file_day))
-    listed.append_entry(new.rows)
+
+    def work() -> Counts:
+        files = landed_files(warehouse.spark, feed, landing).distinct()
+        unlisted = files.join(listed.read(), list(FILE), "left_anti")
+        new = Lookup(
+            unlisted.withColumn("file_day", utc_day("file_time")),
+            list(FILE),
+            days="collect_set(file_day)",
+            first="unix_micros(min(file_time))",
+            last="unix_micros(max(file_time))",
+        )
+        warehouse.staging.apply(bronze, partial(_withdraw_unlisted, bronze, new))
+        if not new.measured["days"]:
+            return Counts()
+        first, last = (from_epoch_micros(new.measured[end]) for end in ("first", "last"))
+        rows = new.attach_to(read_feed(warehouse.spark, feed, landing, first - TICK, last))
+        bronze.append(rows)
+        landed = new.attach_to(bronze.read(new.measured["days"]), "left_semi").count()
+        listed.append_aside(new.rows)
+        return Counts(landed, landed)
+
+    return warehouse.attempt(run, bronze, "APPEND", work)
+
+
+def _withdraw_unlisted(bronze: Table, new_files: Lookup) -> Change | None:
+    """Take out the rows that a stopped run has written without listing their files."""
+    unlisted = new_files.attach_to(bronze.read(new_files.measured["days"]), "left_semi")
+    days = bronze.partitions_of(unlisted)
+    return Change(new_files.attach_to(bronze.read(days), "left_anti"), days) if days else None
 
 
 def validate_lines(warehouse: Warehouse, lines: DataFrame) -> None:

@@ -1,6 +1,8 @@
 """From silver to gold: the customer master, the loan features and the KPI table."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lendmill.operators.merge import Merge
@@ -8,11 +10,15 @@ from lendmill.plans.customers import MASTER_COLUMNS, latest_changes
 from lendmill.plans.features import same_load_features
 from lendmill.plans.kpis import loan_kpis
 from lendmill.plans.snapshots import SNAPSHOT_KEY
-from lendmill.session import measured_checkpoint
 from lendmill.sources.feeds import CUSTOMERS, LOANS, SNAPSHOTS
+from lendmill.sources.keyed import KeyedTable, Revision
+from lendmill.sources.tables import WHOLE, Batch
 from lendmill.warehouse import Change, Counts, Run, Warehouse
 from lendmill.warehouse.marks import LoadWindow
 
+# After so many merges that overwrote rows, a table's worn partitions are rewritten.
+REVISIONS_PER_COMPACTION = 16
+
 
 def refresh_master(
     warehouse: Warehouse, run: Run, customers: DataFrame | None = None, strict: bool = False
@@ -37,11 +43,9 @@ def refresh_master(
         if strict:
             merge.refuse_if_ambiguous()
         counts = Counts(loaded.count(), merge.rows_written(source.size))
-        return Change(merge.rows(), marks=window.mark_after(), counts=counts)
+        return Change(_revision(master, merge, source), marks=window.mark_after(), counts=counts)
 
-    return warehouse.log.attempt(
-        run, master, "MERGE", lambda: warehouse.staging.apply(master, plan)
-    )
+    return _merge_into(warehouse, master, run, plan)
 
 
 def refresh_features(
@@ -52,10 +56,10 @@ def refresh_features(
 ) -> Counts:
     """Join the newly loaded loans and snapshots, and merge them into the feature table.
 
-    ``loans`` and ``snapshots`` are the load histories, by default the silver tables. Only the
-    days with new rows are read and rewritten. Loans have no id, so several new rows for a stored
-    customer and day cannot be matched to the stored ones; they go to the conflict table. Until
-    both feeds have a new load nothing is merged, so neither is used up without the other.
+    ``loans`` and ``snapshots`` are the load histories, by default the silver tables. Only the days
+    with new rows are read. Loans have no id, so several new rows for a stored customer and day
+    cannot be matched to the stored ones; they go to the conflict table. Until both feeds have a new
+    load nothing is merged, so neither is used up without the other.
     """
     features = warehouse.features
 
@@ -71,43 +75,58 @@ def refresh_features(
             )
         )
         merge = Merge(features.read(source.partitions), source.rows, SNAPSHOT_KEY)
-        # One partition per window, so an attempt that is repeated replaces its own conflicts.
-        warehouse.conflicts.overwrite_partitions(
-            merge.set_aside().withColumn("merged_from", F.lit(loan_window.first))
-        )
+        if merge.is_ambiguous:
+            # One partition per window, so an attempt that is repeated replaces its own conflicts.
+            set_aside = merge.set_aside().withColumn("merged_from", F.lit(loan_window.first))
+            warehouse.staging.finish(warehouse.conflicts)
+            warehouse.conflicts.overwrite_partitions(set_aside)
+            warehouse.conflicts.register(warehouse.database)
         return Change(
-            merge.rows(),
+            _revision(features, merge, source),
             marks=loan_window.mark_after() | snapshot_window.mark_after(),
             counts=Counts(source.size, merge.rows_written(source.size)),
         )
 
-    return warehouse.log.attempt(
-        run, features, "MERGE", lambda: warehouse.staging.apply(features, plan)
-    )
+    return _merge_into(warehouse, features, run, plan)
 
 
 def refresh_kpis(warehouse: Warehouse, run: Run, features: DataFrame | None = None) -> Counts:
     """Rebuild the KPI table from all ``features``, by default the warehouse's own.
 
-    The old contents stay until the new ones are fully computed. Afterwards SQL users find the
-    table under its name.
+    An interrupted merge of the features is finished first. The old KPIs stay until the new ones
+    are fully written.
     """
 
     def work() -> Counts:
-        kpis, counts = measured_checkpoint(
-            loan_kpis(warehouse.features.read() if features is None else features),
-            rows_read="coalesce(sum(loans), 0)",
-            rows_written="count(*)",
-        )
-        warehouse.kpis.overwrite(kpis)
-        warehouse.kpis.register(warehouse.database)
-        return Counts(**counts)
+        warehouse.staging.finish(warehouse.features)
+        kpis = loan_kpis(warehouse.features.read() if features is None else features)
+        seen = Observation()
+        counts = F.zeroifnull(F.sum("loans")).alias("rows_read"), F.count("*").alias("rows_written")
+        warehouse.kpis.overwrite_partitions(kpis.observe(seen, *counts), [WHOLE])
+        return Counts(**seen.get)
+
+    return warehouse.attempt(run, warehouse.kpis, "OVERWRITE", work)
+
+
+def _merge_into(
+    warehouse: Warehouse, table: KeyedTable, run: Run, plan: Callable[[], Change | None]
+) -> Counts:
+    def work() -> Counts:
+        counts = warehouse.staging.apply(table, plan)
+        if (table.latest_version() + 1) % REVISIONS_PER_COMPACTION == 0:
+            warehouse.staging.compact(table)
+        return counts
+
+    return warehouse.attempt(run, table, "MERGE", work)
+
 
-    return warehouse.log.attempt(run, warehouse.kpis, "OVERWRITE", work)
+def _revision(table: KeyedTable, merge: Merge, source: Batch) -> Revision:
+    """Only the rows that a merge inserts or overwrites are written; stored files stay."""
+    overwritten = merge.overwritten() if merge.overwrites else None
+    return table.revision(source.partitions, merge.inserted(), overwritten)
 
 
 def _loaded(warehouse: Warehouse, window: LoadWindow, history: DataFrame | None) -> DataFrame:
     if history is None:
-        silver = warehouse.silver(window.feed)
-        history = silver.read(silver.loads_from(window.first))
+        history = warehouse.history(window.feed, window.first)
     return window.select(history)

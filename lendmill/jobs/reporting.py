@@ -1,7 +1,7 @@
 """Running the reports and models by name, over the tables of a warehouse."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -22,7 +22,7 @@ from lendmill.reports import (
     repayments,
     risk,
 )
-from lendmill.sources.feeds import CUSTOMERS, LOANS, SNAPSHOTS
+from lendmill.sources.feeds import CUSTOMERS, FEEDS, LOANS, SNAPSHOTS
 from lendmill.sources.landing import read_lines
 from lendmill.warehouse import Warehouse
 
@@ -47,6 +47,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         quality.loan_outcomes,
         quality.resent_deliveries,
         quality.snapshot_corrections,
+        quality.merge_conflicts,
         quality.restated_totals,
         quality.amount_outliers,
         operations.job_health,
@@ -84,21 +85,30 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
 
 # All reports call their inputs by these names.
 INPUTS: dict[str, Callable[[Warehouse], object]] = {
-    "records": lambda warehouse: warehouse.silver(CUSTOMERS).read(),
-    "delivered": lambda warehouse: warehouse.silver(SNAPSHOTS).read(),
-    "loans": lambda warehouse: warehouse.dated_loans(),
+    "records": lambda warehouse: warehouse.history(CUSTOMERS),
+    "delivered": lambda warehouse: warehouse.history(SNAPSHOTS),
+    "loans": lambda warehouse: warehouse.history(LOANS),
     "features": lambda warehouse: warehouse.features.read(),
+    "conflicts": lambda warehouse: warehouse.conflicts.read(),
     "audit": lambda warehouse: warehouse.log.audit.read(),
     "errors": lambda warehouse: warehouse.log.errors.read(),
     "marks": lambda warehouse: warehouse.marks.read(),
-    "histories": lambda warehouse: {
-        CUSTOMERS: warehouse.silver(CUSTOMERS).read(),
-        SNAPSHOTS: warehouse.silver(SNAPSHOTS).read(),
-        LOANS: warehouse.dated_loans(),
-    },
+    "histories": lambda warehouse: {feed: warehouse.history(feed) for feed in FEEDS},
 }
 
-OPTION_PARSERS = {date: date.fromisoformat, datetime: utc, int: int, float: float}
+
+def _rates(text: str) -> dict[str, float]:
+    """Read rates that are written as ``EUR:1.08,GBP:1.27``."""
+    return {name: float(rate) for name, rate in (entry.split(":") for entry in text.split(","))}
+
+
+OPTION_PARSERS = {
+    date: date.fromisoformat,
+    datetime: utc,
+    int: int,
+    float: float,
+    Mapping[str, float] | None: _rates,
+}
 
 
 def required_options(name: str) -> list[str]:

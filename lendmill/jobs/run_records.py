@@ -10,9 +10,9 @@ def log_task_runs(warehouse: Warehouse, task_runs: DataFrame, history: DataFrame
     """Append an audit row for each finished task run, given the commit history of the targets."""
     audit = warehouse.log.audit
     rows = audit_rows(task_runs, history)
-    audit.append(audit.empty().unionByName(rows, allowMissingColumns=True))
+    audit.append_aside(audit.empty().unionByName(rows, allowMissingColumns=True))
 
 
 def log_task_errors(warehouse: Warehouse, task_runs: DataFrame) -> None:
     """Append an error row for each failed task run."""
-    warehouse.log.errors.append(error_rows(task_runs))
+    warehouse.log.errors.append_aside(error_rows(task_runs))

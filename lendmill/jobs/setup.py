@@ -1,4 +1,4 @@
-"""Preparing a warehouse, and correcting a mark by hand."""
+"""Preparing a warehouse, naming its tables for SQL, and correcting a mark by hand."""
 
 from datetime import datetime
 
@@ -6,11 +6,31 @@ from lendmill.warehouse import Warehouse
 
 
 def set_up(warehouse: Warehouse) -> None:
-    """Create the mark, audit and error tables where absent. Whatever exists stays as it is."""
+    """Create the mark, audit and error tables where absent, and give them their SQL names.
+
+    Whatever exists stays as it is.
+    """
     warehouse.log.create()
     warehouse.marks.seed()
+    _publish_control_tables(warehouse)
+
+
+def publish_tables(warehouse: Warehouse) -> None:
+    """Give SQL names to the tables of the daily run, and to all other batch tables that exist.
+
+    Nothing is written, so any session can do this from the warehouse's location alone.
+    """
+    _publish_control_tables(warehouse)
+    for table in warehouse.data_tables():
+        if table in warehouse.daily_run_tables() or table.exists():
+            table.register(warehouse.database)
 
 
 def set_mark(warehouse: Warehouse, process: str, time: datetime) -> None:
     """Set one process's mark, usually back, so that its next run does that stretch again."""
     warehouse.marks.move({process: time})
+
+
+def _publish_control_tables(warehouse: Warehouse) -> None:
+    for control in (warehouse.marks, warehouse.log.audit, warehouse.log.errors):
+        control.register(warehouse.database)

@@ -31,7 +31,7 @@ class Merge:
 
     def __init__(self, stored: DataFrame, source: DataFrame, keys: Sequence[str]):
         self._stored = stored
-        self._source = source.select(*stored.columns)
+        self._source = source
         self._keys = list(keys)
         self._values = [name for name in stored.columns if name not in keys]
         offered = self._source.groupBy(*keys).agg(
@@ -50,12 +50,27 @@ class Merge:
 
     def rows(self) -> DataFrame:
         """The stored table after the merge."""
-        overwritten = self._matched.attach_to(self._stored, "left").selectExpr(
-            *[f"`{key}`" for key in self._keys],
-            *[f"IF(source_rows = 1, `_new_{n}`, `{n}`) AS `{n}`" for n in self._values],
-        )
-        inserted = self._matched.attach_to(self._source, "left_anti")
-        return overwritten.unionByName(inserted).select(*self._stored.columns)
+        matched = self._matched.attach_to(self._stored, "left")
+        untouched = matched.where("source_rows IS DISTINCT FROM 1").select(*self._stored.columns)
+        return untouched.union(self.overwritten()).union(self.inserted())
+
+    def overwritten(self) -> DataFrame:
+        """The stored rows that the merge overwrites, with their new values."""
+        matched = self._matched.attach_to(self._stored.select(*self._keys)).where("source_rows = 1")
+        renamed = matched.withColumnsRenamed({f"_new_{name}": name for name in self._values})
+        return renamed.select(*self._stored.columns)
+
+    def inserted(self) -> DataFrame:
+        """The source rows whose key is not stored."""
+        return self._matched.attach_to(self._source, "left_anti").select(*self._stored.columns)
+
+    @property
+    def overwrites(self) -> bool:
+        return self._matched.measured["overwritten_rows"] > 0
+
+    @property
+    def is_ambiguous(self) -> bool:
+        return self._matched.measured["ambiguous_keys"] > 0
 
     def ambiguous_keys(self) -> DataFrame:
         """The ambiguous keys, with their numbers of source rows and stored rows."""
@@ -63,9 +78,9 @@ class Merge:
         return ambiguous.select(*self._keys, "source_rows", "stored_rows")
 
     def set_aside(self) -> DataFrame:
-        """The source rows of the ambiguous keys."""
+        """The source rows of the ambiguous keys, with any further columns that they have."""
         matched = self._matched.attach_to(self._source)
-        return matched.where("source_rows > 1").select(*self._stored.columns)
+        return matched.where("source_rows > 1").select(*self._source.columns)
 
     def refuse_if_ambiguous(self) -> None:
         """Raise ``AmbiguousMerge`` if any key is ambiguous, as a strict ``MERGE`` does."""

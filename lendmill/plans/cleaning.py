@@ -63,6 +63,6 @@ def drop_copies_within_files(customers: DataFrame) -> DataFrame:
 
     The row keeps the place of the last copy, so the latest record of a file stays the latest.
     """
-    return customers.groupBy(*CUSTOMERS.columns, "input_file").agg(
+    return customers.groupBy(*CUSTOMERS.columns, "input_file", "file_time").agg(
         F.max("line_no").alias("line_no"), F.count("*").alias("copies")
     )

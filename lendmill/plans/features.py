@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmill.functions.dates import utc_day
+from lendmill.operators.dedup import DELIVERY_ORDER
 from lendmill.operators.joins import many_to_many_join, salted_join
 from lendmill.plans.cleaning import fill_defaults, flag_high_risk, flag_risky
 from lendmill.plans.customers import identified
@@ -21,14 +22,15 @@ def same_load_features(loans: DataFrame, delivered: DataFrame) -> DataFrame:
     """Each loan with every snapshot row of its customer that was loaded on the same UTC day.
 
     This is the join of the daily run. The row takes the snapshot's date; the loan's own date
-    plays no part, and a loan whose customer has no snapshot in that day's loads drops out.
+    plays no part, and a loan whose customer has no snapshot in that day's loads drops out. The
+    pairs of one loan share a ``loan_key``, a hash of the line that delivered it.
     """
     load_day = utc_day("ingested_at").alias("load_day")
-    # line_no is kept so that the salt also tells equal records apart.
-    left = identified(loans).select("customer_id", load_day, "line_no", *LOAN_VALUES)
-    right = identified(delivered).select(*SNAPSHOT_KEY, load_day, "line_no", *SNAPSHOT_VALUES)
+    loan_key = F.xxhash64(*DELIVERY_ORDER).alias("loan_key")
+    left = identified(loans).select("customer_id", load_day, loan_key, *LOAN_VALUES)
+    right = identified(delivered).select(*SNAPSHOT_KEY, load_day, *SNAPSHOT_VALUES)
     joined = many_to_many_join(left, fill_defaults(right), ["customer_id", "load_day"])
-    return flag_risky(joined.select(*FEATURE_COLUMNS))
+    return flag_risky(joined.select(*FEATURE_COLUMNS, "loan_key"))
 
 
 def same_day_features(loans: DataFrame, delivered: DataFrame, how: str = "inner") -> DataFrame:

@@ -1,28 +1,48 @@
 """Snapshots, features and KPIs by business day, from the extract's load histories."""
 
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmill.functions.dates import utc
-from lendmill.jobs import by_day
+from lendmill.functions.dates import TICK, utc, utc_day
+from lendmill.jobs import by_day, partitioned, repairs
 from lendmill.operators.dedup import DELIVERY_ORDER
+from lendmill.operators.joins import equi_join
 from lendmill.plans.features import as_of_features
-from lendmill.plans.kpis import catch_up_kpis, same_day_kpis
+from lendmill.plans.kpis import KPI_KEYS, catch_up_kpis, same_day_kpis
 from lendmill.plans.snapshots import SNAPSHOT_VALUES, fill_gaps
 from lendmill.queries import shared_sql as sql
-from lendmill.queries.sandbox import Sandbox, read_dated_loans, two_loads
+from lendmill.queries.ingestion import RUN_TIME
+from lendmill.queries.quality import RESENT_DELIVERIES_SQL, resent_loan_files
+from lendmill.queries.sandbox import Sandbox, load_span, read_dated_loans, two_loads
+from lendmill.session import checkpoint, concurrently
 from lendmill.sources.extract import read_extract
+from lendmill.warehouse import Counts, Run, Warehouse, marks
 
 SECOND_LOAD_FROM = utc("2024-03-09")
 SECOND_INSERT_FROM = utc("2024-02-24")
+MIDNIGHT_RUNS = (utc("2024-03-10"), utc("2024-03-11"), utc("2024-03-12"))
+LATER_RUNS_FROM = (utc("2024-03-05"), utc("2024-03-08"))
 
 
 def _histories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_dated_loans(spark, data_dir), read_extract(spark, data_dir, "bronze_drivers")
 
 
+def _load_by_day(sandbox: Sandbox, *beside: Callable[[], None]) -> None:
+    """Store both load histories by day, while other tables are written."""
+    loans, snapshots = _histories(sandbox.spark, sandbox.data_dir)
+    concurrently(
+        sandbox.spark,
+        lambda: by_day.load_loans(sandbox, loans),
+        lambda: by_day.load_snapshots(sandbox, snapshots),
+        *beside,
+    )
+
+
 def load_snapshot_partitions(
     spark: SparkSession, data_dir: str, second_load_from: datetime = SECOND_LOAD_FROM
 ) -> DataFrame:
@@ -152,8 +172,8 @@ def rebuild_feature_days(
 ) -> DataFrame:
     """Backfill a range of days in the stored feature table; shows the whole table."""
     sandbox = Sandbox(spark, data_dir)
-    sandbox.adopt_features()
-    by_day.rebuild_feature_days(sandbox, *_histories(spark, data_dir), first, last)
+    _load_by_day(sandbox, sandbox.adopt_features)
+    repairs.rebuild_feature_days(sandbox, Run(RUN_TIME), first, last)
     return sandbox.features.read()
 
 
@@ -200,10 +220,9 @@ def incremental_kpi_refresh(
     loans, snapshots = _histories(spark, data_dir)
     old_loans, new_loans = two_loads(loans, second_load_from)
     old_snapshots, new_snapshots = two_loads(snapshots, second_load_from)
-    by_day.build_daily_kpis(sandbox, old_loans, old_snapshots)
-    days = by_day.touched_days(new_loans, new_snapshots)
-    by_day.refresh_daily_kpis(sandbox, loans, snapshots, days)
-    return sandbox.daily_kpis.read()
+    _load_by_day(sandbox, lambda: by_day.build_daily_kpis(sandbox, old_loans, old_snapshots))
+    by_day.refresh_daily_kpis(sandbox, by_day.touched_days(new_loans, new_snapshots))
+    return sandbox.daily_kpis.read().drop("total_loan_amount")
 
 
 REFRESHED_KPIS_SQL = f"""
@@ -215,3 +234,130 @@ WITH touched AS (
 SELECT *, date IN (SELECT date FROM touched) AS refreshed
 FROM (SELECT {sql.KPI_KEYS}, {sql.KPI_MEASURES} FROM {sql.SAME_DAY_FEATURES} GROUP BY ALL)
 """
+
+
+def daily_partitioned_run(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = MIDNIGHT_RUNS
+) -> DataFrame:
+    """Run the loads by day and the KPI refresh on three days; shows each job's audit and totals."""
+    sandbox, states = Sandbox(spark, data_dir), []
+    for number, time in enumerate(run_times, start=1):
+        partitioned.run_partitioned(sandbox, Run(time, 0, number), *_histories(spark, data_dir))
+        states.append(checkpoint(_control_totals(sandbox).withColumn("run_time", F.lit(time))))
+    audit = sandbox.log.audit.read().select("run_time", "target", "status", *Counts._fields)
+    return audit.join(reduce(DataFrame.union, states), ["run_time", "target"])
+
+
+def _control_totals(warehouse: Warehouse) -> DataFrame:
+    times = warehouse.marks.read(marks.ALL_PROCESSES)
+    totals = [
+        table.read().select(
+            F.lit(table.name).alias("target"),
+            F.lit(times[process]).alias("watermark_time"),
+            F.count("*").alias("table_rows"),
+            F.zeroifnull(F.sum(amount)).alias("control_total"),
+        )
+        for table, process, amount in (
+            (warehouse.daily_snapshots, marks.LOAD_SNAPSHOTS, "current_debt"),
+            (warehouse.daily_loans, marks.LOAD_LOANS, "loan_amount"),
+            (warehouse.daily_kpis, marks.REFRESH_KPIS, "sum_current_debt"),
+        )
+    ]
+    return reduce(DataFrame.union, totals)
+
+
+PARTITIONED_RUNS_SQL = f"""
+WITH runs AS (
+    SELECT run_time, lag(run_time, 1, '-infinity') OVER (ORDER BY run_time) AS since
+    FROM generate_series(TIMESTAMPTZ '2024-03-10', TIMESTAMPTZ '2024-03-12', INTERVAL 1 DAY)
+        AS times(run_time)),
+loans AS (
+    SELECT *, ingested_at > since AS is_new
+    FROM {sql.DATED_LOANS} JOIN runs ON ingested_at <= run_time),
+delivered AS (
+    SELECT *, ingested_at > since AS is_new
+    FROM {sql.filled("bronze_drivers")} JOIN runs ON ingested_at <= run_time),
+snapshots AS (
+    SELECT * FROM delivered WHERE customer_id IS NOT NULL AND date IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY run_time, customer_id, date ORDER BY {sql.LATEST_FIRST}) = 1),
+touched AS (
+    SELECT run_time, date, true AS is_touched FROM loans WHERE is_new
+    UNION SELECT run_time, date, true FROM delivered WHERE is_new),
+kpis AS (
+    SELECT run_time, date, sum(current_debt) AS debt
+    FROM loans JOIN snapshots USING (run_time, customer_id, date)
+    GROUP BY run_time, {sql.KPI_KEYS}),
+counted(run_time, target, read, written, stored, amount) AS (
+    SELECT run_time, 'daily_snapshots', is_new, false, false, NULL FROM delivered
+    UNION ALL SELECT run_time, 'daily_snapshots', false, is_new, true, current_debt FROM snapshots
+    UNION ALL SELECT run_time, 'daily_loans', is_new, is_new, true, loan_amount FROM loans
+    UNION ALL SELECT run_time, 'daily_kpis', true, false, false, NULL
+        FROM loans JOIN touched USING (run_time, date)
+    UNION ALL SELECT run_time, 'daily_kpis', false, is_touched, true, debt
+        FROM kpis LEFT JOIN touched USING (run_time, date)
+    UNION ALL SELECT run_time, unnest(['daily_snapshots', 'daily_loans', 'daily_kpis']),
+        false, false, false, 0 FROM runs)
+SELECT run_time, target, 'Success' AS status, count(*) FILTER (read) AS rows_read,
+    count(*) FILTER (written) AS rows_written, run_time AS watermark_time,
+    count(*) FILTER (stored) AS table_rows, sum(amount) AS control_total
+FROM counted GROUP BY run_time, target
+"""
+
+
+def recover_unmatched_loans(
+    spark: SparkSession, data_dir: str, later_runs_from: Sequence[datetime] = LATER_RUNS_FROM
+) -> DataFrame:
+    """Let loans wait, over three runs, for their late snapshots; shows entered and waiting ones."""
+    sandbox, histories = Sandbox(spark, data_dir), _histories(spark, data_dir)
+    last_load = max(load_span(history)[1] for history in histories)
+    run_times = [*(time - TICK for time in later_runs_from), last_load]
+    for number, time in enumerate(run_times, start=1):
+        partitioned.match_loans(sandbox, Run(time, 0, number), *histories)
+    loans = sandbox.matched_features.read().unionByName(sandbox.waiting_loans.read(), True)
+    return loans.withColumns({run: F.col(run).cast("int") for run in ("loaded_run", "matched_run")})
+
+
+_RUN_SQL = """1 + (ingested_at >= TIMESTAMPTZ '2024-03-05')::INT
+    + (ingested_at >= TIMESTAMPTZ '2024-03-08')::INT"""
+
+RECOVERED_LOANS_SQL = f"""
+SELECT l.ingested_at, l.input_file, l.line_no, date, customer_id, {sql.LOAN_VALUES},
+    {sql.SNAPSHOT_VALUES}, health_score < 100 AS risky_customer_flag, l.run AS loaded_run,
+    CASE WHEN s.run IS NOT NULL THEN greatest(l.run, s.run) END AS matched_run
+FROM (SELECT *, {_RUN_SQL} AS run FROM {sql.DATED_LOANS}) l
+LEFT JOIN (SELECT *, {_RUN_SQL} AS run FROM {sql.filled("bronze_drivers")}) s
+    USING (customer_id, date)
+QUALIFY row_number() OVER (PARTITION BY l.ingested_at, l.input_file, l.line_no
+    ORDER BY matched_run, s.ingested_at DESC, s.input_file DESC, s.line_no DESC) = 1
+"""
+
+
+def withdraw_loan_deliveries(
+    spark: SparkSession, data_dir: str, faulty_day: date = date(2024, 3, 8)
+) -> DataFrame:
+    """Withdraw the resent loan deliveries and a faulty day's; shows the KPIs and what they lost."""
+    sandbox, (loans, snapshots) = Sandbox(spark, data_dir), _histories(spark, data_dir)
+    _load_by_day(
+        sandbox,
+        lambda: by_day.build_daily_features(sandbox, loans, snapshots),
+        lambda: by_day.build_daily_kpis(sandbox, loans, snapshots),
+    )
+    faulty = loans.where(utc_day("ingested_at") == faulty_day)
+    named = resent_loan_files(spark, data_dir).unionByName(faulty, allowMissingColumns=True)
+    repairs.withdraw_deliveries(sandbox, Run(RUN_TIME), named)
+
+    lost = sandbox.withdrawn_features.read().groupBy(*KPI_KEYS).count()
+    kpis = equi_join(sandbox.daily_kpis.read(), lost, KPI_KEYS, "left", null_safe=True)
+    return kpis.withColumn("withdrawn_loans", F.zeroifnull("count")).drop("refreshed", "count")
+
+
+KPIS_AFTER_WITHDRAWAL_SQL = f"""
+WITH features AS (
+    SELECT *, original_file IS NOT NULL OR ingested_at::DATE = DATE '2024-03-08' AS withdrawn,
+        count(*) FILTER (withdrawn) OVER (PARTITION BY {sql.KPI_KEYS}) AS withdrawn_loans
+    FROM {sql.SAME_DAY_FEATURES}
+    LEFT JOIN ({RESENT_DELIVERIES_SQL}) USING (ingested_at, input_file))
+SELECT {sql.KPI_KEYS}, sum(loan_amount) AS total_loan_amount, {sql.KPI_MEASURES}, withdrawn_loans
+FROM features WHERE NOT withdrawn GROUP BY ALL
+"""

@@ -2,15 +2,21 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lendmill.functions.dates import utc_day
 from lendmill.jobs.daily import run_daily
+from lendmill.jobs.setup import set_mark
 from lendmill.queries import shared_sql as sql
 from lendmill.queries.ingestion import RUN_TIMES
 from lendmill.queries.sandbox import Sandbox
-from lendmill.sources.feeds import FEEDS
+from lendmill.session import checkpoint
+from lendmill.sources.feeds import CUSTOMERS, FEEDS, LOANS, SNAPSHOTS
 from lendmill.warehouse import Run
+from lendmill.warehouse.marks import START
 
 
 def _after_runs(spark: SparkSession, data_dir: str, run_times: Sequence[datetime]) -> Sandbox:
@@ -41,7 +47,11 @@ features_1 AS (SELECT * EXCLUDE (run) FROM pairs WHERE run = 1),
 pairs_2 AS (SELECT * EXCLUDE (run) FROM pairs WHERE run = 2),
 features_2 AS ({sql.merged_features("features_1", "pairs_2")}),
 pairs_3 AS (SELECT * EXCLUDE (run) FROM pairs WHERE run = 3),
-features_3 AS ({sql.merged_features("features_2", "pairs_3")})
+features_3 AS ({sql.merged_features("features_2", "pairs_3")}),
+features AS (
+    SELECT 1 AS run, * FROM features_1 UNION ALL SELECT 2, * FROM features_2
+    UNION ALL SELECT 3, * FROM features_3),
+silver_customers AS (SELECT DISTINCT * FROM customers)
 """
 
 
@@ -69,10 +79,6 @@ def daily_run_audit_trail(
 
 # Without task_run_id, which is random.
 AUDITED_COUNTS_SQL = f"""{_RUNS_SQL},
-features AS (
-    SELECT 1 AS run, * FROM features_1 UNION ALL SELECT 2, * FROM features_2
-    UNION ALL SELECT 3, * FROM features_3),
-silver_customers AS (SELECT DISTINCT * FROM customers),
 merged_keys AS (
     SELECT run, offered, CASE WHEN stored IS NULL THEN offered WHEN offered = 1 THEN stored
         ELSE 0 END AS written
@@ -97,3 +103,105 @@ SELECT run_time, target, 'Success' AS status,
     sum(read)::BIGINT AS rows_read, sum(written)::BIGINT AS rows_written
 FROM counts JOIN runs USING (run) GROUP BY ALL
 """
+
+
+def reprocess_through_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run three days while ingest marks are set back; shows control totals of the final tables.
+
+    The files are read again, but gold ends as if they had not been.
+    """
+    sandbox = Sandbox(spark, data_dir)
+    sandbox.restore_files(*FEEDS)
+    resets = [], [SNAPSHOTS], [CUSTOMERS, LOANS]
+    for number, (time, feeds) in enumerate(zip(RUN_TIMES, resets), start=1):
+        for feed in feeds:
+            set_mark(sandbox, feed.ingest_process, START)
+        run_daily(sandbox, sandbox.landing, Run(time, job_run_id=number))
+
+    load_day, own_day, nothing = utc_day("ingested_at"), F.col("date"), F.lit(None)
+    totals = [
+        table.read()
+        .groupBy(F.lit(table.name).alias("table_name"), day.cast("date").alias("day"))
+        .agg(F.count("*").alias("table_rows"), F.sum(amount).alias("control_total"))
+        for table, day, amount in (
+            (sandbox.silver(CUSTOMERS), load_day, nothing),
+            (sandbox.silver(SNAPSHOTS), load_day, nothing),
+            (sandbox.silver(LOANS), load_day, "loan_amount"),
+            (sandbox.master, nothing, nothing),
+            (sandbox.features, own_day, "loan_amount"),
+            (sandbox.kpis, own_day, "avg_loan_amount"),
+        )
+    ]
+    return reduce(DataFrame.union, totals)
+
+
+REPLAYED_TOTALS_SQL = f"""{_RUNS_SQL},
+stored(table_name, day, amount) AS (
+    SELECT 'silver_loans', DATE '2024-03-14', loan_amount FROM loans
+    UNION ALL SELECT 'silver_customers', DATE '2024-03-14', NULL FROM silver_customers
+    UNION ALL SELECT 'silver_drivers', greatest(run_time::DATE, DATE '2024-03-13'), NULL
+        FROM snapshots
+    UNION ALL SELECT 'customers_master', NULL, NULL FROM silver_customers
+        QUALIFY customer_id IS NULL OR row_number() OVER (PARTITION BY customer_id) = 1
+    UNION ALL SELECT 'feature_loan_txn', date, loan_amount FROM features_3
+    UNION ALL SELECT 'agg_loan_txn', date, avg(loan_amount) FROM features_3
+        GROUP BY {sql.KPI_KEYS})
+SELECT table_name, day, count(*) AS table_rows, sum(amount) AS control_total
+FROM stored GROUP BY ALL
+"""
+
+
+def publish_sql_tables(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES
+) -> DataFrame:
+    """Run three days; shows after each what SQL users find under the names of the nine tables."""
+    sandbox = Sandbox(spark, data_dir)
+    sandbox.restore_files(*FEEDS)
+    control = sandbox.log.audit, sandbox.log.errors, sandbox.marks.table
+    states = []
+    for number, time in enumerate(run_times, start=1):
+        run_daily(sandbox, sandbox.landing, Run(time, job_run_id=number))
+        sizes = (_size_by_name(spark, t.name) for t in (*sandbox.daily_run_tables(), *control))
+        state = reduce(DataFrame.union, sizes).select(F.lit(time).alias("run_time"), "*")
+        states.append(checkpoint(state))
+    return reduce(DataFrame.union, states)
+
+
+def _size_by_name(spark: SparkSession, name: str) -> DataFrame:
+    if "customer_id" not in spark.table(name).columns:
+        return spark.sql(f"SELECT '{name}', count(*), bigint(NULL), bigint(NULL) FROM {name}")
+    return spark.sql(f"""
+        SELECT '{name}' AS table_name, nvl(sum(size), 0) AS table_rows,
+            count(customer_id) AS customers, count(customer_id) - count(known) AS unknown_customers
+        FROM (SELECT customer_id, count(*) AS size FROM {name} GROUP BY ALL)
+        LEFT JOIN (SELECT DISTINCT customer_id, true AS known FROM customers_master)
+            USING (customer_id)""")
+
+
+PUBLISHED_SIZES_SQL = f"""{_RUNS_SQL},
+silver AS (
+    SELECT runs.run, table_name, customer_id FROM (
+        SELECT run, 'silver_customers' AS table_name, customer_id FROM silver_customers
+        UNION ALL SELECT run, 'silver_drivers', customer_id FROM snapshots
+        UNION ALL SELECT run, 'silver_loans', customer_id FROM loans) loaded
+    JOIN runs ON loaded.run <= runs.run),
+master AS (
+    SELECT run, customer_id, true AS known FROM silver WHERE table_name = 'silver_customers'
+    QUALIFY customer_id IS NULL OR row_number() OVER (PARTITION BY run, customer_id) = 1),
+keyed AS (
+    SELECT *, 1 AS size FROM silver
+    UNION ALL SELECT run, 'customers_master', customer_id, 1 FROM master
+    UNION ALL SELECT run, 'feature_loan_txn', customer_id, 1 FROM features
+    UNION ALL SELECT run, unnest(['silver_customers', 'silver_drivers', 'silver_loans',
+        'customers_master', 'feature_loan_txn']), NULL, 0 FROM runs),
+sizes AS (
+    SELECT run, table_name, sum(size)::BIGINT AS table_rows,
+        count(DISTINCT customer_id) AS customers,
+        count(DISTINCT customer_id) FILTER (known IS NULL) AS unknown_customers
+    FROM keyed LEFT JOIN master USING (run, customer_id) GROUP BY ALL
+    UNION ALL SELECT run, unnest(['agg_loan_txn', 'audit_table', 'job_errors', 'watermarks']),
+        unnest([kpis, 6 * run, 0, 6]), NULL, NULL
+    FROM (SELECT run, count(DISTINCT ({sql.KPI_KEYS})) FILTER (category IS NOT NULL) AS kpis
+        FROM runs LEFT JOIN features USING (run) GROUP BY run))
+SELECT run_time, sizes.* EXCLUDE (run) FROM sizes JOIN runs USING (run)
+"""

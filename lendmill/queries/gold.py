@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendmill.jobs import customers as customer_jobs
 from lendmill.jobs.refresh import refresh_features, refresh_kpis, refresh_master
@@ -11,6 +10,7 @@ from lendmill.operators.merge import AmbiguousMerge
 from lendmill.queries import shared_sql as sql
 from lendmill.queries.ingestion import RUN_TIME
 from lendmill.queries.sandbox import Sandbox, load_span
+from lendmill.reports.quality import merge_conflicts
 from lendmill.sources.feeds import CUSTOMERS
 from lendmill.warehouse import Run
 
@@ -96,13 +96,16 @@ def refresh_loan_features(
     return _features_refreshed(spark, data_dir, run_time).features.read()
 
 
-NEW_FEATURES_SQL = f"""
-SELECT s.date, s.customer_id, {sql.LOAN_VALUES}, {sql.SNAPSHOT_VALUES}
+_NEW_PAIRS_SQL = f"""
+SELECT s.date, s.customer_id, {sql.LOAN_VALUES}, {sql.SNAPSHOT_VALUES},
+    (l.ingested_at, l.input_file, l.line_no) AS loan
 FROM {_pending("bronze_loans", "transactions")} l
 JOIN {sql.filled(_pending("bronze_drivers", "customer_drivers"))} s
     ON l.customer_id = s.customer_id AND l.ingested_at::DATE = s.ingested_at::DATE
 """
 
+NEW_FEATURES_SQL = f"SELECT * EXCLUDE (loan) FROM ({_NEW_PAIRS_SQL})"
+
 MERGED_FEATURES_SQL = f"""
 WITH pairs AS ({NEW_FEATURES_SQL})
 SELECT *, health_score < 100 AS risky_customer_flag
@@ -114,18 +117,15 @@ def feature_merge_conflicts(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Refresh the features; shows, per day, what was set aside and so calls for a backfill."""
-    conflicts = _features_refreshed(spark, data_dir, run_time).conflicts.read()
-    return conflicts.groupBy("date", "currency_type").agg(
-        F.count("*").alias("loans"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("loan_amount").alias("total_amount"),
-    )
+    return merge_conflicts(_features_refreshed(spark, data_dir, run_time).conflicts.read())
 
 
 MERGE_CONFLICTS_SQL = f"""
-SELECT date, currency_type, count(*) AS loans, count(DISTINCT customer_id) AS customers,
-    sum(loan_amount) AS total_amount
-FROM (SELECT * FROM ({NEW_FEATURES_SQL}) SEMI JOIN stored_features USING (customer_id, date)
+SELECT date, currency_type, count(*) AS pairs, count(DISTINCT loan) AS loans,
+    count(DISTINCT customer_id) AS customers, sum(loan_amount) FILTER (pair = 1) AS total_amount
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY date, loan) AS pair
+    FROM ({_NEW_PAIRS_SQL}) SEMI JOIN stored_features USING (customer_id, date)
     QUALIFY count(*) OVER (PARTITION BY customer_id, date) > 1)
 GROUP BY ALL
 """

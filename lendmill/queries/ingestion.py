@@ -1,7 +1,7 @@
 """Setting up a warehouse and loading the extract's landed files into it."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,10 @@ from lendmill.jobs.ingest import ingest, land_raw, validate_lines
 from lendmill.jobs.setup import set_mark, set_up
 from lendmill.queries import shared_sql as sql
 from lendmill.queries.sandbox import Sandbox
+from lendmill.session import concurrently
 from lendmill.sources.feeds import CUSTOMERS, FEEDS, LOANS, SNAPSHOTS, Feed
 from lendmill.warehouse import Run, Warehouse
+from lendmill.warehouse.layout import FIRST_LOAD
 from lendmill.warehouse.marks import current_marks
 
 RUN_TIMES = (utc("2024-03-12 12:00"), utc("2024-03-13 12:00"), utc("2024-03-14 12:00"))
@@ -25,7 +27,7 @@ def _ingested(spark: SparkSession, data_dir: str, feed: Feed, run_time: datetime
     sandbox.restore_files(feed)
     sandbox.adopt_marks()
     ingest(sandbox, feed, sandbox.landing, Run(run_time))
-    return sandbox.silver(feed).read().drop("line_no")
+    return sandbox.silver(feed).read().drop("line_no", *FIRST_LOAD)
 
 
 def ingest_customers(
@@ -104,9 +106,10 @@ def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy all landed files into the bronze tables; shows the three together, field by field."""
     sandbox = Sandbox(spark, data_dir)
     sandbox.restore_files(*FEEDS)
+    land = partial(land_raw, sandbox, landing=sandbox.landing, run=Run(RUN_TIME))
+    concurrently(spark, *(partial(land, feed) for feed in FEEDS))
     copies = []
     for feed in FEEDS:
-        land_raw(sandbox, feed, sandbox.landing)
         fields = [f"{name} AS field_{place}" for place, name in enumerate(feed.columns, start=1)]
         copy = sandbox.bronze(feed).read().withColumn("feed", F.lit(feed.name))
         copies.append(copy.selectExpr("feed", "input_file", "file_time", *fields))

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,3 +96,10 @@ def measured_checkpoint(rows: DataFrame, **measures: str) -> tuple[DataFrame, di
     seen = Observation()
     observed = rows.observe(seen, *[F.expr(sql).alias(name) for name, sql in measures.items()])
     return checkpoint(observed), seen.get
+
+
+def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps side by side. All finish before the error of any is raised."""
+    with ThreadPoolExecutor(len(steps)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

@@ -1,6 +1,5 @@
 """The three daily CSV feeds, and how their files are read."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lendmill.functions.dates import day_first_date, iso_date
 from lendmill.functions.numbers import plain_decimal, whole_number
+from lendmill.sources.storage import Storage
 from lendmill.sources.tables import ddl
 
 # Per kind of field: its stored type and its parser, which gives null for unfit text.
@@ -24,8 +24,8 @@ FIELD_KINDS = {
 
 CSV_OPTIONS = {"header": "true", "recursiveFileLookup": "true"}
 
-# A very large file may come in pieces, each with a header: the first in the feed's folder, the
-# others under the same name in the sub-folders part-1, part-2 and so on.
+# A very large file may come in pieces, each with a header: the first under the file's own path,
+# the others under the same name in the sub-folders part-1, part-2 and so on beside it.
 PART_FOLDER = "part-"
 LARGEST_PIECE_BYTES = 1 << 44
 FIRST_RECORD_LINE = 2
@@ -133,14 +133,13 @@ def read_feed(
     landing: str,
     after: datetime | None = None,
     until: datetime | None = None,
-    paths: Collection[str] | None = None,
 ) -> DataFrame:
     """The records, as text, of the files in ``landing/<feed>`` modified in ``(after, until]``.
 
     Fields bind by position, whatever the header says. Empty and missing fields are null, extra
-    ones are dropped and blank lines are skipped. Files outside the window, or not among the
-    ``paths`` taken from ``landed_files``, are never opened. Each record has its ``input_file``,
-    that file's ``file_time``, and a ``line_no`` that rises through the file but may skip numbers.
+    ones are dropped and blank lines are skipped. Files outside the window are never opened. Each
+    record has its ``input_file``, which is the path below the feed's folder, that file's
+    ``file_time``, and a ``line_no`` that rises through the file but may skip numbers.
     """
     reader = spark.read.schema(feed.file_schema).options(**CSV_OPTIONS)
     records = reader.csv(f"{landing}/{feed.name}")
@@ -149,22 +148,19 @@ def read_feed(
         records = records.where(file_time > after)
     if until is not None:
         records = records.where(file_time <= until)
-    if paths is not None:
-        records = records.where(F.col("_metadata.file_path").isin(list(paths)))
     return records.select(
         *feed.renamed_fields(),
-        scanned_file_name().alias("input_file"),
+        scanned_file(spark, feed, landing).alias("input_file"),
         file_time.alias("file_time"),
         _place_in_file().alias("line_no"),
     )
 
 
 def landed_files(spark: SparkSession, feed: Feed, landing: str) -> DataFrame:
-    """The ``path``, ``input_file`` and ``file_time`` of a feed's files, none of which is opened."""
+    """The ``input_file`` and ``file_time`` of a feed's files, none of which is opened."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     return reader.load(f"{landing}/{feed.name}").select(
-        F.col("_metadata.file_path").alias("path"),
-        scanned_file_name().alias("input_file"),
+        scanned_file(spark, feed, landing).alias("input_file"),
         F.col("modificationTime").alias("file_time"),
     )
 
@@ -174,14 +170,20 @@ def stream_feed(spark: SparkSession, feed: Feed, landing: str) -> DataFrame:
     reader = spark.readStream.schema(feed.file_schema).options(**CSV_OPTIONS)
     # By default a stream silently skips files that are a week older than the newest it has seen.
     records = reader.option("maxFileAge", "365000d").csv(f"{landing}/{feed.name}")
-    return records.select(*feed.renamed_fields(), scanned_file_name().alias("input_file"))
-
-
-def scanned_file_name() -> Column:
-    """The scanned file's name. Spark reports it percent-encoded, but with a plus left as it is."""
-    name = F.col("_metadata.file_name")
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name.contains("%"), decoded).otherwise(name)
+    input_file = scanned_file(spark, feed, landing).alias("input_file")
+    return records.select(*feed.renamed_fields(), input_file)
+
+
+def scanned_file(spark: SparkSession, feed: Feed, landing: str) -> Column:
+    """The scanned file's path below its feed's folder, which is the same for all its pieces."""
+    folder = f"{Storage(spark, landing).uri_path(f'{landing}/{feed.name}')}/"
+    uri = F.col("_metadata.file_path")
+    path = F.substr(uri, F.instr(uri, folder) + len(folder))
+    whole = F.regexp_replace(path, f"{PART_FOLDER}[0-9]+/(?=[^/]*$)", "")
+    path = F.when(scanned_part() > 0, whole).otherwise(path)
+    # Spark reports it percent-encoded, but with a plus left as it is.
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(path)
 
 
 def scanned_part() -> Column:

@@ -1,17 +1,18 @@
 """A landing folder as a table with one row per line of each file, and back."""
 
 import math
+import posixpath
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendmill.functions.numbers import quotient
 from lendmill.functions.text import is_blank
 from lendmill.operators.joins import Lookup
 from lendmill.session import checkpoint
-from lendmill.sources.feeds import FEEDS, PART_FOLDER, Feed, scanned_file_name, scanned_part
-from lendmill.sources.storage import Storage
+from lendmill.sources.feeds import FEEDS, PART_FOLDER, Feed, scanned_file, scanned_part
+from lendmill.sources.storage import Storage, side_by_side
 
 LINES_PER_PART = 1_000_000
 STAND_IN_HEADER = "header"
@@ -45,7 +46,7 @@ def read_lines(spark: SparkSession, landing: str) -> DataFrame:
 def _scan_lines(spark: SparkSession, feed: Feed, landing: str) -> DataFrame:
     return spark.read.text(f"{landing}/{feed.name}", recursiveFileLookup=True).select(
         F.lit(feed.name).alias("feed"),
-        scanned_file_name().alias("file_name"),
+        scanned_file(spark, feed, landing).alias("file_name"),
         scanned_part().alias("part"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row"),
@@ -57,6 +58,8 @@ def _scan_lines(spark: SparkSession, feed: Feed, landing: str) -> DataFrame:
 def restore_landing(lines: DataFrame, landing: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Write archived lines back as ``landing/<feed>/<file_name>``, with each file's own time.
 
+    A name may lead into sub-folders.
+
     The executors write the text, a long file in several pieces so that no task gets all of it.
     Only the list of files comes back, to give each its name and modification time.
     """
@@ -72,18 +75,20 @@ def restore_landing(lines: DataFrame, landing: str, lines_per_part: int = LINES_
         F.max(F.unix_micros("file_time")).alias("micros")
     )
 
+    def put_in_place(piece: Row) -> None:
+        sub_folder, name = posixpath.split(_checked(piece.file_name))
+        part_folder = f"{PART_FOLDER}{piece.part}" if piece.part else ""
+        folder = posixpath.join(landing, piece.feed, sub_folder, part_folder)
+        storage.make_folder(folder)
+        written = f"{work}/text/piece={piece.piece}"
+        (draft,) = storage.children(written)
+        # File systems keep milliseconds. Going up keeps a file just after a cut-off after it.
+        storage.set_modified(f"{written}/{draft}", math.ceil(piece.micros / 1000))
+        storage.move(f"{written}/{draft}", posixpath.join(folder, name))
+
     with storage.work_folder(landing) as work:
         _write_pieces(lines, f"{work}/text", lines_per_part)
-        for piece in pieces.toLocalIterator():
-            folder = f"{landing}/{piece.feed}"
-            if piece.part:
-                folder = f"{folder}/{PART_FOLDER}{piece.part}"
-                storage.make_folder(folder)
-            written = f"{work}/text/piece={piece.piece}"
-            (name,) = storage.children(written)
-            # File systems keep milliseconds. Going up keeps a file just after a cut-off after it.
-            storage.set_modified(f"{written}/{name}", math.ceil(piece.micros / 1000))
-            storage.move(f"{written}/{name}", f"{folder}/{_checked(piece.file_name)}")
+        side_by_side(put_in_place, pieces.toLocalIterator())
 
 
 def _write_pieces(lines: DataFrame, folder: str, lines_per_part: int) -> None:
@@ -106,6 +111,6 @@ def _write_pieces(lines: DataFrame, folder: str, lines_per_part: int) -> None:
 
 
 def _checked(file_name: str) -> str:
-    if not file_name or "/" in file_name or file_name.startswith((".", "_")):
+    if any(not name or name.startswith((".", "_")) for name in file_name.split("/")):
         raise ValueError(f"{file_name!r} cannot be the name of a landed file")
     return file_name

@@ -1,11 +1,25 @@
 """Folder and small-file operations on whatever file system Spark is configured for."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import batched
 
 from pyspark.sql import SparkSession
 
+# The glob pattern of the names that Spark reads; markers and checksums start with _ or a point.
+VISIBLE = "[^_.]*"
+
+PARALLEL_CALLS = 16
+
+
+def side_by_side[T](call: Callable[[T], object], items: Iterable[T]) -> None:
+    """Make a file-system call for each item, many at once, since each may be a round trip."""
+    with ThreadPoolExecutor(PARALLEL_CALLS) as threads:
+        for some in batched(items, 100 * PARALLEL_CALLS):
+            list(threads.map(call, some))
+
 
 class Storage:
     """The Hadoop file system that holds ``root``: local disk, HDFS or an object store."""
@@ -23,6 +37,10 @@ class Storage:
         """The path with its scheme and host, as libraries other than Hadoop need it."""
         return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
 
+    def uri_path(self, path: str) -> str:
+        """The absolute path without scheme and host, encoded as in Spark's ``_metadata``."""
+        return self._files.makeQualified(self._path(path)).toUri().getRawPath()
+
     def children(self, folder: str) -> list[str]:
         """The names in a folder, without the marker and checksum files that Spark skips."""
         if not self.exists(folder):
@@ -35,6 +53,11 @@ class Storage:
         matches = self._files.globStatus(self._path(pattern))
         return matches[0].getPath().getName() if matches else None
 
+    def matches(self, pattern: str) -> list[str]:
+        """The names of all paths that match a glob pattern."""
+        matches = self._files.globStatus(self._path(pattern))
+        return [match.getPath().getName() for match in matches or []]
+
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 

@@ -1,28 +1,31 @@
 """Parquet tables with a declared schema."""
 
 import secrets
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from lendmill.functions.dates import from_epoch_micros
 from lendmill.functions.predicates import PartitionValue
-from lendmill.operators.joins import equi_join
+from lendmill.operators.joins import Lookup, equi_join
 from lendmill.session import measured_checkpoint
-from lendmill.sources.storage import Storage
+from lendmill.sources.storage import VISIBLE, Storage, side_by_side
 
 Schema = Mapping[str, str]
+Sieve = Callable[[DataFrame], DataFrame]
 
 # A partition is named by its value, or by the label that this has in a folder name.
 Partition = PartitionValue | str
 
-# The glob pattern of the names that Spark reads; markers and checksums start with _ or a point.
-VISIBLE = "[^_.]*"
+# A table derived from this has one partition. Spark replaces a partition only once its new files
+# are complete, whereas it empties an unpartitioned table before it writes.
+WHOLE = "0"
 
 MANY_FILES = 16
 SMALL_FILE_BYTES = 4 * 1024 * 1024
@@ -42,6 +45,10 @@ def partition_label(value: Partition) -> str:
     return str(value)
 
 
+def every_row(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class Batch(NamedTuple):
     rows: DataFrame
     size: int
@@ -54,6 +61,8 @@ class Table:
 
     ``partition`` names the column that the folder is split by. If ``derived_from`` is given,
     that column is not part of the schema but computed from it, as an int, by this SQL expression.
+    With ``rows_per_file``, a write gives a partition at most one file per so many rows, rounded
+    up; otherwise Spark sizes the files.
     """
 
     spark: SparkSession
@@ -61,6 +70,7 @@ class Table:
     schema: Schema
     partition: str | None = None
     derived_from: str | None = None
+    rows_per_file: int | None = None
 
     @property
     def name(self) -> str:
@@ -78,33 +88,72 @@ class Table:
         return self.storage.exists(self.path)
 
     def empty(self) -> DataFrame:
-        nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
-        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        return self.spark.sql(_no_rows(self.schema))
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The table's rows, or those of some partitions; the others are then not even listed."""
-        wanted = [self.path] if partitions is None else sorted(map(self._folder, partitions))
-        folders = [folder for folder in wanted if self.storage.exists(folder)]
-        if not folders:
+    def read(
+        self, partitions: Collection[Partition] | None = None, sift: Sieve = every_row
+    ) -> DataFrame:
+        """The table's rows, or those of some partitions; the others are then not even listed.
+
+        ``sift`` picks the wanted keys straight after the scan.
+        """
+        return sift(self._scan(partitions)).select(*self.schema)
+
+    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that share a key with ``rows``; null equals null.
+
+        A key always belongs in the same partition, and only those of ``rows`` are read. For a
+        small batch they are sifted where they lie, without a shuffle. If the load time is part of
+        the key, the files of other loads are skipped by their statistics.
+        """
+        if not self.exists():
             return self.empty()
-        schema = {**self.schema, self.partition: "int"} if self.derived_from else self.schema
-        reader = self.spark.read.schema(ddl(schema)).options(basePath=self.path, timeZone="UTC")
-        return reader.parquet(*folders).select(*self.schema)
+        loaded = "ingested_at" if "ingested_at" in keys else "NULL"
+        wanted = Lookup(
+            rows.selectExpr(*keys, f"{self._partition_sql or 0} AS _partition").distinct(),
+            keys,
+            null_safe=True,
+            partitions="collect_set(array(_partition))",
+            first=f"unix_micros(timestamp(min({loaded})))",
+            last=f"unix_micros(timestamp(max({loaded})))",
+        )
+
+        def sift(stored: DataFrame) -> DataFrame:
+            if wanted.measured["first"] is not None:
+                span = (from_epoch_micros(wanted.measured[end]) for end in ("first", "last"))
+                stored = stored.where(F.col(loaded).between(*span))
+            return wanted.attach_to(stored, "left_semi")
+
+        partitions = {value for (value,) in wanted.measured["partitions"]}
+        return self.read(partitions if self.partition else None, sift)
 
     def loads_from(self, first: datetime) -> list[str]:
         """For a table split by load time: the labels of its loads at ``first`` or later."""
         labels = (name.partition("=")[2] for name in self.storage.children(self.path))
         return [label for label in labels if label >= partition_label(first)]
 
-    def fragmented_partitions(self) -> list[str]:
-        """The labels of the partitions that consist of many files, mostly small ones."""
+    def files(self) -> DataFrame:
+        """Each partition's ``label``, its number of data ``files`` and their ``mean_bytes``."""
         if not self.exists():
-            return []
+            schema = {"label": "string", "files": "bigint", "mean_bytes": "double"}
+            return self.spark.sql(_no_rows(schema))
         files = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
-        folders = files.groupBy(F.regexp_extract("path", "=([^/=]*)/[^/]*$", 1).alias("label"))
-        sizes = folders.agg(F.count("*").alias("files"), F.avg("length").alias("mean_bytes"))
-        fragmented = sizes.where(f"files >= {MANY_FILES} AND mean_bytes < {SMALL_FILE_BYTES}")
-        return [row.label for row in fragmented.collect()]
+        folders = files.groupBy(scanned_label().alias("label"))
+        return folders.agg(F.count("*").alias("files"), F.avg("length").alias("mean_bytes"))
+
+    def fragmented_partitions(self) -> set[str]:
+        """The labels of the partitions that are worth rewriting.
+
+        They have more files than ``rows_per_file`` allows or, without that, many small ones.
+        """
+        if self.rows_per_file and self.exists():
+            sizes = self._scan(None).groupBy(scanned_label().alias("label")).count()
+            excess = F.col("files") > F.ceil(F.col("count") / self.rows_per_file)
+            fragmented = self.files().join(sizes, "label").where(excess)
+        else:
+            small = f"files >= {MANY_FILES} AND mean_bytes < {SMALL_FILE_BYTES}"
+            fragmented = self.files().where(small)
+        return {row.label for row in fragmented.collect()}
 
     def verify(self) -> None:
         """Raise if a stored file lacks a declared column, which would read as nulls."""
@@ -144,38 +193,39 @@ class Table:
         are never rewritten, and doing it again appends nothing.
         """
         if self.exists():
-            stored = self._near(rows, keys).select(*keys)
+            stored = self.matching(rows, keys).select(*keys)
             rows = equi_join(rows, stored, keys, "left_anti", null_safe=True)
         self.append(rows)
 
-    def _near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows that might share a key with ``rows``.
-
-        They are in the same partitions and, if the load time is part of the key, in the same
-        stretch of loads. A late row then skips the older files of its day by their statistics.
-        """
-        by_load = "ingested_at" in keys
-        if not (self.partition or by_load):
-            return self.read()
-        loaded = "ingested_at" if by_load else "NULL"
-        partitions, first, last = rows.selectExpr(
-            f"collect_set(array({self._partition_sql or 0}))", f"min({loaded})", f"max({loaded})"
-        ).first()
-        stored = self.read({value for (value,) in partitions} if self.partition else None)
-        if first is None:
-            return stored
-        return stored.where(F.col(loaded).between(first.astimezone(), last.astimezone()))
-
     def append_entry(self, rows: DataFrame) -> None:
-        """Append a few control rows at once to an unpartitioned table that has other writers.
+        """Append a few control rows all at once, as ``append_aside`` does."""
+        self.append_aside(rows.coalesce(1))
 
-        Concurrent appends to one folder would share Spark's temporary directory, so the entry is
-        written on the side, as a single file, and then moved in.
+    def append_aside(self, rows: DataFrame, file_prefix: str = "") -> None:
+        """Append to a table that may have other writers.
+
+        Concurrent appends to one folder would share Spark's temporary directory, so the files are
+        written on the side and then moved in.
         """
         with self.storage.work_folder(self.path) as folder:
-            self._writer(rows.coalesce(1)).mode("append").parquet(folder)
-            for name in self.storage.children(folder):
-                self.storage.move(f"{folder}/{name}", f"{self.path}/{name}")
+            self.stage(rows, f"{folder}/rows")
+            self.take_in(f"{folder}/rows", file_prefix)
+
+    def stage(self, rows: DataFrame, folder: str) -> None:
+        """Write rows to a new folder, laid out as the table is."""
+        self._writer(rows).parquet(folder)
+
+    def take_in(self, folder: str, file_prefix: str = "") -> None:
+        """Move in whatever files ``stage`` has left in a folder, with a prefix to their names."""
+
+        def move(sub_folder: str) -> None:
+            source, target = f"{folder}/{sub_folder}", f"{self.path}/{sub_folder}"
+            self.storage.make_folder(target)
+            for name in self.storage.children(source):
+                self.storage.move(f"{source}/{name}", f"{target}/{file_prefix}{name}")
+
+        self.storage.make_folder(self.path)
+        side_by_side(move, self.storage.children(folder) if self.partition else ["."])
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole contents. ``rows`` must not be read from this table."""
@@ -194,37 +244,80 @@ class Table:
             if old_file and self.storage.exists(f"{folder}/{old_file}"):
                 self.empty().drop(self.partition).write.mode("overwrite").parquet(folder)
 
-    def register(self, database: str | None = None) -> None:
-        """Let SQL users read the table by name: in this session, and in ``database`` if given."""
-        self.read().createOrReplaceTempView(self.name)
+    def register(self, database: str | None = None, shown: str = "{}") -> None:
+        """Let SQL users read the table by name: in this session, and in ``database`` if given.
+
+        The name lists the files anew for every query. A table that has no file yet must be
+        registered again after its first write. ``shown`` may wrap the query of all its rows.
+        """
+        query = f"SELECT {', '.join(_typed_columns(self.schema))} FROM {self._rows_in_sql}"
+        if not self.storage.first_match(f"{self.path}/{VISIBLE}"):
+            query = _no_rows(self.schema)
+        query = shown.format(query)
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{self.name}` AS {query}")
         if database:
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW `{database}`.`{self.name}` AS "
-                f"SELECT {', '.join(self._typed_columns())} FROM parquet.`{self.path}`"
-            )
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{self.name}` AS {query}")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows``, in their declared order and types."""
-        return rows.selectExpr(*self._typed_columns())
+        return rows.selectExpr(*_typed_columns(self.schema))
+
+    @property
+    def _file_schema(self) -> Schema:
+        return self.schema
+
+    @property
+    def _rows_in_sql(self) -> str:
+        return f"parquet.`{self.path}` WITH ('timeZone' = 'UTC')"
+
+    def _scan(self, partitions: Collection[Partition] | None, names: str = "*") -> DataFrame:
+        folders = [folder for folder in self._folders(partitions) if self.storage.exists(folder)]
+        schema = {**self._file_schema, **({self.partition: "int"} if self.derived_from else {})}
+        if not folders:
+            return self.spark.sql(_no_rows(schema))
+        reader = self.spark.read.schema(ddl(schema)).options(basePath=self.path, timeZone="UTC")
+        return reader.parquet(*folders, pathGlobFilter=names)
+
+    def _folders(self, partitions: Collection[Partition] | None) -> list[str]:
+        return [self.path] if partitions is None else sorted(map(self._folder, partitions))
 
     def _folder(self, partition: Partition) -> str:
         return f"{self.path}/{self.partition}={partition_label(partition)}"
 
-    def _typed_columns(self) -> list[str]:
-        return [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
-
     def _overwrite(self, rows: DataFrame, extent: str) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", extent)
         writer.mode("overwrite").parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = self.conform(rows)
+        rows = rows.selectExpr(*_typed_columns(self._file_schema))
         if self.partition is None:
             return rows.write
         if self.derived_from:
             rows = rows.withColumn(self.partition, F.expr(self.derived_from))
-        # A table split by load time gets one partition per write and needs no shuffle. For the
-        # others, rebalancing gives small partitions one file and splits large ones over tasks.
-        if self.schema.get(self.partition) != "timestamp":
-            rows = rows.hint("rebalance", self.partition)
-        return rows.write.partitionBy(self.partition).option("timeZone", "UTC")
+        return self._arranged(rows).write.partitionBy(self.partition).option("timeZone", "UTC")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Give small partitions one task, and so one file, and split large ones over several."""
+        if self.rows_per_file:
+            files = F.ceil(F.count("*") / self.rows_per_file).alias("_files")
+            allowed = Lookup(rows.groupBy(self.partition).agg(files), [self.partition], True)
+            file = F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
+            return allowed.attach_to(rows).repartition(self.partition, file).drop("_files")
+        # A table split by load time gets one partition per write and needs no shuffle.
+        if self.schema.get(self.partition) == "timestamp" or self.derived_from == WHOLE:
+            return rows
+        return rows.hint("rebalance", self.partition)
+
+
+def scanned_label() -> Column:
+    """The label of the partition that the scanned file lies in."""
+    return F.url_decode(F.regexp_extract("_metadata.file_path", "=([^/=]*)/[^/]*$", 1))
+
+
+def _typed_columns(schema: Schema) -> list[str]:
+    return [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.items()]
+
+
+def _no_rows(schema: Schema) -> str:
+    nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()]
+    return f"SELECT {', '.join(nulls)} WHERE false"

@@ -3,5 +3,6 @@
 Loans arrive weeks late, and a stray far-off date would push an event-time watermark past all real
 data, so no stream here sets one. State that grows only with customers or report groups lives in
 Spark's state store. State that grows with the rows lives in tables partitioned by day, of which a
-batch reads only the days that it touches.
+batch reads only the days that it touches. It picks out its own keys before any shuffle, and writes
+only the keys that it changes.
 """

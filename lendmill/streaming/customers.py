@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from lendmill.functions.numbers import sum_where
 from lendmill.operators.dedup import DELIVERY_ORDER, earliest_per_key
+from lendmill.operators.joins import Lookup
 from lendmill.plans.cleaning import RISKY_BELOW, dated_loans, fill_defaults, is_risky
 from lendmill.plans.customers import DETAILS, identified
 from lendmill.plans.snapshots import SNAPSHOT_KEY, has_key
-from lendmill.session import checkpoint
+from lendmill.session import checkpoint, measured_checkpoint
 from lendmill.sources.feeds import CUSTOMERS
 from lendmill.streaming.live import LiveTable, fed_by_aggregate, fed_in_batches
 from lendmill.warehouse import Change, Warehouse
@@ -53,7 +54,7 @@ def live_master(warehouse: Warehouse, records: DataFrame) -> LiveTable:
         )
         .select("customer_id", "latest.*", *SEEN)
     )
-    return fed_by_aggregate(warehouse, table, customers, ["customer_id"])
+    return fed_by_aggregate(warehouse, table, customers)
 
 
 def live_risk_alerts(warehouse: Warehouse, delivered: DataFrame) -> LiveTable:
@@ -65,19 +66,16 @@ def live_risk_alerts(warehouse: Warehouse, delivered: DataFrame) -> LiveTable:
     last_scores = warehouse.by_customer("live_last_scores", LAST_SCORE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        def plan() -> Change:
-            known = last_scores.read(last_scores.partitions_of(batch))
-            flipped = is_risky() != (F.col("previous_score") < RISKY_BELOW)
-            notable = checkpoint(_accepted_scores(known, batch).where(flipped | F.col("is_last")))
-            # Alerts go first: once the scores are stored, a repeated batch has nothing newer.
-            alert = F.when(is_risky(), "became_risky").otherwise("cleared")
-            alerts.append_missing(notable.where(flipped).withColumn("alert", alert), SNAPSHOT_KEY)
-            return Change(notable.where("is_last"))
-
-        warehouse.staging.apply(last_scores, plan)
+        known = last_scores.matching(batch, ["customer_id"])
+        flipped = is_risky() != (F.col("previous_score") < RISKY_BELOW)
+        notable = checkpoint(_accepted_scores(known, batch).where(flipped | F.col("is_last")))
+        # Alerts go first: once the scores are stored, a repeated batch has nothing newer.
+        alert = F.when(is_risky(), "became_risky").otherwise("cleared")
+        alerts.append_missing(notable.where(flipped).withColumn("alert", alert), SNAPSHOT_KEY)
+        last_scores.upsert(notable.where("is_last"))
 
     scores = fill_defaults(delivered.where(has_key()).select(*LAST_SCORE, *DELIVERY_ORDER))
-    return fed_in_batches(warehouse, alerts, scores, handle, appended=[alerts])
+    return fed_in_batches(warehouse, alerts, scores, handle, appended=[alerts, last_scores])
 
 
 def _accepted_scores(known: DataFrame, batch: DataFrame) -> DataFrame:
@@ -102,31 +100,36 @@ def live_borrowing_bursts(warehouse: Warehouse, loans: DataFrame) -> LiveTable:
     """Each streak of consecutive days in which a customer took three or more loans.
 
     Shorter streaks are kept in a second table, since a late loan can extend or unite them. Both
-    tables are split by the week in which a streak ends, so settled weeks are not rewritten.
+    tables are split by the week in which a streak ends. A batch replaces only the streaks of its
+    own customers that reach one of its days.
     """
-    by_week = {"partition": "end_week", "derived_from": "int(floor(unix_date(end_date) / 7))"}
-    bursts = warehouse.table("live_borrowing_bursts", STREAK, **by_week)
-    streaks = warehouse.table("live_borrowing_streaks", STREAK | {"batch_id": "bigint"}, **by_week)
+    by_week = "end_week", "int(floor(unix_date(end_date) / 7))", ("customer_id", "end_date")
+    bursts = warehouse.table("live_borrowing_bursts", STREAK, *by_week)
+    streaks = warehouse.table("live_borrowing_streaks", STREAK | {"batch_id": "bigint"}, *by_week)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def plan() -> Change | None:
-            new = _one_day_streaks(batch)
             days = [day for (day,) in batch.select("date").distinct().collect()]
-            reached = streaks.read().where(_touches_any(days)).select(*STREAK)
-            weeks = streaks.partitions_of(reached.unionByName(new))
-            stored = streaks.read(weeks)
+            borrowers = Lookup(batch.select("customer_id").distinct(), ["customer_id"])
+            theirs = streaks.read(sift=lambda rows: borrowers.attach_to(rows, "left_semi"))
+            reached, seen = measured_checkpoint(
+                theirs.where(_touches_any(days)), done=f"count_if(batch_id = {batch_id})"
+            )
             # Sums must not take in a batch twice. The streaks are changed last, and all or
             # nothing, so one row with this batch's id shows that the whole batch is done.
-            if not stored.where(F.col("batch_id") == batch_id).isEmpty():
+            if seen["done"]:
                 return None
-            united = checkpoint(_unite(stored.select(*STREAK).unionByName(new)))
-            bursts.overwrite_partitions(united.where(F.col("loans") >= BURST_LOANS), weeks)
-            return Change(united.withColumn("batch_id", F.lit(batch_id)), weeks)
+            united = _unite(reached.select(*STREAK).unionByName(_one_day_streaks(batch)))
+            united = checkpoint(united.withColumn("batch_id", F.lit(batch_id)))
+            is_burst = F.col("loans") >= BURST_LOANS
+            bursts.upsert(united.where(is_burst), removed=reached.where(is_burst))
+            return Change(streaks.revision(None, replacing=united, removed=reached))
 
         warehouse.staging.apply(streaks, plan)
 
     counted = dated_loans(loans.select(*SNAPSHOT_KEY, "currency_type", "loan_amount"))
-    return fed_in_batches(warehouse, bursts, counted.where(has_key()), handle)
+    counted = counted.where(has_key())
+    return fed_in_batches(warehouse, bursts, counted, handle, appended=[bursts, streaks])
 
 
 def _touches_any(days: list[date]) -> Column:

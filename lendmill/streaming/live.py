@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lendmill.operators.joins import equi_join
+from lendmill.sources.keyed import KeyedTable
 from lendmill.sources.tables import Table
-from lendmill.warehouse import Change, Warehouse
+from lendmill.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -61,20 +61,10 @@ def fed_in_batches(
     return LiveTable(table, writer.option("checkpointLocation", warehouse.stream_checkpoint(table)))
 
 
-def fed_by_aggregate(
-    warehouse: Warehouse, table: Table, aggregate: DataFrame, keys: Sequence[str]
-) -> LiveTable:
+def fed_by_aggregate(warehouse: Warehouse, table: KeyedTable, aggregate: DataFrame) -> LiveTable:
     """Mirror a streaming aggregate in ``table``: each batch replaces the groups it has changed."""
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        def plan() -> Change:
-            stored = table.read(table.partitions_of(changed))
-            kept = equi_join(stored, changed.select(*keys), keys, "left_anti", null_safe=True)
-            return Change(kept.unionByName(table.conform(changed)))
-
-        if table.exists():
-            warehouse.staging.apply(table, plan)
-        else:
-            table.append(changed)
+        table.upsert(changed)
 
-    return fed_in_batches(warehouse, table, aggregate, handle, "update")
+    return fed_in_batches(warehouse, table, aggregate, handle, "update", appended=[table])

@@ -1,29 +1,35 @@
 """Streams that keep loan features and KPIs current. Loans come with their dd/MM/yyyy dates."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.functions.predicates import is_one_of
 from lendmill.operators.dedup import DELIVERY_ORDER
 from lendmill.plans.cleaning import dated_loans
 from lendmill.plans.features import same_day_features
-from lendmill.plans.kpis import PRODUCT, same_day_kpis
-from lendmill.plans.snapshots import has_key
-from lendmill.sources.feeds import LOANS, SNAPSHOTS, Feed
-from lendmill.sources.tables import Table
+from lendmill.plans.kpis import PRODUCT, loan_kpis
+from lendmill.plans.snapshots import SNAPSHOT_KEY, has_key
+from lendmill.session import measured_checkpoint
+from lendmill.sources.feeds import SNAPSHOTS
 from lendmill.streaming.live import LiveTable, fed_by_aggregate, fed_in_batches
 from lendmill.warehouse import Warehouse
-from lendmill.warehouse.layout import DELIVERY, KPI_GROUP, KPI_MEASURES, LOAN_WITH_SNAPSHOT, RISKY
+from lendmill.warehouse.layout import (
+    DATED_LOAN,
+    DELIVERY,
+    KPI_GROUP,
+    KPI_MEASURES,
+    KPI_TOTAL,
+    LOAN_WITH_SNAPSHOT,
+    RISKY,
+)
+
+DAY_AND_PRODUCT = ("date", *PRODUCT)
 
 
 def live_loan_kpis(warehouse: Warehouse, loans: DataFrame) -> LiveTable:
     """The KPIs that need no snapshot, by date, term, currency and channel."""
-    keys = ["date", *PRODUCT]
     kpis = (
         dated_loans(loans)
-        .groupBy(*keys)
+        .groupBy(*DAY_AND_PRODUCT)
         .agg(
             F.count("*").alias("loans"),
             F.sum("loan_amount").alias("total_loan_amount"),
@@ -33,76 +39,66 @@ def live_loan_kpis(warehouse: Warehouse, loans: DataFrame) -> LiveTable:
             F.max("interest_rate").alias("max_interest_rate"),
         )
     )
-    table = warehouse.by_day("live_loan_kpis", dict(kpis.dtypes))
-    return fed_by_aggregate(warehouse, table, kpis, keys)
+    table = warehouse.by_day("live_loan_kpis", dict(kpis.dtypes), DAY_AND_PRODUCT)
+    return fed_by_aggregate(warehouse, table, kpis)
 
 
 def live_features(warehouse: Warehouse, loans: DataFrame, delivered: DataFrame) -> LiveTable:
-    """Every loan, with the latest snapshot of its customer and day as soon as there is one.
+    """Every loan, with the latest snapshot of its customer and day as soon as there is one."""
+    join = _LiveJoin(warehouse, "live_features")
 
-    Only a day with a new snapshot is rewritten. On all other days, and among the undated loans,
-    the stored rows are still right and the new loans are appended.
-    """
-    table = warehouse.by_day("live_features", DELIVERY | LOAN_WITH_SNAPSHOT | RISKY)
-
-    def update(batch: DataFrame, arrivals: Table) -> None:
-        redone = arrivals.partitions_of(_rows_of(SNAPSHOTS, batch))
-        if redone:
-            table.overwrite_partitions(same_day_features(*_feeds_of(arrivals.read(redone)), "left"))
-        if extended := arrivals.partitions_of(batch) - redone:
-            new_loans = _rows_of(LOANS, batch).where(is_one_of("date", extended))
-            snapshots = _rows_of(SNAPSHOTS, arrivals.read(extended - {None}))
-            table.append_missing(same_day_features(new_loans, snapshots, "left"), DELIVERY_ORDER)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        join.take_in(batch)
 
-    return _fed_by_both(warehouse, table, dated_loans(loans), delivered, update)
+    both = _as_one_stream(dated_loans(loans), delivered)
+    return fed_in_batches(warehouse, join.features, both, handle, appended=join.tables)
 
 
 def live_category_kpis(warehouse: Warehouse, loans: DataFrame, delivered: DataFrame) -> LiveTable:
     """The full KPI report, in which a corrected snapshot moves loans between categories.
 
-    A minimum cannot be undone when a loan leaves its group, so each day that a batch touches is
-    computed afresh.
-    """
-    schema = KPI_GROUP | {"total_loan_amount": "double"} | KPI_MEASURES
-    table = warehouse.by_day("live_category_kpis", schema)
-
-    def update(batch: DataFrame, arrivals: Table) -> None:
-        days = arrivals.read(arrivals.partitions_of(batch))
-        table.overwrite_partitions(same_day_kpis(*_feeds_of(days)))
-
-    return _fed_by_both(warehouse, table, dated_loans(loans).where(has_key()), delivered, update)
-
-
-def _fed_by_both(
-    warehouse: Warehouse,
-    table: Table,
-    loans: DataFrame,
-    delivered: DataFrame,
-    update: Callable[[DataFrame, Table], None],
-) -> LiveTable:
-    """File both streams by day, and ``update`` the table from each batch and all arrivals so far.
-
-    A stream-to-stream join could not take back a row when a snapshot is corrected. The streams
-    run as one query, so the table has a single writer.
+    A minimum cannot be undone when a loan leaves its group. So each day and product with a new or
+    changed loan is computed afresh, and its rows for all categories are replaced together.
     """
-    arrivals = warehouse.by_day(
-        f"{table.name}_arrivals", {"feed": "string"} | DELIVERY | LOAN_WITH_SNAPSHOT
-    )
+    join = _LiveJoin(warehouse, "live_category_features")
+    schema = KPI_GROUP | KPI_TOTAL | KPI_MEASURES
+    table = warehouse.by_day("live_category_kpis", schema, DAY_AND_PRODUCT)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrivals.append_missing(batch, ["feed", *DELIVERY_ORDER])
-        update(batch, arrivals)
-
-    both = loans.withColumn("feed", F.lit(LOANS.name)).unionByName(
-        delivered.where(has_key()).withColumn("feed", F.lit(SNAPSHOTS.name)),
-        allowMissingColumns=True,
-    )
-    return fed_in_batches(warehouse, table, both, handle, appended=[arrivals, table])
-
-
-def _feeds_of(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return _rows_of(LOANS, arrivals), _rows_of(SNAPSHOTS, arrivals)
-
-
-def _rows_of(feed: Feed, arrivals: DataFrame) -> DataFrame:
-    return arrivals.where(F.col("feed") == feed.name).select(*feed.columns, *DELIVERY_ORDER)
+        changed = join.take_in(batch).where("category IS NOT NULL")
+        peers = join.features.matching(changed, DAY_AND_PRODUCT)
+        table.upsert(loan_kpis(peers.where("category IS NOT NULL")))
+
+    both = _as_one_stream(dated_loans(loans).where(has_key()), delivered)
+    return fed_in_batches(warehouse, table, both, handle, appended=[*join.tables, table])
+
+
+class _LiveJoin:
+    """Loans joined to snapshots in tables, since a stream-to-stream join cannot take a row back."""
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        schema = DELIVERY | LOAN_WITH_SNAPSHOT | RISKY
+        self.features = warehouse.by_day(name, schema, keys=DELIVERY_ORDER)
+        self.snapshots = warehouse.by_day(f"{name}_snapshots", SNAPSHOTS.schema | DELIVERY)
+        self.tables = [self.snapshots, self.features]
+
+    def take_in(self, batch: DataFrame) -> DataFrame:
+        """Add a batch's loans, and revise those that its snapshots concern. Returns both."""
+        new_snapshots, loan = batch.where("NOT is_loan"), [*DELIVERY, *DATED_LOAN]
+        self.snapshots.append_missing(new_snapshots, DELIVERY_ORDER)
+        concerned = self.features.matching(new_snapshots, SNAPSHOT_KEY)
+        loans = batch.where("is_loan").selectExpr(*loan, "false AS is_stored")
+        loans = loans.union(concerned.selectExpr(*loan, "true"))
+
+        joined = same_day_features(loans, self.snapshots.matching(batch, SNAPSHOT_KEY), "left")
+        joined, counted = measured_checkpoint(joined, stored="count_if(is_stored)")
+        self.features.append_missing(joined.where("NOT is_stored"), DELIVERY_ORDER)
+        if counted["stored"]:
+            self.features.upsert(joined.where("is_stored"))
+        return joined
+
+
+def _as_one_stream(loans: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Both feeds run as one query, so that their tables have a single writer."""
+    snapshots = delivered.where(has_key()).withColumn("is_loan", F.lit(False))
+    return loans.withColumn("is_loan", F.lit(True)).unionByName(snapshots, allowMissingColumns=True)

@@ -1,19 +1,26 @@
 """The tables of a warehouse, each in a folder of its own under one root."""
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmill.sources.feeds import CUSTOMERS, LOANS, SNAPSHOTS, Feed
+from lendmill.sources.feeds import CUSTOMERS, FEEDS, LOANS, SNAPSHOTS, Feed
+from lendmill.sources.keyed import KeyedTable
 from lendmill.sources.storage import Storage
-from lendmill.sources.tables import Schema, Table
+from lendmill.sources.tables import WHOLE, Schema, Table
 from lendmill.warehouse.marks import MARK_SCHEMA, Marks
-from lendmill.warehouse.run_log import AUDIT_SCHEMA, ERROR_SCHEMA, RunLog
+from lendmill.warehouse.run_log import AUDIT_SCHEMA, ERROR_SCHEMA, Counts, Run, RunLog
 from lendmill.warehouse.staging import Staging
 
 LINEAGE = {"ingested_at": "timestamp", "input_file": "string"}
 DELIVERY = LINEAGE | {"line_no": "bigint"}
 RISKY = {"risky_customer_flag": "boolean"}
 HIGH_RISK = {"is_risk_customer": "boolean"}
+FIRST_LOAD = {"file_time": "timestamp", "first_ingested_at": "timestamp"}
+LOADED_RUN = {"loaded_run": "bigint"}
+MATCHED_RUN = {"matched_run": "bigint"}
 
 DATED_LOAN = LOANS.schema | {"date": "date"}
 LOAN_WITH_SNAPSHOT = DATED_LOAN | SNAPSHOTS.schema
@@ -25,6 +32,7 @@ KPI_GROUP = {
     "evaluation_chan": "string",
     "category": "string",
 }
+KPI_TOTAL = {"total_loan_amount": "double"}
 KPI_MEASURES = {
     "avg_loan_amount": "double",
     "sum_current_debt": "double",
@@ -50,9 +58,9 @@ BAD_LINE = LINE | {"feed": "string", "reason": "string", "line_text": "string"}
 class Warehouse:
     """Everything stored under ``root``. The object itself holds no state.
 
-    Tables keyed by customer are split into buckets, and a change rewrites only those that it
+    Tables keyed by customer are split into buckets, of which a change reads only those that it
     touches. A new table gets ``customer_buckets`` of them, by default one per core of the cluster.
-    If ``database`` is given, the KPI table is also published there as a view.
+    If ``database`` is given, the tables are also published there as views.
     """
 
     def __init__(
@@ -75,13 +83,15 @@ class Warehouse:
 
         # The gold tables of the daily run.
         self.master = self.by_customer("customers_master", CUSTOMERS.schema | LINEAGE)
-        self.features = self.by_day("feature_loan_txn", LOAN_WITH_SNAPSHOT | RISKY)
+        self.features = self.by_day(
+            "feature_loan_txn", LOAN_WITH_SNAPSHOT | RISKY, keys=("customer_id", "date")
+        )
         self.conflicts = self.table(
             "feature_conflicts",
-            LOAN_WITH_SNAPSHOT | RISKY | {"merged_from": "timestamp"},
+            LOAN_WITH_SNAPSHOT | RISKY | {"loan_key": "bigint", "merged_from": "timestamp"},
             partition="merged_from",
         )
-        self.kpis = self.table("agg_loan_txn", KPI_GROUP | KPI_MEASURES)
+        self.kpis = self.table("agg_loan_txn", KPI_GROUP | KPI_MEASURES, "whole", WHOLE)
 
         # The tables that go by business day, whenever their rows were delivered.
         self.daily_snapshots = self.by_day(
@@ -93,7 +103,12 @@ class Warehouse:
             "daily_features", DELIVERY | LOAN_WITH_SNAPSHOT | HIGH_RISK
         )
         self.daily_kpis = self.by_day(
-            "daily_kpis", KPI_GROUP | KPI_MEASURES | {"refreshed": "boolean"}
+            "daily_kpis", KPI_GROUP | KPI_TOTAL | KPI_MEASURES | {"refreshed": "boolean"}
+        )
+        self.withdrawn_features = self.by_day("withdrawn_features", self.daily_features.schema)
+        self.waiting_loans = self.by_day("waiting_loans", DELIVERY | DATED_LOAN | LOADED_RUN)
+        self.matched_features = self.by_day(
+            "matched_features", DELIVERY | LOAN_WITH_SNAPSHOT | RISKY | LOADED_RUN | MATCHED_RUN
         )
 
         self.customer_history = self.table("customer_history", CUSTOMERS.schema | VALIDITY)
@@ -111,12 +126,21 @@ class Warehouse:
 
     def silver(self, feed: Feed) -> Table:
         """The cleaned history of a feed, with one partition per load."""
-        schema = feed.schema | (RISKY if feed is SNAPSHOTS else {}) | DELIVERY
+        schema = feed.schema | (RISKY if feed is SNAPSHOTS else {}) | DELIVERY | FIRST_LOAD
         return self.table(f"silver_{feed.name}", schema, partition="ingested_at")
 
-    def dated_loans(self) -> DataFrame:
-        """The silver loans with their date as a date, which is how the reports take them."""
-        return self.silver(LOANS).read().withColumn("date", F.col("date").cast("date"))
+    def history(self, feed: Feed, first: datetime | None = None) -> DataFrame:
+        """A feed's deliveries, or those from the load time ``first`` on, with loan dates as dates.
+
+        Here ``ingested_at`` is when a file was first loaded as it is now. So a file that is read
+        again after a mark reset is not taken for a new delivery.
+        """
+        silver = self.silver(feed)
+        rows = silver.read(first and silver.loads_from(first))
+        rows = rows.withColumn("ingested_at", F.col("first_ingested_at")).drop(*FIRST_LOAD)
+        if feed is LOANS:
+            rows = rows.withColumn("date", F.col("date").cast("date"))
+        return rows.where(F.col("ingested_at") >= first) if first else rows
 
     def validated(self, feed: Feed) -> Table:
         """The typed records of those lines of a feed that passed validation."""
@@ -128,19 +152,44 @@ class Warehouse:
         schema: Schema,
         partition: str | None = None,
         derived_from: str | None = None,
-    ) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, partition, derived_from)
+        keys: tuple[str, ...] = (),
+    ) -> Table | KeyedTable:
+        """A table under the root. With ``keys``, its rows can be replaced by them."""
+        layout = self.spark, f"{self.root}/{name}", schema, partition, derived_from
+        return KeyedTable(*layout, keys=keys) if keys else Table(*layout)
 
-    def by_day(self, name: str, schema: Schema) -> Table:
-        return self.table(name, schema, partition="date")
+    def by_day(self, name: str, schema: Schema, keys: tuple[str, ...] = ()) -> Table | KeyedTable:
+        return self.table(name, schema, partition="date", keys=keys)
 
-    def by_customer(self, name: str, schema: Schema) -> Table:
+    def by_customer(self, name: str, schema: Schema) -> KeyedTable:
         """A table in buckets. Their number is in the folder names, so a stored table keeps it."""
         stored = Storage(self.spark, self.root).first_match(f"{self.root}/{name}/bucket_of_*")
         column = stored.partition("=")[0] if stored else f"bucket_of_{self.customer_buckets}"
-        count = int(column.removeprefix("bucket_of_"))
         # The constant keeps the buckets independent of Spark's own partitioning by customer.
-        return self.table(name, schema, column, f"pmod(hash(customer_id, 'bucket'), {count})")
+        bucket = f"pmod(hash(customer_id, 'bucket'), {column.removeprefix('bucket_of_')})"
+        return self.table(name, schema, column, bucket, keys=("customer_id",))
+
+    def daily_run_tables(self) -> list[Table]:
+        """The targets of the six daily jobs."""
+        return [*map(self.silver, FEEDS), self.master, self.features, self.kpis]
+
+    def data_tables(self) -> list[Table]:
+        """Every table, other than the marks and logs, that a batch job can write."""
+        own = [table for table in vars(self).values() if isinstance(table, Table)]
+        kinds = self.bronze, self.validated, self.silver
+        return [*(kind(feed) for kind in kinds for feed in FEEDS), *own]
+
+    def attempt(
+        self, run: Run, target: Table, operation: str, work: Callable[[], Counts]
+    ) -> Counts:
+        """Do a job's ``work`` under the run log. Afterwards its target answers to its SQL name."""
+
+        def work_and_publish() -> Counts:
+            counts = work()
+            target.register(self.database)
+            return counts
+
+        return self.log.attempt(run, target, operation, work_and_publish)
 
     def stream_checkpoint(self, table: Table) -> str:
         """Where the stream that feeds ``table`` keeps its progress."""

@@ -2,10 +2,11 @@
 
 An ``Ingest`` mark is the time up to which landed files have been loaded. A ``transform`` mark is
 the first load time that has not been merged yet. A merge therefore takes the loads from the
-transform mark to the ingest mark, both included, and moves the transform mark just past them.
+transform mark to the ingest mark, both included, and moves the transform mark just past them. The
+mark of a job by business day is the load time up to which it has taken its rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -21,11 +22,17 @@ START = utc("1999-12-31 00:00:00.313")
 
 PROCESSES = (*(feed.ingest_process for feed in FEEDS), *(feed.transform_process for feed in FEEDS))
 
+LOAD_SNAPSHOTS = "load daily_snapshots"
+LOAD_LOANS = "load daily_loans"
+REFRESH_KPIS = "refresh daily_kpis"
+MATCH_LOANS = "match loans"
+ALL_PROCESSES = (*PROCESSES, LOAD_SNAPSHOTS, LOAD_LOANS, REFRESH_KPIS, MATCH_LOANS)
+
 MARK_SCHEMA = {"process_name": "string", "watermark_time": "timestamp", "revision": "bigint"}
 
 
-def current_marks(entries: DataFrame) -> DataFrame:
-    """One row per known process: the time in its newest revision.
+def current_marks(entries: DataFrame, processes: Sequence[str] = PROCESSES) -> DataFrame:
+    """One row for each of ``processes`` that has a mark: the time in its newest revision.
 
     Entries without a revision, as an older mark table has them, come before all others, and
     among those the greatest time counts.
@@ -33,15 +40,16 @@ def current_marks(entries: DataFrame) -> DataFrame:
     revision = F.zeroifnull("revision") if "revision" in entries.columns else F.lit(0)
     newest = F.max_by("watermark_time", F.struct(revision, "watermark_time"))
     # The table gains a few rows a day, so one task reads it and no shuffle is needed.
-    known = entries.where(F.col("process_name").isin(*PROCESSES)).coalesce(1)
+    known = entries.where(F.col("process_name").isin(*processes)).coalesce(1)
     return known.groupBy("process_name").agg(newest.alias("watermark_time"))
 
 
-def mark_times(entries: DataFrame) -> dict[str, datetime]:
-    """The marks of the six processes; one that has none is at ``START``."""
-    marks = current_marks(entries).select("process_name", F.unix_micros("watermark_time"))
+def mark_times(entries: DataFrame, processes: Sequence[str] = PROCESSES) -> dict[str, datetime]:
+    """The marks of some processes, by default the daily run's; one without any is at ``START``."""
+    current = current_marks(entries, processes)
+    marks = current.select("process_name", F.unix_micros("watermark_time"))
     stored = {process: from_epoch_micros(micros) for process, micros in marks.collect()}
-    return dict.fromkeys(PROCESSES, START) | stored
+    return dict.fromkeys(processes, START) | stored
 
 
 @dataclass(frozen=True)
@@ -74,13 +82,13 @@ class Marks:
     def __init__(self, table: Table):
         self.table = table
 
-    def read(self) -> dict[str, datetime]:
-        return mark_times(self.table.read())
+    def read(self, processes: Sequence[str] = PROCESSES) -> dict[str, datetime]:
+        return mark_times(self.table.read(), processes)
 
     def move(self, times: Mapping[str, datetime]) -> None:
         """Set some marks, forwards or backwards, all in one write."""
-        if unknown := set(times) - set(PROCESSES):
-            raise ValueError(f"Unknown processes {sorted(unknown)}; choose from {PROCESSES}")
+        if unknown := set(times) - set(ALL_PROCESSES):
+            raise ValueError(f"Unknown processes {sorted(unknown)}; choose from {ALL_PROCESSES}")
         entries = [
             F.struct(F.lit(process).alias("process_name"), F.lit(time).alias("watermark_time"))
             for process, time in times.items()
@@ -94,3 +102,12 @@ class Marks:
         stored = {row.process_name for row in current_marks(self.table.read()).collect()}
         if missing := [process for process in PROCESSES if process not in stored]:
             self.move(dict.fromkeys(missing, START))
+
+    def register(self, database: str | None = None) -> None:
+        """Show SQL users each process's current mark under the table's name."""
+        self.table.register(
+            database,
+            """SELECT process_name,
+                max_by(watermark_time, (nvl(revision, 0), watermark_time)) AS watermark_time
+            FROM ({}) GROUP BY process_name""",
+        )

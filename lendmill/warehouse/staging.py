@@ -1,9 +1,9 @@
 """Changing a Parquet table so that a stop at any point can be recovered from.
 
-The new rows are first written to a staging folder, followed by a receipt. Only then are they
-copied over the table and the marks moved. A job that stops before the receipt exists has changed
-nothing. After that, the next writer finds the receipt and finishes the copy instead of computing
-the change a second time. This assumes one writer per table at a time.
+The new rows are first written to a staging folder, followed by a receipt. Only then do they reach
+the table, and the marks move. A job that stops before the receipt exists has changed nothing. After
+that, the next writer finds the receipt and finishes the change instead of computing it a second
+time. This assumes one writer per table at a time.
 """
 
 import json
@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from lendmill.functions.dates import utc
+from lendmill.sources.keyed import Revision
 from lendmill.sources.tables import Partition, Table, ddl, partition_label
 from lendmill.warehouse.marks import Marks
 from lendmill.warehouse.run_log import Counts
@@ -24,13 +25,14 @@ PUBLISHED = "published.json"
 
 @dataclass(frozen=True)
 class Change:
-    """New contents for a table, or for those partitions of it that ``rows`` belong in.
+    """New contents for the partitions that ``rows`` belong in, or a revision of a keyed table.
 
-    ``partitions`` are replaced even if ``rows`` has nothing for them. ``marks`` move after the
-    write. ``counts`` is what the audit table should say about the change.
+    New contents are copied over the old, and ``partitions`` are replaced even if ``rows`` has
+    nothing for them. A revision is written once, and its files are moved in. ``marks`` move after
+    the write. ``counts`` is what the audit table should say about the change.
     """
 
-    rows: DataFrame
+    rows: DataFrame | Revision
     partitions: Collection[Partition] = ()
     marks: Mapping[str, datetime] = field(default_factory=dict)
     counts: Counts = Counts()
@@ -52,41 +54,52 @@ class Staging:
         if change is None:
             return counts
         with table.storage.work_folder(f"{self.folder}/{table.name}", "change") as folder:
-            table.conform(change.rows).write.parquet(f"{folder}/rows")
             receipt = {
                 "partitions": [partition_label(value) for value in change.partitions],
                 "marks": {process: time.isoformat() for process, time in change.marks.items()},
                 "counts": change.counts._asdict(),
             }
+            if isinstance(change.rows, Revision):
+                table.stage(change.rows.rows, f"{folder}/rows")
+                receipt["file_prefix"] = change.rows.file_prefix
+            else:
+                table.conform(change.rows).write.parquet(f"{folder}/rows")
             table.storage.write_text(f"{folder}/{READY}", json.dumps(receipt))
             return counts.plus(self._publish(table, folder))
 
-    def compact(self, table: Table) -> None:
-        """Rewrite, with the same rows, the partitions that appends have left in small files."""
+    def compact(self, table: Table) -> Counts:
+        """Rewrite, with the same rows, the partitions that appends have left fragmented."""
 
         def plan() -> Change | None:
-            fragmented = table.fragmented_partitions()
-            return Change(table.read(fragmented)) if fragmented else None
+            if not (fragmented := table.fragmented_partitions()):
+                return None
+            rows = table.read(fragmented)
+            return Change(rows, fragmented, counts=Counts(*[rows.count()] * 2))
 
-        self.apply(table, plan)
+        return self.apply(table, plan)
 
     def settle(self, table: Table) -> Counts:
         """Make ``table`` fit to write to: finish an interrupted change, and check its columns."""
+        counts = self.finish(table)
+        table.verify()
+        return counts
+
+    def finish(self, table: Table) -> Counts:
+        """Make ``table`` fit to read: finish an interrupted change, and return its counts."""
         parent = f"{self.folder}/{table.name}"
         counts = Counts()
         for name in table.storage.children(parent):
             if table.storage.exists(f"{parent}/{name}/{READY}"):
                 counts = counts.plus(self._publish(table, f"{parent}/{name}"))
-        table.verify()
         return counts
 
     def _publish(self, table: Table, folder: str) -> Counts:
         receipt = json.loads(table.storage.read_text(f"{folder}/{READY}"))
-        rows = table.spark.read.schema(ddl(table.schema)).parquet(f"{folder}/rows")
-        if table.partition:
-            table.overwrite_partitions(rows, receipt["partitions"])
+        if "file_prefix" in receipt:
+            table.take_in(f"{folder}/rows", receipt["file_prefix"])
         else:
-            table.overwrite(rows)
+            rows = table.spark.read.schema(ddl(table.schema)).parquet(f"{folder}/rows")
+            table.overwrite_partitions(rows, receipt["partitions"])
         if receipt["marks"]:
             self.marks.move({process: utc(time) for process, time in receipt["marks"].items()})
         table.storage.move(f"{folder}/{READY}", f"{folder}/{PUBLISHED}")

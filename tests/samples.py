@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,6 +46,10 @@ def files_of(table: Table, partition: str = "") -> set[Path]:
     return set(Path(table.path, partition).rglob("*.parquet"))
 
 
+def rows_in(files: set[Path]) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 class Landing:
     """A landing folder on local disk."""
 
@@ -57,6 +62,7 @@ class Landing:
     def deliver(self, feed: Feed, name: str, time: datetime, *lines: str) -> None:
         header = ",".join(field.header for field in feed.fields)
         file = self.folder / feed.name / name
+        file.parent.mkdir(exist_ok=True)
         file.write_text("\n".join([header, *lines, ""]))
         os.utime(file, ns=(0, round(time.timestamp() * 1000) * 1_000_000))
 

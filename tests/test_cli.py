@@ -1,7 +1,9 @@
 import pytest
 
 from lendmill.cli import available_queries, main
-from tests.samples import day
+from lendmill.jobs.reporting import run_report
+from lendmill.sources.feeds import CUSTOMERS, LOANS, SNAPSHOTS
+from tests.samples import at, day, history
 from tests.support import assert_same_rows, data_folder
 
 
@@ -31,6 +33,34 @@ def test_operator_runs_a_day_and_backfills_it(warehouse, landing, capsys):
     assert marks["Ingest transactions"] == "2024-01-12T12:00:00+00:00"
 
 
+def test_backfill_settles_a_conflict_and_a_delivery_is_withdrawn(warehouse, landing, tmp_path):
+    stored = ["--warehouse", warehouse.root]
+    for number in (1, 2):
+        landing.deliver(SNAPSHOTS, f"{number}.csv", at(number), *["2024-01-01,C1"] * number)
+        landing.deliver(LOANS, f"{number}.csv", at(number), f"01/01/2024,C1,12,{number}00,USD")
+        main(["daily", *stored, "--landing", landing.path, "--run-time", str(at(number))])
+        main(["by-day", *stored, "--run-time", str(at(number))])
+    # The second loan met its snapshot twice: two pairs, but one loan.
+    assert_same_rows(run_report(warehouse, "merge_conflicts"), [(day(1), "USD", 2, 1, 1, 200.0)])
+
+    main(["rebuild-days", *stored, "2024-01-01", "2024-01-01"])
+    assert_same_rows(run_report(warehouse, "merge_conflicts"), [])
+
+    main(["compact", *stored, "daily_loans"])
+    main(["withdraw", *stored, str(at(1)), "1.csv"])
+    statement = """SELECT (SELECT sum(total_loan_amount) FROM daily_kpis) AS total,
+        (SELECT count(*) FROM feature_conflicts) AS conflicts,
+        (SELECT count(DISTINCT operation) FROM audit_table) AS operations"""
+    main(["sql", *stored, statement, "--output", str(tmp_path / "result")])
+    assert_same_rows(warehouse.spark.read.parquet(str(tmp_path / "result")), [(200.0, 0, 5)])
+
+
+def test_live_table_follows_an_inbox(spark, warehouse, tmp_path):
+    history(spark, CUSTOMERS, {1: [("C1",)]}).write.parquet(str(tmp_path / "customers"))
+    main(["follow", "master", "--warehouse", warehouse.root, "--inbox", str(tmp_path)])
+    assert spark.read.parquet(f"{warehouse.root}/live_customers_master").count() == 1
+
+
 def test_landing_folder_is_validated(warehouse, landing):
     landing.deliver_second_day()
     main(["validate", "--warehouse", warehouse.root, "--landing", landing.path])

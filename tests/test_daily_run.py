@@ -5,6 +5,7 @@ from pyspark.errors import AnalysisException
 
 from lendmill.jobs.daily import run_daily
 from lendmill.jobs.reporting import REPORTS, required_options, run_report
+from lendmill.jobs.setup import publish_tables
 from lendmill.sources.feeds import CUSTOMERS, FEEDS, SNAPSHOTS
 from lendmill.warehouse import Counts, Run, Warehouse
 from tests.samples import Landing, at, day
@@ -32,6 +33,15 @@ def test_kpis_are_there_for_sql_users(spark, two_days):
     assert_same_rows(spark.sql("SELECT * FROM agg_loan_txn"), KPIS)
 
 
+def test_another_session_gets_every_table_by_name(spark, two_days):
+    warehouse, other = two_days[0], spark.newSession()
+    other.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    publish_tables(Warehouse(other, warehouse.root))
+    for table in (*warehouse.daily_run_tables(), warehouse.log.audit, warehouse.log.errors):
+        assert_same_rows(other.table(table.name), rows_of(table.read()))
+    assert dict(rows_of(other.table("watermarks"))) == warehouse.marks.read()
+
+
 def test_master_takes_changes_to_null(two_days):
     warehouse, _, _ = two_days
     assert_same_rows(

@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from lendmill.jobs import by_day
+from lendmill.jobs import by_day, partitioned, repairs
 from lendmill.jobs.customers import insert_missing_customers, master_with_origin
 from lendmill.jobs.ingest import ingest, land_raw, validate_lines
 from lendmill.jobs.refresh import refresh_features, refresh_kpis, refresh_master
@@ -13,8 +13,8 @@ from lendmill.plans.cleaning import dated_loans
 from lendmill.plans.features import same_day_features
 from lendmill.sources.feeds import CUSTOMERS, LOANS, SNAPSHOTS
 from lendmill.warehouse import Run, Warehouse
-from lendmill.warehouse.marks import PROCESSES, START
-from tests.samples import LINES, at, day, files_of, frame, history
+from lendmill.warehouse.marks import MATCH_LOANS, PROCESSES, START
+from tests.samples import LINES, at, day, files_of, frame, history, rows_in
 from tests.support import assert_same_rows
 
 
@@ -58,14 +58,15 @@ class TestControlTables:
 class TestLanding:
     def test_files_are_landed_once_even_if_back_dated(self, warehouse, landing):
         landing.deliver(LOANS, "a b.csv", at(9), "N/A,C1")
-        land_raw(warehouse, LOANS, landing.path)
-        land_raw(warehouse, LOANS, landing.path)
+        land_raw(warehouse, LOANS, landing.path, Run(at(9)))
+        land_raw(warehouse, LOANS, landing.path, Run(at(9)))
         landing.deliver(LOANS, "old one.csv", at(1), "31/02/2024,C2")
-        land_raw(warehouse, LOANS, landing.path)
+        land_raw(warehouse, LOANS, landing.path, Run(at(9)))
         assert_same_rows(
             warehouse.bronze(LOANS).read().select("input_file", "date"),
             [("a b.csv", "N/A"), ("old one.csv", "31/02/2024")],
         )
+        assert_same_rows(warehouse.log.audit.read().select("rows_written"), [(1,), (0,), (1,)])
 
     def test_good_and_bad_lines_are_stored_once(self, spark, warehouse):
         texts = ["header", "01/01/2024,C1,12,5.5,USD,WEB,", "01/01/2024,C1,x,5.5,USD,WEB,1"]
@@ -94,6 +95,34 @@ class TestMaster:
         refresh_master(warehouse, Run(at(1)))
         assert_same_rows(warehouse.master.read().select("first_name"), [("Ana",)])
 
+    def test_equal_names_in_dated_folders_are_different_files(self, warehouse, landing):
+        landing.deliver(CUSTOMERS, "day 1/c.csv", at(1), "C2,Bo", "C3,Cy", "C1,Old")
+        landing.deliver(CUSTOMERS, "day 2/c.csv", at(2), "C1,New", "C2,Bo")
+        assert ingest(warehouse, CUSTOMERS, landing.path, Run(at(2))) == (5, 5)
+        refresh_master(warehouse, Run(at(2)))
+        assert_same_rows(
+            warehouse.master.read().select("first_name", "input_file"),
+            [("New", "day 2/c.csv"), ("Bo", "day 2/c.csv"), ("Cy", "day 1/c.csv")],
+        )
+        set_mark(warehouse, CUSTOMERS.ingest_process, at(1))
+        ingest(warehouse, CUSTOMERS, landing.path, Run(at(3)))
+        assert_same_rows(
+            warehouse.silver(CUSTOMERS).read().groupBy("input_file", "ingested_at").count(),
+            [("day 1/c.csv", at(2), 3), ("day 2/c.csv", at(3), 2)],
+        )
+
+    def test_merge_writes_only_its_own_rows(self, spark, warehouse, records):
+        warehouse.master.append(history(spark, CUSTOMERS, {1: [(f"D{n}",) for n in range(500)]}))
+        stored = files_of(warehouse.master)
+        refresh_master(warehouse, Run(at(2)), records)
+        assert stored < files_of(warehouse.master)
+        assert rows_in(files_of(warehouse.master) - stored) == 2
+
+    def test_overwritten_rows_are_dropped_now_and_then(self, warehouse, records, monkeypatch):
+        monkeypatch.setattr("lendmill.jobs.refresh.REVISIONS_PER_COMPACTION", 2)
+        refresh_master(warehouse, Run(at(2)), records)
+        assert rows_in(files_of(warehouse.master)) == warehouse.master.read().count() == 2
+
     def test_refused_merge_changes_nothing(self, warehouse, records):
         files, marks = files_of(warehouse.master), warehouse.marks.read()
         with pytest.raises(AmbiguousMerge):
@@ -144,6 +173,19 @@ def test_loans_wait_for_the_snapshots_of_their_load(spark, warehouse):
     assert counts == [(1, 1), (0, 0), (1, 1)]
 
 
+def test_loan_enters_with_the_first_snapshot_of_its_day(spark, warehouse):
+    loans = dated_loans(history(spark, LOANS, {2: [("01/01/2024", "C1"), ("bad", "C1")]}))
+    late = {3: [(day(1), "C1", 1, 1, 1.0, "LATE")], 4: [(day(1), "C1", 1, 1, 1.0, "CORRECTED")]}
+    snapshots = history(spark, SNAPSHOTS, late)
+    for number in (2, 3, 4):
+        partitioned.match_loans(warehouse, Run(at(number), 0, number), loans, snapshots)
+    set_mark(warehouse, MATCH_LOANS, START)
+    partitioned.match_loans(warehouse, Run(at(5), 0, 5), loans, snapshots)
+    entered = warehouse.matched_features.read().select("category", "loaded_run", "matched_run")
+    assert_same_rows(entered, [("LATE", 2, 3)])
+    assert_same_rows(warehouse.waiting_loans.read().select("date", "loaded_run"), [(None, 2)])
+
+
 class TestTablesByDay:
     @pytest.fixture
     def loans(self, spark):
@@ -159,6 +201,16 @@ class TestTablesByDay:
     def load(rows, number):
         return rows.where(F.col("ingested_at") == at(number))
 
+    @pytest.fixture
+    def stored(self, warehouse, loans, snapshots):
+        partitioned.load_days(warehouse, Run(at(4)), loans, snapshots)
+
+    @pytest.fixture
+    def first_day_unreadable(self, warehouse, stored):
+        for table in (warehouse.daily_loans, warehouse.daily_snapshots):
+            for file in files_of(table, "date=2024-01-01"):
+                file.write_bytes(b"must not be opened")
+
     def test_correction_rewrites_only_its_day(self, warehouse, snapshots):
         table = warehouse.daily_snapshots
         by_day.load_snapshots(warehouse, self.load(snapshots, 3))
@@ -181,23 +233,59 @@ class TestTablesByDay:
         assert_same_rows(amounts, [(10.0,), (20.0,), (20.0,)])
 
     def test_kpi_refresh_removes_the_group_that_a_correction_empties(
-        self, warehouse, loans, snapshots
+        self, warehouse, loans, snapshots, first_day_unreadable
     ):
         by_day.build_daily_kpis(warehouse, self.load(loans, 3), self.load(snapshots, 3))
         first_day = files_of(warehouse.daily_kpis, "date=2024-01-01")
         days = by_day.touched_days(self.load(loans, 4), self.load(snapshots, 4))
-        by_day.refresh_daily_kpis(warehouse, loans, snapshots, days)
+        by_day.refresh_daily_kpis(warehouse, days)
         assert files_of(warehouse.daily_kpis, "date=2024-01-01") == first_day
         assert_same_rows(
             warehouse.daily_kpis.read().select("date", "category", "refreshed"),
             [(day(1), "A", False), (day(2), "OTHERS", True)],
         )
 
-    def test_backfill_empties_a_day_that_gets_no_rows(self, warehouse, loans, snapshots):
-        warehouse.features.append(same_day_features(loans, snapshots))
+    def test_backfill_opens_only_its_days_and_empties_one_that_gets_no_rows(
+        self, warehouse, loans, snapshots, first_day_unreadable
+    ):
+        features = same_day_features(loans, snapshots)
+        warehouse.features.append(features.union(features.withColumn("date", F.lit(day(5)))))
         for _ in range(2):
-            by_day.rebuild_feature_days(warehouse, loans.where("false"), snapshots, day(2), day(9))
-        assert_same_rows(warehouse.features.read().select("date"), [(day(1),)])
+            assert repairs.rebuild_feature_days(warehouse, Run(at(9)), day(2), day(9)) == (2, 2)
+        per_day = warehouse.features.read().groupBy("date").count()
+        assert_same_rows(per_day, [(day(1), 1), (day(2), 2)])
+
+    def test_kpi_job_waits_for_both_loads_and_a_finished_run_does_nothing(
+        self, warehouse, loans, snapshots
+    ):
+        run = Run(at(4))
+        assert partitioned.load_loans(warehouse, run, loans) == (3, 3)
+        assert partitioned.refresh_kpis(warehouse, run, loans, snapshots) == (0, 0)
+        first, again = (partitioned.run_partitioned(warehouse, run, loans, snapshots) for _ in "12")
+        assert list(first.values()) == [(5, 3), (0, 0), (3, 2)]
+        assert set(again.values()) == {(0, 0)}
+
+    def test_withdrawal_changes_only_its_day_and_only_once(self, warehouse, loans, snapshots):
+        partitioned.run_partitioned(warehouse, Run(at(4)), loans, snapshots)
+        by_day.build_daily_features(warehouse, loans, snapshots)
+        tables = warehouse.daily_loans, warehouse.daily_features, warehouse.daily_kpis
+        first_day = [files_of(table, "date=2024-01-01") for table in tables]
+        for counts in ((2, 1), (0, 0)):
+            assert repairs.withdraw_deliveries(warehouse, Run(at(5)), self.load(loans, 4)) == counts
+        assert [files_of(table, "date=2024-01-01") for table in tables] == first_day
+        assert [table.read().count() for table in tables] == [2, 2, 2]
+        assert warehouse.withdrawn_features.read().count() == 1
+        totals = warehouse.daily_kpis.read().select("total_loan_amount")
+        assert_same_rows(totals, [(10.0,), (20.0,)])
+
+    def test_compaction_rewrites_only_days_over_their_allowance(self, warehouse, loans):
+        table = warehouse.daily_loans
+        for number in (3, 4):
+            by_day.load_loans(warehouse, self.load(loans, number))
+        first_day = files_of(table, "date=2024-01-01")
+        counts = [repairs.compact(warehouse, Run(at(5)), table, size) for size in (1, 2, 2)]
+        assert counts == [(0, 0), (2, 2), (0, 0)]
+        assert first_day < files_of(table) and len(files_of(table)) == 2
 
     def test_failed_kpi_refresh_keeps_the_old_table(self, warehouse, loans, snapshots):
         features = same_day_features(loans, snapshots)

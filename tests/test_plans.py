@@ -9,6 +9,7 @@ from lendmill.plans.kpis import loan_kpis
 from lendmill.queries import by_day, customers, estimates, lending, quality, risk
 from lendmill.sources.extract import read_extract
 from lendmill.sources.feeds import FEEDS, LOANS
+from lendmill.warehouse.layout import FIRST_LOAD
 from lendmill.warehouse.marks import LoadWindow
 from tests.samples import at, day, history
 from tests.support import data_folder, physical_plan
@@ -60,7 +61,7 @@ def test_top_borrowers_are_cut_before_the_shuffle(spark):
 def test_load_windows_and_days_skip_partitions(spark, warehouse):
     loans = history(spark, LOANS, {1: [("2024-01-01",)], 2: [("2024-01-02",)], 3: [(None,)]})
     silver = warehouse.silver(LOANS)
-    silver.append(loans)
+    silver.append(loans.withColumns(dict.fromkeys(FIRST_LOAD, loans.ingested_at)))
     warehouse.daily_loans.append(loans)
     window = LoadWindow(LOANS, at(1), at(2))
     assert re.search("PartitionFilters: .*ingested_at", physical_plan(window.select(silver.read())))

@@ -41,6 +41,11 @@ DEFINITIONS = {
     by_day.loan_kpis_with_total: by_day.KPIS_WITH_TOTAL_SQL,
     by_day.loan_kpis_catch_up: by_day.CATCH_UP_KPIS_SQL,
     by_day.incremental_kpi_refresh: by_day.REFRESHED_KPIS_SQL,
+    by_day.daily_partitioned_run: by_day.PARTITIONED_RUNS_SQL,
+    by_day.recover_unmatched_loans: by_day.RECOVERED_LOANS_SQL,
+    by_day.withdraw_loan_deliveries: by_day.KPIS_AFTER_WITHDRAWAL_SQL,
+    daily.reprocess_through_gold: daily.REPLAYED_TOTALS_SQL,
+    daily.publish_sql_tables: daily.PUBLISHED_SIZES_SQL,
     customers.customers_as_of: customers.PAST_MASTER_SQL,
     customers.customer_version_diff: customers.CHANGED_FIELDS_SQL,
     customers.customer_history: customers.CUSTOMER_VERSIONS_SQL,

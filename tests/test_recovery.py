@@ -1,19 +1,21 @@
 """A job that stops at any step, and is started again, ends like one that was never disturbed."""
 
 from contextlib import contextmanager
-from pathlib import Path
 
 import pytest
 
+from lendmill.jobs import by_day
+from lendmill.jobs.daily import run_daily
 from lendmill.jobs.ingest import ingest, land_raw
 from lendmill.jobs.refresh import refresh_features, refresh_master
 from lendmill.jobs.setup import set_mark
-from lendmill.sources.feeds import CUSTOMERS, LOANS, SNAPSHOTS
+from lendmill.sources.feeds import CUSTOMERS, FEEDS, LOANS, SNAPSHOTS
+from lendmill.sources.keyed import KeyedTable
 from lendmill.sources.storage import Storage
 from lendmill.sources.tables import Table
 from lendmill.warehouse import Run
-from lendmill.warehouse.marks import Marks
-from tests.samples import at, day, history
+from lendmill.warehouse.marks import START, Marks
+from tests.samples import at, day, files_of, history
 from tests.support import assert_same_rows
 
 
@@ -38,7 +40,7 @@ def stopping(owner: type, method: str, after: bool = False):
 
 MERGE_STOPS = {
     "before the receipt": (Storage, "write_text"),
-    "before the write": (Table, "overwrite_partitions"),
+    "before the write": (KeyedTable, "take_in"),
     "before the mark": (Marks, "move"),
     "after the mark": (Marks, "move", True),
 }
@@ -71,8 +73,8 @@ class TestIngest:
 
     def test_raw_copy_is_not_doubled(self, warehouse, landing):
         with stopping(Table, "append", after=True):
-            land_raw(warehouse, LOANS, landing.path)
-        land_raw(warehouse, LOANS, landing.path)
+            land_raw(warehouse, LOANS, landing.path, Run(at(3)))
+        land_raw(warehouse, LOANS, landing.path, Run(at(3)))
         landed = warehouse.bronze(LOANS).read().select("input_file")
         assert_same_rows(landed, [("1.csv",), ("2.csv",), ("3.csv",)])
 
@@ -83,6 +85,41 @@ class TestIngest:
         assert_same_rows(loaded_files(warehouse), [("1.csv", at(2)), ("2.csv", at(2))])
 
 
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_mark_reset_leaves_gold_as_it_would_have_been(warehouse, landing, feed):
+    for number in (1, 2):
+        name, time = f"{number}.csv", at(number, "06:00")
+        landing.deliver(CUSTOMERS, name, time, f"C1,version {number}", f",nobody {number}")
+        landing.deliver(SNAPSHOTS, name, time, f"{day(number)},C1", "undated,C1")
+        landing.deliver(LOANS, name, time, f"0{number}/01/2024,C1,12,{number}00")
+    run_daily(warehouse, landing.path, Run(at(1)))
+    set_mark(warehouse, feed.ingest_process, START)
+    with stopping(Table, "overwrite_partitions", after=True):
+        ingest(warehouse, feed, landing.path, Run(at(2)))
+    run_daily(warehouse, landing.path, Run(at(2)))
+
+    assert_same_rows(warehouse.silver(feed).read().select("ingested_at").distinct(), [(at(2),)])
+    assert_same_rows(
+        warehouse.master.read().select("first_name"), [("version 2",), ("nobody 1",), ("nobody 2",)]
+    )
+    dated = [(day(1), 100.0), (day(2), 200.0)]
+    features = warehouse.features.read().select("date", "loan_amount")
+    assert_same_rows(features, [*dated, (None, 100.0), (None, 200.0)])
+    kpis = warehouse.kpis.read().select("date", "avg_loan_amount")
+    assert_same_rows(kpis, [*dated, (None, 150.0)])
+
+
+def test_files_ruined_while_a_day_is_replaced_are_restored(spark, warehouse):
+    by_day.load_snapshots(warehouse, history(spark, SNAPSHOTS, {1: [(day(1), "C1")]}))
+    late = history(spark, SNAPSHOTS, {2: [(day(1), "C2")]})
+    with stopping(Table, "overwrite_partitions", after=True):
+        by_day.load_snapshots(warehouse, late)
+    for file in files_of(warehouse.daily_snapshots):
+        file.write_bytes(b"half a file")
+    by_day.load_snapshots(warehouse, late)
+    assert_same_rows(warehouse.daily_snapshots.read().select("customer_id"), [("C1",), ("C2",)])
+
+
 class TestMaster:
     MERGED = [("C1", "new"), ("C2", "kept"), (None, "nobody")]
 
@@ -109,13 +146,20 @@ class TestMaster:
         assert refresh() == (2, 2)
         assert_same_rows(self.names(warehouse), self.MERGED)
 
-    def test_files_ruined_during_the_write_are_restored(self, warehouse, refresh):
-        with stopping(Marks, "move"):
+    def test_stop_between_two_files_of_the_write(self, warehouse, refresh):
+        move, moved = Storage.move, []
+
+        def move_one_bucket(storage, source, target):
+            if "bucket_of" in target:
+                moved.append(target)
+                if target != moved[0]:
+                    raise Stop
+            move(storage, source, target)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+            patch.setattr(Storage, "move", move_one_bucket)
             refresh()
-        changed = warehouse.master.read().where("customer_id = 'C1'")
-        file = changed.selectExpr("input_file_name()").first()[0].removeprefix("file://")
-        Path(file).write_bytes(b"half a file")
-        refresh()
+        assert refresh() == (2, 2)
         assert_same_rows(self.names(warehouse), self.MERGED)
 
     def test_later_run_first_finishes_the_interrupted_one(self, warehouse, refresh):
@@ -127,7 +171,7 @@ class TestMaster:
         assert_same_rows(self.names(warehouse), [*self.MERGED, ("C3", "later")])
 
 
-@pytest.mark.parametrize("step", ["before the receipt", "before the mark"])
+@pytest.mark.parametrize("step", ["before the receipt", "before the write", "before the mark"])
 def test_feature_restart_doubles_neither_rows_nor_conflicts(spark, warehouse, step):
     loans = history(
         spark,

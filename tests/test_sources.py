@@ -9,7 +9,7 @@ from lendmill.session import shared_folder
 from lendmill.sources.extract import read_extract
 from lendmill.sources.feeds import LOANS, SNAPSHOTS, read_feed
 from lendmill.sources.landing import read_lines, restore_landing
-from tests.samples import LINES, at, day, files_of, frame
+from tests.samples import LINES, at, day, files_of, frame, rows_in
 from tests.support import assert_same_rows, rows_of
 
 
@@ -51,12 +51,12 @@ class TestRestoringALandingFolder:
         assert file.stat().st_mtime == at(3).timestamp()
 
     def test_long_file_is_written_in_pieces_that_read_as_one(self, spark, tmp_path):
-        lines = [("long.csv", n, "loans", at(3), str(n)) for n in range(1, 126)]
+        lines = [("day 3/long.csv", n, "loans", at(3), str(n)) for n in range(1, 126)]
         restore_landing(frame(spark, LINES, lines), str(tmp_path), lines_per_part=10)
         assert len(list(tmp_path.rglob("long.csv"))) == 13
         records = read_feed(spark, LOANS, str(tmp_path)).select("line_no", "input_file", "date")
         in_order = [row[1:] for row in rows_of(records)]
-        assert in_order == [("long.csv", str(n)) for n in range(2, 126)]
+        assert in_order == [("day 3/long.csv", str(n)) for n in range(2, 126)]
 
     def test_lines_survive_the_trip_through_files(self, spark, rough_extract, tmp_path, setting):
         lines = read_extract(spark, rough_extract, "landing_lines").where("feed != 'cards'")
@@ -122,6 +122,42 @@ class TestTables:
         assert_same_rows(spark.table("reporting.days"), [(day(1), 1), (day(2), 2)])
 
 
+class TestKeyedTables:
+    @pytest.fixture
+    def rows(self, spark):
+        return lambda *values: frame(spark, "date date, key string, value int", list(values))
+
+    @pytest.fixture
+    def table(self, warehouse, rows):
+        table = warehouse.by_day("keyed", dict(rows().dtypes), keys=("date", "key"))
+        table.upsert(rows((day(1), "a", 1), (day(1), "a", 2), (day(1), "b", 3), (None, None, 4)))
+        return table
+
+    @pytest.mark.parametrize("large", [False, True], ids=["small", "large"])
+    def test_latest_rows_of_a_key_are_read_also_in_sql(self, spark, table, rows, request, large):
+        if large:
+            request.getfixturevalue("as_if_large")
+        stored = files_of(table)
+        table.register()
+        table.upsert(rows((day(1), "a", 5), (None, None, 6), (None, None, 7)))
+        table.upsert(rows((day(1), "a", 8)), removed=rows((day(1), "a", 0), (day(1), "b", 0)))
+
+        expected = [(day(1), "a", 8), (None, None, 6), (None, None, 7)]
+        assert_same_rows(table.read(), expected)
+        assert_same_rows(spark.table("keyed"), expected)
+        assert_same_rows(table.matching(rows((None, None, 0)), ["key"]), expected[1:])
+        assert stored < files_of(table)
+
+    def test_compaction_drops_replaced_rows_of_worn_partitions(self, warehouse, table, rows):
+        table.upsert(rows((day(1), "a", 5)))
+        expected = rows_of(table.read())
+        undated = files_of(table) - files_of(table, "date=2024-01-01")
+        warehouse.staging.compact(table)
+        assert_same_rows(table.read(), expected)
+        assert rows_in(files_of(table)) == 3 and undated < files_of(table)
+        assert table.latest_version() == 0
+
+
 class TestSharedFolder:
     @staticmethod
     def session(master: str, settings: dict):

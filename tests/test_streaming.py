@@ -10,9 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from lendmill.sources.feeds import CUSTOMERS, LOANS, SNAPSHOTS
 from lendmill.sources.tables import ddl
 from lendmill.streaming import audit, customers, ingest, loans
+from lendmill.streaming.inbox import LIVE_TABLES, follow_inbox
 from lendmill.streaming.live import LiveTable
 from lendmill.streaming.replay import replay
-from tests.samples import at, day, frame, history
+from tests.samples import at, day, frame, history, rows_in
 from tests.support import assert_same_rows
 
 
@@ -89,6 +90,26 @@ def test_small_files_are_compacted_without_changing_a_row(spark, warehouse, monk
     assert len(table.inputFiles()) == 3
 
 
+@pytest.mark.parametrize("name", [name for name in LIVE_TABLES if name != "failures"])
+def test_one_row_batch_writes_about_one_key(spark, warehouse, tmp_path, name):
+    def deliver(load: int, numbers: range, score: int) -> set[Path]:
+        records = {
+            CUSTOMERS: [(f"C{n}", str(score)) for n in numbers],
+            SNAPSHOTS: [(day(d), f"C{n}", 1, score) for n in numbers for d in range(1, load + 1)],
+            LOANS: [("01/01/2024", f"C{n}", n, 1.0) for n in numbers] * (3 - load),
+        }
+        for feed, rows in records.items():
+            if feed.name in LIVE_TABLES[name]:
+                delivery = history(spark, feed, {load: rows})
+                delivery.write.parquet(str(tmp_path / feed.name), "append")
+        follow_inbox(warehouse, name, str(tmp_path)).catch_up()
+        return set(Path(warehouse.root).glob("live_*/**/*.parquet"))
+
+    stored = deliver(1, range(300), score=200)
+    files = deliver(2, range(1), score=10)
+    assert stored < files and rows_in(files - stored) <= 6
+
+
 @pytest.mark.usefixtures("second_batch_twice")
 class TestLateRowsAndARepeatedBatch:
     def test_older_record_never_overwrites_a_newer_one(self, spark, warehouse):
