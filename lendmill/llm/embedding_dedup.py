@@ -66,7 +66,8 @@ def near_duplicate_vectors(
     summary = with_component_id(nodes.drop("embedding"), found.select("node", "peer"))
     summary = summary.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     summary = summary.selectExpr(*_CONTENT, "component_id", "copies - 1 + nvl(links, 0) AS n_links")
-    linked = Lookup(summary.where("n_links > 0"), _CONTENT).attach_to(rows.drop("embedding"), "left")
+    with_links = Lookup(summary.where("n_links > 0"), _CONTENT)
+    linked = with_links.attach_to(rows.drop("embedding"), "left")
     component_id = F.coalesce("component_id", "vec_id")
     return linked.select(
         "vec_id",
@@ -78,13 +79,15 @@ def near_duplicate_vectors(
 
 def _members(nodes: DataFrame, forest: Forest, threshold: float) -> DataFrame:
     """A row per vector and ``leaf``, with the vector's ``earlier`` leaves."""
-    nodes = nodes.selectExpr("node", "copies", "label", "embedding", "size(embedding) AS dimensions")
+    dimensions = F.size("embedding").alias("dimensions")
+    nodes = nodes.select("node", "copies", "label", "embedding", dimensions)
     sized = Lookup(nodes.groupBy(*_SPACE).count(), _SPACE).attach_to(nodes)
     names = nodes.columns
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            dimensions, depths = batch["dimensions"].to_numpy(), forest.depth(batch["count"].to_numpy())
+            dimensions = batch["dimensions"].to_numpy()
+            depths = forest.depth(batch["count"].to_numpy())
             for size, depth in set(zip(dimensions.tolist(), depths.tolist())):
                 alike = batch.filter((dimensions == size) & (depths == depth))
                 for part in bounded_slices(np.full(len(alike), size), _COMPONENTS_AT_ONCE):

@@ -1,10 +1,10 @@
 """Exact search for pairs of 64-bit fingerprints that differ in few bits.
 
-The bits are divided into parts, and each part gets a threshold of -1 or more. If the thresholds plus
-one add up to the distance plus one, then any two fingerprints within the distance are within the
-threshold in some part. Each fingerprint picks the thresholds that are cheapest for itself, so it
-steers clear of the parts in which it has many look-alikes. See Qin et al., "GPH: Similarity Search
-in Hamming Space" (ICDE 2018).
+The bits are divided into parts, and each part gets a threshold of -1 or more. If the thresholds
+plus one add up to the distance plus one, then any two fingerprints within the distance are within
+the threshold in some part. Each fingerprint picks the thresholds that are cheapest for itself, so
+it steers clear of the parts in which it has many look-alikes. See Qin et al., "GPH: Similarity
+Search in Hamming Space" (ICDE 2018).
 """
 
 import math

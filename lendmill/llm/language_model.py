@@ -78,7 +78,8 @@ def score_documents(
     blocks = map_texts(texts, _block, _BLOCKS, block_bytes)
 
     with work_folder(docs.sparkSession, "language-model") as folder:
-        blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()), f"{folder}/text")
+        numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+        blocks = store(numbered, f"{folder}/blocks")
         tokens, train_tokens = _sums(blocks, "n_tokens", "train_tokens")
         shards = pieces_for(tokens, shard_grams)
         # One order at a time, so that the disks hold only one order's requests.

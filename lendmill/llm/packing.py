@@ -73,7 +73,9 @@ def pack_documents(
     return map_groups(_with_shard(encoded, topic_tokens, shard_tokens), ["shard"], pack, _PIECES)
 
 
-def greedy_order(lengths: np.ndarray, window: int, scores: Callable[[int], np.ndarray]) -> list[int]:
+def greedy_order(
+    lengths: np.ndarray, window: int, scores: Callable[[int], np.ndarray]
+) -> list[int]:
     """The order in which documents are laid down. ``scores`` rates them all for a seed."""
     used, order, filled = np.zeros(len(lengths), bool), [], 0
     while len(order) < len(lengths):

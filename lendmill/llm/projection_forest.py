@@ -2,9 +2,9 @@
 
 Each node splits its unit vectors by the sign of their projection on a random direction of its own.
 Vectors close to the dividing plane go to both children. Directions come from a hash of the node, so
-every task grows the same trees and nothing is fitted or stored. See Liu et al., "An Investigation of
-Practical Approximate Nearest Neighbor Algorithms" (2004), on spill trees, and Dasgupta and Sinha,
-"Randomized Partition Trees for Exact Nearest Neighbor Search" (2013).
+every task grows the same trees and nothing is fitted or stored. See Liu et al., "An Investigation
+of Practical Approximate Nearest Neighbor Algorithms" (2004), on spill trees, and Dasgupta and
+Sinha, "Randomized Partition Trees for Exact Nearest Neighbor Search" (2013).
 """
 
 import math
@@ -73,4 +73,5 @@ def _parting_chance(cosine: float, spill: float) -> float:
     normal, steps = NormalDist(), 1000
     rest, beyond = math.sqrt(max(1 - cosine**2, 1e-12)), normal.cdf(-spill)
     firsts = (-normal.inv_cdf(beyond * (step + 0.5) / steps) for step in range(steps))
-    return 2 * beyond / steps * sum(normal.cdf(-(spill + cosine * first) / rest) for first in firsts)
+    chances = (normal.cdf(-(spill + cosine * first) / rest) for first in firsts)
+    return 2 * beyond * sum(chances) / steps

@@ -79,7 +79,8 @@ def with_removed_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         .groupBy(*IDENTITY, "run")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
     )
-    merged = runs.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list("span")).alias("removed_spans"))
+    in_document = F.sort_array(F.collect_list("span")).alias("removed_spans")
+    merged = runs.groupBy(*IDENTITY).agg(in_document)
     return with_finding(docs, settle(merged), "removed_spans")
 
 
@@ -97,7 +98,8 @@ def kept_text() -> Column:
     """``kept_bytes`` as a string, without the stumps of characters that a span cut in two."""
 
     def decoded(texts: pa.Array, spans: pa.Array) -> list[str | None]:
-        return [kept if kept is None else kept.decode(errors="ignore") for kept in _cut(texts, spans)]
+        kept = _cut(texts, spans)
+        return [None if text is None else text.decode(errors="ignore") for text in kept]
 
     return text_function(decoded, "string")(F.col("text").cast("binary"), "removed_spans")
 

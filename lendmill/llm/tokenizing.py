@@ -104,4 +104,5 @@ def _encoder(encoding: Encoding) -> _Encoder:
 def _detach_punctuation(texts: Texts) -> Texts:
     marks = np.flatnonzero(_IS_PUNCTUATION[texts.data])
     marks = marks[_IS_LETTER[texts.data[marks - 1]]]
-    return Texts(np.insert(texts.data, marks, ord(" ")), texts.offsets + marks.searchsorted(texts.offsets))
+    offsets = texts.offsets + marks.searchsorted(texts.offsets)
+    return Texts(np.insert(texts.data, marks, ord(" ")), offsets)

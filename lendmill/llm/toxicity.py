@@ -131,7 +131,7 @@ class SubwordClassifier:
         return self.output[1] - self.output[0]
 
     def _probabilities(self, bags: SubwordBags) -> np.ndarray:
-        """A softmax of two depends only on their difference, which can be taken before averaging."""
+        """A softmax of two needs only their difference, which can be taken before averaging."""
         return sigmoid(bags.average(self._contrast @ self.embedding) + self.bias[1] - self.bias[0])
 
 

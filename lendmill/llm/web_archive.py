@@ -154,8 +154,8 @@ def _write_package(file: pa.NativeFile, records: Iterator[Record], package_bytes
         package.writestr("indexes/index.cdxj", index, zipfile.ZIP_DEFLATED, 1)
         checksums = checksum, hashlib.sha256(index)
         resources = [
-            {"path": member.filename, "bytes": member.file_size, "hash": f"sha256:{sha.hexdigest()}"}
-            for member, sha in zip(package.infolist(), checksums)
+            {"path": entry.filename, "bytes": entry.file_size, "hash": f"sha256:{sha.hexdigest()}"}
+            for entry, sha in zip(package.infolist(), checksums)
         ]
         contents = {"profile": "data-package", "resources": resources}
         package.writestr("datapackage.json", json.dumps(contents))

@@ -37,7 +37,8 @@ def texts_of(texts: Sequence[str | bytes | None]) -> Texts:
 
 def corpus(spark: SparkSession, rows: Sequence[tuple], partitions: int = 3) -> DataFrame:
     """Rows of id and text, dealt over some partitions, with columns of clashing names."""
-    return with_clashes(frame(spark, "doc_id long, text string", list(rows)).repartition(partitions))
+    docs = frame(spark, "doc_id long, text string", list(rows))
+    return with_clashes(docs.repartition(partitions))
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

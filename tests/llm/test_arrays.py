@@ -14,7 +14,8 @@ quick = settings(max_examples=60, deadline=None, database=None)
 def test_varints_survive_the_round_trip(values):
     packed, offsets = pack_varints(np.array(values, np.int64))
     assert unpack_varints(packed).tolist() == values
-    assert unpack_varints(packed[offsets[len(values) // 2] :]).tolist() == values[len(values) // 2 :]
+    half = len(values) // 2
+    assert unpack_varints(packed[offsets[half] :]).tolist() == values[half:]
 
 
 @quick

@@ -56,7 +56,8 @@ def test_links_and_groups_equal_brute_force(spark, tile_vectors):
 
     rows = [(n, (vector * (1 + n % 2)).tolist(), labels[n]) for n, vector in enumerate(vectors)]
     forest = Forest(leaf_size=64, recall=0.999999)
-    assert_same_rows(near_duplicate_vectors(table(spark, rows), 0.93, forest, tile_vectors), expected)
+    found = near_duplicate_vectors(table(spark, rows), 0.93, forest, tile_vectors)
+    assert_same_rows(found, expected)
 
 
 def test_odd_rows(spark, as_if_large):

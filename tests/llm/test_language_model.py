@@ -28,7 +28,8 @@ class PlainModel:
     def events(self, text: str | None) -> list[tuple]:
         tokens = [END, *(text or "").encode().lower().split(), END]
         return [
-            (tuple(tokens[max(0, n - self.order + 1) : n]), tokens[n]) for n in range(1, len(tokens))
+            (tuple(tokens[max(0, n - self.order + 1) : n]), tokens[n])
+            for n in range(1, len(tokens))
         ]
 
     def probability(self, history: tuple, word: bytes) -> float:

@@ -31,7 +31,8 @@ def test_encoding_by_word_equals_encoding_whole_texts(encoding, monkeypatch):
     texts = [None, "", *("".join(dice.choices(bits, k=dice.randint(1, 25))) for _ in range(2000))]
     for _ in range(2):
         ids, offsets = encoding.encode(texts_of(texts))
-        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == plain_ids(encoding, texts)
+        by_word = [part.tolist() for part in np.split(ids, offsets[1:-1])]
+        assert by_word == plain_ids(encoding, texts)
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])

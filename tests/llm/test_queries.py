@@ -32,7 +32,8 @@ def test_archived_pages_match_their_definition(spark):
 
 
 def test_repeated_bytes_equal_brute_force(spark):
-    rows = list(table("sf0.001", "documents")[["doc_id", "text"]].itertuples(index=False, name=None))
+    docs = table("sf0.001", "documents")
+    rows = list(zip(docs.doc_id, docs.text))
     expected = []
     for (doc_id, text), (kept, runs) in without_repeats(rows, 100).items():
         size = len(text.encode())
@@ -90,7 +91,8 @@ class TestPipeline:
         good = table("sf0.001", "documents").merge(table("sf0.001", "labels")).query("quality == 1")
         stock = " ".join(good.text).split()
         first, second, third = (" ".join(dice.choices(stock, k=200)) for _ in range(3))
-        texts = [first, first.replace(" ", "### "), f"{first}\n", f"{second} {first}", f"{third} {item}"]
+        junk = first.replace(" ", "### ")
+        texts = [first, junk, f"{first}\n", f"{second} {first}", f"{third} {item}"]
         docs = frame(spark, "doc_id long, text string", list(enumerate(texts)))
         docs = with_clashes(docs.withColumn("n_chars", F.length("text").cast("long")))
 
@@ -100,14 +102,15 @@ class TestPipeline:
             assert docs.dtypes == columns
             kept[name] = {row.doc_id: row.n_chars for row in docs.collect()}
 
-        assert [sorted(ids) for ids in kept.values()] == [[0, 2, 3, 4], [0, 3, 4], [0, 3, 4], [0, 3]]
+        assert list(map(sorted, kept.values())) == [[0, 2, 3, 4], [0, 3, 4], [0, 3, 4], [0, 3]]
         assert kept["repeated_text"][3] == len(second) + 1
         assert_same_rows(docs.select("text", "score"), [(first, "extra"), (f"{second} ", "extra")])
 
     @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd rows", "no rows"])
     @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
     def test_stage_takes_any_input(self, spark, name, rows):
-        result = dict(corpus_pipeline.STAGES)[name](spark, corpus(spark, rows), data_folder("sf0.001"))
+        stage = dict(corpus_pipeline.STAGES)[name]
+        result = stage(spark, corpus(spark, rows), data_folder("sf0.001"))
         ids = {row.doc_id for row in result.collect()}
         assert ids <= {doc_id for doc_id, _ in rows} and bool(ids) == bool(rows)
 

@@ -38,7 +38,7 @@ def test_fingerprint_is_the_majority_of_sparks_own_hashes(spark):
         "x X\nx\tx x y z": ["x x x"] * 3 + ["x x y", "x y z"],
     }
     for text, shingles in cases.items():
-        hashes = spark.range(1).select(F.array(*[F.xxhash64(F.lit(s)) for s in shingles])).first()[0]
+        hashes = spark.range(1).select(F.array(*map(F.xxhash64, map(F.lit, shingles)))).first()[0]
         votes = [sum(value >> bit & 1 for value in hashes) for bit in range(64)]
         expected = sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes))
         assert fingerprint(text.encode()) % 2**64 == expected

@@ -34,7 +34,8 @@ def repetitive_texts(seed: int) -> list[str]:
     texts = [source, source, "a" * 400, "ab" * 200, "\x00" * 150, "no no no yes " * 30]
     for length in range(90, 112):
         start = dice.randrange(len(source) - length)
-        texts.append(prose(dice, 2) + source[start : start + length] + prose(dice, dice.randint(0, 2)))
+        borrowed = source[start : start + length]
+        texts.append(prose(dice, 2) + borrowed + prose(dice, dice.randint(0, 2)))
     for _ in range(8):
         place = dice.randrange(len(source))
         texts.append(source[:place] + "#" + source[place + dice.randint(0, 1) :])

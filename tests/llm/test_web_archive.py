@@ -15,7 +15,7 @@ from tests.samples import at, frame
 from tests.support import assert_same_rows
 
 
-def zipped(members: dict[str, bytes], deflated: tuple[str, ...] = (), comment: bytes = b"") -> bytes:
+def zipped(members: dict[str, bytes], deflated: tuple = (), comment: bytes = b"") -> bytes:
     file = io.BytesIO()
     with zipfile.ZipFile(file, "w") as archive:
         archive.comment = comment
@@ -60,8 +60,9 @@ def test_pages_survive_the_round_trip(spark, tmp_path, request, large):
         request.getfixturevalue("as_if_large")
     dice = random.Random(17)
     common, twice, long = "é" * 50, prose(dice, 9), dice.randbytes(5 << 20).hex()
-    alone = [None, "", "x" * 99, "x" * 99, "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n\x00", long]
-    responses = [*enumerate(alone, 10), (-3, common), (5, twice), (5, twice), (None, prose(dice, 9))]
+    like_a_record = "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n\x00"
+    alone = [None, "", "x" * 99, "x" * 99, like_a_record, long]
+    responses = [*enumerate(alone, 10), (-3, common), *[(5, twice)] * 2, (None, prose(dice, 9))]
     revisits = [(page_id, common) for page_id in (0, 1, None, *range(100, 130))]
     rows = [(page_id, "http://example.com/a b\r\n", html) for page_id, html in responses + revisits]
 
