@@ -15,6 +15,7 @@ from lendmill.operators.partitioning import for_sketching, shuffle_partitions
 from lendmill.session import measured_checkpoint
 
 LARGEST_SKETCH = 1_000_000
+PIECES_PER_PARTITION = 4
 SMALLEST_PIECE_ROWS = 5_000
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
@@ -36,24 +37,40 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     One pass with a frequent-items sketch that grows with the shuffle partitions, not with the
     data. A piece is a quarter of a partition's fair share, which bounds the number of hot keys.
     """
-    most_keys = 4 * shuffle_partitions(rows)
+    most_keys = PIECES_PER_PARTITION * shuffle_partitions(rows)
     tracked = min(64 * most_keys, LARGEST_SKETCH)
     sketch = f"approx_top_k(key_hash, {min(most_keys, tracked)}, {tracked})"
     hashes = for_sketching(rows.select(F.xxhash64(*keys).alias("key_hash")))
     total, frequent = hashes.agg(F.count("*"), F.expr(sketch)).first()
-    piece = max(total / most_keys, SMALLEST_PIECE_ROWS)
+    piece = _piece_rows(rows, total)
     return {key: math.ceil(count / piece) for key, count in frequent or [] if count > piece}
 
 
+def hot_keys_by_count(counted: DataFrame, keys: Sequence[str], total: int) -> dict[int, int]:
+    """``hot_keys`` of ``total`` rows, from their ``count`` per key where that is at hand."""
+    piece = _piece_rows(counted, total)
+    crowded = counted.where(F.col("count") > piece)
+    return dict(crowded.select(F.xxhash64(*keys), F.ceil(F.col("count") / piece)).collect())
+
+
+def _piece_rows(rows: DataFrame, total: int) -> float:
+    return max(total / (PIECES_PER_PARTITION * shuffle_partitions(rows)), SMALLEST_PIECE_ROWS)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     null_safe: bool = False,
+    hot: dict[int, int] | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join that deals the left side's hot keys over many tasks."""
-    left, right, salt = _deal(left, right, keys, hot_keys(left, keys), "_salt")
+    """An inner, left, semi or anti join that deals the left side's hot keys over many tasks.
+
+    Unless the caller knows the ``hot`` keys, finding them takes a pass over the left side's keys.
+    """
+    hot = hot_keys(left, keys) if hot is None else hot
+    left, right, salt = _deal(left, right, keys, hot, "_salt")
     return equi_join(left, right, [*keys, *salt], how, null_safe).drop(*salt)
 
 
@@ -106,11 +123,7 @@ class Lookup:
         self.keys = keys
         self.null_safe = null_safe
 
-    @property
-    def is_small(self) -> bool:
-        return self.measured["bytes"] <= BROADCAST_LIMIT_BYTES
-
     def attach_to(self, left: DataFrame, how: str = "inner") -> DataFrame:
-        if self.is_small:
+        if self.measured["bytes"] <= BROADCAST_LIMIT_BYTES:
             return equi_join(left, F.broadcast(self.rows), self.keys, how, self.null_safe)
         return salted_join(left, self.rows, self.keys, how, self.null_safe)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from lendmill.functions.dates import utc_day
 from lendmill.operators.dedup import DELIVERY_ORDER
-from lendmill.operators.joins import many_to_many_join, salted_join
+from lendmill.operators.joins import hot_keys_by_count, many_to_many_join, salted_join
 from lendmill.plans.cleaning import fill_defaults, flag_high_risk, flag_risky
 from lendmill.plans.customers import identified
 from lendmill.plans.snapshots import SNAPSHOT_KEY, SNAPSHOT_VALUES, daily_snapshots, has_key
+from lendmill.session import measured_checkpoint
 
 LOAN_VALUES = ("payment_period", "loan_amount", "currency_type", "evaluation_chan", "interest_rate")
 FEATURE_COLUMNS = ("date", "customer_id", *LOAN_VALUES, *SNAPSHOT_VALUES)
@@ -53,7 +54,10 @@ def as_of_features(loans: DataFrame, delivered: DataFrame) -> DataFrame:
         F.lit(False).alias("borrowed"),
         F.struct(F.col("date").alias("snapshot_date"), *SNAPSHOT_VALUES).alias("snapshot"),
     )
-    loan_days = loans.select(*SNAPSHOT_KEY).distinct().where(has_key())
+    per_day, measured = measured_checkpoint(
+        loans.groupBy(*SNAPSHOT_KEY).count(), loans="coalesce(sum(count), 0)"
+    )
+    loan_days = per_day.where(has_key()).drop("count")
     timeline = snapshots.unionByName(
         loan_days.withColumn("borrowed", F.lit(True)), allowMissingColumns=True
     )
@@ -67,5 +71,6 @@ def as_of_features(loans: DataFrame, delivered: DataFrame) -> DataFrame:
         .where("borrowed AND snapshot IS NOT NULL")
         .select(*SNAPSHOT_KEY, "snapshot.*")
     )
-    joined = salted_join(loans, in_force, SNAPSHOT_KEY, "left")
+    hot = hot_keys_by_count(per_day, SNAPSHOT_KEY, measured["loans"])
+    joined = salted_join(loans, in_force, SNAPSHOT_KEY, "left", hot=hot)
     return joined.withColumn("snapshot_age_days", F.datediff("date", "snapshot_date"))
