@@ -105,7 +105,8 @@ def _run_job(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
         case "land-raw":
             print(land_raw(warehouse, feed, arguments.landing, _run(arguments)))
         case "validate":
-            validate_lines(warehouse, read_lines(warehouse.spark, arguments.landing))
+            lines = read_lines(warehouse.spark, arguments.landing)
+            print(validate_lines(warehouse, lines, _run(arguments)))
         case "report":
             options = dict(option.split("=", 1) for option in arguments.options)
             result = run_report(warehouse, arguments.name, arguments.landing, **options)
@@ -176,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, (_, purpose) in PLAIN_JOBS.items():
         command(name, purpose, stored, run)
     command("land-raw", "keep a raw copy of a feed's files", one_feed, stored, landed, logged)
-    command("validate", "sort landed lines into typed tables and the quarantine", stored, landed)
+    command("validate", "sort landed lines into typed tables or quarantine", stored, landed, logged)
     stream = command("stream", "ingest a feed as a stream", one_feed, stored, landed)
     follow = command("follow", "keep a live table current from an inbox of Parquet files", stored)
     follow.add_argument("name", choices=LIVE_TABLES)

@@ -10,7 +10,7 @@ from lendmill.functions.dates import TICK, from_epoch_micros, utc_day
 from lendmill.operators.joins import Lookup
 from lendmill.plans.cleaning import clean, drop_copies_within_files
 from lendmill.plans.validation import check_lines
-from lendmill.session import checkpoint, measured_checkpoint
+from lendmill.session import measured_checkpoint
 from lendmill.sources.feeds import CUSTOMERS, FEEDS, Feed, landed_files, read_feed
 from lendmill.sources.tables import Table
 from lendmill.warehouse import Change, Counts, Run, Warehouse
@@ -108,15 +108,26 @@ def _withdraw_unlisted(bronze: Table, new_files: Lookup) -> Change | None:
     return Change(new_files.attach_to(bronze.read(days), "left_anti"), days) if days else None
 
 
-def validate_lines(warehouse: Warehouse, lines: DataFrame) -> None:
+def validate_lines(warehouse: Warehouse, lines: DataFrame, run: Run) -> Counts:
     """Sort landed lines into the quarantine and one table of typed records per feed.
 
-    Lines that were sorted before are not stored again.
+    Lines that were sorted before are not stored again. The counts are the records that were
+    checked and those that failed.
     """
     line_key = ["file_day", "file_name", "line_no"]
-    rejected = []
-    for feed in FEEDS:
-        checked = checkpoint(check_lines(feed, lines).withColumn("file_day", utc_day("file_time")))
-        warehouse.validated(feed).append_missing(checked.where("reason IS NULL"), line_key)
-        rejected.append(warehouse.quarantine.conform(checked.where("reason IS NOT NULL")))
-    warehouse.quarantine.append_missing(reduce(DataFrame.union, rejected), ["feed", *line_key])
+
+    def work() -> Counts:
+        rejected, counts = [], Counts()
+        for feed in FEEDS:
+            checked, counted = measured_checkpoint(
+                check_lines(feed, lines).withColumn("file_day", utc_day("file_time")),
+                rows_read="count(*)",
+                rows_written="count(reason)",
+            )
+            warehouse.validated(feed).append_missing(checked.where("reason IS NULL"), line_key)
+            rejected.append(warehouse.quarantine.conform(checked.where("reason IS NOT NULL")))
+            counts = counts.plus(Counts(**counted))
+        warehouse.quarantine.append_missing(reduce(DataFrame.union, rejected), ["feed", *line_key])
+        return counts
+
+    return warehouse.attempt(run, warehouse.quarantine, "APPEND", work)

@@ -128,7 +128,7 @@ FROM {sql.LANDED_RECORDS} WHERE feed IN ('customers', 'drivers', 'loans')
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every landed line; shows the lines that were set aside, each with its reason."""
     sandbox = Sandbox(spark, data_dir)
-    validate_lines(sandbox, sandbox.extract("landing_lines"))
+    validate_lines(sandbox, sandbox.extract("landing_lines"), Run(RUN_TIME))
     return sandbox.quarantine.read().drop("file_day")
 
 

@@ -1,5 +1,7 @@
 """The Spark session, and the shared storage that intermediate results are kept in."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -66,7 +68,8 @@ def build_local_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which goes when
+    the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -74,7 +77,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lendmill-"))
+    folder = tempfile.mkdtemp(prefix="lendmill-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

@@ -66,7 +66,8 @@ class KeyedTable(Table):
         ``inserted`` has new keys. ``replacing`` takes the place of all stored rows of its keys,
         and any other keys of ``removed`` lose theirs.
         """
-        version = 0 if replacing is removed is None else self.latest_version(partitions) + 1
+        only_inserts = replacing is None and removed is None
+        version = 0 if only_inserts else self.latest_version(partitions) + 1
         parts = [
             self.conform(rows).withColumn(VERSION, F.lit(own))
             for rows, own in ((inserted, 0), (replacing, version), (removed, -version))

@@ -72,7 +72,7 @@ class TestLanding:
         texts = ["header", "01/01/2024,C1,12,5.5,USD,WEB,", "01/01/2024,C1,x,5.5,USD,WEB,1"]
         rows = [("a.csv", n, "loans", at(1), text) for n, text in enumerate(texts, start=1)]
         for _ in range(2):
-            validate_lines(warehouse, frame(spark, LINES, rows))
+            assert validate_lines(warehouse, frame(spark, LINES, rows), Run(at(1))) == (2, 1)
         assert_same_rows(
             warehouse.validated(LOANS).read(),
             [("2024-01-01", "C1", 12, 5.5, "USD", "WEB", None, "a.csv", 2, day(1))],
