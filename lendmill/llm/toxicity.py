@@ -33,7 +33,8 @@ LARGEST_SHARE = 0.02
 
 _LETTERS_ONLY = bytes(b if b > 0x7F or bytes([b]).isalnum() else 0x20 for b in range(256)).lower()
 _NOTICEABLE_SHARE = 1 / 300
-_PRIOR_MENTIONS = 5
+_PRIOR_MENTIONS = 2
+_LABEL_DOUBT = 0.1
 _NO_SUBWORD = BUCKETS
 _HASH_BASE = np.uint32(0x9E3779B1)
 
@@ -103,7 +104,8 @@ class SubwordClassifier:
     def fit(cls, texts: Texts, labels: np.ndarray, steps: int = 30, seed: int = 0) -> Self:
         """Minimize the cross-entropy over embeddings and softmax together.
 
-        Unless both labels occur, the model gives every text the smoothed share of label 1.
+        The loss of a text with label 1 is bounded, so one that shows no sign of it is given up, not
+        learned by heart. Unless both labels occur, every text gets the smoothed share of label 1.
         """
         unscaled = np.zeros((DIMENSIONS, BUCKETS), np.float32)
         output = np.random.default_rng(seed).normal(0, 0.5, (2, DIMENSIONS)).astype(np.float32)
@@ -114,7 +116,8 @@ class SubwordClassifier:
         pace, signs = _learning_pace(bags, labels), np.array([-1, 1])
         subwords, softmax = Adam([unscaled]), Adam([model.output, model.bias])
         for step in range(steps):
-            errors = model._probabilities(bags) - labels
+            chances = model._probabilities(bags)
+            errors = (chances - labels) * np.where(labels, chances / (chances + _LABEL_DOUBT), 1)
             by_bucket, decay = bags.spread(errors), 1 - step / steps
             subwords.step([np.outer(model._contrast, by_bucket)], 1.5 * decay)
             to_output = np.outer(signs, model.embedding @ by_bucket)
@@ -161,7 +164,7 @@ def _learning_pace(bags: SubwordBags, labels: np.ndarray) -> np.ndarray:
     observed, overall = bags.mentions(labels), bags.mentions(np.ones(len(labels)))
     expected = overall * observed.sum() / max(overall.sum(), 1)
     surprise = np.log((observed + _PRIOR_MENTIONS) / (expected + _PRIOR_MENTIONS)).clip(0.1)
-    return (surprise / surprise.max()) ** 4
+    return (surprise / surprise.max()) ** 3
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
