@@ -13,11 +13,11 @@ IDENTITY_SCHEMA = "doc_key long, text_key long"
 _LAST_KEY = 2**63 - 1
 
 
-def identity(doc_id: str = "doc_id", text: str = "text") -> list[Column]:
+def identity() -> list[Column]:
     """The ``IDENTITY`` columns of a corpus row. Neither is ever null."""
     return [
-        F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST_KEY)).alias("doc_key"),
-        F.xxhash64(text).alias("text_key"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_KEY)).alias("doc_key"),
+        F.xxhash64("text").alias("text_key"),
     ]
 
 
@@ -27,17 +27,23 @@ def text_bytes(name: str = "text") -> Column:
 
 
 def boxed(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text``, and all columns in the struct ``row``, where no name can clash."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """``doc_id`` and ``text``, and the other columns in a struct ``row``, where none can clash."""
+    others = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text"]
+    return docs.select("doc_id", "text", F.struct(*others).alias("row"))
+
+
+def unboxed(docs: DataFrame) -> list[Column]:
+    """The columns of ``docs``, to be selected from what has become of ``boxed(docs)``."""
+    row = F.col("row")
+    return [F.col(name) if name == "text" else row[name].alias(name) for name in docs.columns]
 
 
 def with_finding(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
-    """Give ``docs`` the array column ``name`` of ``findings``, which has a row per document at most.
+    """Give ``docs`` the array column ``name`` of ``findings``, which lists no document twice.
 
     A document without a row gets an empty array. A column of that name in ``docs`` is replaced,
     and all others are kept whatever they are called.
     """
-    own_keys = identity("doc.doc_id", "doc.text")
-    same = [own == F.col(f"found.{key}") for own, key in zip(own_keys, IDENTITY)]
-    joined = docs.drop(name).alias("doc").join(findings.alias("found"), same, "left")
-    return joined.select("doc.*", F.coalesce(f"found.{name}", F.array()).alias(name))
+    docs = docs.drop(name)
+    joined = boxed(docs).select("*", *identity()).join(findings, list(IDENTITY), "left")
+    return joined.select(*unboxed(docs), F.coalesce(name, F.array()).alias(name))

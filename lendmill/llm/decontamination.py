@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lendmill.llm.arrays import counted, offsets_of, owners, ranges
 from lendmill.llm.bm25 import InvertedIndex
-from lendmill.llm.corpus import IDENTITY, IDENTITY_SCHEMA, boxed, identity, with_finding
+from lendmill.llm.corpus import IDENTITY, IDENTITY_SCHEMA, boxed, identity, unboxed, with_finding
 from lendmill.llm.runtime import Columns, map_texts, pieces_for, settle
 from lendmill.llm.text import Texts, Words
 from lendmill.llm.wand import BlockMaxIndex
@@ -58,7 +58,7 @@ def find_leaks(
     ``items`` has an integer ``item_id``, a ``question`` and an ``answer``. A leak lists the id, the
     best ``bm25_share`` of any passage, and the covered shares ``question_overlap`` and
     ``answer_overlap``, null for a part without words. Case and punctuation are ignored. An index is
-    broadcast, so it takes about ``index_bytes`` of items; more items take more passes over ``docs``.
+    broadcast, so it holds about ``index_bytes`` of items; more take further passes over ``docs``.
 
     Every row is returned with all its other columns, and judged by its whole text alone, so ids may
     be null or repeated. Null and empty texts leak nothing. Neither does an item with fewer words
@@ -78,11 +78,11 @@ def find_leaks(
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_leaks`` finds nothing."""
-    return find_leaks(boxed(docs), items, rule).where("size(leaks) = 0").select("row.*")
+    return find_leaks(boxed(docs), items, rule).where("size(leaks) = 0").select(*unboxed(docs))
 
 
 def split_items(items: DataFrame) -> DataFrame:
-    """Read items that are a single ``text`` as a ``question`` and, its last sentence, an ``answer``.
+    """Split items that are one ``text`` into a ``question`` and, its last sentence, an ``answer``.
 
     An item of one sentence is all question.
     """
@@ -151,7 +151,7 @@ class BenchmarkIndex:
 
 
 def _terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> Words:
-    """Words in lower case, with only their letters and digits. Others than ``vocabulary`` are -1."""
+    """Words in lower case, with only their letters and digits. Any not in ``vocabulary`` is -1."""
     words = Texts.of(texts).words()
     lowered = pc.utf8_lower(words.vocabulary.view(pa.large_string()))
     plain = pc.replace_substring_regex(lowered, r"[^\pL\pN]+", "")
