@@ -9,7 +9,7 @@ any name and an empty table; the operator that it calls says what becomes of eac
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmill.llm.corpus import boxed
+from lendmill.llm.corpus import boxed, unboxed
 from lendmill.llm.decontamination import drop_contaminated, split_items
 from lendmill.llm.quality import fit_quality_model, score_quality
 from lendmill.llm.queries import training_sequences
@@ -25,7 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop what the quality classifier rejects. It learns from the folder's labelled documents."""
     labelled, labels = (read_extract(spark, sf_dir, name) for name in ("documents", "labels"))
     scored = score_quality(boxed(docs), fit_quality_model(labelled, labels))
-    return scored.where("predicted = 1").select("row.*")
+    return scored.where("predicted = 1").select(*unboxed(docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,11 +38,10 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A document that loses all its text stays, as an empty one.
     """
-    cut = find_repeated_bytes(boxed(docs)).select("row", kept_text().alias("text"))
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(row.alias("row")).select("row.*")
+    cut = find_repeated_bytes(boxed(docs)).withColumn("text", kept_text()).select(*unboxed(docs))
+    if "n_chars" not in docs.columns:
+        return cut
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
