@@ -48,8 +48,8 @@ class SubwordBags:
     def __init__(self, texts: Texts):
         words = texts.translate(_LETTERS_ONLY).words()
         word, text, count = term_counts(words.ids, words.counts, len(words.vocabulary))
-        self._word, self._text, self._texts = word.astype(int), text.astype(int), len(texts)
-        self._share = np.minimum(count / words.counts[text], LARGEST_SHARE)
+        self._word, self._text, self._texts = word, text, len(texts)
+        self._share = np.minimum(count / words.counts[text], LARGEST_SHARE).astype(np.float32)
 
         spelled = b" ".join([b"", *words.vocabulary.to_numpy(zero_copy_only=False), b""])
         padded = spelled.decode(errors="replace").lower() + " " * max(SUBWORD_CHARACTERS)
@@ -69,7 +69,7 @@ class SubwordBags:
 
     def average(self, values: np.ndarray) -> np.ndarray:
         """From a value per bucket, each text's average over its words."""
-        values = np.append(values, 0)
+        values = np.pad(values, (0, 1))
         by_character = sum(values.take(buckets) for buckets in self._subwords)
         by_word = np.add.reduceat(by_character, self._starts) + values[self._whole_words]
         return np.bincount(self._text, by_word.take(self._word) * self._share, self._texts)
@@ -168,4 +168,4 @@ def _learning_pace(bags: SubwordBags, labels: np.ndarray) -> np.ndarray:
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> 32 - _BUCKET_BITS).astype(np.int64)
+    return (hashes >> 32 - _BUCKET_BITS).astype(np.int32)
