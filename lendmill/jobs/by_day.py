@@ -16,6 +16,7 @@ from lendmill.plans.cleaning import fill_defaults, flag_high_risk, flag_risky
 from lendmill.plans.features import same_day_features
 from lendmill.plans.kpis import same_day_kpis
 from lendmill.plans.snapshots import SNAPSHOT_KEY, has_key
+from lendmill.session import concurrently
 from lendmill.sources.tables import Sieve, every_row
 from lendmill.warehouse import Change, Counts, Warehouse
 
@@ -87,5 +88,9 @@ def refresh_daily_kpis(
     loans, snapshots = stored_days(warehouse, days)
     loans = counted(loans)
     kpis = same_day_kpis(loans, snapshots).withColumn("refreshed", F.lit(True))
-    warehouse.daily_kpis.overwrite_partitions(kpis, days)
-    return Counts(loans.count(), warehouse.daily_kpis.read(days).count())
+
+    def write() -> int:
+        warehouse.daily_kpis.overwrite_partitions(kpis, days)
+        return warehouse.daily_kpis.read(days).count()
+
+    return Counts(*concurrently(warehouse.spark, loans.count, write))

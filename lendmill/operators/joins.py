@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmill.operators.partitioning import for_sketching, shuffle_partitions
-from lendmill.session import measured_checkpoint
+from lendmill.session import concurrently, measured_checkpoint
 
 LARGEST_SKETCH = 1_000_000
 PIECES_PER_PARTITION = 4
@@ -76,7 +76,9 @@ def salted_join(
 
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join that deals out the hot keys of both sides, which must have equal key types."""
-    hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys)
+    hot_left, hot_right = concurrently(
+        left.sparkSession, lambda: hot_keys(left, keys), lambda: hot_keys(right, keys)
+    )
     left, right, left_salt = _deal(left, right, keys, hot_left, "_left_salt")
     right, left, right_salt = _deal(right, left, keys, hot_right, "_right_salt")
     return left.join(right, [*keys, *left_salt, *right_salt]).drop(*left_salt, *right_salt)

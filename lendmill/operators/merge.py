@@ -25,7 +25,7 @@ class Merge:
       the source rows are set aside.
     * All other stored rows stay, repeats included.
 
-    Both sides are reduced to one row per key before they meet, so repeated keys never multiply.
+    Both sides are counted by key before they meet, so repeated keys never multiply.
     ``source`` is read several times; checkpoint it first if it is costly.
     """
 
@@ -33,12 +33,7 @@ class Merge:
         self._stored = stored
         self._source = source
         self._keys = list(keys)
-        self._values = [name for name in stored.columns if name not in keys]
-        offered = self._source.groupBy(*keys).agg(
-            F.count("*").alias("source_rows"),
-            # Read only where a key has a single source row, so these are that row's values.
-            *[F.expr(f"max(`{name}`) AS `_new_{name}`") for name in self._values],
-        )
+        offered = source.groupBy(*keys).agg(F.count("*").alias("source_rows"))
         held = stored.groupBy(*keys).agg(F.count("*").alias("stored_rows"))
         self._matched = Lookup(
             offered.join(held, self._keys),
@@ -56,9 +51,9 @@ class Merge:
 
     def overwritten(self) -> DataFrame:
         """The stored rows that the merge overwrites, with their new values."""
-        matched = self._matched.attach_to(self._stored.select(*self._keys)).where("source_rows = 1")
-        renamed = matched.withColumnsRenamed({f"_new_{name}": name for name in self._values})
-        return renamed.select(*self._stored.columns)
+        lone = self._matched.attach_to(self._source).where("source_rows = 1")
+        new_rows = Lookup(lone.select(*self._stored.columns), self._keys)
+        return new_rows.attach_to(self._stored.select(*self._keys)).select(*self._stored.columns)
 
     def inserted(self) -> DataFrame:
         """The source rows whose key is not stored."""

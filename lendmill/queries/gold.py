@@ -11,6 +11,7 @@ from lendmill.queries import shared_sql as sql
 from lendmill.queries.ingestion import RUN_TIME
 from lendmill.queries.sandbox import Sandbox, load_span
 from lendmill.reports.quality import merge_conflicts
+from lendmill.session import concurrently
 from lendmill.sources.feeds import CUSTOMERS
 from lendmill.warehouse import Run
 
@@ -20,8 +21,7 @@ def refresh_customer_master(
 ) -> DataFrame:
     """Merge the customer records between the two marks into the master; shows all of it."""
     sandbox = Sandbox(spark, data_dir)
-    sandbox.adopt_marks()
-    sandbox.adopt_master()
+    concurrently(spark, sandbox.adopt_marks, sandbox.adopt_master)
     refresh_master(sandbox, Run(run_time), sandbox.extract("bronze_customers"))
     return sandbox.master.read()
 
@@ -82,8 +82,7 @@ SELECT * EXCLUDE (line_no), true FROM bronze_customers WHERE customer_id IS NULL
 
 def _features_refreshed(spark: SparkSession, data_dir: str, run_time: datetime) -> Sandbox:
     sandbox = Sandbox(spark, data_dir)
-    sandbox.adopt_marks()
-    sandbox.adopt_features()
+    concurrently(spark, sandbox.adopt_marks, sandbox.adopt_features)
     loans, snapshots = sandbox.extract("bronze_loans"), sandbox.extract("bronze_drivers")
     refresh_features(sandbox, Run(run_time), loans, snapshots)
     return sandbox

@@ -24,8 +24,7 @@ _RUN_TIME_SQL = "TIMESTAMPTZ '2024-03-14 12:00:00+00'"
 
 def _ingested(spark: SparkSession, data_dir: str, feed: Feed, run_time: datetime) -> DataFrame:
     sandbox = Sandbox(spark, data_dir)
-    sandbox.restore_files(feed)
-    sandbox.adopt_marks()
+    concurrently(spark, partial(sandbox.restore_files, feed), sandbox.adopt_marks)
     ingest(sandbox, feed, sandbox.landing, Run(run_time))
     return sandbox.silver(feed).read().drop("line_no", *FIRST_LOAD)
 

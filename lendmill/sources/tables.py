@@ -253,10 +253,15 @@ class Table:
         query = f"SELECT {', '.join(_typed_columns(self.schema))} FROM {self._rows_in_sql}"
         if not self.storage.first_match(f"{self.path}/{VISIBLE}"):
             query = _no_rows(self.schema)
-        query = shown.format(query)
+        query, note = shown.format(query), f"lendmill.view.{self.name}"
+        # Defining a view lists the whole table, so the session notes what it has defined.
+        is_defined = self.spark.conf.get(note, None) == f"{database}: {query}"
+        if is_defined and self.spark.catalog.tableExists(self.name):
+            return
         self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{self.name}` AS {query}")
         if database:
             self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{self.name}` AS {query}")
+        self.spark.conf.set(note, f"{database}: {query}")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows``, in their declared order and types."""

@@ -121,6 +121,15 @@ class TestTables:
         table.append(rows((day(2), 2)))
         assert_same_rows(spark.table("reporting.days"), [(day(1), 1), (day(2), 2)])
 
+    def test_name_shows_rows_once_there_are_any_and_comes_back_if_dropped(self, spark, table, rows):
+        table.register()
+        assert spark.table("days").dtypes == table.read().dtypes
+        table.append(rows((None, 1)))
+        for _ in range(2):
+            table.register()
+            assert_same_rows(spark.table("days"), [(None, 1)])
+            spark.catalog.dropTempView("days")
+
 
 class TestKeyedTables:
     @pytest.fixture
