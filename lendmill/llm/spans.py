@@ -7,7 +7,6 @@ the shuffle, so content that fills a third of the corpus sends one row per batch
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -33,7 +32,10 @@ def spans_in(batch: pa.RecordBatch, texts: Texts, starts: np.ndarray, ends: np.n
 
 
 def compare_in_batch(spans: Columns, content: pa.Array) -> Columns:
-    """Give each content to its first span in the batch, and null to those that repeat it."""
+    """Give each content to its first span in the batch, and null to those that repeat it.
+
+    Those are joined up where they overlap, so a copy of a whole document is one row.
+    """
     encoded = content.dictionary_encode()
     group = encoded.indices.to_numpy()
     order = np.lexsort([spans[key] for key in reversed(PLACE)])
@@ -42,12 +44,23 @@ def compare_in_batch(spans: Columns, content: pa.Array) -> Columns:
     first = order[earliest][group]
 
     later = np.logical_or.reduce([spans[key] != spans[key][first] for key in PLACE])
-    # A span that is neither later nor the first comes from a repeated row.
-    kept = later | (first == np.arange(len(first)))
-    return {
-        **{name: values[kept] for name, values in spans.items()},
-        "content": pc.if_else(later, None, content).filter(kept),
-    }
+    opening, ends = _joined_up(spans, order[later[order]])
+    # A span that is neither the first nor later comes from a repeated row, and is left out.
+    kept = np.concatenate((order[earliest], opening))
+    compared = {name: values[kept] for name, values in spans.items()}
+    compared["end"][len(earliest) :] = ends
+    contents = pa.concat_arrays([encoded.dictionary, pa.nulls(len(opening), content.type)])
+    return {**compared, "content": contents}
+
+
+def _joined_up(spans: Columns, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of some spans in the order of their places: those that open a run, and the runs' ends."""
+    changes = [np.diff(spans[key][rows], prepend=0) != 0 for key in IDENTITY]
+    origin = np.cumsum(np.logical_or(*changes)) << 32
+    starts, ends = spans["start"][rows], spans["end"][rows]
+    reach = np.maximum.accumulate(np.concatenate(([-1], origin + ends)))
+    opens = np.flatnonzero(origin + starts > reach[:-1])
+    return rows[opens], np.maximum.reduceat(ends, opens)
 
 
 def mark_later(compared: DataFrame) -> DataFrame:

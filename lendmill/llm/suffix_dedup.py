@@ -190,9 +190,9 @@ def _later_matches(triggers: Triggers, shard: pa.Table) -> Columns:
 
 
 def _hashes(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    data, bounds = texts.data.tobytes(), zip(starts.tolist(), ends.tolist())
-    hashes = [xxh3_64_intdigest(data[start:end]) for start, end in bounds]
-    return np.array(hashes, np.uint64).view(np.int64)
+    bounds = map(slice, memoryview(starts), memoryview(ends))
+    hashes = map(xxh3_64_intdigest, map(texts.data.tobytes().__getitem__, bounds))
+    return np.fromiter(hashes, np.uint64, len(starts)).view(np.int64)
 
 
 def _match_starts(excerpts: Texts, match_bytes: int) -> np.ndarray:
