@@ -82,6 +82,14 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 
     node = text_function(fingerprints, "long")(text_bytes())
     rows = settle(docs.select(*identity(), F.col("doc_id").cast("long"), node.alias("node")))
-    nodes = settle(rows.groupBy("node").agg(F.min("doc_id").alias("first_id")))
+    first_id, copies = F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+    nodes = settle(rows.groupBy("node").agg(first_id, copies))
     links = hamming_links(nodes.selectExpr("node AS fingerprint"), max_distance)
-    return Lookup(with_component_id(nodes, links).drop("first_id"), ["node"]).attach_to(rows)
+
+    # Most documents are alone, and need not be looked up to be their own group.
+    grouped = with_component_id(nodes, links).where(
+        "copies > 1 OR component != node OR component_id IS DISTINCT FROM first_id"
+    )
+    labelled = Lookup(grouped.drop("first_id", "copies"), ["node"]).attach_to(rows, "left")
+    own = {"component": "node", "component_id": "doc_id"}
+    return labelled.withColumns({label: F.coalesce(label, own[label]) for label in own})
