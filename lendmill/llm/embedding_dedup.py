@@ -3,8 +3,13 @@
 Equal vectors are merged, the rest are dealt to their leaves, and each leaf is compared within
 itself. Pairs never leave their task: a leaf reports for each vector a count of links and one vector
 that it is connected to. A pair that shares several leaves is counted only in the first of them.
+
+No split divides a large group of near-copies, so a leaf can be of any size. But vectors within half
+the threshold's angle of one centre are all linked, by the triangle inequality. Such a *clique* is
+counted by its size, and compared only with the vectors outside it.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,10 +24,16 @@ from lendmill.llm.groups import least_connected, with_component_id
 from lendmill.llm.projection_forest import Forest
 from lendmill.llm.runtime import Columns, map_groups, map_partitions, settle
 from lendmill.operators.joins import Lookup
+from lendmill.sources.tables import ddl
+
+# So many of the fullest leaves lend a centre. Groups in others are compared pair by pair.
+CLIQUE_CENTRES = 512
 
 _SPACE = ["label", "dimensions"]
+_LEAF = [*_SPACE, "leaf"]
 _CONTENT = ["label", "hash", "second_hash"]
 _COMPONENTS_AT_ONCE = 1 << 20
+_ROUNDING = 1e-9
 _USABLE = """
     label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))
@@ -58,10 +69,14 @@ def near_duplicate_vectors(
     )
     nodes = settle(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    tiles = _tiles(_members(nodes, forest, threshold), tile_vectors)
-    compare = partial(_compare, threshold)
-    keys, schema = [*_SPACE, "leaf", "low_block", "high_block"], "node long, links long, peer long"
-    found = settle(map_groups(tiles, keys, compare, schema))
+    routed = _with_clique(_with_leaves(nodes, forest, threshold), threshold, tile_vectors)
+    compared = map_groups(
+        _tiles(routed, tile_vectors),
+        [*_LEAF, "low_block", "high_block"],
+        partial(_compare, threshold),
+        "node long, links long, peer long",
+    )
+    found = settle(compared.union(_links_within_cliques(routed)))
 
     summary = with_component_id(nodes.drop("embedding"), found.select("node", "peer"))
     summary = summary.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -77,8 +92,8 @@ def near_duplicate_vectors(
     )
 
 
-def _members(nodes: DataFrame, forest: Forest, threshold: float) -> DataFrame:
-    """A row per vector and ``leaf``, with the vector's ``earlier`` leaves."""
+def _with_leaves(nodes: DataFrame, forest: Forest, threshold: float) -> DataFrame:
+    """Add each vector's ``leaves``, in trees whose depth follows the size of its label."""
     dimensions = F.size("embedding").alias("dimensions")
     nodes = nodes.select("node", "copies", "label", "embedding", dimensions)
     sized = Lookup(nodes.groupBy(*_SPACE).count(), _SPACE).attach_to(nodes)
@@ -96,33 +111,99 @@ def _members(nodes: DataFrame, forest: Forest, threshold: float) -> DataFrame:
                     columns = {name: alike[name][part] for name in names}
                     yield {**columns, "leaves": pa.ListArray.from_arrays(offsets, leaves)}
 
-    schema = ", ".join([*map(" ".join, nodes.dtypes), "leaves array<long>"])
-    routed = settle(map_partitions(sized, route, schema))
-    members = routed.select("*", F.posexplode("leaves").alias("number", "leaf"))
-    return members.select(*names, "leaf", F.slice("leaves", 1, F.col("number")).alias("earlier"))
+    return settle(map_partitions(sized, route, f"{ddl(dict(nodes.dtypes))}, leaves array<long>"))
+
+
+def _with_clique(routed: DataFrame, threshold: float, tile_vectors: int) -> DataFrame:
+    """Add ``clique``: the number of the first centre that a vector is close enough to, or -1."""
+    centres = _centres(routed, tile_vectors)
+    if not len(centres):
+        return routed.withColumn("clique", F.lit(-1))
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        lengths = centres.value_lengths().to_numpy()
+        for batch in batches:
+            dimensions, clique = batch["dimensions"].to_numpy(), np.full(len(batch), -1)
+            for size in np.intersect1d(dimensions, lengths):
+                rows, usable = np.flatnonzero(dimensions == size), np.flatnonzero(lengths == size)
+                cosines = _units(batch["embedding"].take(rows)) @ _units(centres.take(usable)).T
+                close = cosines >= half_angle_cosine
+                clique[rows] = np.where(close.any(axis=1), usable[close.argmax(axis=1)], -1)
+            yield {**dict(zip(batch.column_names, batch.columns)), "clique": clique}
+
+    return settle(map_partitions(routed, assign, f"{ddl(dict(routed.dtypes))}, clique int"))
+
+
+def _centres(routed: DataFrame, tile_vectors: int) -> pa.ListArray:
+    """The mean vectors of the leaves that overflow a tile, the fullest first."""
+    members = routed.select(*_SPACE, F.explode("leaves").alias("leaf"), "embedding")
+    full = members.groupBy(*_LEAF).count().where(F.col("count") > tile_vectors)
+    fullest = settle(full.orderBy(F.desc("count")).limit(CLIQUE_CENTRES))
+    means = (
+        members.join(F.broadcast(fullest), _LEAF)
+        .select(*_LEAF, "count", F.posexplode("embedding").alias("axis", "value"))
+        .groupBy(*_LEAF, "count", "axis")
+        .agg(F.struct("axis", F.avg("value").alias("mean")).alias("component"))
+        .groupBy(*_LEAF, "count")
+        .agg(F.sort_array(F.collect_list("component"))["mean"].alias("centre"))
+    )
+    return means.toArrow().sort_by([("count", "descending")])["centre"].combine_chunks()
 
 
-def _tiles(members: DataFrame, tile_vectors: int) -> DataFrame:
-    """Cut each full leaf into blocks, and send each vector to its block's pairings with all blocks.
+def _links_within_cliques(routed: DataFrame) -> DataFrame:
+    members = routed.where("clique >= 0").select("node", "copies", "label", "clique")
+    cliques = members.groupBy("label", "clique").agg(
+        F.sum("copies").alias("size"), F.min("node").alias("peer")
+    )
+    sized = Lookup(cliques, ["label", "clique"]).attach_to(members)
+    return sized.selectExpr("node", "size - copies AS links", "peer")
+
 
-    No split divides a large group of near-copies, so a leaf can be of any size.
+def _tiles(routed: DataFrame, tile_vectors: int) -> DataFrame:
+    """A row per vector, leaf and tile, with the vector's ``earlier`` leaves.
+
+    A full leaf is cut into blocks, and a tile pairs two of them. The leaf's largest clique has the
+    last blocks to itself, and those are not paired with each other.
     """
-    leaf = [*_SPACE, "leaf"]
-    full = members.groupBy(*leaf).count().where(F.col("count") > tile_vectors)
-    blocks = F.coalesce(F.ceil(F.col("count") / tile_vectors), F.lit(1))
-    paired = Lookup(full, leaf).attach_to(members, "left").select(
-        *members.columns,
-        F.pmod(F.xxhash64("node"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+    members = routed.select("*", F.posexplode("leaves").alias("number", "leaf"))
+    members = members.withColumn("earlier", F.slice("leaves", 1, F.col("number"))).drop("leaves")
+    largest = F.max(F.when(F.col("clique") >= 0, F.struct("count", "clique")))
+    inner_size = F.zeroifnull(largest["count"])
+    layouts = (
+        members.groupBy(*_LEAF, "clique")
+        .count()
+        .groupBy(*_LEAF)
+        .agg(
+            F.sum("count").alias("size"),
+            largest["clique"].alias("inner_clique"),
+            F.ceil(inner_size / tile_vectors).alias("inner_blocks"),
+            F.ceil((F.sum("count") - inner_size) / tile_vectors).alias("outer_blocks"),
+        )
+        .where(F.col("size") > tile_vectors)
+    )
+    inner, outer = F.zeroifnull("inner_blocks"), F.greatest("outer_blocks", F.lit(1))
+    is_inner, draw = F.col("clique") == F.col("inner_clique"), F.xxhash64("node")
+    block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    partners = F.when(is_inner, outer).otherwise(outer + inner)
+    return (
+        Lookup(layouts, _LEAF)
+        .attach_to(members, "left")
+        .withColumns({"block": block, "other": F.explode(F.sequence(F.lit(0), partners - 1))})
+        .select(
+            *members.drop("number").columns,
+            "block",
+            F.least("block", "other").alias("low_block"),
+            F.greatest("block", "other").alias("high_block"),
+        )
     )
-    tile = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-    return paired.withColumns(tile).drop("other")
 
 
 def _compare(threshold: float, tile: pa.Table) -> Columns:
     """For each vector with links that are this tile's to count: how many, and a connected peer."""
     units, block = _units(tile["embedding"].combine_chunks()), tile["block"].to_numpy()
-    linked = np.triu(units @ units.T >= threshold, 1)
+    clique = tile["clique"].to_numpy()
+    linked = np.triu(units @ units.T >= threshold, 1) & ((clique[:, None] != clique) | (clique < 0))
     if tile["low_block"][0] != tile["high_block"][0]:
         linked &= block[:, None] != block
     active = np.flatnonzero(linked.any(axis=0) | linked.any(axis=1))

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from lendmill.llm import embedding_dedup
 from lendmill.llm.embedding_dedup import near_duplicate_vectors
 from lendmill.llm.groups import least_connected
 from lendmill.llm.projection_forest import Forest
@@ -46,7 +47,8 @@ def test_links_and_groups_equal_brute_force(spark, tile_vectors):
     chain = [seeds[:10]]
     for _ in range(4):
         chain.append(at_cosine(random, chain[-1], 0.94))
-    crowd = at_cosine(random, seeds[[20] * 90], 0.965)
+    # A crowd whose core is a clique, and whose outer members link with only some of it.
+    crowd = np.vstack([at_cosine(random, seeds[[20] * 60], c) for c in (0.995, 0.983, 0.955)])
     vectors = np.vstack([seeds, *chain, crowd, at_cosine(random, seeds, 0.9299), seeds[[30] * 9]])
     labels = (random.random(len(vectors)) < 0.15).astype(int)
 
@@ -60,6 +62,22 @@ def test_links_and_groups_equal_brute_force(spark, tile_vectors):
     assert_same_rows(found, expected)
 
 
+def test_near_copies_are_counted_without_being_paired(spark, monkeypatch):
+    tiles, original = [], embedding_dedup._tiles
+
+    def keeping(*arguments):
+        tiles.append(original(*arguments))
+        return tiles[0]
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", keeping)
+    random = np.random.default_rng(2)
+    crowd = at_cosine(random, units(random.standard_normal((1, 24))).repeat(2000, axis=0), 0.999)
+    rows = [(n, vector.tolist(), 1) for n, vector in enumerate(crowd)]
+    found = near_duplicate_vectors(table(spark, rows), tile_vectors=100)
+    assert_same_rows(found, [(n, 1999, 0, n == 0) for n in range(2000)])
+    assert tiles[0].count() == tiles[0].select("node", "leaf").distinct().count()
+
+
 def test_odd_rows(spark, as_if_large):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     alone = [(n, vector, 1) for n, vector in enumerate(unusable * 2, 10)]
