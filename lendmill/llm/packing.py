@@ -31,6 +31,8 @@ from lendmill.llm.runtime import (
 from lendmill.llm.text import Texts
 from lendmill.llm.tokenizing import Encoding
 
+_ENCODED_AT_ONCE = 8 << 20
+_ENCODED = "doc_id long, ids binary, topic long"
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
     " token_ids binary"
@@ -61,8 +63,7 @@ def pack_documents(
     """
     vocabulary = encoding.vocabulary
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
-    encoded = map_texts(texts, partial(_encode, encoding), "doc_id long, ids binary, topic long")
-    encoded = settle(encoded)
+    encoded = settle(map_texts(texts, partial(_encode, encoding), _ENCODED, _ENCODED_AT_ONCE))
 
     counts = sum_counts(encoded, partial(_count, vocabulary), (2, vocabulary))
     documents_with_token, topic_tokens = counts

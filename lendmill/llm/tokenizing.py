@@ -7,12 +7,14 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
 from lendmill.llm.text import Texts
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 3_000_000
 _WORDS_PER_CALL = 256
+_MOST_CHUNKS = 200
 _SEPARATOR = "\n"
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _IS_PUNCTUATION = np.array([byte in b".,;:!?" for byte in range(256)])
@@ -62,7 +64,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         self.vocabulary = max(self._tokenizer.get_vocab_size(), encoding.end_id + 1)
         self.id_type = np.min_scalar_type(self.vocabulary)
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
         if encoding.wordwise:
             self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
 
@@ -71,22 +73,32 @@ class _Encoder:
 
     def by_word(self, texts: Texts) -> Texts:
         words = _detach_punctuation(texts).words()
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False)
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in distinct if word not in self._known]
-        for some in batched(new, _WORDS_PER_CALL):
-            self._learn(some)
-        ids = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
-        spelled = Texts.of(ids.take(words.ids))
+        number = pc.index_in(self._known["word"], value_set=words.vocabulary)
+        met = number.drop_null().to_numpy()
+        new = np.flatnonzero(np.bincount(met, minlength=len(words.vocabulary)) == 0)
+
+        ids = self._known["ids"].filter(number.is_valid()).chunks
+        ids = pa.concat_arrays([*ids, self._learn(words.vocabulary.take(new))])
+        spelled = Texts.of(ids.take(np.argsort(np.concatenate((met, new)))[words.ids]))
         return Texts(spelled.data, spelled.offsets[words.offsets])
 
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        ids = self._ids(_SEPARATOR.encode().join(words))
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Encode new words, many to a call with a separator after each, and remember them."""
+        calls = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        texts = [b"", *(_SEPARATOR.encode().join([*some, b""]) for some in calls)]
+        ids = np.concatenate([self._ids(text) for text in texts])
         separators = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
-        ends, packed = (separators * ids.itemsize).tolist(), ids.tobytes()
-        bounds = zip([0, *(end + ids.itemsize for end in ends)], [*ends, None])
-        self._known.update(zip(words, [packed[start:end] for start, end in bounds], strict=True))
+        offsets = np.concatenate(([0], separators - np.arange(len(words)))) * ids.itemsize
+        encoded = Texts(np.delete(ids, separators).view(np.uint8), offsets).to_arrow()
+
+        # The words that were met first are mostly the frequent ones.
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known = self._known[: REMEMBERED_WORDS // 2]
+        learned = pa.table({"word": words, "ids": encoded})
+        self._known = pa.concat_tables([self._known, learned])
+        if self._known["word"].num_chunks > _MOST_CHUNKS:
+            self._known = self._known.combine_chunks()
+        return encoded
 
     def _ids(self, text: bytes) -> np.ndarray:
         readable = [text.decode(errors="replace")]
