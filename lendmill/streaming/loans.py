@@ -8,7 +8,7 @@ from lendmill.plans.cleaning import dated_loans
 from lendmill.plans.features import same_day_features
 from lendmill.plans.kpis import PRODUCT, loan_kpis
 from lendmill.plans.snapshots import SNAPSHOT_KEY, has_key
-from lendmill.session import measured_checkpoint
+from lendmill.session import concurrently, measured_checkpoint
 from lendmill.sources.feeds import SNAPSHOTS
 from lendmill.streaming.live import LiveTable, fed_by_aggregate, fed_in_batches
 from lendmill.warehouse import Warehouse
@@ -85,12 +85,20 @@ class _LiveJoin:
     def take_in(self, batch: DataFrame) -> DataFrame:
         """Add a batch's loans, and revise those that its snapshots concern. Returns both."""
         new_snapshots, loan = batch.where("NOT is_loan"), [*DELIVERY, *DATED_LOAN]
-        self.snapshots.append_missing(new_snapshots, DELIVERY_ORDER)
-        concerned = self.features.matching(new_snapshots, SNAPSHOT_KEY)
+
+        def snapshots_so_far() -> DataFrame:
+            self.snapshots.append_missing(new_snapshots, DELIVERY_ORDER)
+            return self.snapshots.matching(batch, SNAPSHOT_KEY)
+
+        snapshots, concerned = concurrently(
+            batch.sparkSession,
+            snapshots_so_far,
+            lambda: self.features.matching(new_snapshots, SNAPSHOT_KEY),
+        )
         loans = batch.where("is_loan").selectExpr(*loan, "false AS is_stored")
         loans = loans.union(concerned.selectExpr(*loan, "true"))
 
-        joined = same_day_features(loans, self.snapshots.matching(batch, SNAPSHOT_KEY), "left")
+        joined = same_day_features(loans, snapshots, "left")
         joined, counted = measured_checkpoint(joined, stored="count_if(is_stored)")
         self.features.append_missing(joined.where("NOT is_stored"), DELIVERY_ORDER)
         if counted["stored"]:
