@@ -166,7 +166,7 @@ class Table:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return
             raise
-        if missing := {*self.schema, self.partition} - {*found.columns, None}:
+        if missing := {*self._file_schema, self.partition} - {*found.columns, None}:
             raise ValueError(f"Table {self.path} lacks the columns {sorted(missing)}")
 
     def partitions_of(self, rows: DataFrame) -> set[PartitionValue]:
@@ -242,7 +242,8 @@ class Table:
         # Spark replaces only the partitions that it writes to; the others still have their files.
         for folder, old_file in old_files.items():
             if old_file and self.storage.exists(f"{folder}/{old_file}"):
-                self.empty().drop(self.partition).write.mode("overwrite").parquet(folder)
+                nothing = self.spark.sql(_no_rows(self._file_schema)).drop(self.partition)
+                nothing.write.mode("overwrite").parquet(folder)
 
     def register(self, database: str | None = None, shown: str = "{}") -> None:
         """Let SQL users read the table by name: in this session, and in ``database`` if given.

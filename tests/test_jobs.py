@@ -287,7 +287,7 @@ class TestTablesByDay:
         assert counts == [(0, 0), (2, 2), (0, 0)]
         assert first_day < files_of(table) and len(files_of(table)) == 2
 
-    def test_failed_kpi_refresh_keeps_the_old_table(self, warehouse, loans, snapshots):
+    def test_kpi_write_that_fails_keeps_the_old_table(self, warehouse, loans, snapshots):
         features = same_day_features(loans, snapshots)
         refresh_kpis(warehouse, Run(at(5)), features)
         broken = features.withColumn("loan_amount", F.col("loan_amount") / 0)

@@ -7,7 +7,7 @@ import pytest
 from lendmill.jobs import by_day
 from lendmill.jobs.daily import run_daily
 from lendmill.jobs.ingest import ingest, land_raw
-from lendmill.jobs.refresh import refresh_features, refresh_master
+from lendmill.jobs.refresh import refresh_features, refresh_kpis, refresh_master
 from lendmill.jobs.setup import set_mark
 from lendmill.sources.feeds import CUSTOMERS, FEEDS, LOANS, SNAPSHOTS
 from lendmill.sources.keyed import KeyedTable
@@ -199,3 +199,12 @@ def test_feature_restart_doubles_neither_rows_nor_conflicts(spark, warehouse, st
         [(day(1), 1), (day(2), 4), (day(2), 5), (None, 4), (None, 5)],
     )
     assert_same_rows(warehouse.conflicts.read().select("payment_period"), [(2,), (3,)])
+
+
+def test_kpi_refresh_first_finishes_an_interrupted_merge(spark, warehouse):
+    loans = history(spark, LOANS, {1: [("", "C1")]})
+    snapshots = history(spark, SNAPSHOTS, {1: [(day(1), "C1")]})
+    warehouse.marks.move({LOANS.ingest_process: at(1), SNAPSHOTS.ingest_process: at(1)})
+    with stopping(*MERGE_STOPS["before the write"]):
+        refresh_features(warehouse, Run(at(1)), loans, snapshots)
+    assert refresh_kpis(warehouse, Run(at(1))) == (1, 1)

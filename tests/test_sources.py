@@ -157,6 +157,11 @@ class TestKeyedTables:
         assert_same_rows(table.matching(rows((None, None, 0)), ["key"]), expected[1:])
         assert stored < files_of(table)
 
+    def test_name_survives_an_emptied_first_day(self, spark, table):
+        table.register()
+        table.overwrite_partitions(table.empty(), [day(1)])
+        assert_same_rows(spark.table("keyed"), [(None, None, 4)])
+
     def test_compaction_drops_replaced_rows_of_worn_partitions(self, warehouse, table, rows):
         table.upsert(rows((day(1), "a", 5)))
         expected = rows_of(table.read())
