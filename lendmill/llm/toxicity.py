@@ -104,8 +104,8 @@ class SubwordClassifier:
     def fit(cls, texts: Texts, labels: np.ndarray, steps: int = 30, seed: int = 0) -> Self:
         """Minimize the cross-entropy over embeddings and softmax together.
 
-        The loss of a text with label 1 is bounded, so one that shows no sign of it is given up, not
-        learned by heart. Unless both labels occur, every text gets the smoothed share of label 1.
+        A text's loss is bounded, so one that shows no sign of its label is given up, not learned
+        by heart. Unless both labels occur, every text gets the smoothed share of label 1.
         """
         unscaled = np.zeros((DIMENSIONS, BUCKETS), np.float32)
         output = np.random.default_rng(seed).normal(0, 0.5, (2, DIMENSIONS)).astype(np.float32)
@@ -116,8 +116,9 @@ class SubwordClassifier:
         pace, signs = _learning_pace(bags, labels), np.array([-1, 1])
         subwords, softmax = Adam([unscaled]), Adam([model.output, model.bias])
         for step in range(steps):
-            chances = model._probabilities(bags)
-            errors = (chances - labels) * np.where(labels, chances / (chances + _LABEL_DOUBT), 1)
+            errors = model._probabilities(bags) - labels
+            belief = 1 - np.abs(errors)
+            errors *= belief / (belief + _LABEL_DOUBT)
             by_bucket, decay = bags.spread(errors), 1 - step / steps
             subwords.step([np.outer(model._contrast, by_bucket)], 1.5 * decay)
             to_output = np.outer(signs, model.embedding @ by_bucket)
