@@ -7,11 +7,13 @@ Text-to-Text Transformer" (JMLR 2020), section 2.2.
 
 import re
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from lendmill.llm.arrays import counted, offsets_of
 from lendmill.llm.corpus import identity, text_bytes
@@ -34,6 +36,8 @@ _SENTENCE_END = re.compile(
         [*(rf"""{stop}["')\]]*\s+""" for stop in _STOPS), *(rf"{mark}\s*" for mark in _BREAKS)]
     ).encode()
 )
+_WORD = re.compile(rb"\S+")
+_CLAUSE_REACH = 2
 _DIGEST_BYTES = 16
 
 
@@ -43,11 +47,15 @@ class SpanSize:
 
     It needs ``sentences`` sentences and ``least_bytes`` bytes, so that "Yes. No. Why?" may recur.
     With ``ample_bytes`` bytes, fewer sentences do. White space between sentences is not counted.
+
+    Over ``longest_words`` words without an end are run-on text, such as a transcript, which would
+    hardly ever recur whole. It is cut into clauses of a few words, and each counts as a sentence.
     """
 
     sentences: int = 3
     least_bytes: int = 100
     ample_bytes: int = 200
+    longest_words: int = 50
 
 
 def find_repeated_sentences(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
@@ -65,7 +73,7 @@ def find_repeated_sentences(docs: DataFrame, size: SpanSize = SpanSize()) -> Dat
 
     def hashed_runs(batch: pa.RecordBatch) -> Columns:
         texts = Texts.of(batch["text"])
-        starts, ends, sentences = _sentences(texts)
+        starts, ends, sentences = _sentences(texts, size.longest_words)
         lengths = np.fromiter(map(len, sentences), np.int64, len(sentences))
         first, stop = _shortest_runs(lengths, texts.owner_of(starts), size)
         digests = b"".join(map(xxh3_128_digest, sentences))
@@ -77,19 +85,38 @@ def find_repeated_sentences(docs: DataFrame, size: SpanSize = SpanSize()) -> Dat
     return with_removed_spans(docs, mark_later(runs).where("later"))
 
 
-def _sentences(texts: Texts) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+def _sentences(texts: Texts, longest_words: int) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     """The start, end and stripped content of every sentence of a batch."""
     data, offsets = texts.data.tobytes(), texts.offsets.tolist()
     cuts = [0]
     for start, end in zip(offsets, offsets[1:]):
         cuts.extend(map(re.Match.end, _SENTENCE_END.finditer(data, start, end)))
         cuts.append(end)
+    # A word and the white space after it take two bytes at least.
+    for number in np.flatnonzero(np.diff(cuts) > 2 * longest_words).tolist():
+        start, end = cuts[number : number + 2]
+        cuts += [start + at for at in _clause_starts(data[start:end], longest_words)]
+    cuts.sort()
     sentences = [data[start:end].strip() for start, end in zip(cuts, cuts[1:])]
     filled = np.flatnonzero(np.fromiter(map(bool, sentences), bool, len(sentences)))
     cuts = np.array(cuts)
     return cuts[filled], cuts[filled + 1], list(filter(None, sentences))
 
 
+def _clause_starts(sentence: bytes, longest_words: int) -> list[int]:
+    """Where a run-on sentence is cut: before each word whose hash is the least of those near it.
+
+    Only a few words decide on a cut, so a passage is cut alike whatever surrounds it.
+    """
+    words = sentence.split()
+    if len(words) <= longest_words:
+        return []
+    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    nearby = sliding_window_view(np.pad(hashes, _CLAUSE_REACH), 2 * _CLAUSE_REACH + 1)
+    starts = map(re.Match.start, _WORD.finditer(sentence))
+    return list(compress(starts, hashes == nearby.min(axis=1)))
+
+
 def _shortest_runs(
     lengths: np.ndarray, document: np.ndarray, size: SpanSize
 ) -> tuple[np.ndarray, np.ndarray]:

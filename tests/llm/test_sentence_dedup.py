@@ -4,7 +4,7 @@ import pytest
 
 from lendmill.llm.sentence_dedup import SpanSize, find_repeated_sentences
 from lendmill.llm.spans import kept_text
-from tests.llm.samples import corpus, odd_rows, sentence
+from tests.llm.samples import corpus, odd_rows, sentence, words
 from tests.support import assert_same_rows
 
 
@@ -49,6 +49,29 @@ def test_what_ends_a_sentence_and_what_compares_equal(spark):
     assert_same_rows(deduplicated(spark, rows, SpanSize(3, 1, 999)), expected)
 
 
+def test_passage_in_text_without_punctuation_stays_only_where_it_is_first(spark):
+    dice = random.Random(19)
+    passages = [words(dice, 51) for _ in range(100)]
+    texts = [
+        " ".join([*words(dice, dice.randint(0, 90)), *passage, *words(dice, dice.randint(0, 90))])
+        for passage in passages * 2
+    ]
+    kept = dict(deduplicated(spark, list(enumerate(texts))).collect())
+    for first, passage in enumerate(passages):
+        later = first + len(passages)
+        before, after = texts[later].split(" ".join(passage))
+        assert kept[first] == texts[first]
+        assert kept[later].startswith(before) and kept[later].endswith(after.lstrip())
+        assert len(texts[later].split()) - len(kept[later].split()) >= 30
+
+
+def test_stutter_is_cut_and_a_sentence_of_usual_length_is_not(spark):
+    start = " ".join(words(random.Random(20), 49))
+    rows = [(1, f"{start} one."), (2, f"{start} two."), (3, "so " * 5000)]
+    kept = dict(deduplicated(spark, rows).collect())
+    assert [kept[1], kept[2]] == [rows[0][1], rows[1][1]] and 0 < len(kept[3]) < 100
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), [(1, None)], []], ids=["odd", "no text", "no rows"])
 def test_rows_without_repeats_come_back_unchanged(spark, rows):
     assert_same_rows(deduplicated(spark, rows), rows)
