@@ -12,6 +12,7 @@ import json
 import posixpath
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -205,22 +206,31 @@ def _entries(directory: ZipDirectory) -> Iterator[dict]:
     if not indexes:
         raise ArchiveError("there is no index")
     for name in indexes:
-        index = directory.read(directory.members[name])
-        for line in (gzip.decompress(index) if name.endswith(".gz") else index).splitlines():
+        for filename, entry in _parsed_index(directory, name):
+            start, size = stored.get(posixpath.basename(filename), (0, 0))
+            if not 0 <= entry["offset"] < entry["offset"] + entry["length"] <= size:
+                raise ArchiveError(f"{filename} is missing, compressed or too short")
+            yield {**entry, "offset": start + entry["offset"]}
+
+
+def _parsed_index(directory: ZipDirectory, name: str) -> Iterator[tuple[str, dict]]:
+    """Each line's WARC file and entry. An index is streamed, so it may be of any size."""
+    index = directory.open(directory.members[name])
+    try:
+        for line in gzip.open(index) if name.endswith(".gz") else index:
             if not line.strip() or line.startswith(b"!meta"):
                 continue
             details = json.loads(line.split(b" ", 2)[2])
-            offset, length = int(details["offset"]), int(details["length"])
-            start, size = stored.get(posixpath.basename(details["filename"]), (0, 0))
-            if offset + length > size:
-                raise ArchiveError(f"{details['filename']} is missing, compressed or too short")
-            yield {
-                "offset": start + offset,
-                "length": length,
+            entry = {
+                "offset": int(details["offset"]),
+                "length": int(details["length"]),
                 "url": details.get("url"),
                 "digest": details.get("digest"),
                 "revisit": details.get("mime") == _REVISIT_TYPE,
             }
+            yield details["filename"], entry
+    except (EOFError, LookupError, TypeError, ValueError, gzip.BadGzipFile, zlib.error) as error:
+        raise ArchiveError(f"{name} is damaged: {error!r}") from error
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

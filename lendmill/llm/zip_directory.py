@@ -3,6 +3,7 @@
 The layouts are those of PKWARE's APPNOTE, sections 4.3 and 4.5.3.
 """
 
+import io
 import struct
 import zlib
 from collections.abc import Iterator
@@ -11,6 +12,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 
 STORED, DEFLATED = 0, 8
+PIECE_BYTES = 1 << 20
 
 # Each record's signature, and the fields of it that are needed.
 _END = b"PK\x05\x06", struct.Struct("<12xIIH")
@@ -53,16 +55,29 @@ class ZipDirectory:
         lengths = _unpack(_LOCAL_HEADER, self._read(member.header_offset, fixed))
         return member.header_offset + fixed + sum(lengths)
 
-    def read(self, member: Member) -> bytes:
-        """The whole of a small member, checked against its CRC."""
+    def open(self, member: Member) -> io.BufferedReader:
+        """A member of any size as a stream, which checks the CRC when it reaches the end."""
         if member.method not in (STORED, DEFLATED):
             raise ArchiveError(f"{member.name} is compressed with method {member.method}")
-        content = self._read(self.data_offset(member), member.stored_size)
-        if member.method == DEFLATED:
-            content = zlib.decompress(content, -zlib.MAX_WBITS)
-        if zlib.crc32(content) != member.crc32:
+        return io.BufferedReader(_PieceStream(self._pieces(member)))
+
+    def read(self, member: Member) -> bytes:
+        """The whole of a small member, checked against its CRC."""
+        return self.open(member).read()
+
+    def _pieces(self, member: Member) -> Iterator[bytes]:
+        start = self.data_offset(member)
+        end, crc32 = start + member.stored_size, 0
+        starts = range(start, end, PIECE_BYTES)
+        pieces = (self._read(at, min(PIECE_BYTES, end - at)) for at in starts)
+        try:
+            for piece in _inflated(pieces) if member.method == DEFLATED else pieces:
+                crc32 = zlib.crc32(piece, crc32)
+                yield piece
+        except zlib.error as error:
+            raise ArchiveError(f"{member.name} cannot be decompressed: {error}") from error
+        if crc32 != member.crc32:
             raise ArchiveError(f"{member.name} fails its checksum")
-        return content
 
     def _locate(self) -> tuple[int, int]:
         """The size and offset of the central directory."""
@@ -81,6 +96,31 @@ class ZipDirectory:
         return self._file.read_at(length, offset)
 
 
+class _PieceStream(io.RawIOBase):
+    """Consecutive pieces as a file, of which only one piece is in memory."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._current = filter(None, pieces), io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if count := self._current.readinto(buffer):
+            return count
+        self._current = io.BytesIO(next(self._pieces, b""))
+        return self._current.readinto(buffer)
+
+
+def _inflated(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    inflater = zlib.decompressobj(-zlib.MAX_WBITS)
+    for piece in pieces:
+        while piece and not inflater.eof:
+            yield inflater.decompress(piece, PIECE_BYTES)
+            piece = inflater.unconsumed_tail
+    yield inflater.flush()
+
+
 def _find_end_record(tail: bytes) -> int:
     """The end record is the one whose comment runs to the end, even if that holds its signature."""
     signature, layout = _END

@@ -2,6 +2,7 @@ import gzip
 import io
 import json
 import random
+import tracemalloc
 import zipfile
 
 import pyarrow as pa
@@ -46,6 +47,18 @@ class TestZipDirectory:
         assert {name: directory.read(m) for name, m in directory.members.items()} == self.MEMBERS
         assert data[directory.data_offset(directory.members["a"]) :].startswith(b"first")
 
+    @pytest.mark.parametrize("deflated", [(), ("index",)], ids=["stored", "deflated"])
+    def test_large_member_is_streamed_in_little_memory(self, deflated):
+        line, count = b"x" * 999 + b"\n", 40_000
+        directory = ZipDirectory(pa.BufferReader(zipped({"index": line * count}, deflated)))
+        tracemalloc.start()
+        try:
+            whole_lines = sum(read == line for read in directory.open(directory.members["index"]))
+            _, peak_bytes = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        assert whole_lines == count and peak_bytes < 8 << 20
+
     def test_damage_is_reported(self):
         data = zipped(self.MEMBERS)
         for damaged in (b"", data[:-1], data[5:], data.replace(b"first", b"wrong")):
@@ -121,6 +134,18 @@ class TestPackagesOfOtherWriters:
         read = read_pages(list_packages(spark, str(tmp_path))).select("record_type", "payload")
         assert_same_rows(read, [("resource", b"hello"), ("revisit", None)])
 
+    # Deliberately corrupted indexes, made up for the test.
+    @pytest.mark.parametrize(
+        "index",
+        [b"plain", gzip.compress(b"\n" * 99)[:-9], *map(gzip.compress, (b"a 1 {", b"a 1 {}"))],
+        ids=["not gzip", "cut off", "not JSON", "no offset"],
+    )
+    def test_damaged_index_is_reported_with_its_package(self, spark, tmp_path, index):
+        members = {**self.members(), "indexes/index.cdx.gz": index}
+        (tmp_path / "crawl.wacz").write_bytes(zipped(members))
+        with pytest.raises(Exception, match="crawl.wacz: indexes/index.cdx.gz is damaged"):
+            read_index(list_packages(spark, str(tmp_path))).collect()
+
     def test_deflated_warc_cannot_be_read_in_place(self, spark, tmp_path):
         (tmp_path / "crawl.wacz").write_bytes(zipped(self.members(), ("archive/a.warc",)))
         with pytest.raises(Exception, match="crawl.wacz: a.warc is missing, compressed"):
