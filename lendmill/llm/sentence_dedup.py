@@ -46,7 +46,9 @@ class SpanSize:
     """When a run of sentences is long enough that its recurrence is no accident.
 
     It needs ``sentences`` sentences and ``least_bytes`` bytes, so that "Yes. No. Why?" may recur.
-    With ``ample_bytes`` bytes, fewer sentences do. White space between sentences is not counted.
+    With ``ample_bytes`` bytes, fewer sentences do, and the text just before or just after them may
+    make up that length, since a copied passage often starts and ends in mid-sentence. So no whole
+    sentence stays of a passage twice that long. White space between sentences is not counted.
 
     Over ``longest_words`` words without an end are run-on text, such as a transcript, which would
     hardly ever recur whole. It is cut into clauses of a few words, and each counts as a sentence.
@@ -54,7 +56,7 @@ class SpanSize:
 
     sentences: int = 3
     least_bytes: int = 100
-    ample_bytes: int = 200
+    ample_bytes: int = 150
     longest_words: int = 50
 
 
@@ -71,17 +73,12 @@ def find_repeated_sentences(docs: DataFrame, size: SpanSize = SpanSize()) -> Dat
     get the same spans. A null id comes last, and texts that share an id are ordered by their hash.
     """
 
-    def hashed_runs(batch: pa.RecordBatch) -> Columns:
+    def compare(batch: pa.RecordBatch) -> Columns:
         texts = Texts.of(batch["text"])
-        starts, ends, sentences = _sentences(texts, size.longest_words)
-        lengths = np.fromiter(map(len, sentences), np.int64, len(sentences))
-        first, stop = _shortest_runs(lengths, texts.owner_of(starts), size)
-        digests = b"".join(map(xxh3_128_digest, sentences))
-        bounds = zip((first * _DIGEST_BYTES).tolist(), (stop * _DIGEST_BYTES).tolist())
-        hashes = pa.array([xxh3_128_digest(digests[a:b]) for a, b in bounds], pa.binary())
-        return compare_in_batch(spans_in(batch, texts, starts[first], ends[stop - 1]), hashes)
-
-    runs = map_texts(docs.select(*identity(), text_bytes()), hashed_runs, compared_schema("binary"))
+        starts, ends, hashes = _hashed_runs(texts, size)
+        return compare_in_batch(spans_in(batch, texts, starts, ends), hashes)
+
+    runs = map_texts(docs.select(*identity(), text_bytes()), compare, compared_schema("binary"))
     return with_removed_spans(docs, mark_later(runs).where("later"))
 
 
@@ -117,22 +114,40 @@ def _clause_starts(sentence: bytes, longest_words: int) -> list[int]:
     return list(compress(starts, hashes == nearby.min(axis=1)))
 
 
+def _hashed_runs(texts: Texts, size: SpanSize) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The start and end of each run's whole sentences, and the hash of all its text."""
+    starts, ends, sentences = _sentences(texts, size.longest_words)
+    lengths = np.fromiter(map(len, sentences), np.int64, len(sentences))
+    begin, end = _shortest_runs(lengths, texts.owner_of(starts), size)
+    before = offsets_of(lengths)
+    first, stop = before.searchsorted(begin), before.searchsorted(end, "right") - 1
+
+    # Each sentence gets a line break on both sides, and a run includes those that it touches.
+    lines = b"\n".join([b"", *sentences, b""])
+    bounds = zip((begin + first).tolist(), (end + stop + 1).tolist())
+    hashes = pa.array([xxh3_128_digest(lines[a:b]) for a, b in bounds], pa.binary())
+    return starts[first], ends[stop - 1], hashes
+
+
 def _shortest_runs(
     lengths: np.ndarray, document: np.ndarray, size: SpanSize
 ) -> tuple[np.ndarray, np.ndarray]:
     """The shortest long-enough run that starts at each sentence, and the one that ends there.
 
-    Together they cover every longer run. Returns each run's first sentence and the one after it.
+    Together they cover every longer run. They are byte ranges of the sentences laid end to end.
     """
-    before, first = offsets_of(lengths), np.arange(len(lengths))
-    enough = np.maximum(first + size.sentences, before.searchsorted(before[:-1] + size.least_bytes))
-    stop = np.minimum(enough, before.searchsorted(before[:-1] + size.ample_bytes))
-    # The stops ascend, so the last start whose run has stopped gives the shortest run back.
-    latest_start = stop.searchsorted(first + 1, "right") - 1
-
-    first, stop = np.concatenate((first, latest_start)), np.concatenate((stop, first + 1))
-    inside = (first >= 0) & (stop <= len(lengths))
-    first, stop = first[inside], stop[inside]
-    whole = document[first] == document[stop - 1]
-    distinct, _ = counted(first[whole] * len(before) + stop[whole])
-    return np.divmod(distinct, len(before))
+    total = lengths.sum()
+    backward = total - _runs_onward(lengths[::-1], -document[::-1], size)[::-1]
+    begin, end = np.hstack((_runs_onward(lengths, document, size), backward))
+    distinct, _ = counted(begin * (total + 1) + end)
+    return np.divmod(distinct, total + 1)
+
+
+def _runs_onward(lengths: np.ndarray, document: np.ndarray, size: SpanSize) -> np.ndarray:
+    """Where the run from each sentence begins and ends, if its document holds all of it."""
+    bounds = np.append(offsets_of(lengths), np.iinfo(np.int64).max)
+    first, begin = np.arange(len(lengths)), bounds[:-2]
+    enough = np.maximum(first + size.sentences, bounds.searchsorted(begin + size.least_bytes))
+    ample = begin + np.maximum(lengths, size.ample_bytes)
+    end = np.minimum(bounds.take(enough, mode="clip"), ample)
+    return np.stack((begin, end))[:, end <= bounds[document.searchsorted(document, "right")]]

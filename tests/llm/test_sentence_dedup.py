@@ -12,6 +12,18 @@ def deduplicated(spark, rows, size=SpanSize()):
     return find_repeated_sentences(corpus(spark, rows), size).select("doc_id", kept_text())
 
 
+def telling_forms(sentences: list[str], first: int, stop: int, size: SpanSize) -> set[tuple]:
+    """A run by itself if it is long enough, or else with enough of the text on either side."""
+    run = tuple(sentences[first:stop])
+    length = len("".join(run).encode())
+    lacking = size.ample_bytes - length
+    if lacking <= 0 or (len(run) >= size.sentences and length >= size.least_bytes):
+        return {(b"", run, b"")}
+    before, after = "".join(sentences[:first]).encode(), "".join(sentences[stop:]).encode()
+    forms = (before[-lacking:], run, b""), (b"", run, after[:lacking])
+    return {form for form in forms if len(form[0] + form[2]) == lacking}
+
+
 @pytest.mark.parametrize("size", [SpanSize(), SpanSize(2, 1, 10**6)], ids=["usual", "any two"])
 def test_removal_equals_trying_every_run(spark, size):
     dice = random.Random(4)
@@ -24,12 +36,10 @@ def test_removal_equals_trying_every_run(spark, size):
         removed = set()
         for first in range(len(sentences)):
             for stop in range(first + 1, len(sentences) + 1):
-                run = tuple(sentences[first:stop])
-                length = len("".join(run).encode())
-                enough = len(run) >= size.sentences and length >= size.least_bytes
-                if run in seen and (enough or length >= size.ample_bytes):
+                forms = telling_forms(sentences, first, stop, size)
+                if forms & seen:
                     removed.update(range(first, stop))
-                seen.add(run)
+                seen |= forms
         kept = [f"{text} " for place, text in enumerate(sentences) if place not in removed]
         expected.append((number, "".join(kept)))
 
@@ -49,6 +59,15 @@ def test_what_ends_a_sentence_and_what_compares_equal(spark):
     assert_same_rows(deduplicated(spark, rows, SpanSize(3, 1, 999)), expected)
 
 
+def test_passage_that_starts_and_ends_in_mid_sentence_loses_its_whole_sentences(spark):
+    dice = random.Random(21)
+    start, middle, end = (sentence(dice, count) for count in (22, 7, 22))
+    passage = f"{start.lower()} {middle} {end.removesuffix('.')}"
+    rows = [(1, f"One {passage} one."), (2, f"Two {passage} two."), (3, f"Three. {middle} Three.")]
+    expected = [rows[0], (2, rows[1][1].replace(f"{middle} ", "")), rows[2]]
+    assert_same_rows(deduplicated(spark, rows), expected)
+
+
 def test_passage_in_text_without_punctuation_stays_only_where_it_is_first(spark):
     dice = random.Random(19)
     passages = [words(dice, 51) for _ in range(100)]
