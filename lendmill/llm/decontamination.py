@@ -41,13 +41,20 @@ class LeakRule:
     so a part that is in a document lies whole in one of its passages.
 
     Verification: a word of the item is covered if it lies in a run of ``run_words`` words that the
-    document has too. The item has leaked if ``overlap`` of its question and answer is covered.
+    document has too. The item has leaked if ``overlap`` of its question and answer is covered, or
+    ``ample_words`` words in a row are, as when a question is quoted without its long answer.
     """
 
     bm25_share: float = 0.4
     overlap: float = 0.5
-    part_words: int = 64
+    part_words: int = 32
     run_words: int = 5
+    ample_words: int = 25
+
+    def is_met(self, covered: np.ndarray) -> bool:
+        """Whether an item has leaked, given which of its words are covered."""
+        gaps = np.flatnonzero(~np.pad(covered, 1))
+        return covered.mean() >= self.overlap or np.diff(gaps).max() > self.ample_words
 
 
 def find_leaks(
@@ -117,7 +124,7 @@ class BenchmarkIndex:
             runs = set(self._runs(words.ids[words.offsets[text] : words.offsets[text + 1]]))
             for _, item in pairs:
                 question, answer = self._covered(item, runs)
-                if np.concatenate((question, answer)).mean() >= self._rule.overlap:
+                if self._rule.is_met(np.concatenate((question, answer))):
                     overlaps = (part.mean() if len(part) else None for part in (question, answer))
                     yield text, self._ids[item], shares[text, item], *overlaps
 

@@ -82,6 +82,18 @@ def test_planted_items_are_found_and_nothing_else(spark, planted, index_bytes):
     assert overlaps == [(1, 1), (1, 0), (1, None)] and leaks[rows[0]][0].bm25_share == 1
 
 
+def test_long_quotation_gives_away_an_item_of_which_it_is_a_small_part(spark):
+    dice = random.Random(22)
+    question, answer = sentence(dice, 25), sentence(dice, 400)
+    solution = answer.split()
+    quotations = [question, *(" ".join(solution[at : at + 32]) for at in range(0, 360, 7))]
+    scattered = " or ".join(" ".join(solution[at : at + 24]) for at in range(0, 400, 100))
+    texts = [f"{prose(dice, 9)} {text} {prose(dice, 9)}" for text in (*quotations, scattered)]
+    docs = corpus(spark, list(enumerate(texts)))
+    kept = drop_contaminated(docs, frame(spark, ITEMS, [(1, question, answer)]))
+    assert_same_rows(kept.select("doc_id"), [(len(quotations),)])
+
+
 def test_clean_rows_stay_whole(spark, planted):
     items, rows, expected = planted
     docs = corpus(spark, rows)
