@@ -100,7 +100,9 @@ def _parse_batch(triggers: Triggers, batch: pa.RecordBatch) -> Columns:
     """A batch's excerpts by their hash, each with the ``route`` on which it meets its likes.
 
     One excerpt of each trigger goes by the trigger, and tells whether the batch has others. Those
-    go by their own hash, so that not even a trigger in every document crowds a task.
+    go by their own hash as well, so that not even a trigger in every document crowds a task. Either
+    way, excerpts of different batches merge only if both hashes agree: among the trillions of a
+    large corpus, a single 64-bit hash would collide.
     """
     texts = Texts.of(batch["text"])
     at = triggers.find(texts)
@@ -118,7 +120,7 @@ def _parse_batch(triggers: Triggers, batch: pa.RecordBatch) -> Columns:
         spans["route"][distinct], return_index=True, return_counts=True
     )
     route, varied = spans["doc_key"] ^ spans["text_key"], np.ones(len(spans["route"]), bool)
-    route[distinct] = spans["content"].drop_null().to_numpy()
+    route[distinct] = spans["route"][distinct] ^ spans["content"].drop_null().to_numpy()
     route[distinct[leader]], varied[distinct[leader]] = trigger, excerpts > 1
     return {**spans, "route": route, "varied": varied}
 
