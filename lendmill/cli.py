@@ -131,6 +131,8 @@ def _run_job(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
             if arguments.table not in tables:
                 raise SystemExit(f"Unknown table {arguments.table!r}; choose from {sorted(tables)}")
             print(repairs.compact(warehouse, _run(arguments), tables[arguments.table]))
+        case "resize-master":
+            print(repairs.resize_master(warehouse, _run(arguments), arguments.rows_per_bucket))
         case "marks":
             for process, time in warehouse.marks.read(ALL_PROCESSES).items():
                 print(f"{process:28} {time.isoformat()}")
@@ -191,6 +193,8 @@ def _parser() -> argparse.ArgumentParser:
     withdraw.add_argument("ingested_at", type=utc, help="the time of their load")
     withdraw.add_argument("files", nargs="+")
     command("compact", "merge a table's small files", stored, logged).add_argument("table")
+    resize = command("resize-master", "fit the master's buckets to its size", stored, logged)
+    resize.add_argument("--rows-per-bucket", type=int, default=repairs.ROWS_PER_BUCKET)
     statement = command("sql", "run SQL over the warehouse's tables", stored)
     statement.add_argument("statement")
     command("marks", "show how far each process has got", stored)

@@ -35,7 +35,7 @@ def insert_missing_customers(warehouse: Warehouse, records: DataFrame) -> None:
 def master_with_origin(warehouse: Warehouse) -> DataFrame:
     """The master, with ``inserted`` true for rows that an insert-only load has added.
 
-    The flag lasts until a merge overwrites the row or compacts its bucket.
+    The flag lasts until a merge overwrites the row, or its bucket is compacted or resized.
     """
     return _with_origin(warehouse.master).read().fillna({"inserted": False})
 

@@ -1,5 +1,6 @@
-"""Jobs that an operator starts to put stored tables right: backfill, withdrawal and compaction."""
+"""Jobs that an operator starts on stored tables: backfill, withdrawal, compaction and resizing."""
 
+import math
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -14,6 +15,8 @@ from lendmill.sources.tables import Table
 from lendmill.warehouse import Change, Counts, Run, Warehouse
 from lendmill.warehouse.layout import LINEAGE
 
+ROWS_PER_BUCKET = 5_000_000
+
 
 def rebuild_feature_days(warehouse: Warehouse, run: Run, first: date, last: date) -> Counts:
     """Replace the days ``first`` to ``last`` of the feature table from the tables by day.
@@ -75,6 +78,31 @@ def compact(warehouse: Warehouse, run: Run, table: Table, rows_per_file: int = 1
     return warehouse.attempt(run, table, "OPTIMIZE", lambda: warehouse.staging.compact(packed))
 
 
+def resize_master(warehouse: Warehouse, run: Run, rows_per_bucket: int = ROWS_PER_BUCKET) -> Counts:
+    """Give the customer master a bucket per ``rows_per_bucket`` rows, rounded up.
+
+    Unless it has that many already, it is rewritten and reads as empty meanwhile. The rows are
+    staged first, so after a stop the next job that writes the master puts them back.
+    """
+
+    def work() -> Counts:
+        stored = warehouse.master
+        finished = warehouse.staging.settle(stored)
+        rows = stored.read()
+        size = rows.count()
+        buckets = math.ceil(size / rows_per_bucket)
+        fitting = warehouse.in_buckets(stored.name, stored.schema, buckets)
+        if not size or fitting == stored:
+            return finished
+        made = warehouse.staging.make(fitting, Change(rows, counts=Counts(size, size), whole=True))
+        warehouse.master = fitting
+        return finished.plus(made)
+
+    if rows_per_bucket < 1:
+        raise ValueError("A bucket must hold one row at least")
+    return warehouse.attempt(run, warehouse.master, "OPTIMIZE", work)
+
+
 def _without(table: Table, unwanted: Column) -> Change | None:
     partitions = table.partitions_of(table.read().where(unwanted))
     return Change(table.read(partitions).where(~unwanted), partitions) if partitions else None

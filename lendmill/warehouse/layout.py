@@ -56,11 +56,12 @@ BAD_LINE = LINE | {"feed": "string", "reason": "string", "line_text": "string"}
 
 
 class Warehouse:
-    """Everything stored under ``root``. The object itself holds no state.
+    """Everything stored under ``root``. The object itself knows only how the tables are laid out.
 
     Tables keyed by customer are split into buckets, of which a change reads only those that it
     touches. A new table gets ``customer_buckets`` of them, by default one per core of the cluster.
-    If ``database`` is given, the tables are also published there as views.
+    The job ``resize_master`` fits their number to the rows. If ``database`` is given, the tables
+    are also published there as views.
     """
 
     def __init__(
@@ -164,10 +165,13 @@ class Warehouse:
     def by_customer(self, name: str, schema: Schema) -> KeyedTable:
         """A table in buckets. Their number is in the folder names, so a stored table keeps it."""
         stored = Storage(self.spark, self.root).first_match(f"{self.root}/{name}/bucket_of_*")
-        column = stored.partition("=")[0] if stored else f"bucket_of_{self.customer_buckets}"
+        buckets = stored and int(stored.partition("=")[0].removeprefix("bucket_of_"))
+        return self.in_buckets(name, schema, buckets or self.customer_buckets)
+
+    def in_buckets(self, name: str, schema: Schema, buckets: int) -> KeyedTable:
         # The constant keeps the buckets independent of Spark's own partitioning by customer.
-        bucket = f"pmod(hash(customer_id, 'bucket'), {column.removeprefix('bucket_of_')})"
-        return self.table(name, schema, column, bucket, keys=("customer_id",))
+        bucket = f"pmod(hash(customer_id, 'bucket'), {buckets})"
+        return self.table(name, schema, f"bucket_of_{buckets}", bucket, keys=("customer_id",))
 
     def daily_run_tables(self) -> list[Table]:
         """The targets of the six daily jobs."""

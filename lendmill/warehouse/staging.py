@@ -28,14 +28,15 @@ class Change:
     """New contents for the partitions that ``rows`` belong in, or a revision of a keyed table.
 
     New contents are copied over the old, and ``partitions`` are replaced even if ``rows`` has
-    nothing for them. A revision is written once, and its files are moved in. ``marks`` move after
-    the write. ``counts`` is what the audit table should say about the change.
+    nothing for them; with ``whole``, all are. A revision is written once, and its files are moved
+    in. ``marks`` move after the write. ``counts`` is what the audit table should say about it.
     """
 
     rows: DataFrame | Revision
     partitions: Collection[Partition] = ()
     marks: Mapping[str, datetime] = field(default_factory=dict)
     counts: Counts = Counts()
+    whole: bool = False
 
 
 class Staging:
@@ -51,13 +52,16 @@ class Staging:
         """
         counts = self.settle(table)
         change = plan()
-        if change is None:
-            return counts
+        return counts if change is None else counts.plus(self.make(table, change))
+
+    def make(self, table: Table, change: Change) -> Counts:
+        """Make a change to a table that is settled."""
         with table.storage.work_folder(f"{self.folder}/{table.name}", "change") as folder:
             receipt = {
                 "partitions": [partition_label(value) for value in change.partitions],
                 "marks": {process: time.isoformat() for process, time in change.marks.items()},
                 "counts": change.counts._asdict(),
+                "whole": change.whole,
             }
             if isinstance(change.rows, Revision):
                 table.stage(change.rows.rows, f"{folder}/rows")
@@ -65,7 +69,7 @@ class Staging:
             else:
                 table.conform(change.rows).write.parquet(f"{folder}/rows")
             table.storage.write_text(f"{folder}/{READY}", json.dumps(receipt))
-            return counts.plus(self._publish(table, folder))
+            return self._publish(table, folder)
 
     def compact(self, table: Table) -> Counts:
         """Rewrite, with the same rows, the partitions that appends have left fragmented."""
@@ -99,7 +103,10 @@ class Staging:
             table.take_in(f"{folder}/rows", receipt["file_prefix"])
         else:
             rows = table.spark.read.schema(ddl(table.schema)).parquet(f"{folder}/rows")
-            table.overwrite_partitions(rows, receipt["partitions"])
+            if receipt.get("whole"):
+                table.overwrite(rows)
+            else:
+                table.overwrite_partitions(rows, receipt["partitions"])
         if receipt["marks"]:
             self.marks.move({process: utc(time) for process, time in receipt["marks"].items()})
         table.storage.move(f"{folder}/{READY}", f"{folder}/{PUBLISHED}")

@@ -4,16 +4,18 @@ from contextlib import contextmanager
 
 import pytest
 
+from lendmill.cli import main
 from lendmill.jobs import by_day
 from lendmill.jobs.daily import run_daily
 from lendmill.jobs.ingest import ingest, land_raw
 from lendmill.jobs.refresh import refresh_features, refresh_kpis, refresh_master
+from lendmill.jobs.repairs import resize_master
 from lendmill.jobs.setup import set_mark
 from lendmill.sources.feeds import CUSTOMERS, FEEDS, LOANS, SNAPSHOTS
 from lendmill.sources.keyed import KeyedTable
 from lendmill.sources.storage import Storage
 from lendmill.sources.tables import Table
-from lendmill.warehouse import Run
+from lendmill.warehouse import Counts, Run, Warehouse
 from lendmill.warehouse.marks import START, Marks
 from tests.samples import at, day, files_of, history
 from tests.support import assert_same_rows
@@ -208,3 +210,46 @@ def test_kpi_refresh_first_finishes_an_interrupted_merge(spark, warehouse):
     with stopping(*MERGE_STOPS["before the write"]):
         refresh_features(warehouse, Run(at(1)), loans, snapshots)
     assert refresh_kpis(warehouse, Run(at(1))) == (1, 1)
+
+
+class TestResize:
+    LOADS = {
+        1: [(f"C{number}", "first") for number in range(30)],
+        2: [("C0", "second")],
+        3: [("C1", "third"), ("C30", "third")],
+    }
+
+    def merge(self, warehouse: Warehouse, number: int) -> None:
+        set_mark(warehouse, CUSTOMERS.ingest_process, at(number))
+        refresh_master(warehouse, Run(at(number)), history(warehouse.spark, CUSTOMERS, self.LOADS))
+
+    def assert_last_load_merges(self, warehouse: Warehouse) -> None:
+        self.merge(Warehouse(warehouse.spark, warehouse.root), 3)
+        latest = dict(record for records in self.LOADS.values() for record in records)
+        master = warehouse.spark.table("customers_master")
+        assert_same_rows(master.select(master.columns[:2]), list(latest.items()))
+
+    def test_buckets_follow_the_rows(self, warehouse):
+        assert resize_master(warehouse, Run(at(1))) == Counts()
+        self.merge(warehouse, 1)
+        self.merge(warehouse, 2)
+        main(["resize-master", "--warehouse", warehouse.root, "--rows-per-bucket", "11"])
+        files = files_of(warehouse.master)
+        assert {file.parent.name for file in files} == {f"bucket_of_3={n}" for n in range(3)}
+
+        assert resize_master(Warehouse(warehouse.spark, warehouse.root), Run(at(2)), 11) == Counts()
+        with pytest.raises(ValueError, match="lacks the columns"):
+            self.merge(warehouse, 3)
+        assert files_of(warehouse.master) == files
+        self.assert_last_load_merges(warehouse)
+
+    def test_stop_while_the_table_is_empty_loses_no_row(self, warehouse):
+        def emptying(table: Table, rows) -> None:
+            table.empty().write.mode("overwrite").parquet(table.path)
+            raise Stop
+
+        self.merge(warehouse, 1)
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+            patch.setattr(Table, "overwrite", emptying)
+            resize_master(warehouse, Run(at(1)), rows_per_bucket=1)
+        self.assert_last_load_merges(warehouse)
