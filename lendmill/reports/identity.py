@@ -1,6 +1,7 @@
 """Customer ids that belong together: households, and one person entered twice."""
 
 import unicodedata
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,8 +9,7 @@ from pyspark.sql import functions as F
 
 from lendmill.functions.text import digits_of, folded
 from lendmill.operators.components import connected_components
-from lendmill.operators.joins import Lookup
-from lendmill.operators.running import running_total
+from lendmill.operators.joins import Lookup, many_to_many_join
 from lendmill.plans.customers import current_customers, identified
 from lendmill.session import checkpoint
 
@@ -40,8 +40,9 @@ CONTACTS = ("phone", "email", "address")
 DISAGREEMENT_BITS = -4
 MATCH_BITS = 17
 
-# Each record is compared with this many that follow it in each sort order.
-NEIGHBOURS = 3
+# A key that more profiles share is split further. This decides the cost, never the result.
+CROWDED_PROFILES = 32
+_KEYED = ("name", "contact")
 
 # Latin letters with accents, and the plain letters beneath them.
 _PLAIN_LETTERS = {
@@ -104,18 +105,7 @@ def double_entries(records: DataFrame) -> DataFrame:
             _bare(F.col("customer_address")).alias("address"),
         )
     )
-    same_id = folded("a.customer_id") == folded("b.customer_id")
-    alike = _agrees("name") & (sum(map(_bits, EVIDENCE)) >= MATCH_BITS)
-    kinds = [F.when(same_id, "id"), *(F.when(_agrees(kind), kind) for kind in CONTACTS)]
-    ties = checkpoint(
-        _neighbours(versions)
-        .where((F.col("a.customer_id") != F.col("b.customer_id")) & (same_id | alike))
-        .select(
-            F.col("a.customer_id").alias("one"),
-            F.col("b.customer_id").alias("other"),
-            F.explode(F.array_compact(F.array(*kinds))).alias("kind"),
-        )
-    )
+    ties = checkpoint(_same_id_ties(versions).unionByName(_alike_ties(versions)))
 
     ends = ties.select(F.explode(F.array("one", "other")).alias("customer_id"), "kind")
     evidence = ends.groupBy("customer_id").agg(
@@ -152,27 +142,145 @@ def _with_holders(versions: DataFrame) -> DataFrame:
     return marked
 
 
-def _neighbours(versions: DataFrame) -> DataFrame:
-    """The versions ``a`` and ``b`` that lie close together in any of several sort orders.
+def _same_id_ties(versions: DataFrame) -> DataFrame:
+    """The ids ``one`` and ``other`` that differ in case and spaces, per ``kind`` that agrees."""
+    keyed = versions.select(folded("customer_id").alias("key"), F.struct("*").alias("a"))
+    spellings = keyed.groupBy("key").agg(F.count_distinct("a.customer_id").alias("spellings"))
+    respelled = Lookup(spellings.where("spellings > 1").select("key"), ["key"])
+    return (
+        _sharing_a_key(respelled.attach_to(keyed))
+        .where("a.customer_id < b.customer_id")
+        .select(
+            F.col("a.customer_id").alias("one"),
+            F.col("b.customer_id").alias("other"),
+            F.explode(F.array_append(_agreeing_contacts(), "id")).alias("kind"),
+        )
+    )
+
+
+def _alike_ties(versions: DataFrame) -> DataFrame:
+    """Ties between ids ``one`` and ``other`` that connect all matches, per ``kind`` that agrees.
 
-    An order goes by one end of the name and then by a contact, read from either end. Wherever the
-    slips are, some order sorts by intact halves first. The pairs grow only as the versions do. See
-    Hernández and Stolfo, "The Merge/Purge Problem for Large Databases" (1995).
+    Versions that are equal but for their id are one *profile*, which is weighed once. The holders
+    of a matched profile are tied to its least id and not to each other.
     """
-    orders = [folded("customer_id")]
-    for name in (F.col("name"), F.reverse("name")):
-        for kind in CONTACTS:
-            for contact in (F.col(kind), F.reverse(kind)):
-                key = F.concat_ws(" ", F.left(name, F.lit(3)), contact, name)
-                orders.append(F.when((name != "") & (contact != ""), key))
-    listed = versions.select(
-        F.posexplode(F.array(*orders)).alias("order", "key"), F.struct("*").alias("a")
-    ).where("key IS NOT NULL")
-    ranked = checkpoint(running_total(listed, ["order"], ["key", "a"], F.lit(1), "rank"))
-    following = ranked.selectExpr(
-        "order", f"explode(sequence(rank - {NEIGHBOURS}, rank - 1)) AS rank", "a AS b"
+    fields = [name for name in versions.columns if name != "customer_id"]
+    held = versions.withColumn("profile", F.unhex(F.sha2(F.to_json(F.struct(*EVIDENCE)), 256)))
+    profiles = checkpoint(
+        held.groupBy("profile", *fields).agg(
+            F.min("customer_id").alias("first_id"), F.max("customer_id").alias("last_id")
+        )
+    )
+    shared = profiles.where("first_id != last_id").selectExpr("profile AS a", "profile AS b")
+    pairs = _candidates(profiles).union(shared)
+    for side in ("a", "b"):
+        whole = profiles.select("profile", F.struct("*").alias(side))
+        pairs = pairs.withColumnRenamed(side, "profile").join(whole, "profile").drop("profile")
+    matched = (
+        pairs.where("least(a.first_id, b.first_id) != greatest(a.last_id, b.last_id)")
+        .where(_agrees("name") & (sum(map(_bits, EVIDENCE)) >= MATCH_BITS))
+        .select(
+            F.array("a.profile", "b.profile").alias("profiles"),
+            F.col("a.first_id").alias("one"),
+            F.col("b.first_id").alias("other"),
+            F.explode(_agreeing_contacts()).alias("kind"),
+        )
+    )
+    matched = checkpoint(matched)
+    ends = matched.selectExpr(
+        "stack(2, profiles[0], one, profiles[1], other) AS (profile, one)", "kind"
     )
-    return ranked.join(following, ["order", "rank"]).select("a", "b")
+    holders = held.selectExpr("profile", "customer_id AS other")
+    within = Lookup(ends.distinct(), ["profile"]).attach_to(holders)
+    return matched.drop("profiles").unionByName(within.drop("profile")).where("one != other")
+
+
+def _candidates(profiles: DataFrame) -> DataFrame:
+    """Pairs of profiles ``a`` and ``b``, among which is every pair that matches.
+
+    A key joins a half of the name with a half of a contact, so one of them is intact wherever the
+    slips are. The slips then lie in the other halves, and a crowded key is split by halving those
+    again, until its profiles are few or no longer differ. No key is dropped for being crowded. See
+    Li, Deng, Wang and Feng, "Pass-Join: A Partition-based Method for Similarity Joins" (2011).
+    """
+    contacts = F.array(*(F.when(_can_lead(kind), F.col(kind)) for kind in CONTACTS))
+    keyed = profiles.select(
+        "profile", "first_id", "last_id", "name", F.posexplode(contacts).alias("key", "contact")
+    ).where("name != '' AND contact != ''")
+    keyed, settled = reduce(_by_shape, _KEYED, keyed), []
+
+    crowded, to_split = F.count("*") > CROWDED_PROFILES, "split_name OR split_contact"
+    useful, splits = F.min("first_id") != F.max("last_id"), []
+    for field in _KEYED:
+        rest, span = F.xxhash64(field), F.min(f"{field}_span")
+        # Values that are all longer than the span meet under their own length as well.
+        useful &= F.min(F.length(field)) == span
+        splits.append((crowded & (span > 1) & (F.min(rest) != F.max(rest))).alias(f"split_{field}"))
+    while True:
+        keyed = checkpoint(reduce(_by_halves, _KEYED, keyed))
+        keys = keyed.groupBy("key").agg(useful.alias("useful"), *splits)
+        keys = Lookup(keys.where("useful").drop("useful"), ["key"], left=f"count_if({to_split})")
+        keyed = keys.attach_to(keyed)
+        settled.append(keyed.where(f"NOT ({to_split})").selectExpr("key", "profile AS a"))
+        if not keys.measured["left"]:
+            return _sharing_a_key(reduce(DataFrame.union, settled)).where("a < b").distinct()
+        keyed = keyed.where(to_split)
+
+
+def _can_lead(kind: str) -> Column:
+    """Whether a contact can be the strongest of a match, and so give its share of the bits."""
+    weights, holders = EVIDENCE[kind], F.greatest(f"{kind}_holders", F.lit(2))
+    needed = (MATCH_BITS - EVIDENCE["name"].most) / len(CONTACTS)
+    return weights.most - F.log2(holders / 2) * weights.per_doubling >= needed
+
+
+def _by_shape(keyed: DataFrame, field: str) -> DataFrame:
+    """Key a value by the *span* of a pair, the length of its shorter value, and by its characters.
+
+    The sorted characters are what a transposition leaves intact, however far it reaches.
+    """
+    value, length = F.col(field), F.length(field)
+    branches = F.array(
+        _branch("span", length, value, length),
+        _branch("span", length - 1, value, length - 1),
+        _branch("characters", F.sort_array(F.split(value, "")), F.lit(""), F.lit(0)),
+    )
+    return _branched(keyed, field, branches).withColumn(f"split_{field}", F.lit(True))
+
+
+def _by_halves(keyed: DataFrame, field: str) -> DataFrame:
+    """Where a value is to be split, move either half of it into the key and keep the other."""
+    value, span = F.col(field), F.col(f"{field}_span")
+    head = F.shiftright(span, 1)
+    tail = span - head
+    halves = F.array(
+        _branch("head", F.left(value, head), F.substr(value, head + 1), tail),
+        _branch("tail", F.right(value, tail), F.left(value, F.length(value) - tail), head),
+    )
+    unsplit = F.array(_branch("span", span, value, span))
+    branches = F.when(F.col(f"split_{field}") & (span > 1), halves).otherwise(unsplit)
+    return _branched(keyed, field, branches).drop(f"split_{field}")
+
+
+def _branch(label: str, intact: Column, rest: Column, span: Column) -> Column:
+    key = F.xxhash64("key", F.lit(label), intact)
+    return F.struct(key.alias("key"), rest.alias("rest"), span.alias("span"))
+
+
+def _branched(keyed: DataFrame, field: str, branches: Column) -> DataFrame:
+    branch = F.col("branch")
+    taken = {"key": branch["key"], field: branch["rest"], f"{field}_span": branch["span"]}
+    return keyed.withColumn("branch", F.explode(branches)).withColumns(taken).drop("branch")
+
+
+def _sharing_a_key(keyed: DataFrame) -> DataFrame:
+    """All pairs ``a`` and ``b`` of the values in ``a`` that have the same ``key``."""
+    keyed = checkpoint(keyed)
+    return many_to_many_join(keyed, keyed.withColumnRenamed("a", "b"), ["key"]).select("a", "b")
+
+
+def _agreeing_contacts() -> Column:
+    return F.array_compact(F.array(*(F.when(_agrees(kind), kind) for kind in CONTACTS)))
 
 
 def _agrees(field: str) -> Column:

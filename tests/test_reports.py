@@ -104,6 +104,56 @@ class TestDoubleEntries:
         right = pairs & {(f"C{n}", f"D{n}") for n in range(0, 1500, 10)}
         assert len(right) >= 0.97 * 150 and len(right) >= 0.98 * len(pairs)
 
+    @pytest.mark.parametrize("crowded", [2, 1000], ids=["split keys", "whole keys"])
+    def test_every_slip_is_found_among_look_alikes(self, spark, monkeypatch, crowded):
+        monkeypatch.setattr(identity, "CROWDED_PROFILES", crowded)
+        dice = random.Random(4)
+
+        def slips(value: str) -> list[str]:
+            cuts = [(value[:at], value[at:]) for at in range(len(value))]
+            return [
+                *(head + tail[1:] for head, tail in cuts),
+                *(head + "z" + tail[skip:] for head, tail in cuts for skip in (0, 1)),
+                *(head + tail[1::-1] + tail[2:] for head, tail in cuts),
+                value + "z",
+                value[1:] + value[0],
+                value[-1] + value[1:-1] + value[0],
+            ]
+
+        # All names and contacts are made up. The look-alikes sort between the first two records,
+        # whichever end their phones are read from.
+        records = [
+            person("C0", "Adele", "Lundgren", "55501023456"),
+            person("D0", "Adele", "Lundgren", "55501923456"),
+        ]
+        for n in range(10):
+            records.append(person(f"L{n}", "Adele", "Lundgren", f"555015{str(n) * 5}"))
+            records.append(person(f"R{n}", "Adele", "Lundgren", f"{str(n) * 5}523456"))
+        names = slips("adelelundgren")
+        for n in range(1, 200):
+            street = "".join(dice.choices(ascii_lowercase, k=20))
+            records.append(person(f"C{n}", "Adele", "Lundgren", address=street))
+            slipped = slips(street)
+            name, street = names[n % len(names)], slipped[n % len(slipped)]
+            records.append(person(f"D{n}", name, None, address=street))
+
+        found = identity.double_entries(history(spark, CUSTOMERS, {1: records}))
+        expected = [(f"{side}{n}", f"C{n}") for n in range(200) for side in "CD"]
+        assert_same_rows(found.select("customer_id", "person_id"), expected)
+
+    def test_versions_pool_their_evidence_and_equal_records_are_one_person(self, spark):
+        # All names and contacts are made up.
+        def record(customer_id: str, phone: str, email: str | None = None) -> tuple:
+            return person(customer_id, "Adele", "Lundgren", phone, email)
+
+        loads = {n: [record("A", "55501023456", f"a{n}@example.com")] for n in range(1, 9)}
+        loads[9] = [record("B", "55501923456", "a1@example.com")]
+        loads[9] += [record(f"E{n:02}", "77788899900") for n in range(50)]
+        found = identity.double_entries(history(spark, CUSTOMERS, loads))
+        expected = [(one, "A", "email,phone") for one in "AB"]
+        expected += [(f"E{n:02}", "E00", "phone") for n in range(50)]
+        assert_same_rows(found.select("customer_id", "person_id", "matched_on"), expected)
+
 
 def test_twenty_holders_link_and_twenty_one_do_not(spark):
     people = [person(f"A{n:02}", "", "", phone="1") for n in range(20)]
