@@ -30,6 +30,8 @@ _LEAK = {
     "question_overlap": "double",
     "answer_overlap": "double",
 }
+# A score may equal what its part asks for, but be added up in another order.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -37,8 +39,9 @@ class LeakRule:
     """When a document gives an item away.
 
     Retrieval: a passage must score ``bm25_share`` of what an item's own text would. Items are
-    indexed in parts of up to ``part_words`` words. Passages are twice as long and overlap by half,
-    so a part that is in a document lies whole in one of its passages.
+    indexed in parts of up to ``part_words`` words that overlap by half. Passages are twice as long
+    and overlap by half too, so a part that is in a document lies whole in one of its passages. A
+    part asks for less where a quotation that is a leak could score less, so all are retrieved.
 
     Verification: a word of the item is covered if it lies in a run of ``run_words`` words that the
     document has too. The item has leaked if ``overlap`` of its question and answer is covered, or
@@ -56,6 +59,18 @@ class LeakRule:
         gaps = np.flatnonzero(~np.pad(covered, 1))
         return covered.mean() >= self.overlap or np.diff(gaps).max() > self.ample_words
 
+    @property
+    def part_step(self) -> int:
+        """The most words from the start of one part to the start of the next."""
+        return -(-self.part_words // 2)
+
+    def quoted_in_one_part(self, lengths: np.ndarray) -> np.ndarray:
+        """For items of these lengths, the words that some part has of any quotation that leaks."""
+        shortest = np.minimum(np.floor(self.overlap * lengths).astype(int), self.ample_words)
+        shortest = np.maximum(shortest, self.run_words)
+        straddling = (shortest + self.part_words - self.part_step + 1) // 2
+        return np.minimum.reduce([shortest, straddling, np.minimum(lengths, self.part_words)])
+
 
 def find_leaks(
     docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_bytes: int = 16 << 20
@@ -107,14 +122,15 @@ class BenchmarkIndex:
         self._ids, self._rule = items["item_id"].to_pylist(), rule
 
         lengths = np.diff(self._fields.offsets[::2])
-        parts = -(-lengths // rule.part_words)
-        self._item_of_part = owners(parts)
-        part_lengths = (lengths.repeat(parts) + ranges(0, parts)) // parts.repeat(parts)
-        index = InvertedIndex.of_collection(
-            self._fields.ids, part_lengths, len(self._fields.vocabulary)
-        )
+        self._item_of_part, terms, part_lengths = _parts(self._fields, rule)
+        index = InvertedIndex.of_collection(terms, part_lengths, len(self._fields.vocabulary))
         own_scores = np.bincount(index.entry, index.weight)
-        self._index = BlockMaxIndex(replace(index, weight=index.weight / own_scores[index.entry]))
+        quoted = rule.quoted_in_one_part(lengths)[self._item_of_part]
+        needed = np.minimum(
+            rule.bm25_share * own_scores, _lightest_runs(index, terms, part_lengths, quoted)
+        )
+        self._needed_share = needed / own_scores
+        self._index = BlockMaxIndex(replace(index, weight=index.weight / needed[index.entry]))
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple]:
         """For each leak, the number of its text and then its fields."""
@@ -139,7 +155,8 @@ class BenchmarkIndex:
         pairs = passage * terms + words.ids[known]
         query, term = np.divmod(counted(np.concatenate((pairs, pairs + terms)))[0], terms)
 
-        passage, part, score = self._index.retrieve(query, term, self._rule.bm25_share)
+        passage, part, score = self._index.retrieve(query, term, 1 - _ROUNDING)
+        score = score * self._needed_share[part]
         hits = zip(score.tolist(), text_of_passage[passage], self._item_of_part[part])
         return {(text, item): round(score, 9) for score, text, item in sorted(hits)}
 
@@ -157,6 +174,38 @@ class BenchmarkIndex:
         return zip(*(terms[skip:] for skip in range(self._rule.run_words)))
 
 
+def _parts(fields: Words, rule: LeakRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The item of each part, the terms of all parts end to end, and the length of each."""
+    starts, lengths = fields.offsets[:-1:2], np.diff(fields.offsets[::2])
+    beyond = np.maximum(lengths - rule.part_words, 0)
+    parts = -(-beyond // rule.part_step) + (lengths > 0)
+    item = owners(parts)
+    first = starts[item] + np.minimum(ranges(0, parts) * rule.part_step, beyond[item])
+    part_lengths = (lengths - beyond)[item]
+    return item, fields.ids[ranges(first, part_lengths)], part_lengths
+
+
+def _lightest_runs(
+    index: InvertedIndex, terms: np.ndarray, lengths: np.ndarray, run_lengths: np.ndarray
+) -> np.ndarray:
+    """For each part, the least that a run of so many of its words scores."""
+    part, place = owners(lengths), ranges(0, lengths)
+    # In this order, the words of each posting lie together, and the postings as in the index.
+    order = np.argsort(terms, kind="stable")
+    part, place = part[order], place[order]
+    repeated = (np.diff(terms[order], prepend=-1) == 0) & (np.diff(part, prepend=-1) == 0)
+    weight = index.weight[np.cumsum(~repeated) - 1]
+    # A term counts once in a run, at its first place there.
+    earliest = np.maximum(np.where(repeated, np.roll(place, 1), -1), place - run_lengths[part]) + 1
+
+    least, last_start = np.full(len(lengths), np.inf), lengths - run_lengths
+    for start in range(last_start.max(initial=-1) + 1):
+        counts = (earliest <= start) & (start <= place)
+        scores = np.bincount(part[counts], weight[counts], len(lengths))
+        np.minimum(least, scores, out=least, where=start <= last_start)
+    return least
+
+
 def _terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> Words:
     """Words in lower case, with only their letters and digits. Any not in ``vocabulary`` is -1."""
     words = Texts.of(texts).words()

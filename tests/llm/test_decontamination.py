@@ -94,6 +94,18 @@ def test_long_quotation_gives_away_an_item_of_which_it_is_a_small_part(spark):
     assert_same_rows(kept.select("doc_id"), [(len(quotations),)])
 
 
+@pytest.mark.parametrize(("length", "quoted"), [(200, 25), (40, 20), (20, 10)])
+def test_shortest_leak_is_found_at_every_offset_however_light_its_words(spark, length, quoted):
+    # Made-up items. The first has rare words around a stretch of words that all the others have.
+    common = [f"common{n}" for n in range(quoted)]
+    item = [f"rare{n}" for n in range(length)]
+    item[length // 4 : length // 4 + quoted] = common
+    items = [(0, " ".join(item), None), *((n, " ".join(common[::-1]), None) for n in range(1, 60))]
+    texts = [" ".join(item[at : at + quoted]) for at in range(length - quoted + 1)]
+    docs = corpus(spark, list(enumerate([" ".join(item[: quoted - 1]), *texts])))
+    assert_same_rows(drop_contaminated(docs, frame(spark, ITEMS, items)).select("doc_id"), [(0,)])
+
+
 def test_clean_rows_stay_whole(spark, planted):
     items, rows, expected = planted
     docs = corpus(spark, rows)
