@@ -4,16 +4,20 @@ See Robertson and Zaragoza, "The Probabilistic Relevance Framework: BM25 and Bey
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
 
-from lendmill.llm.arrays import counted, ranges
+from lendmill.llm.arrays import counted, owners, ranges
 
 # The customary values for the saturation of term counts and for length normalization.
 K1 = 1.2
 B = 0.75
 
+# The weights of a term that this share of the entries hold add up faster as a whole row.
+_DENSE_SHARE = 1 / 8
+
 
 def term_counts(
     terms: np.ndarray, lengths: np.ndarray, vocabulary: int
@@ -65,5 +69,22 @@ class InvertedIndex:
 
     def scores(self, query: np.ndarray) -> np.ndarray:
         """Every entry's score for some distinct terms."""
-        postings = ranges(self.offsets[query], self.offsets[query + 1] - self.offsets[query])
-        return np.bincount(self.entry[postings], self.weight[postings], self.entries)
+        row_of_term, rows = self._dense
+        row = row_of_term[query]
+        rare = query[row < 0]
+        postings = ranges(self.offsets[rare], self.offsets[rare + 1] - self.offsets[rare])
+        sums = np.bincount(self.entry[postings], self.weight[postings], self.entries).astype(float)
+        for common in row[row >= 0].tolist():
+            sums += rows[common]
+        return sums
+
+    @cached_property
+    def _dense(self) -> tuple[np.ndarray, np.ndarray]:
+        """The row of each common term, or -1, and the rows with their weight in every entry."""
+        counts = np.diff(self.offsets)
+        common = np.flatnonzero(counts > _DENSE_SHARE * self.entries)
+        row_of_term, rows = np.full(len(counts), -1), np.zeros((len(common), self.entries))
+        row_of_term[common] = np.arange(len(common))
+        postings = ranges(self.offsets[common], counts[common])
+        rows[owners(counts[common]), self.entry[postings]] = self.weight[postings]
+        return row_of_term, rows

@@ -44,13 +44,12 @@ def pack_documents(
     encoding: Encoding,
     window: int = 2048,
     shard_tokens: int = 1 << 21,
-    query_terms: int = 32,
 ) -> DataFrame:
     """Cut the documents' tokens into pieces, and lay those into sequences of ``window`` tokens.
 
-    A sequence starts with a seed document. Its ``query_terms`` most telling tokens are the query,
-    and the best unused documents fill the window. What overflows seeds the next sequence, so only
-    the last sequence of a shard, of about ``shard_tokens`` tokens, is not full.
+    A sequence starts with a seed document. All its tokens are the query, and the best unused
+    documents of its shard fill the window. What overflows seeds the next sequence, so only the last
+    sequence of a shard, of about ``shard_tokens`` tokens, is not full.
 
     Returns a row per piece: ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens`` of
     its document, its ``sequence_id`` and ``offset`` there, and its ``token_ids`` as little-endian
@@ -70,7 +69,7 @@ def pack_documents(
     documents = documents_with_token[encoding.end_id]
     statistics = Statistics.of(documents_with_token, documents, topic_tokens.sum())
 
-    pack = partial(_pack_shard, statistics, window, query_terms)
+    pack = partial(_pack_shard, statistics, window)
     return map_groups(_with_shard(encoded, topic_tokens, shard_tokens), ["shard"], pack, _PIECES)
 
 
@@ -133,15 +132,14 @@ def _with_shard(encoded: DataFrame, topic_tokens: np.ndarray, shard_tokens: int)
     return placed.select(shard.alias("shard"), "doc_id", "ids")
 
 
-def _pack_shard(statistics: Statistics, window: int, query_terms: int, shard: pa.Table) -> Columns:
+def _pack_shard(statistics: Statistics, window: int, shard: pa.Table) -> Columns:
     shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
     ids, lengths = _token_ids(shard, len(statistics.idf))
     index, offsets = InvertedIndex.build(ids, lengths, statistics), offsets_of(lengths)
 
     def scores(seed: int) -> np.ndarray:
-        terms, counts = counted(ids[offsets[seed] : offsets[seed + 1]].astype(np.int32))
-        telling = np.argsort(-statistics.idf[terms] * np.log1p(counts), kind="stable")
-        return index.scores(terms[telling[:query_terms]])
+        terms, _ = counted(ids[offsets[seed] : offsets[seed + 1]].astype(np.int32))
+        return index.scores(terms)
 
     return _pieces(shard.take(greedy_order(lengths, window, scores)), window, len(statistics.idf))
 

@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from lendmill.llm import tokenizing
+from lendmill.llm.bm25 import InvertedIndex
 from lendmill.llm.packing import greedy_order, pack_documents
 from lendmill.llm.tokenizing import Encoding, tokenizer_path
 from tests.llm.samples import corpus, odd_rows, prose, texts_of
@@ -72,6 +73,24 @@ def test_neighbours_share_a_subject_however_the_input_is_partitioned(spark, enco
     assert len(mixed) == 22 and sum(mixed) <= 3
 
 
+def test_neighbour_is_found_by_the_least_telling_tokens_of_a_seed(spark, encoding):
+    # Made-up texts. Most tokens of the first are in no other.
+    seed = " ".join(map(str, range(60))) + " " + prose(random.Random(9), 10) + " oak elm"
+    rows = [(0, seed), *((n, "red blue") for n in range(1, 6)), (6, "oak elm")]
+    pieces = pack_documents(corpus(spark, rows), encoding).orderBy("offset").collect()
+    assert [piece.doc_id for piece in pieces] == [0, 6, 1, 2, 3, 4, 5]
+
+
+def test_scores_add_up_every_posting_of_common_and_rare_terms():
+    dice = np.random.default_rng(10)
+    lengths = dice.integers(0, 40, 200)
+    index = InvertedIndex.of_collection(dice.zipf(1.3, lengths.sum()) % 300, lengths, 300)
+    term = np.arange(300).repeat(np.diff(index.offsets))
+    for query in (np.arange(1, 3), np.arange(250, 300), np.arange(0, 300, 2)):
+        expected = np.bincount(index.entry, index.weight * np.isin(term, query), 200)
+        assert index.scores(query) == pytest.approx(expected)
+
+
 def test_overflow_seeds_the_next_window_and_a_full_window_starts_afresh():
     liked = {0: [0, 1, 5, 9, 2, 0], 2: [9, 0, 0, 9, 1, 3], 1: [0] * 6}
     lengths = np.array([4, 1, 8, 3, 1, 5])
