@@ -4,6 +4,8 @@ The items are held in a BM25 index. Every passage of every document queries it w
 and each item that scores above a threshold is then verified word for word against the document.
 """
 
+import pickle
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -12,18 +14,29 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmill.llm.arrays import counted, offsets_of, owners, ranges
-from lendmill.llm.bm25 import InvertedIndex
+from lendmill.llm.bm25 import InvertedIndex, Statistics, term_counts
 from lendmill.llm.corpus import IDENTITY, IDENTITY_SCHEMA, boxed, identity, unboxed, with_finding
-from lendmill.llm.runtime import Columns, map_texts, pieces_for, settle
+from lendmill.llm.runtime import (
+    Columns,
+    by_bytes,
+    map_groups,
+    map_partitions,
+    pieces_for,
+    settle,
+    work_folder,
+)
 from lendmill.llm.text import Texts, Words
 from lendmill.llm.wand import BlockMaxIndex
 from lendmill.session import measured_checkpoint
+from lendmill.sources.storage import Storage
 
+_ITEM = ["item_id", "question", "answer"]
+_TERM_COUNTS = "shard long, number long, term string, parts long, words long, first_in long"
 _LEAK = {
     "item_id": "long",
     "bm25_share": "double",
@@ -79,8 +92,10 @@ def find_leaks(
 
     ``items`` has an integer ``item_id``, a ``question`` and an ``answer``. A leak lists the id, the
     best ``bm25_share`` of any passage, and the covered shares ``question_overlap`` and
-    ``answer_overlap``, null for a part without words. Case and punctuation are ignored. An index is
-    broadcast, so it holds about ``index_bytes`` of items; more take further passes over ``docs``.
+    ``answer_overlap``, null for a part without words. Case and punctuation are ignored. A task loads
+    an index whole, so it holds about ``index_bytes`` of items; more take further passes over
+    ``docs``. All indexes score with the statistics of the whole benchmark, so their number does not
+    change the result. Tasks keep them in the shared folder, which they open with Arrow.
 
     Every row is returned with all its other columns, and judged by its whole text alone, so ids may
     be null or repeated. Null and empty texts leak nothing. Neither does an item with fewer words
@@ -88,14 +103,14 @@ def find_leaks(
     """
     texts = docs.select(*identity(), F.make_valid_utf8("text").alias("text"))
     schema = ", ".join([IDENTITY_SCHEMA, *map(" ".join, _LEAK.items())])
-    context = docs.sparkSession.sparkContext
-    passes = [
-        map_texts(texts, partial(_search, context.broadcast(BenchmarkIndex(shard, rule))), schema)
-        for shard in _shards(items, index_bytes)
-    ]
-    leaks = reduce(DataFrame.union, passes).groupBy(*IDENTITY)
-    leaks = leaks.agg(F.sort_array(F.collect_set(F.struct(*_LEAK))).alias("leaks"))
-    return with_finding(docs, settle(leaks), "leaks")
+    spark = docs.sparkSession
+    with work_folder(spark, "benchmark-indexes") as folder:
+        indexes = _store_indexes(items, rule, index_bytes, Storage(spark, folder).uri(folder))
+        passes = [map_partitions(texts, partial(_search, uri), schema) for uri in indexes]
+        leaks = reduce(DataFrame.union, passes or [spark.createDataFrame([], schema)])
+        listed = F.sort_array(F.collect_set(F.struct(*_LEAK))).alias("leaks")
+        leaks = settle(leaks.groupBy(*IDENTITY).agg(listed))
+    return with_finding(docs, leaks, "leaks")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -116,14 +131,13 @@ def split_items(items: DataFrame) -> DataFrame:
 class BenchmarkIndex:
     """Some items as terms, with the block-max index of their parts."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule):
-        fields = pa.concat_arrays([items[name].combine_chunks() for name in ("question", "answer")])
-        self._fields = _terms(fields.take(np.arange(len(fields)).reshape(2, -1).T.ravel()))
+    def __init__(self, items: pa.Table, rule: LeakRule, statistics: Statistics):
+        self._fields = _fields(items)
         self._ids, self._rule = items["item_id"].to_pylist(), rule
 
         lengths = np.diff(self._fields.offsets[::2])
         self._item_of_part, terms, part_lengths = _parts(self._fields, rule)
-        index = InvertedIndex.of_collection(terms, part_lengths, len(self._fields.vocabulary))
+        index = InvertedIndex.build(terms, part_lengths, statistics)
         own_scores = np.bincount(index.entry, index.weight)
         quoted = rule.quoted_in_one_part(lengths)[self._item_of_part]
         needed = np.minimum(
@@ -174,6 +188,12 @@ class BenchmarkIndex:
         return zip(*(terms[skip:] for skip in range(self._rule.run_words)))
 
 
+def _fields(items: pa.Table) -> Words:
+    """The terms of each item's question and then of its answer."""
+    fields = pa.concat_arrays([items[name].combine_chunks() for name in ("question", "answer")])
+    return _terms(fields.take(np.arange(len(fields)).reshape(2, -1).T.ravel()))
+
+
 def _parts(fields: Words, rule: LeakRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The item of each part, the terms of all parts end to end, and the length of each."""
     starts, lengths = fields.offsets[:-1:2], np.diff(fields.offsets[::2])
@@ -218,21 +238,69 @@ def _terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> Words:
     return Words(vocabulary, term[words.ids[filled]], offsets_of(filled)[words.offsets])
 
 
-def _shards(items: DataFrame, index_bytes: int) -> Iterator[pa.Table]:
-    """Measure the items, and fetch them in even shards of about ``index_bytes``."""
+def _store_indexes(items: DataFrame, rule: LeakRule, index_bytes: int, folder: str) -> list[str]:
+    """Have tasks index the items in even shards of about ``index_bytes``, and list the files."""
     fields = [F.make_valid_utf8(name).alias(name) for name in ("question", "answer")]
     items = items.select(F.col("item_id").cast("long"), *fields).distinct()
     items, measured = measured_checkpoint(
         items, bytes="coalesce(sum(16L + octet_length(concat_ws(' ', question, answer))), 0)"
     )
     shards = pieces_for(measured["bytes"], index_bytes)
-    for shard in range(shards):
-        rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shards)) == shard).toArrow()
-        yield rows.sort_by([(name, "ascending") for name in items.columns])
+    items = items.withColumn("shard", F.pmod(F.xxhash64(*_ITEM), F.lit(shards)))
 
-
-def _search(index: Broadcast[BenchmarkIndex], batch: pa.RecordBatch) -> Columns:
-    leaks = list(index.value.leaks(batch["text"]))
-    rows = pa.array([leak[0] for leak in leaks], pa.int64())
-    fields = {name: [leak[place] for leak in leaks] for place, name in enumerate(_LEAK, 1)}
-    return {**{key: batch[key].take(rows) for key in IDENTITY}, **fields}
+    counts, totals = measured_checkpoint(
+        map_groups(items, ["shard"], partial(_count_terms, rule), _TERM_COUNTS),
+        entries="coalesce(sum(first_in), 0)",
+        total_length="coalesce(sum(words), 0)",
+    )
+    # A term has one row per shard at most, so no window is large.
+    in_all_shards = F.sum("parts").over(Window.partitionBy("term")).alias("parts")
+    counts = counts.select("shard", "number", in_all_shards)
+    rows = items.unionByName(counts, allowMissingColumns=True)
+    stored = map_groups(rows, ["shard"], partial(_store_index, rule, totals, folder), "uri string")
+    return [row.uri for row in stored.collect()]
+
+
+def _in_order(items: pa.Table) -> pa.Table:
+    """A shard's items in a fixed order, so that every task gives their terms the same numbers."""
+    return items.sort_by([(name, "ascending") for name in _ITEM])
+
+
+def _count_terms(rule: LeakRule, shard: pa.Table) -> Columns:
+    """Per term of a shard: the parts that hold it, its words there, and the parts that it opens."""
+    fields = _fields(_in_order(shard))
+    _, terms, lengths = _parts(fields, rule)
+    size = len(fields.vocabulary)
+    return {
+        "shard": np.full(size, shard["shard"][0].as_py()),
+        "number": np.arange(size),
+        "term": fields.vocabulary,
+        "parts": np.bincount(term_counts(terms, lengths, size)[0], minlength=size),
+        "words": np.bincount(terms, minlength=size),
+        "first_in": np.bincount(terms[offsets_of(lengths)[:-1]], minlength=size),
+    }
+
+
+def _store_index(rule: LeakRule, totals: dict[str, int], folder: str, shard: pa.Table) -> Columns:
+    """Index a shard, whose rows are its items and the counts of its terms, into a new file."""
+    is_item = pc.field("number").is_null()
+    with_term = shard.filter(~is_item).sort_by("number")["parts"].to_numpy()
+    statistics = Statistics.of(with_term, **totals)
+    index = BenchmarkIndex(_in_order(shard.filter(is_item)), rule, statistics)
+    # Each attempt at a task has a file of its own, so none reads a half-written one.
+    uri = f"{folder}/{uuid.uuid4().hex}"
+    files, path = FileSystem.from_uri(uri)
+    with files.open_output_stream(path) as stream:
+        pickle.dump(index, stream, pickle.HIGHEST_PROTOCOL)
+    return {"uri": [uri]}
+
+
+def _search(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    files, path = FileSystem.from_uri(uri)
+    with files.open_input_stream(path) as stream:
+        index: BenchmarkIndex = pickle.loads(stream.read())
+    for batch in (whole[part] for whole in batches for part in by_bytes(whole["text"])):
+        leaks = list(index.leaks(batch["text"]))
+        rows = pa.array([leak[0] for leak in leaks], pa.int64())
+        fields = {name: [leak[place] for leak in leaks] for place, name in enumerate(_LEAK, 1)}
+        yield {**{key: batch[key].take(rows) for key in IDENTITY}, **fields}

@@ -9,7 +9,7 @@ from lendmill.llm import bm25, wand
 from lendmill.llm.decontamination import drop_contaminated, find_leaks, split_items
 from tests.llm.samples import corpus, odd_rows, prose, sentence
 from tests.samples import frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 ITEMS = "item_id long, question string, answer string"
 
@@ -82,6 +82,16 @@ def test_planted_items_are_found_and_nothing_else(spark, planted, index_bytes):
     assert overlaps == [(1, 1), (1, 0), (1, None)] and leaks[rows[0]][0].bm25_share == 1
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark, planted):
+    items, rows, _ = planted
+    rows = [*rows, *((100 + n, items[n][1][30:]) for n in range(20))]
+    docs, items = corpus(spark, rows), frame(spark, ITEMS, items)
+    found = (find_leaks(docs, items, index_bytes=size) for size in (1 << 20, 2000))
+    whole, sharded = (rows_of(one.selectExpr("doc_id", "inline(leaks)")) for one in found)
+    assert any(share < 1 for _, _, share, *_ in whole)
+    assert_same_rows(sharded, whole)
+
+
 def test_long_quotation_gives_away_an_item_of_which_it_is_a_small_part(spark):
     dice = random.Random(22)
     question, answer = sentence(dice, 25), sentence(dice, 400)
