@@ -21,11 +21,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from lendmill.llm.arrays import bounded_slices, ranges
+from lendmill.llm.arrays import bounded_slices, ranges, run_starts, scramble
 from lendmill.llm.corpus import IDENTITY, identity, text_bytes
 from lendmill.llm.prefix_free import PrefixFreeParse, Triggers
 from lendmill.llm.runtime import (
@@ -45,12 +44,23 @@ from lendmill.llm.spans import (
     compare_in_batch,
     compared_schema,
     mark_later,
-    mark_later_within,
     spans_in,
     with_removed_spans,
 )
 from lendmill.llm.text import Texts
 from lendmill.operators.joins import Lookup
+from lendmill.operators.partitioning import tasks_for
+
+# A task compares the hashed excerpts of so much text. This decides the cost, never the result.
+BUCKET_TEXT_BYTES = 16 << 20
+_SORTED_PER_TASK = 100_000
+# So few ranges stay in the processor's cache while they are hashed.
+_HASHED_AT_ONCE = 768
+
+_HASHED = np.dtype(
+    [(name, "<i8") for name in ("route", "content", *IDENTITY)]
+    + [("start", "<i4"), ("end", "<i4"), ("later", "?"), ("varied", "?")]
+)
 
 
 def find_repeated_bytes(
@@ -72,28 +82,32 @@ def find_repeated_bytes(
     with work_folder(docs.sparkSession, "suffix-dedup") as folder:
         parsed = store(_parse_corpus(texts, triggers), f"{folder}/parse")
         excerpts = store(_cut_out(texts, parsed.where("NOT later"), triggers), f"{folder}/excerpts")
-        excerpts = _split_crowded(excerpts, match_bytes, shard_excerpts, f"{folder}/split")
+        excerpts, in_crowds = _split_crowded(excerpts, match_bytes, shard_excerpts)
 
-        distinct = excerpts.where("NOT later")
-        shard = F.pmod("key", F.lit(pieces_for(distinct.count(), shard_excerpts)))
-        sharded = distinct.select(shard.alias("shard"), *PLACE, "content")
+        size = excerpts.count()
+        shard = F.pmod("key", F.lit(pieces_for(size, shard_excerpts)))
+        sharded = excerpts.select(shard.alias("shard"), *PLACE, "content")
+        sharded = sharded.repartition(tasks_for(sharded, size, _SORTED_PER_TASK), "shard")
         spans = map_groups(sharded, ["shard"], partial(_later_matches, triggers), SPAN_SCHEMA)
-        for merged in (parsed, excerpts):
+        for merged in (parsed, *in_crowds):
             spans = spans.union(merged.where("later").select(*SPAN))
         return with_removed_spans(docs, spans)
 
 
 def _parse_corpus(texts: DataFrame, triggers: Triggers) -> DataFrame:
-    """The spans of the excerpts that are ``later`` than an equal one, or that need sorting."""
-    schema = f"{compared_schema('long')}, route long, varied boolean"
-    excerpts = map_texts(texts, partial(_parse_batch, triggers), schema)
-    group = Window.partitionBy("route")
-    whole = group.orderBy("content", *SPAN).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    differ = F.min("content").over(whole) != F.max("content").over(whole)
-    excerpts = excerpts.withColumn("varied", F.bool_or("varied").over(whole) | differ)
-    return mark_later_within(excerpts, group).where("later OR varied").select(*SPAN, "later")
+    """The spans of the excerpts that are ``later`` than an equal one, or that need sorting.
+
+    There is an excerpt per twenty bytes or so, too many to shuffle and sort as rows. A batch sends
+    them as one row per bucket of routes, and the buckets grow in number with the corpus.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = tasks_for(texts, size, BUCKET_TEXT_BYTES)
+
+    def send(batch: pa.RecordBatch) -> Columns:
+        return _in_buckets(_parse_batch(triggers, batch), buckets)
+
+    sent = map_texts(texts, send, "bucket int, excerpts binary").repartitionById(buckets, "bucket")
+    return map_groups(sent, ["bucket"], _compare_bucket, f"{SPAN_SCHEMA}, later boolean")
 
 
 def _parse_batch(triggers: Triggers, batch: pa.RecordBatch) -> Columns:
@@ -122,7 +136,43 @@ def _parse_batch(triggers: Triggers, batch: pa.RecordBatch) -> Columns:
     route, varied = spans["doc_key"] ^ spans["text_key"], np.ones(len(spans["route"]), bool)
     route[distinct] = spans["route"][distinct] ^ spans["content"].drop_null().to_numpy()
     route[distinct[leader]], varied[distinct[leader]] = trigger, excerpts > 1
-    return {**spans, "route": route, "varied": varied}
+    later, content = spans["content"].is_null(), spans["content"].fill_null(0)
+    return {**spans, "route": route, "content": content, "later": later, "varied": varied}
+
+
+def _in_buckets(parsed: Columns, buckets: int) -> Columns:
+    """One row per ``bucket``, with its ``excerpts`` as an array of ``_HASHED``."""
+    excerpts = np.empty(len(parsed["route"]), _HASHED)
+    for name in _HASHED.names:
+        excerpts[name] = np.asarray(parsed[name])
+    bucket = (parsed["route"] % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    starts = run_starts(bucket[order])
+    offsets = np.append(starts, len(order)) * _HASHED.itemsize
+    packed = Texts(excerpts.take(order).view(np.uint8), offsets)
+    return {"bucket": bucket[order[starts]], "excerpts": packed.to_arrow()}
+
+
+def _compare_bucket(bucket: pa.Table) -> Columns:
+    """The excerpts that follow an equal one on their route, and all of a route that is varied."""
+    excerpts = Texts.of(bucket["excerpts"]).data.view(_HASHED)
+    order = np.argsort(excerpts["route"])
+    sizes = np.diff(run_starts(excerpts["route"][order]), append=len(order))
+    excerpts = excerpts.take(order[np.repeat(sizes > 1, sizes) | excerpts["varied"][order]])
+    excerpts = excerpts.take(np.lexsort([excerpts[n] for n in ("route", "content", *SPAN)[::-1]]))
+
+    def as_before(*names: str) -> np.ndarray:
+        equal = np.ones(len(excerpts), bool)
+        for name in names:
+            equal[run_starts(excerpts[name])] = False
+        return equal
+
+    on_route, follows_equal = as_before("route"), as_before("route", "content")
+    route = np.cumsum(~on_route)
+    varied = np.isin(route, route[excerpts["varied"] | (on_route & ~follows_equal)])
+    later, repeated_row = excerpts["later"] | follows_equal, follows_equal & as_before(*SPAN)
+    kept = (later | varied) & ~repeated_row
+    return {**{name: excerpts[name][kept] for name in SPAN}, "later": later[kept]}
 
 
 def _cut_out(texts: DataFrame, spans: DataFrame, triggers: Triggers) -> DataFrame:
@@ -145,19 +195,21 @@ def _cut_out(texts: DataFrame, spans: DataFrame, triggers: Triggers) -> DataFram
 
     wanted = spans.groupBy(*IDENTITY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     schema = f"{compared_schema('binary')}, key long"
-    excerpts = map_partitions(texts.join(wanted, list(IDENTITY)), cut, schema)
-    return excerpts.withColumn("later", F.lit(False))
+    return map_partitions(texts.join(wanted, list(IDENTITY)), cut, schema)
 
 
-def _split_crowded(excerpts: DataFrame, match_bytes: int, limit: int, path: str) -> DataFrame:
+def _split_crowded(
+    excerpts: DataFrame, match_bytes: int, limit: int
+) -> tuple[DataFrame, list[DataFrame]]:
     """Spread out the triggers with over ``limit`` distinct excerpts, as in a common footer.
 
-    Each of their possible matches becomes an excerpt of its own, keyed by its whole content.
+    Each of their possible matches is compared by its whole content, which leaves nothing to sort.
+    Returns the other excerpts, and a table of those matches marked ``later`` if there are any.
     """
     sizes = excerpts.groupBy("key").count()
     crowded = Lookup(sizes.where(F.col("count") > limit), ["key"], triggers="count(*)")
     if not crowded.measured["triggers"]:
-        return excerpts
+        return excerpts, []
 
     def split(batch: pa.RecordBatch) -> Columns:
         texts = Texts.of(batch["text"])
@@ -167,8 +219,7 @@ def _split_crowded(excerpts: DataFrame, match_bytes: int, limit: int, path: str)
 
     whole = crowded.attach_to(excerpts, "left_semi").selectExpr(*PLACE, "content AS text")
     singles = map_texts(whole, split, compared_schema("binary"), BATCH_BYTES // 8)
-    singles = store(mark_later(singles).withColumn("key", F.xxhash64("content")), path)
-    return crowded.attach_to(excerpts, "left_anti").unionByName(singles)
+    return crowded.attach_to(excerpts, "left_anti"), [mark_later(singles)]
 
 
 def _later_matches(triggers: Triggers, shard: pa.Table) -> Columns:
@@ -192,9 +243,19 @@ def _later_matches(triggers: Triggers, shard: pa.Table) -> Columns:
 
 
 def _hashes(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    bounds = map(slice, memoryview(starts), memoryview(ends))
-    hashes = map(xxh3_64_intdigest, map(texts.data.tobytes().__getitem__, bounds))
-    return np.fromiter(hashes, np.uint64, len(starts)).view(np.int64)
+    """64-bit hashes of short ranges: their 8-byte words, each scrambled with its place, summed."""
+    lengths = ends - starts
+    width = -(-int(lengths.max(initial=1)) // 8) * 8
+    windows = sliding_window_view(np.pad(texts.data, (0, width)), width)
+    masks = (np.tri(width + 1, width, -1, np.uint8) * np.uint8(0xFF)).view("<u8")
+    places = scramble(np.arange(1, width // 8 + 1))
+    sums = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _HASHED_AT_ONCE):
+        part = slice(first, first + _HASHED_AT_ONCE)
+        words = windows[starts[part]].view("<u8") & masks[lengths[part]]
+        sums[part] = scramble(words ^ places).sum(axis=1)
+    # Words of zeros count for nothing, so a hash does not depend on the longest range beside it.
+    return scramble(sums - scramble(places).sum() + scramble(~lengths)).view(np.int64)
 
 
 def _match_starts(excerpts: Texts, match_bytes: int) -> np.ndarray:

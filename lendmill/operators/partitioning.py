@@ -1,12 +1,25 @@
 """Fitting the number of tasks to the session."""
 
+import math
+
 from pyspark.sql import DataFrame
 
+# So many rows of a few short columns are sorted in memory with room to spare.
+ROWS_PER_TASK = 1_000_000
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame, amount: int, per_task: int = ROWS_PER_TASK) -> int:
+    """Enough tasks to keep the cluster busy, and to give none more than ``per_task`` of an amount.
+
+    Unlike the session's shuffle partitions this grows with the data, so a task's memory does not.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(amount / per_task))
+
+
 def for_sketching(rows: DataFrame) -> DataFrame:
     """The same rows in just enough tasks to keep the cluster busy, without a shuffle.
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lendmill.llm import suffix_dedup
 from lendmill.llm.arrays import ranges
 from lendmill.llm.prefix_free import PrefixFreeParse, Triggers
 from lendmill.llm.spans import kept_bytes, kept_text
@@ -78,6 +79,39 @@ def test_removal_equals_brute_force(spark, length, shard_excerpts):
     )
 
 
+def test_excerpts_travel_in_buckets_whose_number_follows_the_corpus(spark, monkeypatch):
+    grouped, map_groups = {}, suffix_dedup.map_groups
+
+    def noting(rows, keys, *rest):
+        grouped[keys[0]] = [row["count"] for row in rows.groupBy(*keys).count().collect()]
+        return map_groups(rows, keys, *rest)
+
+    monkeypatch.setattr(suffix_dedup, "map_groups", noting)
+    monkeypatch.setattr(suffix_dedup, "BUCKET_TEXT_BYTES", 5000, raising=False)
+    rows = [*enumerate(repetitive_texts(2)), *odd_rows()]
+    found = find_repeated_bytes(corpus(spark, rows, partitions=3))
+
+    expected = without_repeats(rows, 100)
+    assert_same_rows(
+        found.select("doc_id", F.coalesce(kept_bytes(), F.lit(b"")), F.size("removed_spans")),
+        [(row[0], *expected[row]) for row in rows],
+    )
+    size = sum(len((text or "").encode()) for _, text in rows)
+    assert len(grouped["bucket"]) >= size / 5000 and max(grouped["bucket"]) <= 3
+
+
+def test_hashes_tell_ranges_apart_by_their_bytes_alone():
+    flipped = [bytes(at) + bytes([bit]) + bytes(99 - at) for at in range(100) for bit in (1, 128)]
+    values = [*flipped, *map(bytes, range(90, 140)), b"a" * 8 + b"b" * 8, b"b" * 8 + b"a" * 8]
+
+    def hashes(some: list[bytes]) -> list[int]:
+        texts = texts_of(some)
+        return suffix_dedup._hashes(texts, texts.offsets[:-1], texts.offsets[1:]).tolist()
+
+    assert len(set(hashes(values))) == len(values)
+    assert hashes(values * 4) == [hashes([value])[0] for value in values] * 4
+
+
 def test_texts_that_share_an_id_stay_apart_and_cut_characters_go(spark):
     passage = prose(random.Random(3), 6)
     rows = [(1, f"{passage}é"), (2, f"{passage}è!"), (2, "short"), (None, passage), (3, None)]
