@@ -1,6 +1,7 @@
 """Customer ids that belong together: households, and one person entered twice."""
 
 import unicodedata
+from collections import Counter
 from functools import reduce
 from typing import NamedTuple
 
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from lendmill.functions.text import digits_of, folded
 from lendmill.operators.components import connected_components
 from lendmill.operators.joins import Lookup, many_to_many_join
+from lendmill.operators.partitioning import tasks_for
 from lendmill.plans.customers import current_customers, identified
-from lendmill.session import checkpoint
+from lendmill.session import checkpoint, measured_checkpoint
 
 # In a cluster, a phone or email with more holders than this is a placeholder, not a contact.
 PLACEHOLDER_HOLDERS = 20
@@ -37,6 +39,8 @@ EVIDENCE = {
     "address": Evidence(1, 18, 5, 4),
 }
 CONTACTS = ("phone", "email", "address")
+# In these, another number is another contact and no slip.
+NUMBERED = ("email", "address")
 DISAGREEMENT_BITS = -4
 MATCH_BITS = 17
 
@@ -167,15 +171,15 @@ def _alike_ties(versions: DataFrame) -> DataFrame:
     fields = [name for name in versions.columns if name != "customer_id"]
     held = versions.withColumn("profile", F.unhex(F.sha2(F.to_json(F.struct(*EVIDENCE)), 256)))
     profiles = checkpoint(
-        held.groupBy("profile", *fields).agg(
-            F.min("customer_id").alias("first_id"), F.max("customer_id").alias("last_id")
-        )
+        held.groupBy("profile", *fields)
+        .agg(F.min("customer_id").alias("first_id"), F.max("customer_id").alias("last_id"))
+        .withColumn("number", F.monotonically_increasing_id())
     )
-    shared = profiles.where("first_id != last_id").selectExpr("profile AS a", "profile AS b")
+    shared = profiles.where("first_id != last_id").selectExpr("number AS a", "number AS b")
     pairs = _candidates(profiles).union(shared)
     for side in ("a", "b"):
-        whole = profiles.select("profile", F.struct("*").alias(side))
-        pairs = pairs.withColumnRenamed(side, "profile").join(whole, "profile").drop("profile")
+        whole = profiles.select("number", F.struct("*").alias(side))
+        pairs = pairs.withColumnRenamed(side, "number").join(whole, "number").drop("number")
     matched = (
         pairs.where("least(a.first_id, b.first_id) != greatest(a.last_id, b.last_id)")
         .where(_agrees("name") & (sum(map(_bits, EVIDENCE)) >= MATCH_BITS))
@@ -196,35 +200,78 @@ def _alike_ties(versions: DataFrame) -> DataFrame:
 
 
 def _candidates(profiles: DataFrame) -> DataFrame:
-    """Pairs of profiles ``a`` and ``b``, among which is every pair that matches.
+    """Pairs of profile numbers ``a`` and ``b``, among which is every pair that matches.
+
+    Contacts of one kind start under one key, apart from numbers that must be equal. A crowded key
+    is split by either half of the contact, so one of the new keys is intact wherever the slip is.
+    The slip then lies in the other half, which is halved again, and after it the name, until a
+    key's profiles are few or no longer differ. No key is dropped for being crowded. See Li, Deng,
+    Wang and Feng, "Pass-Join: A Partition-based Method for Similarity Joins" (2011).
 
-    A key joins a half of the name with a half of a contact, so one of them is intact wherever the
-    slips are. The slips then lie in the other halves, and a crowded key is split by halving those
-    again, until its profiles are few or no longer differ. No key is dropped for being crowded. See
-    Li, Deng, Wang and Feng, "Pass-Join: A Partition-based Method for Similarity Joins" (2011).
+    What is left of name and contact is compared where a pair is formed, so pairs that merely share
+    a key are never shuffled.
     """
-    contacts = F.array(*(F.when(_can_lead(kind), F.col(kind)) for kind in CONTACTS))
+
+    def first_key(kind: str) -> Column:
+        key = F.xxhash64(F.lit(kind), digits_of(kind) if kind in NUMBERED else F.lit(""))
+        return F.struct(key.alias("key"), F.when(_can_lead(kind), F.col(kind)).alias("contact"))
+
     keyed = profiles.select(
-        "profile", "first_id", "last_id", "name", F.posexplode(contacts).alias("key", "contact")
+        "number",
+        F.when(F.col("first_id") == F.col("last_id"), F.xxhash64("first_id")).alias("only_id"),
+        "name",
+        F.inline(F.array(*map(first_key, CONTACTS))),
+        *(F.lit(None).cast("int").alias(f"{field}_span") for field in _KEYED),
     ).where("name != '' AND contact != ''")
-    keyed, settled = reduce(_by_shape, _KEYED, keyed), []
 
-    crowded, to_split = F.count("*") > CROWDED_PROFILES, "split_name OR split_contact"
-    useful, splits = F.min("first_id") != F.max("last_id"), []
+    levels, sizes = [], Counter()
+    while True:
+        keyed, counted = measured_checkpoint(
+            Lookup(_crowded_keys(keyed), ["key"]).attach_to(keyed, "left"),
+            few="count_if(step IS NULL)",
+            alike="count_if(step = 'pair')",
+            left=f"count_if(step IN {_KEYED})",
+        )
+        levels.append(keyed)
+        sizes.update(counted)
+        if not counted["left"]:
+            break
+        keyed = keyed.where(F.col("step").isin(*_KEYED))
+        for field in _KEYED:
+            keyed = _by_halves(_by_shape(keyed, field), field)
+        keyed = keyed.drop("step")
+
+    settled = reduce(DataFrame.unionByName, levels)
+    few = settled.where("step IS NULL").select("key", "number", *_KEYED)
+    few = few.repartition(tasks_for(few, sizes["few"]), "key").hint("merge")
+    joins = [few.alias("a").join(few.alias("b"), "key")]
+    if sizes["alike"]:
+        alike = settled.where("step = 'pair'").select("key", F.struct("number", *_KEYED).alias("a"))
+        joins.append(_sharing_a_key(alike))
+
+    close = F.col("a.number") < F.col("b.number")
     for field in _KEYED:
-        rest, span = F.xxhash64(field), F.min(f"{field}_span")
+        close &= _within_a_slip(F.col(f"a.{field}"), F.col(f"b.{field}"))
+    pairs = (joined.where(close).selectExpr("a.number AS a", "b.number AS b") for joined in joins)
+    return reduce(DataFrame.union, pairs).distinct()
+
+
+def _crowded_keys(keyed: DataFrame) -> DataFrame:
+    """Each crowded key with its next ``step``: a field to split, or to pair or skip its profiles.
+
+    A key is skipped if they all belong to one id, or all meet under another key too.
+    """
+    needless = (F.count("only_id") == F.count("*")) & (F.min("only_id") == F.max("only_id"))
+    splits = []
+    for field in reversed(_KEYED):
+        rest, span = F.hash(field), F.col(f"{field}_span")
         # Values that are all longer than the span meet under their own length as well.
-        useful &= F.min(F.length(field)) == span
-        splits.append((crowded & (span > 1) & (F.min(rest) != F.max(rest))).alias(f"split_{field}"))
-    while True:
-        keyed = checkpoint(reduce(_by_halves, _KEYED, keyed))
-        keys = keyed.groupBy("key").agg(useful.alias("useful"), *splits)
-        keys = Lookup(keys.where("useful").drop("useful"), ["key"], left=f"count_if({to_split})")
-        keyed = keys.attach_to(keyed)
-        settled.append(keyed.where(f"NOT ({to_split})").selectExpr("key", "profile AS a"))
-        if not keys.measured["left"]:
-            return _sharing_a_key(reduce(DataFrame.union, settled)).where("a < b").distinct()
-        keyed = keyed.where(to_split)
+        needless |= F.bool_and(F.length(field) > span)
+        divisible = F.bool_and(span.isNull() | (span > 1))
+        splits.append(F.when(divisible & (F.min(rest) != F.max(rest)), field))
+    step = F.coalesce(F.when(needless, "skip"), *splits, F.lit("pair"))
+    keys = keyed.groupBy("key").agg(F.when(F.count("*") > CROWDED_PROFILES, step).alias("step"))
+    return keys.where("step IS NOT NULL")
 
 
 def _can_lead(kind: str) -> Column:
@@ -237,15 +284,16 @@ def _can_lead(kind: str) -> Column:
 def _by_shape(keyed: DataFrame, field: str) -> DataFrame:
     """Key a value by the *span* of a pair, the length of its shorter value, and by its characters.
 
-    The sorted characters are what a transposition leaves intact, however far it reaches.
+    The sorted characters are what a transposition leaves intact, however far it reaches. This is
+    done once, when the value is first split.
     """
-    value, length = F.col(field), F.length(field)
-    branches = F.array(
+    value, length, span = F.col(field), F.length(field), F.col(f"{field}_span")
+    shapes = F.array(
         _branch("span", length, value, length),
         _branch("span", length - 1, value, length - 1),
         _branch("characters", F.sort_array(F.split(value, "")), F.lit(""), F.lit(0)),
     )
-    return _branched(keyed, field, branches).withColumn(f"split_{field}", F.lit(True))
+    return _branched(keyed, field, span.isNull(), shapes)
 
 
 def _by_halves(keyed: DataFrame, field: str) -> DataFrame:
@@ -257,9 +305,7 @@ def _by_halves(keyed: DataFrame, field: str) -> DataFrame:
         _branch("head", F.left(value, head), F.substr(value, head + 1), tail),
         _branch("tail", F.right(value, tail), F.left(value, F.length(value) - tail), head),
     )
-    unsplit = F.array(_branch("span", span, value, span))
-    branches = F.when(F.col(f"split_{field}") & (span > 1), halves).otherwise(unsplit)
-    return _branched(keyed, field, branches).drop(f"split_{field}")
+    return _branched(keyed, field, span > 1, halves)
 
 
 def _branch(label: str, intact: Column, rest: Column, span: Column) -> Column:
@@ -267,7 +313,9 @@ def _branch(label: str, intact: Column, rest: Column, span: Column) -> Column:
     return F.struct(key.alias("key"), rest.alias("rest"), span.alias("span"))
 
 
-def _branched(keyed: DataFrame, field: str, branches: Column) -> DataFrame:
+def _branched(keyed: DataFrame, field: str, applies: Column, branches: Column) -> DataFrame:
+    unsplit = F.array(_branch("whole", F.lit(0), F.col(field), F.col(f"{field}_span")))
+    branches = F.when((F.col("step") == field) & applies, branches).otherwise(unsplit)
     branch = F.col("branch")
     taken = {"key": branch["key"], field: branch["rest"], f"{field}_span": branch["span"]}
     return keyed.withColumn("branch", F.explode(branches)).withColumns(taken).drop("branch")
@@ -286,13 +334,17 @@ def _agreeing_contacts() -> Column:
 def _agrees(field: str) -> Column:
     """Whether both versions have a value, and the two are a slip apart at most."""
     a, b = F.col(f"a.{field}"), F.col(f"b.{field}")
+    close = _within_a_slip(a, b)
+    if field in NUMBERED:
+        close &= digits_of(a) == digits_of(b)
+    return F.coalesce((a != "") & (b != "") & close, F.lit(False))
+
+
+def _within_a_slip(a: Column, b: Column) -> Column:
+    same_characters = F.sort_array(F.split(a, "")) == F.sort_array(F.split(b, ""))
     # With a limit, the edit distance takes linear time.
-    edits = F.levenshtein(a, b, 2)
-    transposed = (edits == 2) & (F.sort_array(F.split(a, "")) == F.sort_array(F.split(b, "")))
-    slip = (edits == 1) | transposed
-    if field in ("email", "address"):
-        slip &= digits_of(a) == digits_of(b)
-    return F.coalesce((a != "") & (b != "") & ((a == b) | slip), F.lit(False))
+    slip = (F.levenshtein(a, b, 2) > 0) & ((F.levenshtein(a, b, 1) > 0) | same_characters)
+    return (a == b) | slip
 
 
 def _bits(field: str) -> Column:

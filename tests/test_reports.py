@@ -141,6 +141,27 @@ class TestDoubleEntries:
         expected = [(f"{side}{n}", f"C{n}") for n in range(200) for side in "CD"]
         assert_same_rows(found.select("customer_id", "person_id"), expected)
 
+    def test_records_that_only_share_halves_are_never_candidates(self, spark, monkeypatch):
+        dice, candidates, counts = random.Random(5), identity._candidates, []
+
+        def counting(profiles):
+            pairs = candidates(profiles)
+            counts.append(pairs.count())
+            return pairs
+
+        # All names and contacts are made up. Each group has one first name and one area code.
+        records = []
+        for group, letter in enumerate("abcdefghij"):
+            for n in range(30):
+                last, line = ("".join(dice.choices(of, k=6)) for of in (ascii_lowercase, digits))
+                records.append(person(f"C{group}-{n}", letter * 6, last, f"555000{line}"))
+        records.append(("D", *records[0][1:3], records[0][3][:-1]))
+
+        monkeypatch.setattr(identity, "_candidates", counting)
+        found = identity.double_entries(history(spark, CUSTOMERS, {1: records}))
+        assert_same_rows(found.select("customer_id"), [("C0-0",), ("D",)])
+        assert counts == [1]
+
     def test_versions_pool_their_evidence_and_equal_records_are_one_person(self, spark):
         # All names and contacts are made up.
         def record(customer_id: str, phone: str, email: str | None = None) -> tuple:
