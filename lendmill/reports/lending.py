@@ -7,6 +7,7 @@ from lendmill.functions.dates import month_start, week_start
 from lendmill.functions.numbers import cents, quotient, quotient_up, sum_where
 from lendmill.functions.text import folded
 from lendmill.operators.joins import equi_join
+from lendmill.operators.partitioning import tasks_for
 from lendmill.operators.running import ranked_values, running_total, value_at
 
 # The bank's sales channels, in lower case.
@@ -14,13 +15,17 @@ CHANNELS = ("web", "app", "branch", "phone", "dealer")
 
 CUBE_DIMENSIONS = ("month", "payment_period", "evaluation_chan", "category")
 
+# A task keeps up to 16 subtotals per loan in memory. This decides the cost, never the result.
+CUBE_LOANS_PER_TASK = 100_000
+
 
 def kpi_cube(features: DataFrame) -> DataFrame:
     """KPIs per currency for every subset of month, term, channel and category.
 
     ``rolled_up`` adds 8, 4, 2 and 1 for those of the four that a row sums over. With grouping
     sets, the exact borrower count would shuffle every customer once per subtotal. Here a
-    customer's sums are brought together first, and counted into all their subtotals in place.
+    customer's sums are brought together first, and counted into all their subtotals in place, by
+    tasks that grow in number with the loans.
     """
     averaged = {
         "avg_loan_amount": "loan_amount",
@@ -42,7 +47,7 @@ def kpi_cube(features: DataFrame) -> DataFrame:
         features.withColumn("month", month_start("date"))
         .groupBy("currency_type", *CUBE_DIMENSIONS, "customer_id")
         .agg(*[total.alias(name) for name, total in sums.items()])
-        .repartition("customer_id")
+        .repartition(tasks_for(features, features.count(), CUBE_LOANS_PER_TASK), "customer_id")
         .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(kept) - 1))))
         .withColumns(kept)
         .groupBy(*cell, "customer_id")
