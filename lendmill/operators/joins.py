@@ -70,7 +70,7 @@ def salted_join(
     Unless the caller knows the ``hot`` keys, finding them takes a pass over the left side's keys.
     """
     hot = hot_keys(left, keys) if hot is None else hot
-    left, right, salt = _deal(left, right, keys, hot, "_salt")
+    left, right, salt = deal(left, right, keys, hot, "_salt")
     return equi_join(left, right, [*keys, *salt], how, null_safe).drop(*salt)
 
 
@@ -79,12 +79,12 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     hot_left, hot_right = concurrently(
         left.sparkSession, lambda: hot_keys(left, keys), lambda: hot_keys(right, keys)
     )
-    left, right, left_salt = _deal(left, right, keys, hot_left, "_left_salt")
-    right, left, right_salt = _deal(right, left, keys, hot_right, "_right_salt")
+    left, right, left_salt = deal(left, right, keys, hot_left, "_left_salt")
+    right, left, right_salt = deal(right, left, keys, hot_right, "_right_salt")
     return left.join(right, [*keys, *left_salt, *right_salt]).drop(*left_salt, *right_salt)
 
 
-def _deal(
+def deal(
     dealt: DataFrame, copied: DataFrame, keys: Sequence[str], hot: dict[int, int], salt: str
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Split one side's hot keys into pieces, and copy the other side's rows of them to each piece.

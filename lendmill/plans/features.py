@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmill.functions.dates import utc_day
+from lendmill.operators.days import with_greatest
 from lendmill.operators.dedup import DELIVERY_ORDER
 from lendmill.operators.joins import hot_keys_by_count, many_to_many_join, salted_join
+from lendmill.operators.key_filter import KeyFilter
 from lendmill.plans.cleaning import fill_defaults, flag_high_risk, flag_risky
 from lendmill.plans.customers import identified
 from lendmill.plans.snapshots import SNAPSHOT_KEY, SNAPSHOT_VALUES, daily_snapshots, has_key
@@ -37,10 +39,24 @@ def same_load_features(loans: DataFrame, delivered: DataFrame) -> DataFrame:
 def same_day_features(loans: DataFrame, delivered: DataFrame, how: str = "inner") -> DataFrame:
     """Each dated loan with its customer's snapshot of that day, and both risk flags.
 
-    With ``how="left"`` a loan without a snapshot stays, with nulls for what it lacks.
+    With ``how="left"`` a loan without a snapshot stays, with nulls for what it lacks. Snapshots
+    that are one per customer and day already may come without their delivery order. The result is
+    clustered by day, so it can be written without another shuffle.
     """
-    snapshots = flag_high_risk(flag_risky(fill_defaults(daily_snapshots(delivered))))
-    return salted_join(loans, snapshots, SNAPSHOT_KEY, how)
+    if how not in ("inner", "left"):
+        raise ValueError(f"A loan meets its snapshot in an inner or a left join, not {how!r}")
+    order = [name for name in DELIVERY_ORDER if name in delivered.columns]
+    snapshots = delivered.where(has_key()).withColumn("latest", F.struct(*order, *SNAPSHOT_VALUES))
+    if how == "inner":
+        # Rows of either side that are sure to have no partner are left out before the shuffle.
+        loans = loans.where(has_key())
+        snapshots = KeyFilter(loans, SNAPSHOT_KEY).passing(snapshots)
+    found = F.col("latest").isNotNull()
+    joined = with_greatest(loans, snapshots, SNAPSHOT_KEY, "latest").where(found | (how == "left"))
+    reported = joined.withColumns({name: F.col("latest")[name] for name in SNAPSHOT_VALUES})
+    flagged = flag_high_risk(flag_risky(fill_defaults(reported)))
+    added = [name for name in flagged.columns if name not in joined.columns]
+    return flagged.withColumns({name: F.when(found, F.col(name)) for name in added}).drop("latest")
 
 
 def as_of_features(loans: DataFrame, delivered: DataFrame) -> DataFrame:

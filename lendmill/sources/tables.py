@@ -2,10 +2,10 @@
 
 import secrets
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import cached_property
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lendmill.functions.dates import from_epoch_micros
 from lendmill.functions.predicates import PartitionValue
 from lendmill.operators.joins import Lookup, equi_join
+from lendmill.operators.key_filter import KeyFilter
 from lendmill.session import measured_checkpoint
 from lendmill.sources.storage import VISIBLE, Storage, side_by_side
 
@@ -30,6 +31,9 @@ WHOLE = "0"
 MANY_FILES = 16
 SMALL_FILE_BYTES = 4 * 1024 * 1024
 
+# Rows are worth a shuffle before their write if the files would otherwise average fewer than this.
+FEW_FILE_ROWS = 5_000
+
 
 def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
@@ -62,7 +66,7 @@ class Table:
     ``partition`` names the column that the folder is split by. If ``derived_from`` is given,
     that column is not part of the schema but computed from it, as an int, by this SQL expression.
     With ``rows_per_file``, a write gives a partition at most one file per so many rows, rounded
-    up; otherwise Spark sizes the files.
+    up; otherwise Spark sizes the files, unless the table is ``unshuffled``.
     """
 
     spark: SparkSession
@@ -71,6 +75,7 @@ class Table:
     partition: str | None = None
     derived_from: str | None = None
     rows_per_file: int | None = None
+    rebalances: bool = True
 
     @property
     def name(self) -> str:
@@ -84,6 +89,19 @@ class Table:
     def _partition_sql(self) -> str:
         return self.derived_from or self.partition
 
+    def unshuffled(self) -> Self:
+        """This table, for rows that are clustered by partition: each task writes what it holds."""
+        return replace(self, rebalances=False)
+
+    def suited_to(self, rows: DataFrame) -> Self:
+        """This table, ``unshuffled`` if that gives ``rows`` files of a fair size.
+
+        Finding out takes a pass over their partition column, so they should be cheap to read.
+        """
+        files = rows.groupBy(F.spark_partition_id(), F.expr(self._partition_sql)).count()
+        mean_rows = files.agg(F.avg("count")).first()[0] or 0
+        return self.unshuffled() if mean_rows >= FEW_FILE_ROWS else self
+
     def exists(self) -> bool:
         return self.storage.exists(self.path)
 
@@ -127,6 +145,14 @@ class Table:
         partitions = {value for (value,) in wanted.measured["partitions"]}
         return self.read(partitions if self.partition else None, sift)
 
+    def possibly_matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """All rows of ``matching`` and some others, without a shuffle however many the keys are."""
+        if not self.exists():
+            return self.empty()
+        typed = rows.selectExpr(*_typed_columns({key: self.schema[key] for key in keys}))
+        partitions = self.partitions_of(rows) if self.partition else None
+        return self.read(partitions, KeyFilter(typed, keys).passing)
+
     def loads_from(self, first: datetime) -> list[str]:
         """For a table split by load time: the labels of its loads at ``first`` or later."""
         labels = (name.partition("=")[2] for name in self.storage.children(self.path))
@@ -192,10 +218,13 @@ class Table:
         ``rows`` hold each key once, and a key always belongs in the same partition. Stored files
         are never rewritten, and doing it again appends nothing.
         """
-        if self.exists():
+        if self.exists() and not self._is_new_load(rows, keys):
             stored = self.matching(rows, keys).select(*keys)
-            rows = equi_join(rows, stored, keys, "left_anti", null_safe=True)
-        self.append(rows)
+            missing = equi_join(rows, stored, keys, "left_anti", null_safe=True)
+            # The join may have scattered rows that were clustered.
+            replace(self, rebalances=True).append(missing)
+        else:
+            self.append(rows)
 
     def append_entry(self, rows: DataFrame) -> None:
         """Append a few control rows all at once, as ``append_aside`` does."""
@@ -294,6 +323,19 @@ class Table:
         writer = self._writer(rows).option("partitionOverwriteMode", extent)
         writer.mode("overwrite").parquet(self.path)
 
+    def _is_new_load(self, rows: DataFrame, keys: Sequence[str]) -> bool:
+        """Whether the load times alone show that none of the keys of ``rows`` is stored."""
+        if "ingested_at" not in keys:
+            return False
+        micros = F.unix_micros("ingested_at")
+        listed = F.expr(f"collect_set(array({self._partition_sql or 0}))")
+        first, last, partitions = rows.agg(F.min(micros), F.max(micros), listed).first()
+        if first is None:
+            return not partitions
+        stored = self._scan({value for (value,) in partitions} if self.partition else None)
+        span = from_epoch_micros(first), from_epoch_micros(last)
+        return stored.where(F.col("ingested_at").between(*span)).count() == 0
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.selectExpr(*_typed_columns(self._file_schema))
         if self.partition is None:
@@ -312,7 +354,7 @@ class Table:
         # A table split by load time gets one partition per write and needs no shuffle.
         if self.schema.get(self.partition) == "timestamp" or self.derived_from == WHOLE:
             return rows
-        return rows.hint("rebalance", self.partition)
+        return rows.hint("rebalance", self.partition) if self.rebalances else rows
 
 
 def scanned_label() -> Column:

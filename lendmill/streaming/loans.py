@@ -7,7 +7,7 @@ from lendmill.operators.dedup import DELIVERY_ORDER
 from lendmill.plans.cleaning import dated_loans
 from lendmill.plans.features import same_day_features
 from lendmill.plans.kpis import PRODUCT, loan_kpis
-from lendmill.plans.snapshots import SNAPSHOT_KEY, has_key
+from lendmill.plans.snapshots import SNAPSHOT_KEY, SNAPSHOT_VALUES, has_key
 from lendmill.session import concurrently, measured_checkpoint
 from lendmill.sources.feeds import SNAPSHOTS
 from lendmill.streaming.live import LiveTable, fed_by_aggregate, fed_in_batches
@@ -83,26 +83,34 @@ class _LiveJoin:
         self.tables = [self.snapshots, self.features]
 
     def take_in(self, batch: DataFrame) -> DataFrame:
-        """Add a batch's loans, and revise those that its snapshots concern. Returns both."""
+        """Add a batch's loans, and revise the stored ones that its snapshots change.
+
+        Returns the batch's loans and all that its snapshots may concern, changed or not, so a batch
+        that is repeated after a stop returns them again.
+        """
         new_snapshots, loan = batch.where("NOT is_loan"), [*DELIVERY, *DATED_LOAN]
 
         def snapshots_so_far() -> DataFrame:
-            self.snapshots.append_missing(new_snapshots, DELIVERY_ORDER)
-            return self.snapshots.matching(batch, SNAPSHOT_KEY)
+            self.snapshots.suited_to(new_snapshots).append_missing(new_snapshots, DELIVERY_ORDER)
+            return self.snapshots.possibly_matching(batch, SNAPSHOT_KEY)
 
+        # The batch's keys include those of its snapshots, so a stored loan that passes by chance
+        # has its snapshots pass too.
         snapshots, concerned = concurrently(
             batch.sparkSession,
             snapshots_so_far,
-            lambda: self.features.matching(new_snapshots, SNAPSHOT_KEY),
+            lambda: self.features.possibly_matching(new_snapshots, SNAPSHOT_KEY),
         )
-        loans = batch.where("is_loan").selectExpr(*loan, "false AS is_stored")
-        loans = loans.union(concerned.selectExpr(*loan, "true"))
+        values = f"struct({', '.join(SNAPSHOT_VALUES)})"
+        loans = concerned.selectExpr(*loan, f"{values} AS stored")
+        loans = loans.union(batch.where("is_loan").selectExpr(*loan, "NULL"))
 
+        is_revised = f"stored IS NOT NULL AND stored IS DISTINCT FROM {values}"
         joined = same_day_features(loans, snapshots, "left")
-        joined, counted = measured_checkpoint(joined, stored="count_if(is_stored)")
-        self.features.append_missing(joined.where("NOT is_stored"), DELIVERY_ORDER)
-        if counted["stored"]:
-            self.features.upsert(joined.where("is_stored"))
+        joined, counted = measured_checkpoint(joined, revised=f"count_if({is_revised})")
+        self.features.unshuffled().append_missing(joined.where("stored IS NULL"), DELIVERY_ORDER)
+        if counted["revised"]:
+            self.features.unshuffled().upsert(joined.where(is_revised))
         return joined
 
 

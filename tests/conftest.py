@@ -1,14 +1,14 @@
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from lendmill.operators import joins
 from lendmill.session import build_local_session
 from lendmill.warehouse import Warehouse
 from tests.rough_extract import write_rough_extract
 from tests.samples import Landing
-from tests.support import data_folder
+from tests.support import data_folder, physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +56,16 @@ def as_if_large(setting, monkeypatch) -> None:
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "SMALLEST_PIECE_ROWS", 1)
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+
+
+@pytest.fixture
+def write_plans(monkeypatch) -> Callable[[str], list[str]]:
+    """The physical plans of all writes so far to a table of some name, staged ones included."""
+    parquet, writes = DataFrameWriter.parquet, []
+
+    def noting(writer, path, *args, **options):
+        writes.append((path.split("/"), physical_plan(writer._df)))
+        parquet(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return lambda name: [plan for folders, plan in writes if name in folders]

@@ -3,6 +3,7 @@
 import io
 import math
 import os
+import re
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -73,3 +74,7 @@ def physical_plan(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
+
+
+def shuffles_in(plans: list[str]) -> list[int]:
+    return [len(re.findall(r"(?m)^\(\d+\) Exchange", plan)) for plan in plans]

@@ -14,7 +14,7 @@ from lendmill.streaming.inbox import LIVE_TABLES, follow_inbox
 from lendmill.streaming.live import LiveTable
 from lendmill.streaming.replay import replay
 from tests.samples import at, day, frame, history, rows_in
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffles_in
 
 
 def loads(*numbers: int):
@@ -110,6 +110,23 @@ def test_one_row_batch_writes_about_one_key(spark, warehouse, tmp_path, name):
     assert stored < files and rows_in(files - stored) <= 6
 
 
+def test_only_changed_features_are_written_and_without_a_shuffle(
+    spark, warehouse, write_plans, monkeypatch
+):
+    # A filter of one word lets nearly every stored loan pass, as it does for a huge batch.
+    monkeypatch.setattr("lendmill.operators.key_filter.WORDS", 1)
+    taken = history(spark, LOANS, {1: [("01/01/2024", f"C{n}") for n in range(50)]})
+    first = [(day(1), f"C{n}", 1, 1, 1.0, "OLD") for n in range(40)]
+    second = [(day(1), f"C{n}", 1, 1, 1.0, "NEW") for n in (0, *range(100, 300))]
+    delivered = history(spark, SNAPSHOTS, {1: first, 2: second})
+
+    features = replay(warehouse, loans.live_features, [taken, delivered], loads(1, 2))
+
+    assert_same_rows(features.groupBy("category").count(), [("NEW", 1), ("OLD", 39), (None, 10)])
+    assert shuffles_in(write_plans("live_features")) == [0, 0, 0]
+    assert rows_in(set(Path(warehouse.root).glob("live_features/**/*.parquet"))) == 51
+
+
 @pytest.mark.usefixtures("second_batch_twice")
 class TestLateRowsAndARepeatedBatch:
     def test_older_record_never_overwrites_a_newer_one(self, spark, warehouse):
