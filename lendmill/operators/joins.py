@@ -125,7 +125,11 @@ class Lookup:
         self.keys = keys
         self.null_safe = null_safe
 
+    @property
+    def is_small(self) -> bool:
+        return self.measured["bytes"] <= BROADCAST_LIMIT_BYTES
+
     def attach_to(self, left: DataFrame, how: str = "inner") -> DataFrame:
-        if self.measured["bytes"] <= BROADCAST_LIMIT_BYTES:
+        if self.is_small:
             return equi_join(left, F.broadcast(self.rows), self.keys, how, self.null_safe)
         return salted_join(left, self.rows, self.keys, how, self.null_safe)

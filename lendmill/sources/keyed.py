@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from lendmill.operators.joins import Lookup
+from lendmill.operators.key_filter import KeyFilter
 from lendmill.sources.tables import Partition, Schema, Sieve, Table, every_row, scanned_label
 
 VERSION = "_version"
@@ -50,8 +51,7 @@ class KeyedTable(Table):
         if self.latest_version(partitions):
             revised = sift(self._scan(partitions, f"{REVISED}*")).where(F.col(VERSION) != 0)
             latest = revised.groupBy(*self.keys).agg(F.expr(_LATEST))
-            rows = Lookup(latest, self.keys, null_safe=True).attach_to(rows, "left")
-            rows = rows.where(_IS_CURRENT)
+            rows = _current(rows, Lookup(latest, self.keys, null_safe=True))
         return rows.select(*self.schema)
 
     def revision(
@@ -112,3 +112,15 @@ class KeyedTable(Table):
         if VERSION not in rows.columns:
             rows = rows.withColumn(VERSION, F.lit(0))
         return super()._writer(rows)
+
+
+def _current(rows: DataFrame, latest: Lookup) -> DataFrame:
+    """The rows that no revision has replaced. Only those that may have a revised key are joined."""
+
+    def unreplaced(some: DataFrame) -> DataFrame:
+        return latest.attach_to(some, "left").where(_IS_CURRENT).select(*rows.columns)
+
+    if latest.is_small:
+        return unreplaced(rows)
+    revised = KeyFilter(latest.rows, latest.keys)
+    return revised.failing(rows).union(unreplaced(revised.passing(rows)))
