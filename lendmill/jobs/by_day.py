@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendmill.operators.days import TASK, clustered_by_day
 from lendmill.operators.dedup import DELIVERY_ORDER, earliest_per_key, latest_per_key
 from lendmill.plans.cleaning import fill_defaults, flag_high_risk, flag_risky
 from lendmill.plans.features import same_day_features
@@ -34,7 +35,13 @@ def load_snapshots(warehouse: Warehouse, delivered: DataFrame) -> None:
     if table.exists():
         warehouse.staging.apply(table, plan)
     else:
-        table.append(latest_per_key(load, SNAPSHOT_KEY))
+        table.unshuffled().append(_latest_by_day(load))
+
+
+def _latest_by_day(snapshots: DataFrame) -> DataFrame:
+    """The latest delivery per customer and day, clustered by day."""
+    clustered = clustered_by_day(snapshots, SNAPSHOT_KEY)
+    return latest_per_key(clustered, [*SNAPSHOT_KEY, TASK]).drop(TASK)
 
 
 def insert_snapshots(warehouse: Warehouse, delivered: DataFrame) -> None:
@@ -49,17 +56,17 @@ def load_loans(warehouse: Warehouse, loans: DataFrame) -> None:
     Equal records may be different loans, so a loan is known by the line that delivered it.
     """
     warehouse.staging.settle(warehouse.daily_loans)
-    warehouse.daily_loans.append_missing(loans, DELIVERY_ORDER)
+    warehouse.daily_loans.suited_to(loans).append_missing(loans, DELIVERY_ORDER)
 
 
 def build_daily_features(warehouse: Warehouse, loans: DataFrame, delivered: DataFrame) -> None:
     """Rebuild the table of all loans that have a snapshot of their own day."""
-    warehouse.daily_features.overwrite(same_day_features(loans, delivered))
+    warehouse.daily_features.unshuffled().overwrite(same_day_features(loans, delivered))
 
 
 def build_daily_kpis(warehouse: Warehouse, loans: DataFrame, delivered: DataFrame) -> None:
     """Rebuild the KPIs of all days."""
-    kpis = same_day_kpis(loans, delivered)
+    kpis = same_day_kpis(loans, delivered, measured=True)
     warehouse.daily_kpis.overwrite(kpis.withColumn("refreshed", F.lit(False)))
 
 
@@ -87,7 +94,7 @@ def refresh_daily_kpis(
     """
     loans, snapshots = stored_days(warehouse, days)
     loans = counted(loans)
-    kpis = same_day_kpis(loans, snapshots).withColumn("refreshed", F.lit(True))
+    kpis = same_day_kpis(loans, snapshots, measured=True).withColumn("refreshed", F.lit(True))
 
     def write() -> int:
         warehouse.daily_kpis.overwrite_partitions(kpis, days)

@@ -58,10 +58,13 @@ def withdraw_deliveries(warehouse: Warehouse, run: Run, deliveries: DataFrame) -
         warehouse.staging.settle(features)
         withdrawn = named.attach_to(features.read(days), "left_semi")
         warehouse.withdrawn_features.append_missing(withdrawn, DELIVERY_ORDER)
-        warehouse.staging.apply(features, lambda: Change(remaining(features.read(days)), days))
+        warehouse.staging.apply(
+            features, lambda: Change(remaining(features.read(days)), days, clustered=named.is_small)
+        )
         by_day.refresh_daily_kpis(warehouse, days - {None}, remaining)
         before, after = loans.read(days), remaining(loans.read(days))
-        return Change(after, days, counts=Counts(before.count(), after.count()))
+        counts = Counts(before.count(), after.count())
+        return Change(after, days, counts=counts, clustered=named.is_small)
 
     return warehouse.attempt(run, loans, "DELETE", lambda: warehouse.staging.apply(loans, plan))
 

@@ -30,6 +30,7 @@ class Change:
     New contents are copied over the old, and ``partitions`` are replaced even if ``rows`` has
     nothing for them; with ``whole``, all are. A revision is written once, and its files are moved
     in. ``marks`` move after the write. ``counts`` is what the audit table should say about it.
+    Rows that are ``clustered`` by partition already are copied without a shuffle.
     """
 
     rows: DataFrame | Revision
@@ -37,6 +38,7 @@ class Change:
     marks: Mapping[str, datetime] = field(default_factory=dict)
     counts: Counts = Counts()
     whole: bool = False
+    clustered: bool = False
 
 
 class Staging:
@@ -62,6 +64,7 @@ class Staging:
                 "marks": {process: time.isoformat() for process, time in change.marks.items()},
                 "counts": change.counts._asdict(),
                 "whole": change.whole,
+                "clustered": change.clustered,
             }
             if isinstance(change.rows, Revision):
                 table.stage(change.rows.rows, f"{folder}/rows")
@@ -103,10 +106,11 @@ class Staging:
             table.take_in(f"{folder}/rows", receipt["file_prefix"])
         else:
             rows = table.spark.read.schema(ddl(table.schema)).parquet(f"{folder}/rows")
+            target = table.unshuffled() if receipt.get("clustered") else table
             if receipt.get("whole"):
-                table.overwrite(rows)
+                target.overwrite(rows)
             else:
-                table.overwrite_partitions(rows, receipt["partitions"])
+                target.overwrite_partitions(rows, receipt["partitions"])
         if receipt["marks"]:
             self.marks.move({process: utc(time) for process, time in receipt["marks"].items()})
         table.storage.move(f"{folder}/{READY}", f"{folder}/{PUBLISHED}")
