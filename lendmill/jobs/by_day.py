@@ -30,7 +30,7 @@ def load_snapshots(warehouse: Warehouse, delivered: DataFrame) -> None:
 
     def plan() -> Change:
         stored = table.read(table.partitions_of(load))
-        return Change(latest_per_key(stored.unionByName(load), SNAPSHOT_KEY))
+        return Change(_latest_by_day(stored.unionByName(load)), clustered=True)
 
     if table.exists():
         warehouse.staging.apply(table, plan)

@@ -123,15 +123,15 @@ def _enter(warehouse: Warehouse, run: Run, new_loans: DataFrame, days: set) -> C
     stored = warehouse.waiting_loans.read(days)
     # A run that stopped before moving its mark has stored its waiting loans already.
     candidates = stored.unionByName(new_loans.join(stored, list(DELIVERY_ORDER), "left_anti"))
-    snapshots = warehouse.daily_snapshots.read(days)
+    snapshots = warehouse.daily_snapshots.read(days).drop(*DELIVERY_ORDER)
     tried, counts = measured_checkpoint(
         same_day_features(candidates, snapshots, "left"),
         rows_read="count(*)",
         rows_written="count(category)",
     )
     entering = tried.where("category IS NOT NULL").withColumn("matched_run", F.lit(run.job_run_id))
-    warehouse.matched_features.append_missing(entering, DELIVERY_ORDER)
-    return Change(tried.where("category IS NULL"), days, counts=Counts(**counts))
+    warehouse.matched_features.unshuffled().append_missing(entering, DELIVERY_ORDER)
+    return Change(tried.where("category IS NULL"), days, counts=Counts(**counts), clustered=True)
 
 
 def _taking_new_rows(

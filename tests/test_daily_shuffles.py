@@ -32,3 +32,14 @@ def test_withdrawal_copies_days_as_they_lie(warehouse, loans, delivered, write_p
     assert shuffles_in(write_plans("daily_loans")) == [0, 0, 0]
     assert shuffles_in(write_plans("daily_features")) == [1, 0, 0]
     assert shuffles_in(write_plans("daily_snapshots")) == [1]
+
+
+def test_loans_enter_or_wait_without_a_second_shuffle(warehouse, loans, delivered, write_plans):
+    for number in (1, 2):
+        partitioned.match_loans(warehouse, Run(at(number), 0, number), loans, delivered)
+
+    entered = warehouse.matched_features.read().select("customer_id", "loaded_run", "matched_run")
+    assert_same_rows(entered, [("C1", 1, 2), ("C2", 2, 2)])
+    assert shuffles_in(write_plans("matched_features")) == [0, 0]
+    assert shuffles_in(write_plans("waiting_loans")) == [0, 0, 0, 0, 0]
+    assert shuffles_in(write_plans("daily_snapshots")) == [1, 1, 0]
