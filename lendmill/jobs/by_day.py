@@ -77,11 +77,14 @@ def touched_days(new_loans: DataFrame, new_snapshots: DataFrame) -> set[date]:
 
 
 def stored_days(warehouse: Warehouse, days: Collection[date]) -> tuple[DataFrame, DataFrame]:
-    """The stored loans and snapshots of some days. No other day is listed or opened."""
+    """The stored loans and snapshots of some days. No other day is listed or opened.
+
+    The snapshots are one per customer and day, so they come without their delivery order.
+    """
     tables = warehouse.daily_loans, warehouse.daily_snapshots
     for table in tables:
         warehouse.staging.finish(table)
-    return tables[0].read(days), tables[1].read(days)
+    return tables[0].read(days), tables[1].read(days).drop(*DELIVERY_ORDER)
 
 
 def refresh_daily_kpis(

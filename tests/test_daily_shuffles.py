@@ -43,3 +43,13 @@ def test_loans_enter_or_wait_without_a_second_shuffle(warehouse, loans, delivere
     assert shuffles_in(write_plans("matched_features")) == [0, 0]
     assert shuffles_in(write_plans("waiting_loans")) == [0, 0, 0, 0, 0]
     assert shuffles_in(write_plans("daily_snapshots")) == [1, 1, 0]
+
+
+def test_kpi_refresh_leaves_the_lineage_unread(warehouse, loans, delivered, write_plans):
+    partitioned.run_partitioned(warehouse, Run(at(2)), loans, delivered)
+
+    assert_same_rows(warehouse.daily_kpis.read().select("total_loan_amount"), [(30.0,)])
+    (plan,) = write_plans("daily_kpis")
+    assert "input_file" not in plan
+    # One shuffle is of loans and snapshots; the other is of KPI rows.
+    assert shuffles_in([plan]) == [2]
